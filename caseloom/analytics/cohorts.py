@@ -24,9 +24,9 @@ CUBE_DIMENSIONS = ("source_project", "dx_group", "sex", "last_vital_status")
 QUANTILE_ACCURACY = 10_000
 
 
-def identified_records(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
+def identified_records(exports: Exports) -> DataFrame:
     """Give the registry rows that have a patient ID."""
-    return registry_records(Exports(spark, input_folder)).where(F.isnotnull(PATIENT))
+    return registry_records(exports).where(F.isnotnull(PATIENT))
 
 
 def registry_facet_counts(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
@@ -66,7 +66,7 @@ def diagnosis_age_histogram(spark: SparkSession, input_folder: InputFolders, las
     """Count each diagnosis group's patients by age at first diagnosis; ``last_year`` takes all older ones."""
     year = F.least(F.floor(F.min("age_diagnosis")), F.lit(last_year))
     patients = (
-        identified_records(spark, input_folder)
+        identified_records(Exports(spark, input_folder))
         .where(F.col("age_diagnosis").between(0, MAX_PLAUSIBLE_AGE))
         .groupBy("dx_group", PATIENT)
         .agg(year.alias("year"))
@@ -86,7 +86,7 @@ def image_coverage_by_diagnosis(spark: SparkSession, input_folder: InputFolders)
     """
     group = ["source_project", "dx_group"]
     histogram = (
-        identified_records(spark, input_folder)
+        identified_records(Exports(spark, input_folder))
         .groupBy(*group, PATIENT)
         .agg(F.expr("max(coalesce(n_pathimg, 0)) FILTER (WHERE pathimg = 'Yes') AS images"))
         .groupBy(*group, "images")

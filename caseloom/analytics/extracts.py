@@ -66,7 +66,7 @@ def audit_sample(spark: SparkSession, input_folder: InputFolders, size: int = 20
     tool. Spark keeps only the smallest lots of each task before it shuffles them.
     """
     stratum = ["source_project", "dx_group"]
-    members = checkpoint(identified_records(spark, input_folder).select(*stratum, PATIENT).distinct())
+    members = checkpoint(identified_records(Exports(spark, input_folder)).select(*stratum, PATIENT).distinct())
     lot = F.sha2(F.concat(F.lit(f"{draw}:"), PATIENT), 256)
     ranked = members.withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot)))
     sizes = members.groupBy(*stratum).agg(F.count("*").alias("n_members"))

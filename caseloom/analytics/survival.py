@@ -39,7 +39,7 @@ def _at_risk(group: str, n_leaving: Column) -> Column:
 def overall_survival_curves(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
     """Give the Kaplan-Meier curve of each diagnosis group, counting a patient once, at their longest time."""
     patients = (
-        followed_up(identified_records(spark, input_folder))
+        followed_up(identified_records(Exports(spark, input_folder)))
         .groupBy("dx_group", PATIENT)
         .agg(F.max(F.struct("tenths", "died")).alias("last"))
         .select("dx_group", "last.*")

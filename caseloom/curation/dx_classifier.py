@@ -17,6 +17,7 @@ from caseloom.functions.dates import utc_midnight
 from caseloom.functions.text import comparable, strip
 from caseloom.operators.columns import stack
 from caseloom.operators.joins import anti_join, inner_join, left_join
+from caseloom.operators.spelling import trigrams
 from caseloom.settings import PREVIOUS_RUN_DATE
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.outputs import Output, Version
@@ -26,8 +27,7 @@ SMOOTHING = 0.1
 
 
 def _trigrams(name: str) -> Column:
-    padded = F.concat(F.lit("  "), name, F.lit(" "))
-    return F.explode(F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(.{3})).")))).alias("trigram")
+    return F.explode(trigrams(name)).alias("trigram")
 
 
 def _commonest_label(counts: DataFrame, *keys: str) -> DataFrame:
@@ -53,8 +53,8 @@ class DiagnosisModel:
         counted = examples.groupBy(comparable("dx_name").alias("name"), "label").agg(F.count("*").alias("n"))
         names = version.write("names", counted)
         occurrences = names.select(_trigrams("name"), "label", "n")
-        trigrams = version.write("trigrams", occurrences.groupBy("trigram", "label").agg(F.sum("n").alias("n")))
-        tallies = stack([names.select("label", "n"), trigrams.selectExpr("label", "n AS n_trigrams")])
+        by_trigram = version.write("trigrams", occurrences.groupBy("trigram", "label").agg(F.sum("n").alias("n")))
+        tallies = stack([names.select("label", "n"), by_trigram.selectExpr("label", "n AS n_trigrams")])
         version.write("labels", tallies.groupBy("label").sum("n", "n_trigrams").toDF("label", "n", "n_trigrams"))
 
     @classmethod

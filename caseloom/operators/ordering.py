@@ -47,7 +47,7 @@ class OrderedRows:
         """
         place = F.struct(F.struct(*partition_by).alias("group"), F.struct(*order_by).alias("order"))
         placed = df.withColumn(_PLACE, place)
-        return cls(_with_ranges(placed, *_boundaries(placed)), order_by, partition_by)
+        return cls(_with_ranges(placed, _boundaries(placed)), order_by, partition_by)
 
     @property
     def rows(self) -> DataFrame:
@@ -102,8 +102,8 @@ def _last_known(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _boundaries(placed: DataFrame) -> tuple[Column, int]:
-    """Pick evenly spaced places from a bounded sample, as a sorted array literal and its length."""
+def _boundaries(placed: DataFrame) -> list[str]:
+    """Pick evenly spaced places from a bounded sample, in order and as JSON."""
     places = placed.select(_PLACE)
     n_rows = places.count()
     cores = placed.sparkSession.sparkContext.defaultParallelism
@@ -116,25 +116,29 @@ def _boundaries(placed: DataFrame) -> tuple[Column, int]:
         .select(F.to_json(_PLACE))
         .collect()
     )
-    chosen = [row[0] for row in sample[:: max(1, math.ceil(len(sample) / n_ranges))]]
-    literal = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(places.schema[_PLACE].dataType))
-    return literal, len(chosen)
+    return [row[0] for row in sample[:: max(1, math.ceil(len(sample) / n_ranges))]]
 
 
-def _with_ranges(placed: DataFrame, boundaries: Column, n_boundaries: int) -> DataFrame:
+def _with_ranges(placed: DataFrame, boundaries: list[str]) -> DataFrame:
     """Find each row's range by binary search, and note its group if that lies on a boundary.
 
     Every step of the search is a projection of its own, which Spark compiles; a loop in a higher-order
     function would be interpreted, at twenty times the cost. The result leaves through ``inline`` because
     a filter on it would otherwise be pushed back through the steps, doubling in size at each.
     """
-    searching = placed.withColumns({"_boundaries": boundaries, "_passed": F.lit(0)})
-    for bit in reversed(range(n_boundaries.bit_length())):
-        step = f"_passed + IF(get(_boundaries, _passed + {2**bit - 1}) <= {_PLACE}, {2**bit}, 0)"
-        searching = searching.withColumn("_passed", F.expr(step))
-    below, above = (f"get(_boundaries, _passed - {back}).group = {_PLACE}.group" for back in (1, 0))
-    found = f"struct(_passed AS {_RANGE}, IF({below} OR {above}, {_PLACE}.group, NULL) AS {_SPLIT_GROUP})"
-    return searching.selectExpr("*", f"inline(array({found}))").drop(_PLACE, "_boundaries", "_passed")
+    array_type = ArrayType(placed.schema[_PLACE].dataType)
+    place, passed = F.col(_PLACE), F.col("_passed")
+
+    def literal(places: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(places)}]"), array_type)
+
+    searching = placed.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(len(boundaries).bit_length())):
+        midpoint = F.get(literal(boundaries[2**bit - 1 :: 2 ** (bit + 1)]), passed)
+        searching = searching.withColumn("_passed", 2 * passed + F.when(midpoint <= place, 1).otherwise(0))
+    below, above = (F.get(literal(boundaries), passed - back)["group"] == place["group"] for back in (1, 0))
+    found = F.struct(passed.alias(_RANGE), F.when(below | above, place["group"]).alias(_SPLIT_GROUP))
+    return searching.select("*", F.inline(F.array(found))).drop(_PLACE, "_passed")
 
 
 def number_rows(

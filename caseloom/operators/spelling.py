@@ -1,6 +1,8 @@
 """Finding the listed name that a misspelt one stands for."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.text import comparable
@@ -20,3 +22,28 @@ def near_names(df: DataFrame, column: str, names: DataFrame, name: str, max_dist
     near = (F.length("_text") == F.col("_length")) & (distance >= 0)
     paired = df.withColumn("_text", comparable(column)).join(vocabulary, near, "left")
     return paired.withColumn("distance", distance).drop("_text", "_name", "_length")
+
+
+def trigrams(text: Column | str) -> Column:
+    """Give a text's distinct runs of three characters, of which a typing error spoils only a few.
+
+    Case does not count, and punctuation only parts words.
+    """
+    words = F.regexp_replace(F.concat(F.lit(" "), comparable(text), F.lit(" ")), r"[\s\p{Punct}]+", "  ")
+    return F.array_distinct(F.regexp_extract_all(words, F.lit("(?s)(?=(.{3})).")))
+
+
+def similar_names(df: DataFrame, column: str, names: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Pair distinct rows with the rows of a vocabulary that share trigrams, adding ``similarity``.
+
+    That is the share of both texts' trigrams that they have in common: 1 for the same words. Only rows
+    that agree in the ``within`` columns are paired.
+    """
+
+    def exploded(table: DataFrame, text: str, size: str) -> DataFrame:
+        split = table.withColumn("_trigrams", trigrams(text))
+        return split.withColumn(size, F.size("_trigrams")).withColumn("_trigrams", F.explode("_trigrams"))
+
+    shared = exploded(df, column, "_n_text").join(exploded(names, name, "_n_name"), [*within, "_trigrams"])
+    pairs = shared.groupBy(*shared.drop("_trigrams").columns)
+    return pairs.agg(F.expr("2 * count(*) / (_n_text + _n_name) AS similarity")).drop("_n_text", "_n_name")

@@ -1,6 +1,5 @@
 """A record of the files that fed a release."""
 
-from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,47 +7,45 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.parsing import read_as
 from caseloom.functions.text import parent_folder
-from caseloom.operators.columns import stack
 from caseloom.plans.stage import Release
 from caseloom.settings import RUN_DATE
-from caseloom.sources.csv_files import FILE_PATH, FILE_SIZE, scan_csv
+from caseloom.sources.csv_files import FILE_PATH, scan_csv
 from caseloom.sources.files import Files
 from caseloom.sources.schemas import EXPORTS, INSTANT
 
 
-def delivery_folders(spark: SparkSession, input_folder: str) -> dict[str, list[str]]:
-    """Find each export's deliveries: the folders named like ``specimens_v202403``."""
-    deliveries = {}
-    for folder in Files(spark).subfolders(input_folder):
-        export, _, _ = folder.rpartition("_v")
-        if export in EXPORTS:
-            deliveries.setdefault(export, []).append(f"{input_folder}/{folder}")
-    if not deliveries:
-        raise FileNotFoundError(f"No delivery folder in {input_folder}")
-    return deliveries
+def _delivery_folders(spark: SparkSession, input_folder: str) -> list[str]:
+    """Find the folders that are named after an export and a version, like ``specimens_v202403``."""
+    names = [name for name in Files(spark).subfolders(input_folder) if name.rpartition("_v")[0] in EXPORTS]
+    return [f"{input_folder}/{name}" for name in names]
 
 
-def _files(spark: SparkSession, deliveries: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Count records rather than lines, since a field may hold a line break."""
-    records = stack(
-        scan_csv(spark, folders, ["received_at"]).withColumn("input_name", F.lit(export))
-        for export, folders in deliveries.items()
-    )
+def _files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """List the files, and count their records rather than lines, since a field may hold a line break."""
     received = read_as(F.col("received_at"), INSTANT)
-    files = records.groupBy("input_name", F.col(FILE_PATH).alias("path"), F.col(FILE_SIZE).alias("n_bytes")).agg(
-        F.count("*").alias("n_rows"),
-        F.min(received).alias("first_received"),
-        F.max(received).alias("last_received"),
+    contents = (
+        scan_csv(spark, folders, ["received_at"])
+        .groupBy(F.col(FILE_PATH).alias("path"))
+        .agg(F.count("*").alias("n"), F.min(received).alias("first_received"), F.max(received).alias("last_received"))
+    )
+    listing = spark.read.format("binaryFile").load(folders)
+    return listing.join(contents, "path", "left").select(
+        F.regexp_extract(parent_folder("path"), "(.*)_v", 1).alias("input_name"),
+        parent_folder("path").alias("folder"),
+        "path",
+        F.col("length").alias("n_bytes"),
+        F.coalesce("n", F.lit(0)).alias("n_rows"),
+        "first_received",
+        "last_received",
     )
-    return files.withColumn("folder", parent_folder("path"))
 
 
 def write_manifest(
     spark: SparkSession, input_folder: str, output_folder: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Store the path, size and row count of every delivered file with records; return totals per folder."""
+    """Store the path, size and row count of every file in the delivery folders; return totals per folder."""
     output = Release(spark, output_folder, run_date).output("input_manifest")
-    files = output.store("files", _files(spark, delivery_folders(spark, input_folder)))
+    files = output.store("files", _files(spark, _delivery_folders(spark, input_folder)))
     return files.groupBy("input_name", "folder").agg(
         F.sum("n_rows").alias("n_rows"),
         F.min("first_received").alias("first_received"),

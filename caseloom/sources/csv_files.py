@@ -19,7 +19,6 @@ MAX_HEADER_BYTES = 65_536
 
 # Columns that a scan adds to those of the files.
 FILE_PATH = "_file_path"
-FILE_SIZE = "_file_size"
 BROKEN_RECORD = "_broken_record"
 
 # Spark's defaults would trim padding, escape quotes with a backslash and drop microseconds.
@@ -47,7 +46,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def scan_csv(
     spark: SparkSession, paths: Sequence[str], columns: Sequence[str], keep_broken: bool = False
 ) -> DataFrame:
-    """Read named columns as text, with each record's ``FILE_PATH`` and ``FILE_SIZE``.
+    """Read named columns as text, with each record's ``FILE_PATH``.
 
     Each path is a file, or a folder of files that share one header; a file whose header differs from
     its folder's stops the job. Columns are found by header name, in any order, ignoring case and taking
@@ -73,7 +72,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, keep
     if keep_others:
         declared = set(map(_plain_name, columns))
         columns += [name for name in _layout(Files(spark), paths[0]).header if _plain_name(name) not in declared]
-    return cast_text(null_missing(scan_csv(spark, paths, columns).drop(FILE_PATH, FILE_SIZE)), schema)
+    return cast_text(null_missing(scan_csv(spark, paths, columns).drop(FILE_PATH)), schema)
 
 
 def _layout(files: Files, path: str) -> _Layout:
@@ -111,6 +110,6 @@ def _scan(
     return records.selectExpr(
         *(f"{quoted(headings[_plain_name(name)])} AS {quoted(name)}" for name in columns),
         *extra,
-        f"_metadata.file_path AS {FILE_PATH}",
-        f"_metadata.file_size AS {FILE_SIZE}",
+        # The path comes as a URI, in which '+' is not the space that url_decode takes it for.
+        f"url_decode(replace(_metadata.file_path, '+', '%2B')) AS {FILE_PATH}",
     )

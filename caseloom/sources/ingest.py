@@ -11,7 +11,9 @@ from caseloom.functions.parsing import read_as
 from caseloom.functions.text import parent_folder, quoted
 from caseloom.operators.columns import null_missing
 from caseloom.sources.csv_files import BROKEN_RECORD, FILE_PATH, scan_csv
+from caseloom.sources.exports import InputFolders
 from caseloom.sources.outputs import Output
+from caseloom.sources.schemas import INPUTS
 from caseloom.sources.workspace import spool
 
 
@@ -46,3 +48,11 @@ def ingest_csv(
         rejected = parsed.where("_faults != ''").select(FILE_PATH, "_faults", "_record")
         version.write("rejected", rejected.toDF("file_path", "faults", "record"))
         return version.write("rows", parsed.where("_faults = ''").select(*map(quoted, [*schema.names, *stamp])))
+
+
+def ingest_export(
+    spark: SparkSession, input_folder: InputFolders, export: str, output_folder: str | None = None
+) -> DataFrame:
+    """Load a known export from one or more folders of CSV files, noting each row's folder as ``data_version``."""
+    folders = [input_folder] if isinstance(input_folder, str) else input_folder
+    return ingest_csv(spark, folders, INPUTS[export], output_folder, version_column="data_version")

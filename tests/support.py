@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
@@ -8,15 +9,26 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from caseloom.sources.schemas import INPUTS
+from caseloom.plans.stage import RECORDS
+from caseloom.sources.outputs import Output
+from caseloom.sources.schemas import INPUTS, REGISTRY, REGISTRY_TABLE
 
 EARLY = datetime(2023, 3, 1, tzinfo=UTC)
 LATE = datetime(2024, 9, 1, tzinfo=UTC)
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job midway."""
+
+
+def stop(*arguments: object) -> None:
+    """Take the place of a step at which a job should be stopped."""
+    raise Stop
+
+
 def write_table(path: Path, name: str, rows: Sequence[Mapping]) -> None:
     """Write an input table. Absent cells are null; rows are numbered and received early by default."""
     filled = [{"row_no": number, "received_at": EARLY, **row} for number, row in enumerate(rows, start=1)]
@@ -31,6 +43,22 @@ def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_registry(spark: SparkSession, folder: Path, registry: Sequence[Mapping], **tables: Sequence[Mapping]) -> str:
+    """Write an input folder that also holds a stored registry with the given rows."""
+    stored = spark.createDataFrame(pa.Table.from_pylist(registry, to_arrow_schema(REGISTRY)))
+    Output.under(spark, str(folder), REGISTRY_TABLE).store(RECORDS, stored)
+    return write_inputs(folder, **tables)
+
+
+def csv_records(folder: Path | str) -> list[dict]:
+    """Read a local folder of CSV files with Python's own reader."""
+    found = []
+    for path in sorted(Path(str(folder).removeprefix("file:")).glob("*.csv")):
+        with open(path, encoding="utf-8", newline="") as file:
+            found += csv.DictReader(file)
+    return found
+
+
 def records(table: DataFrame | pa.Table) -> list[dict]:
     """Fetch rows as dictionaries."""
     return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
