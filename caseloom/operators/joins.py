@@ -103,11 +103,12 @@ def fan_out(
     counts = [f"_n_blocks_{index}" for index in range(len(sides))]
     blocks = [f"_block_{index}" for index in range(len(sides))]
     crowded = F.broadcast(_crowded_keys(sides, key, counts, rows_per_block))
+    has_parents = f"{counts[0]} IS DISTINCT FROM 0"
 
     def dealt(side: DataFrame, own_block: str) -> DataFrame:
         # Unlike a random number, this lot survives a task's retry, and it still parts identical rows.
         lot = F.xxhash64(F.spark_partition_id(), *map(quoted, side.columns))
-        side = left_join(side, crowded, key)
+        side = left_join(side, crowded, key).where(has_parents)
         for count, block in zip(counts, blocks):
             n_blocks = F.expr(f"greatest({count}, 1)")
             every_block = F.expr(f"explode(sequence(0, greatest({count}, 1) - 1))")
