@@ -5,17 +5,19 @@ most of the registry is still spread over the cluster by its patients.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.operators.columns import text_columns
+from caseloom.operators.duplicates import with_key_count
 from caseloom.operators.summaries import cells, summarize_columns
 from caseloom.plans.registry import registry_records
 from caseloom.settings import MAX_PLAUSIBLE_AGE
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.schemas import AGE_COLUMNS, REGISTRY_TABLE
+from caseloom.sources.workspace import checkpoint
 
 PATIENT = "system_patient_id"
 CUBE_DIMENSIONS = ("source_project", "dx_group", "sex", "last_vital_status")
@@ -23,22 +25,50 @@ CUBE_DIMENSIONS = ("source_project", "dx_group", "sex", "last_vital_status")
 # A percentile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 10_000
 
+_PATIENT_COUNTS = ("n_patients", "n_imaged_patients")
+
 
 def identified_records(exports: Exports) -> DataFrame:
     """Give the registry rows that have a patient ID."""
     return registry_records(exports).where(F.isnotnull(PATIENT))
 
 
+def _tallies(registry: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Count rows, patients and imaged patients by all dimensions at once, ready to be summed in any way.
+
+    Most patients have one combination of values, so no sum can count them twice and they are merged
+    here. Only the few with several keep their own rows, under their ID in ``ambiguous``.
+    """
+    imaged = F.expr("any(pathimg = 'Yes') AS imaged")
+    combinations = checkpoint(registry.groupBy(*dimensions, PATIENT).agg(F.count("*").alias("n_rows"), imaged))
+    ambiguous = F.when(F.col("n_held") > 1, F.col(PATIENT)).alias("ambiguous")
+    return (
+        with_key_count(combinations, [PATIENT], "n_held")
+        .groupBy(*dimensions, ambiguous)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count(PATIENT).alias("n_patients"),
+            F.count(F.when(F.col("imaged"), F.col(PATIENT))).alias("n_imaged_patients"),
+        )
+    )
+
+
+def _totals(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Sum tallies by group, counting each ambiguous patient once."""
+    sums = [F.sum(name).alias(name) for name in ("n_rows", *_PATIENT_COUNTS)]
+    once = {name: F.expr(f"IF(ambiguous IS NULL, {name}, least({name}, 1))") for name in _PATIENT_COUNTS}
+    return tallies.groupBy(*groups, "ambiguous").agg(*sums).withColumns(once).groupBy(*groups).agg(*sums)
+
+
 def registry_facet_counts(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
     """Count rows and patients under every value, null included, of the columns offered as filters."""
     exports = Exports(spark, input_folder)
     registry = registry_records(exports)
     offered = exports.dictionary.names(target_table=REGISTRY_TABLE, display_filter="Yes")
-    return (
-        cells(registry, [name for name in text_columns(registry) if name in offered], keep=[PATIENT])
-        .groupBy("column_name", F.col("value").alias("facet_value"))
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(PATIENT).alias("n_patients"))
-    )
+    facets = [name for name in text_columns(registry) if name in offered]
+    by_facet = cells(_tallies(registry, facets), facets, keep=["ambiguous", "n_rows", *_PATIENT_COUNTS])
+    totals = _totals(by_facet, ["column_name", "value"])
+    return totals.selectExpr("column_name", "value AS facet_value", "n_rows", "n_patients")
 
 
 def cohort_cube(
@@ -48,18 +78,14 @@ def cohort_cube(
 
     ``grouped_by`` has a '1' for each dimension in the subset, which tells a real null from a total.
     """
-    registry = registry_records(Exports(spark, input_folder))
-    sizes = range(len(dimensions) + 1)
-    subsets = [[*subset, PATIENT] for size in sizes for subset in combinations(dimensions, size)]
-    grouped_by = F.concat(*((1 - F.grouping(name)).cast("string") for name in dimensions))
-    patients = registry.groupingSets(subsets, *dimensions, PATIENT).agg(
-        grouped_by.alias("grouped_by"), F.count("*").alias("n_rows"), F.expr("any(pathimg = 'Yes') AS imaged")
-    )
-    return patients.groupBy("grouped_by", *dimensions).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count(PATIENT).alias("n_patients"),
-        F.count(F.when(F.col("imaged"), F.col(PATIENT))).alias("n_imaged_patients"),
-    )
+    subsets = ["".join(flags) for flags in product("01", repeat=len(dimensions))]
+    if_grouped = {
+        name: F.when(F.substring("grouped_by", place, 1) == "1", F.col(name))
+        for place, name in enumerate(dimensions, start=1)
+    }
+    tallies = _tallies(registry_records(Exports(spark, input_folder)), dimensions)
+    by_subset = tallies.withColumn("grouped_by", F.explode(F.lit(subsets))).withColumns(if_grouped)
+    return _totals(by_subset, ["grouped_by", *dimensions])
 
 
 def diagnosis_age_histogram(spark: SparkSession, input_folder: InputFolders, last_year: int = 25) -> DataFrame:

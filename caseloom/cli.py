@@ -20,6 +20,7 @@ from caseloom.session import build_session
 from caseloom.sources import ingest
 from caseloom.sources.csv_files import write_csv
 from caseloom.sources.exports import InputFolders
+from caseloom.streaming import inbox
 
 _MODULES = (
     *(ingest, ose, rms, pdx, gct, solid, core, release, manifest, publication),
@@ -29,6 +30,7 @@ _MODULES = (
     *(owners, listings, visits, events),
     *(current_records, record_versions, drift, release_changes),
     *(cohorts, extracts, survival, hazards),
+    inbox,
 )
 
 

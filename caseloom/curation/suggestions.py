@@ -5,21 +5,37 @@ from pyspark.sql import functions as F
 
 from caseloom.operators.joins import anti_join, count_by_key
 from caseloom.operators.spelling import near_names
+from caseloom.plans.pdx import NO_TUMOUR, diagnosis_groups
 from caseloom.plans.solid import HISTOLOGY_SHEET
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.workspace import literal_table
 
 
-def suggest_diagnosis_mappings(spark: SparkSession, input_folder: InputFolders, max_distance: int = 3) -> DataFrame:
-    """Give each unlisted histology the nearest listed one and its group; null if none is near enough."""
-    exports = Exports(spark, input_folder)
-    groups = exports.rules.lookup(HISTOLOGY_SHEET)
-    listed = literal_table(spark, groups.items(), "suggestion string, dx_group string")
-    histologies = count_by_key(exports.read("solid_clinical"), "histology")
-    unlisted = anti_join(histologies, listed, {"histology": "suggestion"})
+def _nearest_listed(rows: DataFrame, column: str, listed: DataFrame, max_distance: int) -> DataFrame:
+    """Give each value that ``listed`` lacks its row count and nearest listed name, the smallest on ties."""
+    unlisted = anti_join(count_by_key(rows, column), listed, {column: "suggestion"})
     return (
-        near_names(unlisted, "histology", listed, "suggestion", max_distance)
-        .groupBy("histology", "n_rows")
+        near_names(unlisted, column, F.broadcast(listed), "suggestion", max_distance)
+        .groupBy(column, "n_rows")
         .agg(F.min(F.struct("distance", "suggestion", "dx_group")).alias("best"))
-        .select("histology", "n_rows", "best.suggestion", "best.distance", "best.dx_group")
+        .select(column, "n_rows", "best.suggestion", "best.distance", "best.dx_group")
     )
+
+
+def suggest_diagnosis_mappings(spark: SparkSession, input_folder: InputFolders, max_distance: int = 3) -> DataFrame:
+    """Give each unlisted histology the nearest listed one and its group; null if none is near enough."""
+    exports = Exports(spark, input_folder)
+    listed = literal_table(spark, exports.rules.lookup(HISTOLOGY_SHEET).items(), "suggestion string, dx_group string")
+    return _nearest_listed(exports.read("solid_clinical"), "histology", listed, max_distance)
+
+
+def ungrouped_donor_diagnoses(spark: SparkSession, input_folder: InputFolders, max_distance: int = 3) -> DataFrame:
+    """List the tissue bank's diagnoses that the outline misses, each with the nearest one that it has.
+
+    The stage keeps patients with an unlisted diagnosis, so one typing error lets a donor without a
+    tumour into the registry. ``probably_no_tumour`` marks those.
+    """
+    exports = Exports(spark, input_folder)
+    listed = diagnosis_groups(exports).withColumnRenamed("diagnosis", "suggestion")
+    nearest = _nearest_listed(exports.read("pdx_patients"), "diagnosis_final", listed, max_distance)
+    return nearest.withColumn("probably_no_tumour", F.col("dx_group").eqNullSafe(NO_TUMOUR))

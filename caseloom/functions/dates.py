@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# Spark writes only milliseconds unless told otherwise.
+EXACT_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def utc_midnight(day: date) -> Column:
     """Give the instant at which a day starts in UTC."""

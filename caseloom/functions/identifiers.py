@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseloom.functions.text import strip
+from caseloom.functions.text import extract_whole
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,7 @@ class IdFormat:
 
     def parse(self, text: Column | str) -> Column:
         """Read the number of a well-formed, possibly padded ID; null for any other text."""
-        pattern = rf"^{re.escape(self.prefix)}([0-9]{{1,{self.max_digits}}})\z"
-        return F.nullif(F.regexp_extract(strip(text), pattern, 1), F.lit("")).cast("long")
+        return extract_whole(text, f"{re.escape(self.prefix)}([0-9]{{1,{self.max_digits}}})").cast("long")
 
 
 def prefix_key(prefix: str, key: Column) -> Column:

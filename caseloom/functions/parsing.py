@@ -4,22 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-from caseloom.functions.text import strip
+from caseloom.functions.text import extract_whole, strip
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
 _YEAR = "(?!0000)[0-9]{4}"
-_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-DATE_PATTERN = rf"^({_YEAR}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR})( {_TIME})?\z"
-
-
-def _matching(text: Column | str, pattern: str) -> Column:
-    return F.regexp_substr(strip(text), F.lit(pattern))
+_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+DATE_PATTERN = f"((?:{_YEAR}-[0-9][0-9]-[0-9][0-9]|[0-9][0-9]?/[0-9][0-9]?/{_YEAR})(?: {_TIME})?)"
 
 
 def read_number(text: Column | str) -> Column:
     """Read a plain or scientific decimal number as a double. '3,5', '<1' and 'Infinity' give null."""
-    return _matching(text, NUMBER_PATTERN).cast("double")
+    return extract_whole(text, NUMBER_PATTERN).cast("double")
 
 
 def read_time(text: Column | str) -> Column:
@@ -27,7 +23,7 @@ def read_time(text: Column | str) -> Column:
 
     Two-digit years and days or hours that do not exist give null.
     """
-    year_first = F.regexp_replace(_matching(text, DATE_PATTERN), r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2")
+    year_first = F.regexp_replace(extract_whole(text, DATE_PATTERN), r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2")
     return year_first.try_cast("timestamp_ntz")
 
 

@@ -44,8 +44,19 @@ def quoted(name: str) -> str:
 
 
 def strip(text: Column | str) -> Column:
-    """Remove white space from both ends. Spark's ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove white space from both ends. Spark's ``trim`` would leave tabs and no-break spaces.
+
+    Searching for so many characters is slow, so text with visible ASCII at both ends is let through.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = text.between("!", "~") & F.ascii(F.substring(text, -1, 1)).between(ord("!"), ord("~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def extract_whole(text: Column | str, pattern: str) -> Column:
+    """Give a pattern's first group if the whole text matches it, padding aside; else null."""
+    padding = f"[{WHITE_SPACE}]*+"
+    return F.nullif(F.regexp_extract(text, rf"\A{padding}{pattern}{padding}\z", 1), F.lit(""))
 
 
 def comparable(text: Column | str) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.operators.columns import stack
+from caseloom.session import all_at_once
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.outputs import Output
@@ -37,9 +38,13 @@ class CurrentRecords:
         candidates = [identified.selectExpr("*", "received_at AS first_received_at", "1L AS n_versions")]
         if self._merged:
             candidates.append(self.read().join(identified.select("record_id").distinct(), "record_id", "left_semi"))
+        changed = _latest_per_record(stack(candidates), rows.drop("record_id").columns)
         with self.output.new_version(delivery=delivery) as version:
-            self._table.upsert(version, _latest_per_record(stack(candidates), rows.drop("record_id").columns))
-            version.write("set_aside", rows.where(F.isnull("record_id")))
+            all_at_once(
+                rows.sparkSession,
+                lambda: self._table.upsert(version, changed),
+                lambda: version.write("set_aside", rows.where(F.isnull("record_id"))),
+            )
         self._merged.add(delivery)
 
 

@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.ages import whole_tenths
-from caseloom.operators.checks import codebook_checks
+from caseloom.operators.checks import undisputed, without_illegal_codes
 from caseloom.operators.duplicates import with_key_count
 from caseloom.operators.joins import anti_join, inner_join, left_join
-from caseloom.plans.core import CORE
-from caseloom.plans.registry import SOURCES, registry_records
+from caseloom.plans.registry import SOURCE_NAMES, registry_records
 from caseloom.settings import MAX_PLAUSIBLE_AGE
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.metadata import Codebook
@@ -75,24 +74,18 @@ PRIOR_LOG_ODDS = -3.0
 PENALTY = 0.5
 FITTING_STEPS = 100
 
-_SOURCE_NAMES = [source.name for source in (CORE, *SOURCES)]
 _PATIENT = ["source_project", "system_patient_id"]
 _PAIR = ["source_a", "patient_a", "source_b", "patient_b"]
 
 
 def _profiles(registry: DataFrame, codebook: Codebook) -> DataFrame:
     """Give each patient one row. An illegal code, a disputed one or an implausible age counts as unknown."""
-    illegal = {check.column_name: check.fails for check in codebook_checks(registry, codebook)}
-
-    def code(name: str) -> Column:
-        legal = F.when(~illegal.get(name, F.lit(False)), F.col(name))
-        return F.when(F.min(legal) == F.max(legal), F.min(legal)).alias(name)
 
     def age(name: str) -> Column:
         tenths = F.when(F.col(name).between(0, MAX_PLAUSIBLE_AGE), whole_tenths(F.col(name)))
         return (F.max if name == "age_last_followup" else F.min)(tenths).alias(name)
 
-    return registry.groupBy(*_PATIENT).agg(*map(age, AGES), *map(code, CODES))
+    return without_illegal_codes(registry, codebook).groupBy(*_PATIENT).agg(*map(age, AGES), *map(undisputed, CODES))
 
 
 def _sole_holders(patients: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,15 +95,15 @@ def _sole_holders(patients: DataFrame, key: Sequence[str]) -> DataFrame:
         patient = f"IF(source_project = '{source}', system_patient_id, NULL)"
         return F.expr(f"IF(count({patient}) = 1, max({patient}), NULL) AS {source}")
 
-    source_pairs = [f"'{a}', {a}, '{b}', {b}" for a, b in combinations(_SOURCE_NAMES, 2)]
-    holders = patients.groupBy(*key).agg(F.count("*").alias("n"), *map(sole, _SOURCE_NAMES)).where("n > 1")
+    source_pairs = [f"'{a}', {a}, '{b}', {b}" for a, b in combinations(SOURCE_NAMES, 2)]
+    holders = patients.groupBy(*key).agg(F.count("*").alias("n"), *map(sole, SOURCE_NAMES)).where("n > 1")
     pairs = f"stack({len(source_pairs)}, {', '.join(source_pairs)}) AS ({', '.join(_PAIR)})"
     return holders.selectExpr(*key, pairs).dropna()
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
     """Find real and decoy candidates, with their ``clues`` and the logarithm of the ``crowd`` with like codes."""
-    shift = F.array_position(F.lit(_SOURCE_NAMES), F.col("source_project")) * DECOY_SHIFT
+    shift = F.array_position(F.lit(SOURCE_NAMES), F.col("source_project")) * DECOY_SHIFT
     both = profiles.withColumn("is_decoy", F.explode(F.lit([False, True])))
     both = both.withColumns({name: F.col(name) + F.when(F.col("is_decoy"), shift).otherwise(0) for name in AGES})
     spellings = [f"{number}, {value}" for number, key in enumerate(MATCH_KEYS) for value in key.spellings()]

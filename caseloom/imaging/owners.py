@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.functions.coding import names_where
 from caseloom.functions.text import strip
 from caseloom.operators.columns import stack, with_constants
 from caseloom.operators.joins import fan_out, left_join, semi_join_any, values_not_in
@@ -61,3 +62,32 @@ def resolve_image_owners(spark: SparkSession, input_folder: InputFolders) -> Dat
     chains = left_join(procedures, patients, "patient_id", match_nulls=False).fillna({"status": "no_patient"})
     chains = fan_out(samples, [chains], "procedure_id").fillna({"status": "no_procedure"})
     return fan_out(images, [checkpoint(chains)], "sample_id").fillna({"status": "no_sample"})
+
+
+def check_image_flags(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
+    """Find the own hospital's records whose biospecimens' image flags contradict the scanned slides.
+
+    The registry takes the flag on trust, so such records promise slides that are not there, hide slides
+    that are, or appear twice.
+    """
+    exports = Exports(spark, input_folder)
+    mentions = [
+        exports.read("core_patients").selectExpr("record_id", "true AS enrolled"),
+        exports.read("specimens", kind="biospecimen").selectExpr("parent_id AS record_id", "availability_pathimg"),
+        exports.read("path_images", source_name="core").selectExpr("owner_id AS record_id", "true AS slide"),
+    ]
+    records = stack(mentions).where(F.isnotnull("record_id")).groupBy("record_id")
+    counts = records.agg(
+        F.expr("any(enrolled) AS enrolled"),
+        F.expr("count_if(availability_pathimg = 'Yes') AS n_flagged_yes"),
+        F.expr("count_if(availability_pathimg = 'No') AS n_flagged_no"),
+        F.expr("count(slide) AS n_images"),
+    )
+    problems = names_where(
+        {
+            "conflicting_flags": F.expr("n_flagged_yes > 0 AND n_flagged_no > 0"),
+            "missing_slides": F.expr("n_flagged_yes > 0 AND n_images = 0"),
+            "hidden_slides": F.expr("n_flagged_yes = 0 AND n_images > 0"),
+        }
+    )
+    return counts.withColumn("problems", problems).where("enrolled AND problems != ''").drop("enrolled")

@@ -4,6 +4,7 @@ Findings have the columns ``check_name``, ``column_name``, ``bad_value`` and ``n
 gives none. Checks that look at one row at a time are listed first and then run together in one scan.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -18,8 +19,7 @@ from caseloom.functions.text import quoted, sentinel_to_null
 from caseloom.operators.columns import text_columns
 from caseloom.sources.workspace import literal_table
 
-_CELL = "check_name string, column_name string, bad_value string"
-FINDINGS = f"{_CELL}, n_rows bigint"
+FINDINGS = "check_name string, column_name string, bad_value string, n_rows bigint"
 
 
 class RowCheck(NamedTuple):
@@ -40,6 +40,12 @@ def codebook_checks(df: DataFrame, codebook: Mapping[str, Sequence[str]]) -> lis
     ]
 
 
+def without_illegal_codes(df: DataFrame, codebook: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Turn every value that the codebook does not allow into null."""
+    checks = codebook_checks(df, codebook)
+    return df.withColumns({check.column_name: F.when(~check.fails, check.bad_value) for check in checks})
+
+
 def required_checks(df: DataFrame, required: Iterable[str]) -> list[RowCheck]:
     """Fail each null in a required column. Required columns that the table lacks are skipped."""
     names = sorted(set(required) & set(df.columns))
@@ -75,20 +81,30 @@ def fails_any(checks: Iterable[RowCheck]) -> Column:
     return reduce(or_, (check.fails for check in checks), F.lit(False))
 
 
-def failures(df: DataFrame, checks: Iterable[RowCheck], keep: Sequence[str] = ()) -> DataFrame:
+def failures(df: DataFrame, checks: Sequence[RowCheck], keep: Sequence[str] = ()) -> DataFrame:
     """Give one row per input row and failed check, with the columns in ``keep``."""
-    outcomes = [
-        F.when(check.fails, F.struct(F.lit(check.check_name), F.lit(check.column_name), check.bad_value.alias("v")))
-        for check in checks
-    ]
-    outcome = F.explode(F.array(*outcomes).cast(f"array<struct<{_CELL}>>")).alias("_failure")
-    return df.select(*keep, outcome).where("_failure IS NOT NULL").select(*keep, "_failure.*")
+    return _numbered_failures(df, checks, keep).select(*keep, *_names(checks), "bad_value")
 
 
-def findings(df: DataFrame, checks: Iterable[RowCheck]) -> DataFrame:
+def findings(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Count the failures of each check by reported value."""
-    failed = failures(df, checks)
-    return failed.groupBy(*failed.columns).agg(F.count("*").alias("n_rows"))
+    counts = _numbered_failures(df, checks).groupBy("_check", "bad_value").agg(F.count("*").alias("n_rows"))
+    return counts.select(*_names(checks), "bad_value", "n_rows")
+
+
+def _numbered_failures(df: DataFrame, checks: Sequence[RowCheck], keep: Sequence[str] = ()) -> DataFrame:
+    """Give the failures with their check's place in the list. A struct tells a null value from a pass."""
+    outcomes = [(check.fails, check.bad_value) for check in checks] or [(F.lit(False), F.lit(None))]
+    boxed = (F.when(fails, F.struct(value.cast("string").alias("bad_value"))) for fails, value in outcomes)
+    wide = df.select(*keep, *(outcome.alias(str(place)) for place, outcome in enumerate(boxed)))
+    failed = wide.unpivot(list(keep), None, "_check", "_failure").where("_failure IS NOT NULL")
+    return failed.select(*keep, "_check", "_failure.bad_value")
+
+
+def _names(checks: Sequence[RowCheck]) -> list[Column]:
+    names = json.dumps([[check.check_name, check.column_name] for check in checks])
+    own = F.get(F.from_json(F.lit(names), "array<array<string>>"), F.col("_check").cast("int"))
+    return [own[0].alias("check_name"), own[1].alias("column_name")]
 
 
 def unlisted_columns(df: DataFrame, listed: Iterable[str]) -> DataFrame:
@@ -104,6 +120,11 @@ def varies(column: str) -> Column:
     return F.expr(f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) < max({name}))")
 
 
+def undisputed(column: str) -> Column:
+    """Aggregate: the group's one non-null value; null if it has several."""
+    return F.when(F.min(column) == F.max(column), F.min(column)).alias(column)
+
+
 def shared_keys(df: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
     """List the keys that occur with more than one owner, with their row counts. Null is a value in both."""
     groups = df.groupBy(*keys).agg(F.count("*").alias("n_rows"), varies(owner).alias("_shared"))

@@ -11,15 +11,20 @@ work is spread, never the result, and a task that is run again puts every row in
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 from pyspark.sql.window import WindowSpec
 
+from caseloom.functions.dates import EXACT_INSTANT
+
 ROWS_PER_RANGE = 2_000_000
 RANGES_PER_CORE = 4
 MAX_RANGES = 32_768
@@ -45,9 +50,10 @@ class OrderedRows:
 
         The ordering columns are read more than once, so checkpoint an input that is costly to compute.
         """
-        place = F.struct(F.struct(*partition_by).alias("group"), F.struct(*order_by).alias("order"))
-        placed = df.withColumn(_PLACE, place)
-        return cls(_with_ranges(placed, _boundaries(placed)), order_by, partition_by)
+        columns = [*partition_by, *order_by]
+        place_type = StructType([StructField(name, df.schema[name].dataType) for name in columns])
+        placed = df.withColumn(_PLACE, F.struct(*columns).cast(place_type))
+        return cls(_with_ranges(placed, _boundaries(placed), partition_by), order_by, partition_by)
 
     @property
     def rows(self) -> DataFrame:
@@ -113,32 +119,41 @@ def _boundaries(placed: DataFrame) -> list[str]:
         places.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0)
         .orderBy(_PLACE)
         .limit(2 * n_samples)
-        .select(F.to_json(_PLACE))
+        .select(F.to_json(_PLACE, {"timestampFormat": EXACT_INSTANT}))
         .collect()
     )
     return [row[0] for row in sample[:: max(1, math.ceil(len(sample) / n_ranges))]]
 
 
-def _with_ranges(placed: DataFrame, boundaries: list[str]) -> DataFrame:
-    """Find each row's range by binary search, and note its group if that lies on a boundary.
+def _with_ranges(placed: DataFrame, boundaries: list[str], partition_by: Sequence[str]) -> DataFrame:
+    """Find each row's range by binary search, and number its group if that lies on a boundary.
 
     Every step of the search is a projection of its own, which Spark compiles; a loop in a higher-order
-    function would be interpreted, at twenty times the cost. The result leaves through ``inline`` because
+    function would be interpreted, at twenty times the cost. The result leaves through ``explode`` because
     a filter on it would otherwise be pushed back through the steps, doubling in size at each.
     """
     array_type = ArrayType(placed.schema[_PLACE].dataType)
-    place, passed = F.col(_PLACE), F.col("_passed")
 
     def literal(places: list[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(places)}]"), array_type)
 
+    passed = F.col("_passed")
     searching = placed.withColumn("_passed", F.lit(0))
     for bit in reversed(range(len(boundaries).bit_length())):
         midpoint = F.get(literal(boundaries[2**bit - 1 :: 2 ** (bit + 1)]), passed)
-        searching = searching.withColumn("_passed", 2 * passed + F.when(midpoint <= place, 1).otherwise(0))
-    below, above = (F.get(literal(boundaries), passed - back)["group"] == place["group"] for back in (1, 0))
-    found = F.struct(passed.alias(_RANGE), F.when(below | above, place["group"]).alias(_SPLIT_GROUP))
-    return searching.select("*", F.inline(F.array(found))).drop(_PLACE, "_passed")
+        searching = searching.withColumn("_passed", 2 * passed + F.when(midpoint <= F.col(_PLACE), 1).otherwise(0))
+    ranged = searching.selectExpr(f"* EXCEPT ({_PLACE}, _passed)", f"explode(array(_passed)) AS {_RANGE}")
+
+    numbers: dict[str, int] = {}
+    groups = (repr([json.loads(place).get(name) for name in partition_by]) for place in boundaries)
+    group_numbers = F.from_json(F.lit(str([numbers.setdefault(group, len(numbers)) for group in groups])), "array<int>")
+
+    def number_if_own_group(boundary: Column) -> Column:
+        alike = (F.get(literal(boundaries), boundary)[name].eqNullSafe(F.col(name)) for name in partition_by)
+        return F.when(reduce(and_, alike, F.lit(True)), F.get(group_numbers, boundary))
+
+    below, above = F.col(_RANGE) - 1, F.col(_RANGE)
+    return ranged.withColumn(_SPLIT_GROUP, F.coalesce(number_if_own_group(below), number_if_own_group(above)))
 
 
 def number_rows(

@@ -46,11 +46,16 @@ def _images_per_patient(exports: Exports) -> DataFrame:
     return counts
 
 
-def _tumour_patients(exports: Exports) -> DataFrame:
-    """Group the diagnoses by the curators' outline. An unlisted one stays, without a group."""
+def diagnosis_groups(exports: Exports) -> DataFrame:
+    """Give the curators' outline as (diagnosis, dx_group) rows."""
     outline = literal_table(exports.spark, exports.rules.outline("dx_outline"), "diagnosis string, heading string")
-    groups = outline.select("diagnosis", strip("heading").alias("dx_group"))
-    patients = left_join(exports.read("pdx_patients"), F.broadcast(groups), {"diagnosis_final": "diagnosis"})
+    return outline.select("diagnosis", strip("heading").alias("dx_group"))
+
+
+def _tumour_patients(exports: Exports) -> DataFrame:
+    """Group the diagnoses by the outline. An unlisted one stays, without a group."""
+    groups = F.broadcast(diagnosis_groups(exports))
+    patients = left_join(exports.read("pdx_patients"), groups, {"diagnosis_final": "diagnosis"})
     return patients.where(~F.col("dx_group").eqNullSafe(NO_TUMOUR))
 
 

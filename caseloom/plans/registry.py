@@ -23,6 +23,7 @@ from caseloom.sources.workspace import spool
 
 # The sources that are appended to the core, in the order in which their patients get IDs.
 SOURCES = (OSE, RMS, PDX, GCT, SOLID)
+SOURCE_NAMES = [source.name for source in (CORE, *SOURCES)]
 
 
 def merge_records(core: DataFrame, stages: Sequence[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from caseloom import __version__
 from caseloom.functions.coding import label
 from caseloom.functions.dates import version_label
-from caseloom.operators.checks import RowCheck, codebook_checks, failures, findings, required_checks
+from caseloom.operators.checks import RowCheck, codebook_checks, fails_any, failures, findings, required_checks
 from caseloom.operators.columns import conform, with_constants
 from caseloom.operators.joins import attach_count
+from caseloom.session import all_at_once
 from caseloom.settings import VERSION_PREFIX
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.metadata import Dictionary, RuleBook
@@ -106,10 +108,11 @@ def with_image_counts(records: DataFrame, key: str, counts: DataFrame) -> DataFr
     return counted.withColumn("pathimg", label(F.col("n_pathimg") > 0))
 
 
-def unreadable_cells(exports: Exports, export: str, checks: Iterable[RowCheck]) -> DataFrame:
+def unreadable_cells(exports: Exports, export: str, checks: Sequence[RowCheck]) -> DataFrame:
     """Report the cells that were read as null because they make no sense, each with its row as JSON."""
-    rows = exports.read(export).withColumns({"input_name": F.lit(export), "row": F.struct("*")})
-    return failures(rows, checks, keep=["input_name", "row"]).withColumn("row", F.to_json("row"))
+    faulty = exports.read(export).where(fails_any(checks))
+    rows = faulty.withColumns({"input_name": F.lit(export), "row": F.to_json(F.struct("*"))})
+    return failures(rows, checks, keep=["input_name", "row"])
 
 
 def stage_findings(records: DataFrame, rules: RuleBook, dictionary: Dictionary) -> DataFrame:
@@ -128,10 +131,12 @@ def write_stage(release: Release, source: Source, exports: Exports) -> Version:
     records, dictionary = source.records(exports, release.run_date), exports.dictionary
     with release.new_stage(source.name, inputs) as stage:
         stored = stage.write(RECORDS, records)
-        stage.write_csv(RECORDS, stored)
-        stage.write("findings", stage_findings(stored, exports.rules, dictionary))
-        for name, report in source.reports(exports).items():
-            stage.write(name, report)
+        reports = {"findings": stage_findings(stored, exports.rules, dictionary), **source.reports(exports)}
+        all_at_once(
+            release.spark,
+            partial(stage.write_csv, RECORDS, stored),
+            *(partial(stage.write, name, report) for name, report in reports.items()),
+        )
     return stage
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.coding import names_where
-from caseloom.operators.checks import codebook_checks, failures, varies
+from caseloom.operators.checks import codebook_checks, failures, undisputed, varies, without_illegal_codes
 from caseloom.operators.summaries import summarize_columns
-from caseloom.plans.registry import registry_records
+from caseloom.plans.registry import SOURCE_NAMES, registry_records
 from caseloom.quality.report import EARLIER_AGES
+from caseloom.settings import MAX_PLAUSIBLE_AGE
 from caseloom.sources.exports import Exports, InputFolders
 
 PRIMARY_KEY = ("system_patient_id", "record_id", "age_last_followup")
@@ -15,6 +16,9 @@ PRIMARY_KEY = ("system_patient_id", "record_id", "age_last_followup")
 # Ages that agree to this many decimals differ only by float noise.
 KEY_DECIMALS = 6
 
+# Columns that describe the person and not the disease.
+LIFELONG = ("sex", "race", "ethnicity")
+
 
 def check_codebook_values(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
     """List every value that the codebook does not allow, with the rows and patients of each source."""
@@ -49,7 +53,7 @@ def check_one_to_many_ids(spark: SparkSession, input_folder: InputFolders) -> Da
     each source, where a clash is always an error.
     """
     keys = registry_records(Exports(spark, input_folder)).selectExpr(
-        "source_project AS sender",
+        f"shiftleft(1L, int(array_position(array{tuple(SOURCE_NAMES)}, source_project))) AS source_bit",
         "system_patient_id",
         """stack(3,
             'record', NULL, record_id,
@@ -59,7 +63,7 @@ def check_one_to_many_ids(spark: SparkSession, input_folder: InputFolders) -> Da
     )
     groups = keys.groupBy("check_name", "source_project", "key_value").agg(
         F.count_distinct(F.struct("system_patient_id")).alias("n_ids"),
-        F.count_distinct("sender").alias("n_sources"),
+        F.bit_count(F.bit_or("source_bit")).cast("long").alias("n_sources"),
         F.count("*").alias("n_rows"),
     )
     return groups.where("n_ids > 1")
@@ -88,3 +92,34 @@ def check_primary_key(spark: SparkSession, input_folder: InputFolders) -> DataFr
         .agg(F.count("*").alias("n_rows"), differing.alias("differing_columns"))
         .where("n_rows > 1")
     )
+
+
+def check_shared_records(spark: SparkSession, input_folder: InputFolders, max_years: float = 1.0) -> DataFrame:
+    """Find record IDs under which two sources describe different people, the mark of a miscopied ID.
+
+    Sources conflict in a column if each is sure of one legal, known value and the values differ, or if
+    their youngest ages at diagnosis lie more than ``max_years`` apart.
+    """
+    exports = Exports(spark, input_folder)
+    registry = registry_records(exports).where("record_id != ''")
+    legal = without_illegal_codes(registry, exports.rules.codebook).replace("Unknown", None, list(LIFELONG))
+    accounts = legal.groupBy("record_id", "source_project").agg(
+        *map(undisputed, LIFELONG), F.min("age_diagnosis").alias("age")
+    )
+    conflicts = {name: F.min(name) < F.max(name) for name in LIFELONG}
+    conflicts["age_diagnosis"] = F.max("age") - F.min("age") > max_years
+    sources = F.array_join(F.sort_array(F.collect_list("source_project")), ",")
+    records = accounts.groupBy("record_id").agg(sources.alias("sources"), names_where(conflicts).alias("conflicts"))
+    return records.where("conflicts != ''")
+
+
+def check_small_cells(spark: SparkSession, input_folder: InputFolders, min_patients: int = 5) -> DataFrame:
+    """List the profiles that fewer than ``min_patients`` patients share, who could be recognised once published.
+
+    A profile is what an acquaintance would know: sex, race, ethnicity, diagnosis group and age in years.
+    """
+    registry = registry_records(Exports(spark, input_folder)).where(F.isnotnull("system_patient_id"))
+    age = F.when(F.col("age_diagnosis").between(0, MAX_PLAUSIBLE_AGE), F.floor("age_diagnosis"))
+    profiles = registry.groupBy(*LIFELONG, "dx_group", age.alias("age_year"))
+    counts = profiles.agg(F.count_distinct("system_patient_id").alias("n_patients"))
+    return counts.where(F.col("n_patients") < min_patients)

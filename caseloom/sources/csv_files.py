@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caseloom.functions.dates import EXACT_INSTANT
 from caseloom.functions.text import quoted
 from caseloom.operators.columns import cast_text, null_missing, require_columns, stack
 from caseloom.sources.files import Files
@@ -29,7 +30,7 @@ WRITE_OPTIONS = {
     "nullValue": NULL_TEXT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": EXACT_INSTANT,
 }
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ class Exports:
         self.spark = spark
         self.folders = [folders] if isinstance(folders, str) else list(folders)
         self._received_before: date | None = None
-        self._opened: dict[str, DataFrame] = {}
+        self._loaded: dict[str, Any] = {}
+        self._loading: dict[str, threading.Lock] = {}
 
     def as_of(self, day: date) -> Exports:
         """See only the export rows received before the start of a UTC day. Metadata stays whole."""
@@ -51,9 +53,7 @@ class Exports:
 
     def as_delivered(self, name: str) -> DataFrame:
         """Read a table with whatever further columns its sender added."""
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
-        table = self._opened[name]
+        table = self._once(name, lambda: self._open(name))
         if self._received_before and name in EXPORTS:
             return table.where(F.col("received_at") < utc_midnight(self._received_before))
         return table
@@ -69,15 +69,22 @@ class Exports:
             table = table.where(F.col(column) == value)
         return null_missing(table)
 
-    @cached_property
+    @property
     def rules(self) -> RuleBook:
         """The mapping sheets."""
-        return RuleBook.from_table(self.read("map_rules"))
+        return self._once("rules", lambda: RuleBook.from_table(self.read("map_rules")))
 
-    @cached_property
+    @property
     def dictionary(self) -> Dictionary:
         """The data dictionary."""
-        return Dictionary.from_table(self.read("data_dictionary"))
+        return self._once("dictionary", lambda: Dictionary.from_table(self.read("data_dictionary")))
+
+    def _once(self, key: str, load: Callable[[], Any]) -> Any:
+        """Let stages that run side by side share one file listing and one reading of the metadata."""
+        with self._loading.setdefault(key, threading.Lock()):
+            if key not in self._loaded:
+                self._loaded[key] = load()
+        return self._loaded[key]
 
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)

@@ -1,34 +1,36 @@
 """The few file operations that DataFrames do not offer, on whatever file system a path names."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and handles small marker files through Hadoop's file system API. Deletes nothing."""
+    """Lists folders and handles small marker files through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Give a path's file system and its location there."""
         location = self._hadoop_path(path)
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder is there."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def subfolders(self, path: str) -> list[str]:
         """Name the folders directly inside a folder, sorted; none if it does not exist."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if not system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
     def first_data_file(self, path: str) -> str | None:
         """Find some non-empty file that Spark would read at ``path``, without listing all the others."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if not system.exists(location):
             return None
         entries = system.listFiles(location, False)
@@ -40,7 +42,7 @@ class Files:
 
     def read(self, path: str, max_bytes: int = 2**26) -> bytes:
         """Read a file's first bytes."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readNBytes(max_bytes))
@@ -49,7 +51,7 @@ class Files:
 
     def publish(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         unfinished = location.suffix(".unfinished")
         stream = system.create(unfinished, False)
         try:

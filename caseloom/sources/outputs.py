@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from caseloom.sources.csv_files import write_csv
 from caseloom.sources.files import Files
-from caseloom.sources.workspace import spool, work_folder
+from caseloom.sources.workspace import work_folder
 
 MARKER = "_FINISHED.json"
 
@@ -58,7 +58,8 @@ class Version:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store a table as Parquet, and return the stored rows."""
         self.schemas[name] = df.schema.jsonValue()
-        return spool(df, self.table_path(name))
+        df.write.parquet(self.table_path(name))
+        return self.read(name)
 
     def write_csv(self, name: str, df: DataFrame) -> None:
         """Store a table as headed CSV files."""
@@ -73,6 +74,7 @@ class Output:
         self.spark = spark
         self.path = path
         self._files = Files(spark)
+        self._finished: dict[int, Version] = {}
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str | None, name: str) -> Output:
@@ -97,8 +99,11 @@ class Output:
         """Go back through the finished versions, reading only as many markers as are asked for."""
         for number in sorted(self._numbers(), reverse=True):
             path = self._version_path(number)
-            if self._files.exists(f"{path}/{MARKER}"):
-                yield Version(self.spark, path, number, **json.loads(self._files.read(f"{path}/{MARKER}")))
+            if number not in self._finished and self._files.exists(f"{path}/{MARKER}"):
+                marker = json.loads(self._files.read(f"{path}/{MARKER}"))
+                self._finished[number] = Version(self.spark, path, number, **marker)
+            if number in self._finished:
+                yield self._finished[number]
 
     def latest(self) -> Version | None:
         """Give the highest finished version, if there is one."""

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caseloom.sources.files import Files
+
 _choosing_folder = threading.Lock()
 
 
@@ -39,11 +41,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spool(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write a table as Parquet and read it back. Best for wide tables that are read in parts."""
+def spool(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet. Best for wide tables that are read in parts.
+
+    The folder is made here and is removed again when the application ends.
+    """
     spark = df.sparkSession
-    path = path or work_folder(spark, "spool")
+    path = work_folder(spark, "spool")
     df.write.parquet(path)
+    system, location = Files(spark).locate(path)
+    system.deleteOnExit(location)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.text import strip
+from caseloom.operators.joins import anti_join
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.outputs import Output
 from caseloom.streaming.progress import catch_up, to_files, to_keyed_table
@@ -54,7 +55,7 @@ def match_images_to_samples(images: DataFrame, specimens: DataFrame, output_fold
     catch_up(to_files(pairs, pairs_path), to_files(slides, slides_path))
 
     stored_pairs = _stored(spark, pairs, pairs_path)
-    waiting = _stored(spark, slides, slides_path).join(stored_pairs, "image_row", "left_anti")
+    waiting = anti_join(_stored(spark, slides, slides_path), stored_pairs.select("sample_id").distinct(), "sample_id")
     Output.under(spark, output_folder, "waiting_images").store("images", waiting)
     return stored_pairs
 

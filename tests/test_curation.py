@@ -9,7 +9,7 @@ from caseloom.curation.drafting import draft_source_mapping
 from caseloom.curation.dx_classifier import predict_dx_group
 from caseloom.curation.imputation import impute_diagnosis_age
 from caseloom.curation.sheets import recode_core_by_rules
-from caseloom.curation.suggestions import suggest_diagnosis_mappings
+from caseloom.curation.suggestions import suggest_diagnosis_mappings, ungrouped_donor_diagnoses
 from caseloom.plans.solid import HISTOLOGY_SHEET
 from caseloom.sources.exports import Exports
 from caseloom.sources.outputs import Output
@@ -103,3 +103,18 @@ def test_without_training_rows_nothing_is_predicted_or_imputed(spark, tmp_path):
     inputs = write_inputs(tmp_path, core_patients=[{"dx_name": "osteoma", "age_first_visit": "3"}])
     assert_rows(predict_dx_group(spark, inputs), [(1, "osteoma", None, None, None)])
     assert_rows(impute_diagnosis_age(spark, inputs), [(1, None, 3.0, "none", None, None)])
+
+
+def test_a_misspelt_donor_without_tumour_is_pointed_out(spark, tmp_path):
+    lines = [("(legend)", "(heading)"), ("osteoma", "Bone"), ("healthy tissue", "Normal tissue/no tumor ")]
+    outline = [{"sheet": "dx_outline", "source_value": name, "dest_value": group} for name, group in lines]
+    typed = ["osteoma", "ostoma", "Helthy tissue", "Helthy tissue", "something else", None]
+    inputs = write_inputs(tmp_path, map_rules=outline, pdx_patients=[{"diagnosis_final": text} for text in typed])
+    assert_rows(
+        ungrouped_donor_diagnoses(spark, inputs),
+        [
+            ("ostoma", 1, "osteoma", 1, "Bone", False),
+            ("Helthy tissue", 2, "healthy tissue", 1, "Normal tissue/no tumor", True),
+            ("something else", 1, None, None, None, False),
+        ],
+    )

@@ -70,7 +70,8 @@ def test_the_flat_source_needs_no_shuffle(spark, sample_folder):
 
 
 def test_only_the_needed_part_and_columns_of_the_slide_list_are_read(spark, sample_folder):
-    scan = re.search(r"PushedFilters: .*source_name.*\nReadSchema: .*", plan(pdx_records(Exports(spark, sample_folder))))
+    records = pdx_records(Exports(spark, sample_folder))
+    scan = re.search(r"PushedFilters: .*source_name.*\nReadSchema: .*", plan(records))
     assert "EqualTo(source_name,pdx)" in scan[0] and "struct<source_name:string,owner_id:string>" in scan[0]
 
 

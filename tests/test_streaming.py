@@ -11,6 +11,7 @@ from caseloom.sources.exports import Exports
 from caseloom.sources.files import Files
 from caseloom.sources.outputs import Output
 from caseloom.streaming.images import count_arriving_images, match_images_to_samples
+from caseloom.streaming.inbox import run_stream
 from caseloom.streaming.progress import read_inbox
 from caseloom.streaming.records import assign_arriving_ids, harmonize_arriving_ose, monitor_codes
 from caseloom.streaming.visits import pass_visits_once, track_vital_status
@@ -118,3 +119,11 @@ def test_slides_wait_for_their_sample_and_pair_with_each_listing(spark, deliver,
         [(1, 1, False), (1, 4, True), (2, 3, True), (4, 1, False), (4, 4, False)],
         [(3,)],
     )
+
+
+def test_a_stream_is_run_by_name_over_its_inbox(spark, deliver, messy_folder, tmp_path):
+    for _ in range(2):
+        deliver("gct_visits", [{"visit_id": 1}])
+    assert run_stream(spark, messy_folder, "distinct_visits", str(tmp_path), str(tmp_path / "out")).count() == 1
+    with pytest.raises(ValueError, match="no stream named"):
+        run_stream(spark, messy_folder, "unknown", str(tmp_path), str(tmp_path / "out"))
