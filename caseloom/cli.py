@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
@@ -47,16 +48,21 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _reading(hint: type) -> dict:
+    """Say how to read an option whose parameter has the given type."""
+    kind = (get_args(hint) or [hint])[0]
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    if get_origin(kind) is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
+    several = hint == InputFolders or get_origin(hint) is Sequence
+    return {"type": date.fromisoformat if kind is date else kind, "nargs": "+" if several else None}
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        hint = hints[name]
-        kind = (get_args(hint) or [hint])[0]
-        if kind is bool:
-            reading = {"action": argparse.BooleanOptionalAction}
-        else:
-            several = hint == InputFolders or get_origin(hint) is Sequence
-            reading = {"type": date.fromisoformat if kind is date else kind, "nargs": "+" if several else None}
+        reading = _reading(hints[name])
         if parameter.default is parameter.empty:
             reading["required"] = True
         else:

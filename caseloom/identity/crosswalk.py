@@ -38,16 +38,19 @@ class Crosswalk:
         return self.output.read_all(_ISSUED)
 
     def extend(self, version: Version, sightings: DataFrame, release: int) -> DataFrame:
-        """Issue IDs to unknown patients as part of a new version, and return the whole crosswalk.
+        """Issue IDs to unknown patients as part of a new version, and return those of all sighted patients.
 
         ``sightings`` has the columns of ``PATIENT_KEY``; new patients are numbered by its
         ``source_rank`` and then by their smallest ``row_no``.
         """
         previous = self.output.latest()
         highest = max(self.start_after, previous.facts["highest_number"] if previous else 0)
-        known = [self.read()] if previous else []
-        patients = first_copies(sightings.dropna(subset=PATIENT_KEY), ["source_rank", *PATIENT_KEY], "row_no")
-        new = checkpoint(patients.join(known[0], PATIENT_KEY, "left_anti") if known else patients)
+        sighted = sightings.dropna(subset=PATIENT_KEY)
+        new, known = checkpoint(first_copies(sighted, ["source_rank", *PATIENT_KEY], "row_no")), []
+        if previous:
+            # Narrowed first, so that a small batch only scans the crosswalk and does not shuffle it.
+            known = [checkpoint(self.read().join(new, PATIENT_KEY, "left_semi"))]
+            new = checkpoint(new.join(known[0], PATIENT_KEY, "left_anti"))
         numbered = assign_row_ids(new, "system_patient_id", ["source_rank", "row_no"], PATIENT_ID, after=highest)
         issued = version.write(
             _ISSUED, numbered.select(*PATIENT_KEY, "system_patient_id", F.lit(release).alias("first_release"))

@@ -26,11 +26,12 @@ def image_owners_not_enrolled(spark: SparkSession, input_folder: InputFolders) -
     exports = Exports(spark, input_folder)
     owners = _known_owners(exports)
     known = stack(with_constants(keys.toDF("owner_id"), source_name=source) for source, keys in owners.items())
+    known = known.select("source_name", "owner_id").distinct()
     images = exports.read("path_images").where(F.col("source_name").isin(*owners))
     unknown = values_not_in(images, known, ["source_name", "owner_id"], "n_images")
     retried = left_join(
         unknown.withColumn("stripped", strip("owner_id")),
-        with_constants(known.distinct(), found=True),
+        with_constants(known, found=True),
         {"source_name": "source_name", "stripped": "owner_id"},
         match_nulls=False,
     )

@@ -1,5 +1,7 @@
 """Checks of the raw exports, for faults that harmonizing would hide."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,31 @@ from caseloom.sources.schemas import REGISTRY_TABLE
 from caseloom.sources.workspace import checkpoint, literal_table
 
 
+class LinkEnd(NamedTuple):
+    """The key column of some rows of an export."""
+
+    export: str
+    column: str
+    rows: str = "true"
+    stripped: bool = False
+
+
+_CORE_RECORD, _RMS_PATIENT = LinkEnd("core_patients", "record_id"), LinkEnd("rms_clinical", "patient_usi")
+_PROCEDURE, _SAMPLE = (LinkEnd("specimens", "item_id", f"kind = '{kind}'") for kind in ("procedure", "sample"))
+
+# Every link between the exports, from child to parent.
+LINKS = {
+    "procedure": (LinkEnd("specimens", "parent_id", "kind = 'procedure'"), LinkEnd("pdx_patients", "patient_id")),
+    "sample": (LinkEnd("specimens", "parent_id", "kind = 'sample'"), _PROCEDURE),
+    "biospecimen": (LinkEnd("specimens", "parent_id", "kind = 'biospecimen'"), _CORE_RECORD),
+    "pdx_image": (LinkEnd("path_images", "owner_id", "source_name = 'pdx'"), _SAMPLE),
+    "core_image": (LinkEnd("path_images", "owner_id", "source_name = 'core'"), _CORE_RECORD),
+    "rms_image": (LinkEnd("path_images", "owner_id", "source_name = 'rms'", stripped=True), _RMS_PATIENT),
+    "visit": (LinkEnd("gct_visits", "patient_id"), LinkEnd("gct_patients", "patient_id")),
+    "event": (LinkEnd("rms_events", "patient_usi", stripped=True), _RMS_PATIENT),
+}
+
+
 def check_dictionary_columns(
     spark: SparkSession, input_folder: InputFolders, export: str = "core_patients"
 ) -> DataFrame:
@@ -50,24 +77,16 @@ def check_one_to_one_ids(spark: SparkSession, input_folder: InputFolders) -> Dat
     )
 
 
-def _links(exports: Exports) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Give every link between the exports as its child keys and its parent keys."""
+def _link_keys(exports: Exports, export: str) -> DataFrame:
+    """Give a row's key for every end of a link that it stands at, reading the export once."""
 
-    def keys(export: str, key: Column | str, **part: str) -> DataFrame:
-        return exports.read(export, **part).select(key).toDF("key")
+    def at_end(link: str, end: LinkEnd, is_child: bool) -> Column:
+        key = strip(end.column) if end.stripped else F.col(end.column)
+        return F.when(F.expr(end.rows), F.struct(F.lit(link), key.alias("key"), F.lit(is_child)))
 
-    core, rms = keys("core_patients", "record_id"), keys("rms_clinical", "patient_usi")
-    procedures, samples = (keys("specimens", "item_id", kind=kind) for kind in ("procedure", "sample"))
-    return {
-        "procedure": (keys("specimens", "parent_id", kind="procedure"), keys("pdx_patients", "patient_id")),
-        "sample": (keys("specimens", "parent_id", kind="sample"), procedures),
-        "biospecimen": (keys("specimens", "parent_id", kind="biospecimen"), core),
-        "pdx_image": (keys("path_images", "owner_id", source_name="pdx"), samples),
-        "core_image": (keys("path_images", "owner_id", source_name="core"), core),
-        "rms_image": (keys("path_images", strip("owner_id"), source_name="rms"), rms),
-        "visit": (keys("gct_visits", "patient_id"), keys("gct_patients", "patient_id")),
-        "event": (keys("rms_events", strip("patient_usi")), rms),
-    }
+    ends = [(link, end, end is child) for link, (child, parent) in LINKS.items() for end in (child, parent)]
+    keys = exports.read(export).select(F.inline(F.array(*(at_end(*end) for end in ends if end[1].export == export))))
+    return keys.toDF("link", "key", "is_child").where(F.isnotnull("link"))
 
 
 def check_references(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
@@ -75,13 +94,14 @@ def check_references(spark: SparkSession, input_folder: InputFolders) -> DataFra
 
     Children and parents are counted by key in one aggregate, so nothing is joined.
     """
-    links = _links(Exports(spark, input_folder))
-    no_rows = [(link, None, 0, 0) for link in links]
-    tallies = [literal_table(spark, no_rows, "link string, key string, children int, parents int")]
-    for link, (children, parents) in links.items():
-        tallies.append(children.selectExpr(f"'{link}' AS link", "key", "1 AS children", "0 AS parents"))
-        tallies.append(parents.selectExpr(f"'{link}' AS link", "key", "0 AS children", "1 AS parents"))
-    per_key = stack(tallies).groupBy("link", "key").agg(F.sum("children").alias("n"), F.sum("parents").alias("parents"))
+    exports = Exports(spark, input_folder)
+    linked = sorted({end.export for ends in LINKS.values() for end in ends})
+    every_link = literal_table(spark, [(link,) for link in LINKS], "link string")
+    per_key = (
+        stack([every_link, *(_link_keys(exports, export) for export in linked)])
+        .groupBy("link", "key")
+        .agg(F.expr("count_if(is_child) AS n"), F.expr("count_if(NOT is_child) AS parents"))
+    )
     cases = {
         "n_children": "true",
         "n_null": "key IS NULL",

@@ -4,7 +4,7 @@ import csv
 import io
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ MAX_HEADER_BYTES = 65_536
 
 # Columns that a scan adds to those of the files.
 FILE_PATH = "_file_path"
+FILE_TIME = "_file_time"
 BROKEN_RECORD = "_broken_record"
 
 # Spark's defaults would trim padding, escape quotes with a backslash and drop microseconds.
@@ -45,14 +46,18 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def scan_csv(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], keep_broken: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    columns: Sequence[str],
+    keep_broken: bool = False,
+    headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read named columns as text, with each record's ``FILE_PATH``.
+    """Read named columns as text, with each record's ``FILE_PATH`` and ``FILE_TIME``.
 
     Each path is a file, or a folder of files that share one header; a file whose header differs from
-    its folder's stops the job. Columns are found by header name, in any order, ignoring case and taking
-    spaces for underscores. Only empty fields are null. A record with too few or too many fields stops
-    the job too, unless ``keep_broken`` asks for its text in ``BROKEN_RECORD``.
+    its folder's stops the job. A column is found by its name or its entry in ``headings``, in any order,
+    ignoring case and taking spaces for underscores. Only empty fields are null. A record with too few or
+    too many fields stops the job too, unless ``keep_broken`` asks for its text in ``BROKEN_RECORD``.
 
     Fields may hold line breaks, so a file cannot be split: large exports should come as many files.
     """
@@ -61,7 +66,8 @@ def scan_csv(
         paths_by_layout[_layout(files, path)].append(path)
     if not paths_by_layout:
         raise FileNotFoundError("No CSV files or folders were given")
-    return stack(_scan(spark, alike, layout, columns, keep_broken) for layout, alike in paths_by_layout.items())
+    wanted = {name: (headings or {}).get(name, name) for name in columns}
+    return stack(_scan(spark, alike, layout, wanted, keep_broken) for layout, alike in paths_by_layout.items())
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, keep_others: bool = False) -> DataFrame:
@@ -73,7 +79,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, keep
     if keep_others:
         declared = set(map(_plain_name, columns))
         columns += [name for name in _layout(Files(spark), paths[0]).header if _plain_name(name) not in declared]
-    return cast_text(null_missing(scan_csv(spark, paths, columns).drop(FILE_PATH)), schema)
+    return cast_text(null_missing(scan_csv(spark, paths, columns).drop(FILE_PATH, FILE_TIME)), schema)
 
 
 def _layout(files: Files, path: str) -> _Layout:
@@ -91,10 +97,10 @@ def _plain_name(heading: str) -> str:
 
 
 def _scan(
-    spark: SparkSession, paths: list[str], layout: _Layout, columns: Sequence[str], keep_broken: bool
+    spark: SparkSession, paths: list[str], layout: _Layout, wanted: Mapping[str, str], keep_broken: bool
 ) -> DataFrame:
-    headings = {_plain_name(heading): heading for heading in layout.header}
-    require_columns(headings, map(_plain_name, columns), paths[0])
+    found = {_plain_name(heading): heading for heading in layout.header}
+    require_columns(found, map(_plain_name, wanted.values()), paths[0])
     extra = [BROKEN_RECORD] if keep_broken else []
     records = spark.read.csv(
         paths,
@@ -109,8 +115,9 @@ def _scan(
         columnNameOfCorruptRecord=BROKEN_RECORD,
     )
     return records.selectExpr(
-        *(f"{quoted(headings[_plain_name(name)])} AS {quoted(name)}" for name in columns),
+        *(f"{quoted(found[_plain_name(heading)])} AS {quoted(name)}" for name, heading in wanted.items()),
         *extra,
         # The path comes as a URI, in which '+' is not the space that url_decode takes it for.
         f"url_decode(replace(_metadata.file_path, '+', '%2B')) AS {FILE_PATH}",
+        f"_metadata.file_modification_time AS {FILE_TIME}",
     )

@@ -16,17 +16,21 @@ from caseloom.operators.columns import conform, null_missing, require_columns
 from caseloom.sources.csv_files import read_csv
 from caseloom.sources.files import Files
 from caseloom.sources.metadata import Dictionary, RuleBook
+from caseloom.sources.outputs import Output
 from caseloom.sources.schemas import EXPORTS, INPUTS
 
 # One folder that holds all inputs, or several that are searched in order.
 InputFolders = str | Sequence[str]
 
+# The table to which each landed delivery adds its rows.
+LANDED_ROWS = "rows"
+
 
 class Exports:
     """The input tables in one or more folders, each as ``<name>.parquet`` or ``<name>.csv``.
 
-    Either may be a single file or a folder of files. Every table is held to its declared schema: an
-    absent table or column stops the job before anything is written.
+    Either may be a single file or a folder of files; landed deliveries are found under ``<name>``. Every
+    table is held to its declared schema: an absent table or column stops the job before anything is written.
     """
 
     def __init__(self, spark: SparkSession, folders: InputFolders) -> None:
@@ -46,8 +50,8 @@ class Exports:
         """Find an input table."""
         files = Files(self.spark)
         for folder in self.folders:
-            for extension in ("parquet", "csv"):
-                if files.exists(path := f"{folder.rstrip('/')}/{name}.{extension}"):
+            for extension in (".parquet", ".csv", ""):
+                if files.exists(path := f"{folder.rstrip('/')}/{name}{extension}"):
                     return path
         raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv is in {', '.join(self.folders)}")
 
@@ -90,6 +94,8 @@ class Exports:
         path = self.path(name)
         if path.endswith(".csv"):
             return read_csv(self.spark, [path], INPUTS[name], keep_others=True)
+        if not path.endswith(".parquet"):
+            return Output(self.spark, path).read_all(LANDED_ROWS)
         table = self.spark.read.parquet(path)
         require_columns(table.columns, INPUTS[name].names, path)
         return table

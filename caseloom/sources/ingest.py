@@ -1,6 +1,10 @@
-"""Loading the senders' CSV deliveries into typed tables."""
+"""Loading the senders' CSV deliveries into typed tables.
 
-from collections.abc import Sequence
+Missing cells become null, and other text comes through character for character. Records with the wrong
+number of fields, or with a cell that does not fit its type, are stored as ``rejected`` with their file.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +13,33 @@ from pyspark.sql.types import StringType, StructType
 from caseloom.functions.coding import names_where
 from caseloom.functions.parsing import read_as
 from caseloom.functions.text import parent_folder, quoted
-from caseloom.operators.columns import null_missing
-from caseloom.sources.csv_files import BROKEN_RECORD, FILE_PATH, scan_csv
-from caseloom.sources.exports import InputFolders
-from caseloom.sources.outputs import Output
-from caseloom.sources.schemas import INPUTS
+from caseloom.operators.columns import conform, null_missing, with_constants
+from caseloom.operators.ordering import number_rows
+from caseloom.sources.csv_files import BROKEN_RECORD, FILE_PATH, FILE_TIME, scan_csv
+from caseloom.sources.exports import LANDED_ROWS
+from caseloom.sources.outputs import Output, Version
+from caseloom.sources.schemas import INPUTS, only
 from caseloom.sources.workspace import spool
 
 
+def _fitting_records(text: DataFrame, schema: StructType, version: Version) -> DataFrame:
+    """Parse the files once, store the records that do not fit in ``version`` and return the others, typed."""
+    typed = {
+        field.name: read_as(F.col(quoted(field.name)), field.dataType)
+        for field in schema
+        if not isinstance(field.dataType, StringType)
+    }
+    misfits = {name: F.isnotnull(quoted(name)) & value.isNull() for name, value in typed.items()}
+    faults = F.when(F.isnotnull(BROKEN_RECORD), "field count").otherwise(names_where(misfits))
+    original = F.coalesce(BROKEN_RECORD, F.to_json(F.struct(*map(quoted, schema.names))))
+    fits = F.col("_faults") == ""
+    judged = null_missing(text).withColumn("_faults", faults)
+    parsed = spool(judged.withColumns({**typed, "_record": F.when(~fits, original)}))
+    rejected = parsed.where(~fits).select(FILE_PATH, "_faults", "_record")
+    version.write("rejected", rejected.toDF("file_path", "faults", "record"))
+    return parsed.where(fits)
+
+
 def ingest_csv(
     spark: SparkSession,
     folders: Sequence[str],
@@ -26,33 +49,42 @@ def ingest_csv(
 ) -> DataFrame:
     """Load folders of CSV files under a declared schema, store the table and return it.
 
-    Missing cells become null, and other text comes through character for character. Records with the
-    wrong number of fields, or with a cell that does not fit its type, are stored as ``rejected`` with
-    their file and the columns at fault. ``version_column``, if given, receives the name of the folder
-    that each record came from.
+    ``version_column``, if given, receives the name of the folder that each record came from.
     """
-    text = null_missing(scan_csv(spark, folders, schema.names, keep_broken=True))
-    typed = {
-        field.name: read_as(F.col(quoted(field.name)), field.dataType)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    }
-    misfits = {name: F.isnotnull(quoted(name)) & value.isNull() for name, value in typed.items()}
-    faults = F.when(F.isnotnull(BROKEN_RECORD), "field count").otherwise(names_where(misfits))
-    original = F.coalesce(BROKEN_RECORD, F.to_json(F.struct(*map(quoted, schema.names))))
-    stamp = {version_column: parent_folder(FILE_PATH)} if version_column else {}
-    judged = text.withColumn("_faults", faults)
-    parsed = spool(judged.withColumns({**typed, **stamp, "_record": F.when(F.col("_faults") != "", original)}))
-
+    text = scan_csv(spark, folders, schema.names, keep_broken=True)
+    stamp = [parent_folder(FILE_PATH).alias(version_column)] if version_column else []
     with Output.under(spark, output_folder, "ingested").new_version(inputs=list(folders)) as version:
-        rejected = parsed.where("_faults != ''").select(FILE_PATH, "_faults", "_record")
-        version.write("rejected", rejected.toDF("file_path", "faults", "record"))
-        return version.write("rows", parsed.where("_faults = ''").select(*map(quoted, [*schema.names, *stamp])))
+        records = _fitting_records(text, schema, version)
+        return version.write("rows", records.select(*map(quoted, schema.names), *stamp))
 
 
-def ingest_export(
-    spark: SparkSession, input_folder: InputFolders, export: str, output_folder: str | None = None
+def land_delivery(
+    spark: SparkSession,
+    input_folder: str,
+    export: str,
+    output_folder: str,
+    headings: Mapping[str, str] | None = None,
+    constants: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
-    """Load a known export from one or more folders of CSV files, noting each row's folder as ``data_version``."""
-    folders = [input_folder] if isinstance(input_folder, str) else input_folder
-    return ingest_csv(spark, folders, INPUTS[export], output_folder, version_column="data_version")
+    """Add a CSV file or folder in a sender's own layout to a stored export, and return the whole export.
+
+    ``headings`` gives the sender's heading for each column that is named differently. ``constants`` fills
+    the columns that the files lack, such as the ``kind`` of a specimen file. ``row_no`` continues the
+    export's numbering in the order of file names and records, and ``received_at`` is the file's time.
+
+    The output folder then serves as an input folder. A path that was landed before adds nothing.
+    """
+    constants, output = constants or {}, Output.under(spark, output_folder, export)
+    earlier = [version.facts for version in output.newest_first()]
+    if all(facts["input"] != input_folder for facts in earlier):
+        sent = [name for name in INPUTS[export].names if name not in ("row_no", "received_at", *constants)]
+        text = scan_csv(spark, [input_folder], sent, keep_broken=True, headings=headings)
+        # A file is read by one task from its start, so this rises with the records even after a retry.
+        text = text.withColumn("_position", F.monotonically_increasing_id())
+        with output.new_version(input=input_folder) as version:
+            records = _fitting_records(text, only(INPUTS[export], *sent), version)
+            row_no = F.col("row_no") + sum(facts["n_rows"] for facts in earlier)
+            rows = number_rows(records, "row_no", [FILE_PATH, "_position"])
+            rows = with_constants(rows, **constants).withColumns({"row_no": row_no, "received_at": F.col(FILE_TIME)})
+            version.facts["n_rows"] = version.write(LANDED_ROWS, conform(rows, INPUTS[export])).count()
+    return output.read_all(LANDED_ROWS)

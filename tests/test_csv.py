@@ -14,7 +14,7 @@ from caseloom.quality.export_checks import check_dictionary_columns
 from caseloom.settings import RUN_DATE
 from caseloom.sources.csv_files import read_csv, write_csv
 from caseloom.sources.exports import Exports
-from caseloom.sources.ingest import ingest_csv, ingest_export
+from caseloom.sources.ingest import ingest_csv, land_delivery
 from caseloom.sources.outputs import Output
 from tests.support import assert_rows, csv_records, rows, write_inputs
 
@@ -89,10 +89,19 @@ def test_records_that_do_not_fit_are_set_aside_with_their_file(spark, tmp_path):
         read_csv(spark, [folder], schema).collect()
 
 
-def test_a_known_export_is_stamped_with_its_folder(spark, tmp_path):
-    folder = write_file(tmp_path / "events_v1/a.csv", f"{EVENTS_HEADER}\nr,007,NA,-3,2024-01-01T00:00:00Z\n")
-    expected = [("r", "007", None, -3.0, datetime(2024, 1, 1, tzinfo=UTC), "events_v1")]
-    assert_rows(ingest_export(spark, folder, "rms_events"), expected)
+def test_deliveries_in_a_senders_layout_add_up_to_one_numbered_export(spark, tmp_path):
+    write_file(tmp_path / "samples/b.csv", "Sample,Procedure\ns1,p1\nbroken\n")
+    samples = write_file(tmp_path / "samples/a.csv", "Sample,Procedure\ns9,p1\ns5,NA\n")
+    procedures = write_file(tmp_path / "procedures/a.csv", "Patient,Procedure\n007,p1\n")
+    for folder, kind, parent in [(samples, "sample", "Procedure"), (procedures, "procedure", "Patient")] * 2:
+        headings, constants = {"item_id": kind, "parent_id": parent}, {"kind": kind, "availability_pathimg": None}
+        land_delivery(spark, folder, "specimens", str(tmp_path / "exports"), headings, constants)
+    landed = Exports(spark, str(tmp_path / "exports")).read("specimens").where("received_at IS NOT NULL")
+    assert_rows(
+        landed.drop("availability_pathimg", "received_at"),
+        [(1, "sample", "s9", "p1"), (2, "sample", "s5", None), (3, "sample", "s1", "p1")]
+        + [(4, "procedure", "p1", "007")],
+    )
 
 
 def test_a_column_that_a_sender_added_is_reported(spark, tmp_path):
