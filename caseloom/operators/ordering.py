@@ -53,7 +53,9 @@ class OrderedRows:
         columns = [*partition_by, *order_by]
         place_type = StructType([StructField(name, df.schema[name].dataType) for name in columns])
         placed = df.withColumn(_PLACE, F.struct(*columns).cast(place_type))
-        return cls(_with_ranges(placed, _boundaries(placed), partition_by), order_by, partition_by)
+        boundaries = _Boundaries(_sampled_places(placed), place_type)
+        ranged = boundaries.with_range(placed).withColumn(_SPLIT_GROUP, boundaries.split_group(partition_by))
+        return cls(ranged, order_by, partition_by)
 
     @property
     def rows(self) -> DataFrame:
@@ -108,7 +110,7 @@ def _last_known(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _boundaries(placed: DataFrame) -> list[str]:
+def _sampled_places(placed: DataFrame) -> list[str]:
     """Pick evenly spaced places from a bounded sample, in order and as JSON."""
     places = placed.select(_PLACE)
     n_rows = places.count()
@@ -125,47 +127,49 @@ def _boundaries(placed: DataFrame) -> list[str]:
     return [row[0] for row in sample[:: max(1, math.ceil(len(sample) / n_ranges))]]
 
 
-def _with_ranges(placed: DataFrame, boundaries: list[str], partition_by: Sequence[str]) -> DataFrame:
-    """Find each row's range by binary search, and number its group if that lies on a boundary.
+@dataclass(frozen=True)
+class _Boundaries:
+    """The places at which ranges start. A row's range is the number of them at or before its own place."""
+
+    places: list[str]
+    place_type: StructType
 
-    Every step of the search is a projection of its own, which Spark compiles; a loop in a higher-order
-    function would be interpreted, at twenty times the cost. The result leaves through ``explode`` because
-    a filter on it would otherwise be pushed back through the steps, doubling in size at each.
-    """
-    array_type = ArrayType(placed.schema[_PLACE].dataType)
+    def with_range(self, placed: DataFrame) -> DataFrame:
+        """Replace each row's place by its range, found by binary search.
 
-    def literal(places: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(places)}]"), array_type)
+        Every step is a projection of its own, which Spark compiles; a loop in a higher-order function
+        would be interpreted, at twenty times the cost. The result leaves through ``explode`` because a
+        filter on it would otherwise be pushed back through the steps, doubling in size at each.
+        """
+        searching, found = placed.withColumn("_found", F.lit(0)), F.col("_found")
+        for bit in reversed(range(len(self.places).bit_length())):
+            midpoint = F.get(self._literal(self.places[2**bit - 1 :: 2 ** (bit + 1)]), found)
+            searching = searching.withColumn("_found", 2 * found + F.when(midpoint <= F.col(_PLACE), 1).otherwise(0))
+        return searching.selectExpr(f"* EXCEPT ({_PLACE}, _found)", f"explode(array(_found)) AS {_RANGE}")
 
-    passed = F.col("_passed")
-    searching = placed.withColumn("_passed", F.lit(0))
-    for bit in reversed(range(len(boundaries).bit_length())):
-        midpoint = F.get(literal(boundaries[2**bit - 1 :: 2 ** (bit + 1)]), passed)
-        searching = searching.withColumn("_passed", 2 * passed + F.when(midpoint <= F.col(_PLACE), 1).otherwise(0))
-    ranged = searching.selectExpr(f"* EXCEPT ({_PLACE}, _passed)", f"explode(array(_passed)) AS {_RANGE}")
+    def split_group(self, partition_by: Sequence[str]) -> Column:
+        """Give the number of a row's group if a boundary of its range lies inside that group; else null."""
+        groups = [json.dumps([json.loads(place).get(name) for name in partition_by]) for place in self.places]
+        numbers = {group: number for number, group in enumerate(groups)}
+        number_at = F.from_json(F.lit(json.dumps([numbers[group] for group in groups])), "array<int>")
 
-    numbers: dict[str, int] = {}
-    groups = (repr([json.loads(place).get(name) for name in partition_by]) for place in boundaries)
-    group_numbers = F.from_json(F.lit(str([numbers.setdefault(group, len(numbers)) for group in groups])), "array<int>")
+        def if_own_group(boundary: Column) -> Column:
+            place = F.get(self._literal(self.places), boundary)
+            alike = (place[name].eqNullSafe(F.col(name)) for name in partition_by)
+            return F.when(reduce(and_, alike, F.lit(True)), F.get(number_at, boundary))
 
-    def number_if_own_group(boundary: Column) -> Column:
-        alike = (F.get(literal(boundaries), boundary)[name].eqNullSafe(F.col(name)) for name in partition_by)
-        return F.when(reduce(and_, alike, F.lit(True)), F.get(group_numbers, boundary))
+        return F.coalesce(if_own_group(F.col(_RANGE) - 1), if_own_group(F.col(_RANGE)))
 
-    below, above = F.col(_RANGE) - 1, F.col(_RANGE)
-    return ranged.withColumn(_SPLIT_GROUP, F.coalesce(number_if_own_group(below), number_if_own_group(above)))
+    def _literal(self, places: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.place_type))
 
 
-def number_rows(
-    df: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(df: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Number the rows, or each group's rows, from 1 in the given order."""
     return OrderedRows.of(df, order_by, partition_by).with_row_number(name).rows
 
 
-def fill_down(
-    df: DataFrame, column: str, order_by: Sequence[str], partition_by: Sequence[str] = ()
-) -> DataFrame:
+def fill_down(df: DataFrame, column: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace each null in ``column`` by the nearest earlier value, however far back."""
     return OrderedRows.of(df, order_by, partition_by).with_last_known(column, F.col(column)).rows
 

@@ -7,8 +7,9 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from caseloom.functions.dates import EXACT_INSTANT
 from caseloom.functions.text import quoted
@@ -42,7 +43,14 @@ class _Layout(NamedTuple):
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, with NULL for nulls and inner quotes doubled."""
-    df.write.options(**WRITE_OPTIONS).csv(path)
+    reals = [field.name for field in df.schema if isinstance(field.dataType, DoubleType)]
+    df.withColumns({name: _without_exponent(quoted(name)) for name in reals}).write.options(**WRITE_OPTIONS).csv(path)
+
+
+def _without_exponent(real: str) -> Column:
+    """Spell out large whole numbers, such as person numbers, which Spark would write as 5.006175184E9."""
+    is_large_and_whole = f"abs({real}) BETWEEN 1e7 AND 1e18 AND {real} = rint({real})"
+    return F.expr(f"IF({is_large_and_whole}, CAST({real} AS bigint) || '.0', CAST({real} AS string))")
 
 
 def scan_csv(

@@ -37,8 +37,9 @@ def test_a_standard_reader_gets_every_written_character_back(table, tmp_path):
 
 def test_numbers_and_instants_survive_a_round_trip(spark, table, tmp_path):
     values = [(2**62, 0.1 + 0.2, datetime(2023, 11, 5, hour, 30, 0, 123_456, UTC)) for hour in (8, 9)]
-    df = table("n bigint, x double, at timestamp", *values, (None, float("inf"), None))
+    df = table("n bigint, x double, at timestamp", *values, *((None, x, None) for x in (float("inf"), 5e9, 1e30)))
     write_csv(df, str(tmp_path / "out"))
+    assert "5000000000.0" in [record["x"] for record in csv_records(tmp_path / "out")]
     assert rows(read_csv(spark, [str(tmp_path / "out")], df.schema)) == rows(df)
 
 
@@ -97,11 +98,12 @@ def test_deliveries_in_a_senders_layout_add_up_to_one_numbered_export(spark, tmp
         headings, constants = {"item_id": kind, "parent_id": parent}, {"kind": kind, "availability_pathimg": None}
         land_delivery(spark, folder, "specimens", str(tmp_path / "exports"), headings, constants)
     landed = Exports(spark, str(tmp_path / "exports")).read("specimens").where("received_at IS NOT NULL")
-    assert_rows(
-        landed.drop("availability_pathimg", "received_at"),
-        [(1, "sample", "s9", "p1"), (2, "sample", "s5", None), (3, "sample", "s1", "p1")]
-        + [(4, "procedure", "p1", "007")],
-    )
+    assert rows(landed, "row_no", "kind", "item_id", "parent_id") == [
+        (1, "sample", "s9", "p1"),
+        (2, "sample", "s5", None),
+        (3, "sample", "s1", "p1"),
+        (4, "procedure", "p1", "007"),
+    ]
 
 
 def test_a_column_that_a_sender_added_is_reported(spark, tmp_path):
