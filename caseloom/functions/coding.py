@@ -1,32 +1,29 @@
 """Turning source codes and conditions into registry codes."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caseloom.functions.text import quoted, sql_text
+
 # Maps source values to registry values. Null may stand on either side.
 CodeMap = Mapping[str | None, str | None]
 
 
-def decode(code: Column, mapping: CodeMap) -> Column:
+def decode(column: str, mapping: CodeMap) -> Column:
     """Replace each listed code by its value, and every other code by null."""
-    value = F.try_element_at(_literal(mapping), code)
-    return F.when(code.isNull(), F.lit(mapping[None])).otherwise(value) if None in mapping else value
+    return _cases(column, mapping, otherwise="CAST(NULL AS string)")
 
 
-def recode(code: Column, mapping: CodeMap) -> Column:
+def recode(column: str, mapping: CodeMap) -> Column:
     """Replace each listed code by its value, even by null, and keep the others. Rules never chain."""
-    listed = F.map_contains_key(_literal(mapping), code)
-    if None in mapping:
-        listed = code.isNull() | listed
-    return F.when(listed, decode(code, mapping)).otherwise(code)
+    return _cases(column, mapping, otherwise=quoted(column))
 
 
-def _literal(mapping: CodeMap) -> Column:
-    entries = {code: value for code, value in mapping.items() if code is not None}
-    return F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+def _cases(column: str, mapping: CodeMap, otherwise: str) -> Column:
+    cases = [f"WHEN {quoted(column)} <=> {sql_text(code)} THEN {sql_text(value)}" for code, value in mapping.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE {otherwise} END" if cases else otherwise)
 
 
 def set_where(value: Column, assignments: Sequence[tuple[Column, Column]]) -> Column:

@@ -27,12 +27,12 @@ def read_time(text: Column | str) -> Column:
     return year_first.try_cast("timestamp_ntz")
 
 
-def read_as(text: Column, data_type: DataType) -> Column:
+def read_as(column: str, data_type: DataType) -> Column:
     """Read machine-written text as ``data_type``; null if it does not fit.
 
     Spreadsheets write whole numbers as '3.0' once a column has an empty cell, so that is accepted.
     """
-    text = strip(text)
+    text = strip(column)
     if isinstance(data_type, IntegralType):
         text = F.regexp_replace(text, r"\.0*\z", "")
     return text.try_cast(data_type)

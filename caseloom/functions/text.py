@@ -1,5 +1,6 @@
 """What counts as missing or padded text."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -43,14 +44,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def strip(text: Column | str) -> Column:
-    """Remove white space from both ends. Spark's ``trim`` would leave tabs and no-break spaces.
+def sql_text(value: str | None) -> str:
+    """Write any text as an SQL literal. '{' is escaped too, or Spark would take '${...}' for a variable."""
+    return "NULL" if value is None else "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
+
+
+def strip(column: str) -> Column:
+    """Remove white space from both ends of a column. Spark's ``trim`` would leave tabs and no-break spaces.
 
     Searching for so many characters is slow, so text with visible ASCII at both ends is let through.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    is_bare = text.between("!", "~") & F.ascii(F.substring(text, -1, 1)).between(ord("!"), ord("~"))
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    text = quoted(column)
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND ascii(substring({text}, -1)) BETWEEN 33 AND 126"
+    return F.expr(f"IF({is_bare}, {text}, btrim({text}, {sql_text(WHITE_SPACE)}))")
 
 
 def extract_whole(text: Column | str, pattern: str) -> Column:
@@ -59,9 +65,9 @@ def extract_whole(text: Column | str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{padding}{pattern}{padding}\z", 1), F.lit(""))
 
 
-def comparable(text: Column | str) -> Column:
-    """Strip the text and lower-case A to Z, for comparing hand-typed names in any locale."""
-    return F.translate(strip(text), string.ascii_uppercase, string.ascii_lowercase)
+def comparable(column: str) -> Column:
+    """Strip a column and lower-case A to Z, for comparing hand-typed names in any locale."""
+    return F.translate(strip(column), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def sentinel_to_null(text: Column | str, sentinel: str = NULL_SENTINEL) -> Column:

@@ -48,7 +48,7 @@ def null_missing(df: DataFrame) -> DataFrame:
 
 def strip_text(df: DataFrame) -> DataFrame:
     """Strip every text cell."""
-    return df.withColumns({name: strip(quoted(name)) for name in text_columns(df)})
+    return df.withColumns({name: strip(name) for name in text_columns(df)})
 
 
 def with_constants(df: DataFrame, **constants: object) -> DataFrame:
@@ -91,8 +91,7 @@ def cast_text(df: DataFrame, schema: StructType) -> DataFrame:
     typed, is_text = {}, set(text_columns(df))
     for field in schema:
         if field.name in is_text and not isinstance(field.dataType, StringType):
-            text = F.col(quoted(field.name))
-            typed[field.name] = or_stop(read_as(text, field.dataType), text, field.name)
+            typed[field.name] = or_stop(read_as(field.name, field.dataType), F.col(quoted(field.name)), field.name)
     return df.withColumns(typed)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.identifiers import IdFormat
-from caseloom.operators.columns import conform, stack
+from caseloom.operators.columns import stack
 from caseloom.operators.duplicates import first_copies
 from caseloom.operators.joins import left_join
 from caseloom.operators.ordering import number_rows
@@ -45,7 +45,7 @@ def append_with_ids(
     id_format: IdFormat,
     ties_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Stack tables without IDs under the columns of ``base``, and fill in the ID ``column``.
+    """Stack tables without IDs under ``base`` by column name, and fill in the ID ``column``.
 
     IDs in ``base`` stay as they are. The other rows get one ID per table and non-null ``key``, after
     the highest ID in use, table by table in the order of each key's first row. Keys mean nothing
@@ -57,8 +57,7 @@ def append_with_ids(
     if not usage.n_filled:
         base = assign_row_ids(base, column, [order_by, *ties_by], id_format)
 
-    tables = [base, *(conform(addition, base.schema) for addition in additions)]
-    rows = stack(table.selectExpr("*", f"{rank} AS _table") for rank, table in enumerate(tables))
+    rows = stack(table.selectExpr("*", f"{rank} AS _table") for rank, table in enumerate([base, *additions]))
     waiting = rows.where(F.isnull(column) & F.isnotnull(key))
     keys = checkpoint(first_copies(waiting, ["_table", key], order_by))
     issued = assign_row_ids(keys, "_new_id", ["_table", order_by], id_format, after=highest).drop(order_by)

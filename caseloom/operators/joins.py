@@ -107,13 +107,14 @@ def fan_out(
 
     def dealt(side: DataFrame, own_block: str) -> DataFrame:
         # Unlike a random number, this lot survives a task's retry, and it still parts identical rows.
-        lot = F.xxhash64(F.spark_partition_id(), *map(quoted, side.columns))
-        side = left_join(side, crowded, key).where(has_parents)
-        for count, block in zip(counts, blocks):
-            n_blocks = F.expr(f"greatest({count}, 1)")
-            every_block = F.expr(f"explode(sequence(0, greatest({count}, 1) - 1))")
-            side = side.withColumn(block, F.pmod(lot, n_blocks) if block == own_block else every_block)
-        return side
+        lot = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, side.columns))})"
+        places = [
+            f"pmod({lot}, greatest({count}, 1)) AS {block}"
+            if block == own_block
+            else f"explode(sequence(0, greatest({count}, 1) - 1)) AS {block}"
+            for count, block in zip(counts, blocks)
+        ]
+        return left_join(side, crowded, key).where(has_parents).selectExpr("*", *places)
 
     joined = dealt(parents, blocks[0])
     for child, count, block in zip(children, counts[1:], blocks[1:]):

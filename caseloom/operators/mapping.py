@@ -11,14 +11,14 @@ from caseloom.operators.columns import rename_columns, text_columns
 from caseloom.operators.joins import left_join
 from caseloom.sources.workspace import literal_table
 
-# Spark searches a map literal entry by entry, so longer maps are joined as a hash table instead.
+# Inline rules are tried one by one, so longer maps are joined as a hash table instead.
 MAX_INLINE_RULES = 32
 
 
 def map_column(df: DataFrame, column: str, mapping: CodeMap, keep_unmapped: bool) -> DataFrame:
     """Replace a column's listed values. The others stay, or become null."""
     if len(mapping) <= MAX_INLINE_RULES:
-        return df.withColumn(column, (recode if keep_unmapped else decode)(F.col(quoted(column)), mapping))
+        return df.withColumn(column, (recode if keep_unmapped else decode)(column, mapping))
     entries = literal_table(df.sparkSession, mapping.items(), "code string, value string")
     return _join_entries(df, column, F.broadcast(entries), keep_unmapped)
 

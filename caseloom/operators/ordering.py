@@ -15,8 +15,6 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from pyspark.sql.window import WindowSpec
 
 from caseloom.functions.dates import EXACT_INSTANT
+from caseloom.functions.text import quoted, sql_text
 
 ROWS_PER_RANGE = 2_000_000
 RANGES_PER_CORE = 4
@@ -141,27 +140,29 @@ class _Boundaries:
         would be interpreted, at twenty times the cost. The result leaves through ``explode`` because a
         filter on it would otherwise be pushed back through the steps, doubling in size at each.
         """
-        searching, found = placed.withColumn("_found", F.lit(0)), F.col("_found")
+        searching = placed.withColumn("_found", F.lit(0))
         for bit in reversed(range(len(self.places).bit_length())):
-            midpoint = F.get(self._literal(self.places[2**bit - 1 :: 2 ** (bit + 1)]), found)
-            searching = searching.withColumn("_found", 2 * found + F.when(midpoint <= F.col(_PLACE), 1).otherwise(0))
+            midpoints = self._literal(self.places[2**bit - 1 :: 2 ** (bit + 1)])
+            step = f"2 * _found + IF(get({midpoints}, _found) <= {_PLACE}, 1, 0)"
+            searching = searching.withColumn("_found", F.expr(step))
         return searching.selectExpr(f"* EXCEPT ({_PLACE}, _found)", f"explode(array(_found)) AS {_RANGE}")
 
     def split_group(self, partition_by: Sequence[str]) -> Column:
         """Give the number of a row's group if a boundary of its range lies inside that group; else null."""
         groups = [json.dumps([json.loads(place).get(name) for name in partition_by]) for place in self.places]
         numbers = {group: number for number, group in enumerate(groups)}
-        number_at = F.from_json(F.lit(json.dumps([numbers[group] for group in groups])), "array<int>")
+        number_at = f"from_json('{[numbers[group] for group in groups]}', 'array<int>')"
 
-        def if_own_group(boundary: Column) -> Column:
-            place = F.get(self._literal(self.places), boundary)
-            alike = (place[name].eqNullSafe(F.col(name)) for name in partition_by)
-            return F.when(reduce(and_, alike, F.lit(True)), F.get(number_at, boundary))
+        def if_own_group(boundary: str) -> str:
+            place = f"get({self._literal(self.places)}, {boundary})"
+            alike = " AND ".join(["true", *(f"{place}.{name} <=> {name}" for name in map(quoted, partition_by))])
+            return f"IF({alike}, get({number_at}, {boundary}), NULL)"
 
-        return F.coalesce(if_own_group(F.col(_RANGE) - 1), if_own_group(F.col(_RANGE)))
+        return F.expr(f"coalesce({if_own_group(f'{_RANGE} - 1')}, {if_own_group(_RANGE)})")
 
-    def _literal(self, places: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.place_type))
+    def _literal(self, places: list[str]) -> str:
+        array = f"[{','.join(places)}]"
+        return f"from_json({sql_text(array)}, {sql_text(ArrayType(self.place_type).json())})"
 
 
 def number_rows(df: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:

@@ -24,12 +24,12 @@ def near_names(df: DataFrame, column: str, names: DataFrame, name: str, max_dist
     return paired.withColumn("distance", distance).drop("_text", "_name", "_length")
 
 
-def trigrams(text: Column | str) -> Column:
+def trigrams(column: str) -> Column:
     """Give a text's distinct runs of three characters, of which a typing error spoils only a few.
 
     Case does not count, and punctuation only parts words.
     """
-    words = F.regexp_replace(F.concat(F.lit(" "), comparable(text), F.lit(" ")), r"[\s\p{Punct}]+", "  ")
+    words = F.regexp_replace(F.concat(F.lit(" "), comparable(column), F.lit(" ")), r"[\s\p{Punct}]+", "  ")
     return F.array_distinct(F.regexp_extract_all(words, F.lit("(?s)(?=(.{3})).")))
 
 

@@ -56,7 +56,7 @@ def gct_records(exports: Exports, run_date: date = RUN_DATE, vital_status: CodeM
         {
             "record_id": prefix_key(RECORD_PREFIX, F.col("patient_id")),
             "source_project_patient_id": F.col("patient_id"),
-            "last_vital_status": decode(F.col("death"), vital_status),
+            "last_vital_status": decode("death", vital_status),
             "age_diagnosis": round_half_even(F.col("age")),
             "age_last_followup": age_after_interval(F.col("age"), F.col("diagnosed_at"), F.col("seen_at")),
             "dx_group": F.lit(DX_GROUP),

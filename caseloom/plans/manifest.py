@@ -22,7 +22,7 @@ def _delivery_folders(spark: SparkSession, input_folder: str) -> list[str]:
 
 def _files(spark: SparkSession, folders: list[str]) -> DataFrame:
     """List the files, and count their records rather than lines, since a field may hold a line break."""
-    received = read_as(F.col("received_at"), INSTANT)
+    received = read_as("received_at", INSTANT)
     contents = (
         scan_csv(spark, folders, ["received_at"])
         .groupBy(F.col(FILE_PATH).alias("path"))

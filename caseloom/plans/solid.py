@@ -40,7 +40,7 @@ def solid_records(exports: Exports, run_date: date = RUN_DATE) -> DataFrame:
     records = map_column(records, "histology", exports.rules.lookup(HISTOLOGY_SHEET), keep_unmapped=False)
     records = apply_rules(records, SPELLINGS, NEW_NAMES).withColumns(
         {
-            "metastasis_diagnosis": decode(F.col("stage_at_dx"), METASTASIS_BY_STAGE),
+            "metastasis_diagnosis": decode("stage_at_dx", METASTASIS_BY_STAGE),
             "age_diagnosis": read_number("age_primary_diagnosis"),
         }
     )

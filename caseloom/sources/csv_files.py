@@ -5,6 +5,8 @@ import io
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,11 +71,12 @@ def scan_csv(
 
     Fields may hold line breaks, so a file cannot be split: large exports should come as many files.
     """
-    files, paths_by_layout = Files(spark), defaultdict(list)
-    for path in paths:
-        paths_by_layout[_layout(files, path)].append(path)
-    if not paths_by_layout:
+    if not paths:
         raise FileNotFoundError("No CSV files or folders were given")
+    paths_by_layout = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for path, layout in zip(paths, pool.map(partial(_layout, Files(spark)), paths)):
+            paths_by_layout[layout].append(path)
     wanted = {name: (headings or {}).get(name, name) for name in columns}
     return stack(_scan(spark, alike, layout, wanted, keep_broken) for layout, alike in paths_by_layout.items())
 

@@ -25,7 +25,7 @@ from caseloom.sources.workspace import spool
 def _fitting_records(text: DataFrame, schema: StructType, version: Version) -> DataFrame:
     """Parse the files once, store the records that do not fit in ``version`` and return the others, typed."""
     typed = {
-        field.name: read_as(F.col(quoted(field.name)), field.dataType)
+        field.name: read_as(field.name, field.dataType)
         for field in schema
         if not isinstance(field.dataType, StringType)
     }

@@ -36,13 +36,13 @@ def test_white_space_is_what_python_strips():
     assert set(WHITE_SPACE) == {chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()}
 
 
-def test_strip_removes_all_kinds_of_padding_but_only_at_the_ends(check, x):
+def test_strip_removes_all_kinds_of_padding_but_only_at_the_ends(check):
     padded = {f"{blank}a{blank}b{blank}": f"a{blank}b" for blank in WHITE_SPACE}
-    check(strip(x), padded | {WHITE_SPACE: "", "": "", "à": "à", " é": "é", "a\xa0": "a", "\x00": "\x00", None: None})
+    check(strip("x"), padded | {WHITE_SPACE: "", "": "", "à": "à", " é": "é", "a\xa0": "a", "\x00": "\x00", None: None})
 
 
-def test_comparable_folds_only_ascii_case(check, x):
-    check(comparable(x), {" ÉTUDE I\t": "Étude i"})
+def test_comparable_folds_only_ascii_case(check):
+    check(comparable("x"), {" ÉTUDE I\t": "Étude i"})
 
 
 def test_only_the_exact_sentinel_becomes_null(check, x):
@@ -72,8 +72,8 @@ def test_read_time_takes_both_formats_in_any_zone(check, x):
     check(read_time(x), readable | dict.fromkeys(unreadable + rolled_over))
 
 
-def test_whole_numbers_may_end_in_zero_decimals(check, x):
-    check(read_as(x, LongType()), {"3.0": 3, " 30 ": 30, "9007199254740993": 9007199254740993, "3.5": None})
+def test_whole_numbers_may_end_in_zero_decimals(check):
+    check(read_as("x", LongType()), {"3.0": 3, " 30 ": 30, "9007199254740993": 9007199254740993, "3.5": None})
 
 
 def test_or_stop_names_the_unreadable_text(check, x):
@@ -120,14 +120,20 @@ def test_version_label():
     assert version_label("reg_v", date(2025, 1, 5)) == "reg_v20250105"
 
 
-def test_recode_keeps_unmapped_values_and_never_chains(check, x):
-    check(recode(x, {"a": "b", "b": "c", "d": None}), {"a": "b", "b": "c", "d": None, "A": "A", None: None})
-    check(recode(x, {None: "Unknown", 'q"\\': "${x}"}), {None: "Unknown", 'q"\\': "${x}"})
-    check(recode(x, {}), {"a": "a"})
+def test_recode_keeps_unmapped_values_and_never_chains(check):
+    check(recode("x", {"a": "b", "b": "c", "d": None}), {"a": "b", "b": "c", "d": None, "A": "A", None: None})
+    check(recode("x", {None: "Unknown", 'q"\\': "${x}"}), {None: "Unknown", 'q"\\': "${x}"})
+    check(recode("x", {}), {"a": "a"})
 
 
-def test_decode_turns_unmapped_values_into_null(check, x):
-    check(decode(x, {"0": "Dead", "1": "Alive", None: "Unknown"}), {"0": "Dead", None: "Unknown", "2": None})
+def test_any_text_can_stand_in_a_rule(check):
+    texts = ["it's", "''", "\\", "\\'", "\\n", "\\%_", "${env:HOME}", "a\r\nb", "\x00", "-- /*", "\U0001f52c"]
+    rules = dict(zip(texts, reversed(texts)))
+    check(decode("x", rules), rules)
+
+
+def test_decode_turns_unmapped_values_into_null(check):
+    check(decode("x", {"0": "Dead", "1": "Alive", None: "Unknown"}), {"0": "Dead", None: "Unknown", "2": None})
 
 
 def test_the_last_fitting_assignment_wins(check, x):
