@@ -20,7 +20,7 @@ IMAGED_CHILDREN_WITH_METASTASIS = (
 
 def _specimens_of(owners: DataFrame, links: DataFrame, parent_key: Column) -> DataFrame:
     """Step down from the owners' ``key`` to that of their specimens."""
-    found = inner_join(links.withColumn("key", parent_key), owners, "key", match_nulls=False)
+    found = inner_join(links.distinct().withColumn("key", parent_key), owners, "key", match_nulls=False)
     return found.selectExpr("source_project", "item_id AS key", PATIENT).distinct()
 
 

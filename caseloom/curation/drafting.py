@@ -22,7 +22,8 @@ from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.schemas import AGE_COLUMNS, REGISTRY_TABLE
 from caseloom.sources.workspace import checkpoint, literal_table
 
-# A column holds identifiers if this share of its cells is distinct, and ages if this share reads as one.
+# A column holds ages if this share of its cells reads as one. It holds identifiers if there is a value
+# for every second cell at least, and this share of the values occurs only once.
 MOSTLY = 0.8
 
 # Being as common as a registry code counts half as much as being spelled like it, and only for common codes.
@@ -75,7 +76,8 @@ def _values(export: DataFrame) -> DataFrame:
     counts = checkpoint(filled.groupBy(*filled.columns).agg(F.count("*").alias("n_rows")))
     total = F.sum("n_rows")
     n_ages = F.sum(F.when(read_number("source_value").between(0, MAX_PLAUSIBLE_AGE), F.col("n_rows")))
-    kind = F.when(n_ages > MOSTLY * total, "Float").when(F.count("*") > MOSTLY * total, "String").otherwise("Code")
+    identifies = (2 * F.count("*") >= total) & (F.count_if(F.col("n_rows") == 1) > MOSTLY * F.count("*"))
+    kind = F.when(n_ages > MOSTLY * total, "Float").when(identifies, "String").otherwise("Code")
     columns = counts.groupBy("source_var").agg(total.alias("total"), kind.alias("kind"))
     values = stack([inner_join(counts, columns, "source_var"), columns.withColumn("n_rows", F.col("total"))])
     return values.withColumn("share", F.col("n_rows") / F.col("total")).drop("total")
@@ -118,7 +120,7 @@ def draft_source_mapping(spark: SparkSession, input_folder: InputFolders, export
         "kind = 'Code' OR source_value IS NULL"
     )
     likeness = checkpoint(
-        similar_names(spelled, "text", _precedents(exports), "spelling", within=["kind"])
+        similar_names(spelled, "text", F.broadcast(_precedents(exports)), "spelling", within=["kind"])
         .groupBy("source_var", "source_value", "share", "dest_var", "dest_value")
         .agg(F.max("similarity").alias("similarity"))
     )

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.coding import names_where
 from caseloom.functions.parsing import read_number
-from caseloom.operators.duplicates import with_first_copy
-from caseloom.operators.joins import left_join
+from caseloom.operators.duplicates import with_first_copy, with_key_count
 from caseloom.sources.exports import Exports, InputFolders
 
 # Columns of which a patient has one true value, so that the latest report is the best guess.
@@ -17,11 +16,8 @@ def flag_repeated_patients(spark: SparkSession, input_folder: InputFolders) -> D
     """Mark the solid tumour rows whose patient occurs again, and point mere copies at their first row."""
     rows = Exports(spark, input_folder).read("solid_clinical").drop("received_at")
     content = [name for name in rows.columns if name != "row_no"]
-    copies = with_first_copy(rows, content, "row_no", "copy_of")
-    key_sizes = rows.groupBy("peds_id").agg(F.count("*").alias("n_key_rows"))
-    return left_join(copies, key_sizes, "peds_id").selectExpr(
-        "row_no", "peds_id", "n_key_rows", "n_key_rows > 1 AS is_repeated", "copy_of"
-    )
+    flagged = with_first_copy(with_key_count(rows, ["peds_id"], "n_key_rows"), content, "row_no", "copy_of")
+    return flagged.selectExpr("row_no", "peds_id", "n_key_rows", "n_key_rows > 1 AS is_repeated", "copy_of")
 
 
 def consolidate_core_patients(spark: SparkSession, input_folder: InputFolders) -> DataFrame:

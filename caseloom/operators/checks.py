@@ -4,7 +4,6 @@ Findings have the columns ``check_name``, ``column_name``, ``bad_value`` and ``n
 gives none. Checks that look at one row at a time are listed first and then run together in one scan.
 """
 
-import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -83,28 +82,20 @@ def fails_any(checks: Iterable[RowCheck]) -> Column:
 
 def failures(df: DataFrame, checks: Sequence[RowCheck], keep: Sequence[str] = ()) -> DataFrame:
     """Give one row per input row and failed check, with the columns in ``keep``."""
-    return _numbered_failures(df, checks, keep).select(*keep, *_names(checks), "bad_value")
 
+    def outcome(check: RowCheck) -> Column:
+        names = F.lit(check.check_name).alias("check_name"), F.lit(check.column_name).alias("column_name")
+        return F.when(check.fails, F.struct(*names, check.bad_value.cast("string").alias("bad_value")))
 
-def findings(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """Count the failures of each check by reported value."""
-    counts = _numbered_failures(df, checks).groupBy("_check", "bad_value").agg(F.count("*").alias("n_rows"))
-    return counts.select(*_names(checks), "bad_value", "n_rows")
-
+    checks = checks or [RowCheck("", "", fails=F.lit(False), bad_value=F.lit(None))]
+    outcomes = df.select(*keep, *(outcome(check).alias(f"_check_{place}") for place, check in enumerate(checks)))
+    failed = outcomes.unpivot(list(keep), None, "_check", "_failure").where("_failure IS NOT NULL")
+    return failed.select(*keep, "_failure.*")
 
-def _numbered_failures(df: DataFrame, checks: Sequence[RowCheck], keep: Sequence[str] = ()) -> DataFrame:
-    """Give the failures with their check's place in the list. A struct tells a null value from a pass."""
-    outcomes = [(check.fails, check.bad_value) for check in checks] or [(F.lit(False), F.lit(None))]
-    boxed = (F.when(fails, F.struct(value.cast("string").alias("bad_value"))) for fails, value in outcomes)
-    wide = df.select(*keep, *(outcome.alias(str(place)) for place, outcome in enumerate(boxed)))
-    failed = wide.unpivot(list(keep), None, "_check", "_failure").where("_failure IS NOT NULL")
-    return failed.select(*keep, "_check", "_failure.bad_value")
 
-
-def _names(checks: Sequence[RowCheck]) -> list[Column]:
-    names = json.dumps([[check.check_name, check.column_name] for check in checks])
-    own = F.get(F.from_json(F.lit(names), "array<array<string>>"), F.col("_check").cast("int"))
-    return [own[0].alias("check_name"), own[1].alias("column_name")]
+def findings(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """Count the failures of each check by reported value."""
+    return failures(df, checks).groupBy("check_name", "column_name", "bad_value").agg(F.count("*").alias("n_rows"))
 
 
 def unlisted_columns(df: DataFrame, listed: Iterable[str]) -> DataFrame:

@@ -35,8 +35,11 @@ def collapse_repeats(df: DataFrame, key: str, column: str, label: str) -> DataFr
 
     Rows are counted first, so two identical rows also collapse to the label.
     """
-    collapsed = set_where(F.col(column), [(F.col("_n_rows") > 1, F.lit(label))])
-    return with_key_count(df, [key], "_n_rows").withColumn(column, collapsed).drop("_n_rows").distinct()
+    # Whichever value a group of several rows keeps here is replaced by the label.
+    merged = df.groupBy(*df.drop(column).columns).agg(F.any_value(column).alias(column))
+    repeated = df.groupBy(key).agg(F.count("*").alias("_n_rows")).where("_n_rows > 1")
+    collapsed = set_where(F.col(column), [(F.isnotnull("_n_rows"), F.lit(label))])
+    return left_join(merged, repeated, key).withColumn(column, collapsed).select(*df.columns)
 
 
 def suffix_repeats(df: DataFrame, column: str, order_by: Sequence[str], suffix: str, name: str) -> DataFrame:

@@ -26,8 +26,8 @@ def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, match_nulls
     """Join with ``<=>`` and drop the right side's keys.
 
     ``<=>`` is used even where nulls must not match. Spark shuffles such a join on expressions of its
-    own, so it never inherits an aggregate's partitioning, and adaptive execution is always free to
-    split the partition of a hot key.
+    own, so it never inherits an aggregate's partitioning, and adaptive execution is free to split the
+    partition of a hot key. Only two of these joins in a row on the same keys would share a shuffle.
     """
     names = [on] if isinstance(on, str) else on
     pairs = dict(names) if isinstance(names, Mapping) else {name: name for name in names}
@@ -83,10 +83,11 @@ def roll_up(counts: DataFrame, links: DataFrame, key: str, name: str) -> DataFra
     """Move counts one level up a hierarchy given as (child, parent) rows.
 
     The result has the columns of ``counts``, now per parent. A link that is listed twice counts twice,
-    as if the underlying rows had been joined, but only the counts are ever shuffled.
+    as if the underlying rows had been joined, but only counts are ever shuffled.
     """
-    linked = inner_join(links.toDF(key, "_parent"), counts, key)
-    return linked.groupBy(F.col("_parent").alias(key)).agg(F.sum(name).alias(name))
+    distinct_links = links.toDF(key, "_parent").groupBy(key, "_parent").agg(F.count("*").alias("_n_listings"))
+    linked = inner_join(distinct_links, counts, key)
+    return linked.groupBy(F.col("_parent").alias(key)).agg(F.sum(F.col(name) * F.col("_n_listings")).alias(name))
 
 
 def fan_out(

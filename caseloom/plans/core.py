@@ -38,11 +38,12 @@ def _image_availability(exports: Exports) -> DataFrame:
     specimens = exports.read("specimens", kind="biospecimen").where(F.isnotnull("availability_pathimg"))
     flags = first_copies(specimens, ["parent_id", "availability_pathimg"], "row_no")
     counts = count_by_key(exports.read("path_images", source_name="core"), "owner_id", "n_pathimg")
-    return left_join(flags.toDF("record_id", "pathimg", FLAG_ROW), counts, {"record_id": "owner_id"})
+    # A plain join, whose partitioning the join with the records cannot inherit: that one must stay splittable.
+    return flags.toDF("owner_id", "pathimg", FLAG_ROW).join(counts, "owner_id", "left")
 
 
 def _filled_columns(exports: Exports) -> DataFrame:
-    return left_join(exports.read("core_patients"), _image_availability(exports), "record_id").withColumns(
+    records = exports.read("core_patients").withColumns(
         {
             "source_row": F.col("row_no"),
             "source_project": F.lit("core"),
@@ -51,6 +52,7 @@ def _filled_columns(exports: Exports) -> DataFrame:
             **{name: read_number(name) for name in AGE_COLUMNS},
         }
     )
+    return left_join(records, _image_availability(exports), {"record_id": "owner_id"})
 
 
 def ordered_core_records(exports: Exports) -> DataFrame:

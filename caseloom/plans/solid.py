@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseloom.functions.coding import decode
 from caseloom.functions.identifiers import IdFormat

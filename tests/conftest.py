@@ -15,10 +15,9 @@ from tests.support import write_inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the time zone shows."""
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Los_Angeles"}
-    )
+    """A session that hides nothing: it is far from UTC, and a plan that does not compile is an error."""
+    strict = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.codegen.fallback": "false"}
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **strict})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -41,7 +40,10 @@ def settings(spark):
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

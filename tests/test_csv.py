@@ -98,12 +98,8 @@ def test_deliveries_in_a_senders_layout_add_up_to_one_numbered_export(spark, tmp
         headings, constants = {"item_id": kind, "parent_id": parent}, {"kind": kind, "availability_pathimg": None}
         land_delivery(spark, folder, "specimens", str(tmp_path / "exports"), headings, constants)
     landed = Exports(spark, str(tmp_path / "exports")).read("specimens").where("received_at IS NOT NULL")
-    assert rows(landed, "row_no", "kind", "item_id", "parent_id") == [
-        (1, "sample", "s9", "p1"),
-        (2, "sample", "s5", None),
-        (3, "sample", "s1", "p1"),
-        (4, "procedure", "p1", "007"),
-    ]
+    sampled = [(1, "sample", "s9", "p1"), (2, "sample", "s5", None), (3, "sample", "s1", "p1")]
+    assert_rows(landed.select("row_no", "kind", "item_id", "parent_id"), [*sampled, (4, "procedure", "p1", "007")])
 
 
 def test_a_column_that_a_sender_added_is_reported(spark, tmp_path):

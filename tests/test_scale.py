@@ -8,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.analytics.extracts import audit_sample
+from caseloom.operators.columns import conform
 from caseloom.operators.joins import attach_count, count_by_key, fan_out
 from caseloom.operators.ordering import number_rows
+from caseloom.plans.core import CORE
 from caseloom.plans.ose import ose_records
-from caseloom.plans.pdx import pdx_records
+from caseloom.plans.pdx import PDX, pdx_records
 from caseloom.plans.registry import SOURCES, rebuilt_registry
+from caseloom.plans.rms import RMS
 from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports
+from caseloom.sources.schemas import EXPORTS
 
 N_ROWS = 60_000
 
@@ -25,6 +29,7 @@ def like_a_cluster(settings):
     settings(
         {
             "spark.sql.shuffle.partitions": "32",
+            "spark.sql.files.minPartitionNum": "16",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -65,6 +70,14 @@ def test_identical_children_of_one_parent_are_spread(spark, like_a_cluster, skew
     assert busiest_share(fan_out(spark.range(N_ROWS).toDF("key"), [children], "key"), "payload") < 0.1
 
 
+@pytest.mark.parametrize("source", [CORE, RMS, PDX], ids=lambda source: source.name)
+def test_a_stage_spreads_the_rows_of_a_hot_patient(spark, like_a_cluster, skewed, sample_folder, tmp_path, source):
+    export = skewed.toDF("row_no", source.patient_key).selectExpr("*", "'pooled' AS cohort", "hex(row_no) AS sex")
+    conform(export, EXPORTS[source.export]).write.parquet(str(tmp_path / f"{source.export}.parquet"))
+    records = source.records(Exports(spark, [str(tmp_path), sample_folder]), RUN_DATE)
+    assert busiest_share(records, F.hash("*")) < 0.2
+
+
 def test_the_flat_source_needs_no_shuffle(spark, sample_folder):
     assert "Exchange" not in plan(ose_records(Exports(spark, sample_folder)))
 
