@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from pyspark.sql.window import WindowSpec
 
 from caseloom.functions.dates import EXACT_INSTANT
@@ -165,6 +165,14 @@ class _Boundaries:
         return f"from_json({sql_text(array)}, {sql_text(ArrayType(self.place_type).json())})"
 
 
+def with_range_number(df: DataFrame, name: str, column: str, starts: Sequence[int]) -> DataFrame:
+    """Count, for each row, how many of the ascending ``starts`` lie at or below its whole number ``column``."""
+    place_type = StructType([StructField("value", LongType())])
+    boundaries = _Boundaries([json.dumps({"value": start}) for start in starts], place_type)
+    placed = df.withColumn(_PLACE, F.struct(column).cast(place_type))
+    return boundaries.with_range(placed).withColumnRenamed(_RANGE, name)
+
+
 def number_rows(df: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Number the rows, or each group's rows, from 1 in the given order."""
     return OrderedRows.of(df, order_by, partition_by).with_row_number(name).rows
