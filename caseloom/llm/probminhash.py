@@ -56,13 +56,13 @@ def signatures(bags: Bags, n_registers: int) -> np.ndarray:
     latest register of its text; in a long text most do so after one arrival.
     """
     # A register holds the time in its high half and the shingle in its low half; positive floats sort like integers.
-    registers = np.full((len(bags.shingles.lengths), n_registers), np.iinfo(np.uint64).max)
+    registers = np.full((len(bags.shingles.lengths), n_registers), np.iinfo(np.uint64).max, np.uint64)
     shingles, owners, slowness = bags.shingles.values, bags.shingles.owners, (1 / bags.weights.values).astype("f4")
     clocks, n_drawn = np.zeros(len(shingles), "f4"), 0
     while len(shingles):
         turns = np.arange(n_drawn, n_drawn := n_drawn + 1 + n_drawn // 2, dtype=np.uint64)
         draws = mix(shingles + STEP * (turns[:, None] + np.uint64(1)))
-        gaps = np.abs(np.log(((draws >> _HALF).astype("f4") + np.float32(0.5)) * np.float32(2**-32)))
+        gaps = np.abs(np.log(((draws >> _HALF).view(np.int64).astype("f4") + np.float32(0.5)) * np.float32(2**-32)))
         gaps[0] += clocks
         arrivals = np.cumsum(gaps, axis=0)
         offers = (arrivals * slowness).view(np.uint32).astype(np.uint64) << _HALF | shingles & _LOW_HALF
