@@ -37,7 +37,7 @@ class Evidence:
     ``min_run`` words in a row. Where an item has no answer, its last ``closing_words`` stand in for it.
     """
 
-    min_cosine: float = 0.6
+    min_cosine: float = 0.65
     min_words: int = 8
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.45

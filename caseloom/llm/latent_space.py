@@ -43,14 +43,19 @@ class Passages(NamedTuple):
 
     @classmethod
     def of(cls, words: Ragged) -> "Passages":
-        """Lay the words' terms out in strides. Gaps hold ``N_TERMS``, which stands for no term."""
+        """Lay the words' terms out in strides. Gaps hold ``N_TERMS``, which stands for no term.
+
+        A term counts once per stride, so that one repeated word cannot drown the others.
+        """
         n_strides = np.maximum(-(-words.lengths // STRIDE), 2) * (words.lengths > 0)
         first = offsets_of(n_strides)
         strides = np.full(first[-1] * STRIDE, N_TERMS)
         strides[ranges(first[:-1] * STRIDE, words.lengths)] = _terms(words)
+        strides = np.sort(strides.reshape(-1, STRIDE), axis=1)
+        strides[:, 1:][strides[:, 1:] == strides[:, :-1]] = N_TERMS
         n_passages = np.maximum(n_strides - 1, 0)
         starts = STRIDE * ranges(0, n_passages)
-        return cls(strides.reshape(-1, STRIDE), ranges(first[:-1], n_passages), owners_of(n_passages), starts)
+        return cls(strides, ranges(first[:-1], n_passages), owners_of(n_passages), starts)
 
     @property
     def terms(self) -> np.ndarray:
@@ -146,13 +151,19 @@ def fit_term_vectors(
     """Give each term's latent vector, for finding the ``sought`` texts, of which one must have a word, in ``docs``.
 
     Document frequencies count all of ``docs``. In the SVD the sought texts weigh as much as the whole sample, so
-    that the space has room for their rare words too.
+    that the space has room for their rare words too. With more sought texts than dimensions, the SVD leaves some
+    of them only a sliver. So their terms are stretched to the length of their IDF, and other terms in proportion.
     """
     n_holders, n_docs, n_words = _statistics(docs)
     idf = np.append(np.log((n_docs + 2) / (n_holders + 1)), 0).astype(np.float32)
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40
     sample = docs.where(lot < sample_words / max(n_words, 1)).select(or_empty("text").alias("text")).distinct()
-    sought_weight = max(1.0, min(n_words, sample_words) / _statistics(sought)[2])
+    n_seekers, _, n_sought_words = _statistics(sought)
+    sought_weight = max(1.0, min(n_words, sample_words) / n_sought_words)
     texts = sample.withColumn("weight", F.lit(1.0)).union(sought.select("text", F.lit(sought_weight)))
     stored = spool(texts.repartition(_FIT_TASKS)).coalesce(_FIT_TASKS)
-    return singular_vectors(stored, idf, n_dimensions) * idf[:, None]
+    vectors = singular_vectors(stored, idf, n_dimensions)
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), np.float32(1e-12))
+    is_sought = np.append(n_seekers, 0) > 0
+    lengths = np.where(is_sought, lengths, np.maximum(lengths, np.median(lengths[is_sought])))
+    return vectors * (idf / lengths)[:, None]
