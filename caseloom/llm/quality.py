@@ -27,19 +27,21 @@ MIN_SCORE = math.log(0.8)
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-_BLANK = r"\x20\x09-\x0D"
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
 _TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]++"
 
 
-def _equal_to_a_neighbour(ordered: Column, value_of: Callable[[Column], Column]) -> Column:
-    """Keep the elements of a sorted array whose value occurs more than once."""
+def _repeated(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Keep the elements of an array that are, once it is sorted, like one of their neighbours."""
 
-    def is_repeated(element: Column, index: Column) -> Column:
-        value = value_of(element)
-        return (value == value_of(F.get(ordered, index - 1))) | (value == value_of(F.get(ordered, index + 1)))
+    def among(ordered: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(ordered) - 1)
+        later = F.filter(places, lambda place: alike(ordered[place - 1], ordered[place]))
+        both = let(later, lambda found: F.array_union(found, F.transform(found, lambda place: place - 1)))
+        return F.when(F.size(ordered) > 1, F.transform(both, lambda place: ordered[place])).otherwise(F.array())
 
-    return F.filter(ordered, is_repeated)
+    return let(F.sort_array(values), among)
 
 
 def _n_repeat_words(words: Column) -> Column:
@@ -62,9 +64,8 @@ def _n_repeat_words(words: Column) -> Column:
 
     all_starts = F.sequence(F.lit(0), F.size(words) - 3)
     keys = F.transform(all_starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 31).bitwiseOR(start))
-    suspects = let(F.sort_array(keys), lambda ordered: _equal_to_a_neighbour(ordered, lambda key: F.shiftright(key, 31)))
-    by_text = F.sort_array(F.transform(suspects, spelled_out))
-    repeated = let(by_text, lambda ordered: _equal_to_a_neighbour(ordered, lambda found: found["text"]))
+    suspects = _repeated(keys, lambda one, other: F.shiftright(one.bitwiseXOR(other), 31) == 0)
+    repeated = _repeated(F.transform(suspects, spelled_out), lambda one, other: one["text"] == other["text"])
     return F.when(F.size(words) > 3, let(F.sort_array(repeated["start"]), n_covered)).otherwise(0)
 
 
@@ -74,7 +75,7 @@ def text_counts(text: Column) -> Column:
     Words are parted by ASCII white space. A duplicate line has a word and equals an earlier line.
     """
     text = or_empty(text)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANK}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
 
     def counted(words: Column) -> Column:
         counts = {
@@ -86,7 +87,8 @@ def text_counts(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    return let(F.array_remove(F.split(text, f"[{_BLANK}]"), ""), counted)
+    # Splitting at one plain character is twice as fast as splitting at a class.
+    return let(F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""), counted)
 
 
 def _tokens(text: Column | str) -> Column:
@@ -94,21 +96,18 @@ def _tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
 
 
-def _pairs(tokens: Column) -> Column:
-    before = F.slice(F.array_prepend(tokens, ""), 1, F.size(tokens))
-    return F.arrays_zip(before.alias("before"), tokens.alias("token"))
+def _buckets(before: Column, token: Column) -> list[Column]:
+    """The buckets of a token and of the pair that it ends. A text's first token counts as both."""
+    return [hashed.bitwiseAND(N_BUCKETS - 1) for hashed in (F.xxhash64(token), F.xxhash64(before, token))]
 
 
-def _buckets(before: Column, token: Column, n_buckets: int) -> list[Column]:
-    return [F.pmod(F.hash(token), F.lit(n_buckets)), F.pmod(F.hash(before, token), F.lit(n_buckets))]
-
-
-def count_ngrams(docs: DataFrame, n_buckets: int = N_BUCKETS) -> list[int]:
+def count_ngrams(docs: DataFrame) -> list[int]:
     """Count the tokens and token pairs of all texts per bucket. Each task sends at most one row per bucket."""
-    pairs = docs.select(_tokens("text").alias("tokens")).select(F.inline(_pairs(F.col("tokens"))))
-    buckets = pairs.select(F.stack(F.lit(2), *_buckets(F.col("before"), F.col("token"), n_buckets)).alias("bucket"))
+    before = F.slice(F.array_prepend("tokens", None), 1, F.size("tokens")).alias("before")
+    pairs = docs.select(_tokens("text").alias("tokens")).select(F.inline(F.arrays_zip(before, "tokens")))
+    buckets = pairs.select(F.explode(F.array(*_buckets(F.col("before"), F.col("tokens")))).alias("bucket"))
     counts = dict(buckets.groupBy("bucket").count().collect())
-    return [counts.get(bucket, 0) for bucket in range(n_buckets)]
+    return [counts.get(bucket, 0) for bucket in range(N_BUCKETS)]
 
 
 def log_ratios(trusted: Sequence[int], raw: Sequence[int]) -> list[float]:
@@ -124,12 +123,13 @@ def likeness(text: Column, ratios: Sequence[float]) -> Column:
     """Give the mean log-likelihood ratio of a text's n-grams; 0 if it has none."""
     table = array_literal(ratios, "double")
 
-    def added(total: Column, pair: Column) -> Column:
-        single, double = _buckets(pair["before"], pair["token"], len(ratios))
-        return total + table[single] + table[double]
-
     def mean(tokens: Column) -> Column:
-        return F.aggregate(_pairs(tokens), F.lit(0.0), added) / (2.0 * F.greatest(F.size(tokens), F.lit(1)))
+        def added(total: Column, place: Column) -> Column:
+            single, pair = _buckets(F.get(tokens, place - 1), tokens[place])
+            return total + table[single] + table[pair]
+
+        total = F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), F.lit(0.0), added)
+        return F.when(F.size(tokens) > 0, total / (2.0 * F.size(tokens))).otherwise(0.0)
 
     return let(_tokens(text), mean)
 
@@ -140,9 +140,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = M
     return docs.join(trusted_ids, "doc_id", "left_semi")
 
 
-def judge_quality(
-    docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, n_buckets: int = N_BUCKETS
-) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add the columns of :func:`text_counts`, ``base_failed``, ``kept`` and ``score`` to every document.
 
     A document fails the base rules if it is short or mostly repeats. It is kept if it passes them and scores at
@@ -151,7 +149,7 @@ def judge_quality(
     Every row stays, repeats too. Null and empty texts have no words, score 0 and fail the base rules. Without
     trusted text all scores are 0, and the base rules alone decide.
     """
-    ratios = log_ratios(count_ngrams(trusted, n_buckets), count_ngrams(docs, n_buckets))
+    ratios = log_ratios(count_ngrams(trusted), count_ngrams(docs))
     own = OwnColumns(docs)
     counted = with_fields(own.hide(text="text"), text_counts(F.col("text")))
     scored = with_fields(counted, F.struct(likeness(F.col("text"), ratios).alias("score")))
