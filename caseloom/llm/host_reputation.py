@@ -29,8 +29,8 @@ PUBLIC_SUFFIXES = (
 
 # A member tells its parent at most this many pages' worth, so that one huge host does not speak for its domain.
 MAX_VOICE = 50.0
-# A prior weighs as much as so many pages: at least, at most, and where no member has two labelled pages.
-MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 2.0, 200.0, 10.0
+# The beta-binomial's overdispersion: at least, at most, and where no member of a level has two labelled pages.
+MIN_CORRELATION, MAX_CORRELATION, DEFAULT_CORRELATION = 0.005, 1 / 3, 0.1
 
 _LEVELS = ("everything", "suffix", "domain", "site")
 
@@ -103,22 +103,28 @@ def _voice() -> Column:
     return MAX_VOICE / F.greatest("n_labelled", F.lit(MAX_VOICE))
 
 
-def _prior_strength(members: DataFrame) -> float:
-    """Estimate the beta prior's weight by moments: the less the true rates stray from it, the heavier it is."""
+def _correlation(members: DataFrame) -> float:
+    """Estimate by moments how far the members' true rates stray from their parents', as a share of the possible.
+
+    What chance and the doubt about the parents' rates explain is taken off.
+    """
     n, mean = F.col("n_labelled"), F.col("prior_mean")
-    rate, weight = F.col("n_bad") / n, n * _voice()
-    true_spread = (rate - mean) ** 2 - rate * (1 - rate) / (n - 1)
-    (correlation,) = members.where(n >= 2).agg(F.sum(weight * true_spread) / F.sum(weight * mean * (1 - mean))).first()
-    if correlation is None:
-        return DEFAULT_STRENGTH
-    return max(MIN_STRENGTH, 1 / max(correlation, 1 / (MAX_STRENGTH + 1)) - 1)
+    rate, weight, possible = F.col("n_bad") / n, n * _voice(), mean * (1 - mean)
+    spread = (rate - mean) ** 2 - rate * (1 - rate) / (n - 1) - possible * F.col("doubt")
+    (found,) = members.where(n >= 2).agg(F.sum(weight * spread) / F.sum(weight * possible * (1 - F.col("doubt")))).first()
+    return DEFAULT_CORRELATION if found is None else min(max(found, MIN_CORRELATION), MAX_CORRELATION)
 
 
-def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """Approximate a beta distribution's low quantile by Wilson's score bound, which stays within 0 and 1."""
-    z = NormalDist().inv_cdf(confidence)
-    margin = z * F.sqrt(weight * mean * (1 - mean) + z * z / 4)
-    return F.greatest((weight * mean + z * z / 2 - margin) / (weight + z * z), F.lit(0.0))
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """Give the value that a beta variable exceeds with the given confidence, by Paulson's approximation (1942).
+
+    That needs ``beta`` to be a third at least; raising it to that only lowers the bound.
+    """
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(1 / 3))
+    a, b = 1 / (9 * alpha), 1 / (9 * beta)
+    room = (1 - a) ** 2 - z * z * a
+    odds = alpha / beta * (room / ((1 - a) * (1 - b) + z * F.sqrt(room * b + (1 - b) ** 2 * a))) ** 3
+    return F.when((a < 1) & (room > 0), odds / (1 + odds)).otherwise(0.0)
 
 
 def host_reputations(
@@ -141,15 +147,16 @@ def host_reputations(
     rated = levels[0].withColumns({"alpha": F.col("n_bad") + 1, "weight": F.col("n_labelled") + 2})
     for parent, members in zip(_LEVELS, levels[1:]):
         # A member's own pages are taken out of its prior, so that they do not count twice.
-        others = (F.col("alpha") - told["n_bad"]) / (F.col("weight") - told["n_labelled"])
+        others = F.col("weight") - told["n_labelled"]
+        mean = F.least(F.greatest((F.col("alpha") - told["n_bad"]) / others, F.lit(1e-9)), F.lit(1 - 1e-9))
         members = inner_join(members, rated.select(parent, "alpha", "weight"), parent)
-        members = spool(members.withColumn("prior_mean", F.least(F.greatest(others, F.lit(1e-9)), F.lit(1 - 1e-9))))
-        strength = _prior_strength(members)
+        members = spool(members.withColumns({"prior_mean": mean, "doubt": 1 / (others + 1)}))
+        strength = 1 / (1 - (1 - _correlation(members)) * (1 - F.col("doubt"))) - 1
         rated = members.withColumns(
             {"alpha": strength * F.col("prior_mean") + F.col("n_bad"), "weight": strength + F.col("n_labelled")}
         )
     mean = F.col("alpha") / F.col("weight")
-    low = _lower_bound(mean, F.col("weight"), confidence)
+    low = beta_lower_bound(F.col("alpha"), F.col("weight") - F.col("alpha"), confidence)
     rates = (F.round(mean, 9).alias("bad_rate"), F.round(low, 9).alias("bad_rate_low"))
     return rated.select("site", "domain", "n_labelled", "n_bad", *rates)
 
