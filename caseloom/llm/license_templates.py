@@ -26,6 +26,16 @@ _NAMES = {
     "Unlicense": ("the Unlicense",),
 }
 
+# The titles of the long licences' full texts.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 # The standard headers, and the granting clauses of the short licences.
 _GNU = (
     "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} Public "
@@ -65,6 +75,10 @@ _CLAUSES = {
         "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:"
     ),
+    "MPL-1.1": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License. You may obtain a copy of the License at"
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at"
@@ -77,5 +91,6 @@ _CLAUSES = {
 TEMPLATES = (
     *((license_, f"{lead} {name}") for license_, names in _NAMES.items() for name in names for lead in _LEADS),
     *((license_, f"SPDX-License-Identifier: {license_}") for license_ in _NAMES),
+    *_TITLES.items(),
     *_CLAUSES.items(),
 )

@@ -24,7 +24,6 @@ MIN_SIMILARITY = 0.75
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+)?(?:\.(?:txt|md|rst|lesser|lib))?\z"
-_MIN_NOTICE_WORDS = 3
 _PASSAGES_AT_ONCE = 2**12
 
 
@@ -87,7 +86,7 @@ class TemplateIndex:
             first = np.repeat(run_starts, n_passages) + stride * ranges(0, n_passages)
             end = np.minimum(first + size, np.repeat(run_starts + run_lengths, n_passages))
             found = np.stack([text_of[first], bounds[first], bounds[end] - bounds[first]])
-            found = found[:, found[2] >= _MIN_NOTICE_WORDS]
+            found = found[:, found[2] >= self._n_words.min()]
             for start in range(0, found.shape[1], _PASSAGES_AT_ONCE):
                 yield tuple(found[:, start : start + _PASSAGES_AT_ONCE])
             run_starts, run_lengths = run_starts[run_lengths > size], run_lengths[run_lengths > size]
