@@ -21,13 +21,13 @@ from pyspark.sql.types import StructType
 from caseloom.llm.frames import map_texts, or_empty, sample_of_ids
 from caseloom.sources.workspace import spool
 
-NGRAM_LENGTHS = range(3, 6)
+NGRAM_LENGTHS = range(4, 9)
 BUCKET_BITS = 22
 MAX_TRAINING_DOCUMENTS = 30_000
 
 # The classifier takes the n-grams whose link with the label is too strong for chance (a G-test, which about
-# one in a million unrelated n-grams passes), but within these numbers.
-MIN_EVIDENCE = 24.0
+# one in 50,000 unrelated n-grams passes), but within these numbers.
+MIN_EVIDENCE = 18.0
 MIN_FEATURES, MAX_FEATURES = 128, 2**16
 
 # The 32-bit golden ratio, as in multiplicative hashing.
@@ -120,7 +120,7 @@ def _scaled_features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
     return map_texts(examples, vectors, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
-def train_toxicity(labelled: DataFrame, regularization: float = 0.01, max_steps: int = 30) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, regularization: float = 0.002, max_steps: int = 80) -> ToxicityModel:
     """Fit the classifier to rows of ``text`` and ``toxic``, which is 0 or 1.
 
     Copies of an example count once, null texts are empty, and other labels are ignored. Unless both labels
@@ -134,6 +134,6 @@ def train_toxicity(labelled: DataFrame, regularization: float = 0.01, max_steps:
         buckets, ratios = _log_count_ratios(examples, n_clean, n_toxic)
     if not len(buckets):
         return ToxicityModel(buckets, ratios, math.log((n_toxic + 0.5) / (n_clean + 1)))
-    regression = LogisticRegression(regParam=regularization, maxIter=max_steps, tol=1e-4, standardization=False)
+    regression = LogisticRegression(regParam=regularization, maxIter=max_steps, tol=1e-5, standardization=False)
     fitted = regression.fit(spool(_scaled_features(examples, buckets, ratios)))
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
