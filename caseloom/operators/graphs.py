@@ -1,7 +1,10 @@
 """Following links through any number of steps, in a number of passes that grows with their logarithm.
 
-Each pass is joins and aggregates over what is still unsettled, and ends in a checkpoint, so that a lost
+Each pass is joins and aggregates over what is still unsettled, and ends in a stored table, so that a lost
 executor costs one pass at most. No node's neighbours are ever gathered in one place.
+
+``DataFrame.checkpoint`` would not do: it keeps the plan's size estimate, which every join multiplies, until
+after ten passes that one number has millions of digits.
 """
 
 from itertools import count
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caseloom.operators.columns import stack
 from caseloom.operators.joins import left_join
-from caseloom.sources.workspace import checkpoint
+from caseloom.sources.workspace import spool
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,17 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges inside merged nodes vanish, which shrinks the graph by a constant share (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
-    edges = checkpoint(_between_different_nodes(edges.toDF("a", "b")))
+    edges = spool(_between_different_nodes(edges.toDF("a", "b")))
     merges = []
     for seed in count():
-        merges.append(checkpoint(_merge_targets(edges, seed)))
-        relabelled = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-        edges = checkpoint(_between_different_nodes(relabelled))
+        merges.append(spool(_merge_targets(edges, seed)))
+        relabelled = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
+        edges = spool(_between_different_nodes(relabelled))
         if edges.isEmpty():
             break
     labels = merges.pop()
     while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+        labels = relabel(merges.pop(), "component", labels)
     return labels
 
 
@@ -46,10 +49,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     targets = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-    return _relabel(targets, "component", targets)
+    return relabel(targets, "component", targets)
 
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the column's values that a two-column table of (old, new) labels lists, and keep the others."""
     labelled = left_join(df, labels.toDF(column, "_label"), column)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
@@ -66,12 +70,12 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     paths = pointers.toDF("node", "target").selectExpr(
         "node", "coalesce(target, node) AS end", "IF(target IS NULL, 0L, 1L) AS n_steps", "target IS NULL AS done"
     )
-    paths, finished = checkpoint(paths), []
+    paths, finished = spool(paths), []
     n_open = paths.where("NOT done").count()
     while n_open:
         onward = stack([*finished, paths]).toDF("end", "next_end", "next_steps", "next_done")
         finished.append(paths.where("done"))
-        paths = checkpoint(
+        paths = spool(
             left_join(paths.where("NOT done"), onward, "end").selectExpr(
                 "node",
                 "coalesce(next_end, end) AS end",

@@ -36,3 +36,9 @@ def test_pointers_are_followed_to_an_end_or_into_a_cycle(table):
             *((node, None, None) for node in (200, 201, 202, 203, 300)),
         ],
     )
+
+
+def test_size_estimates_stay_small_over_many_passes(spark):
+    labels = connected_components(spark.range(3000).selectExpr("id", "id + 1"))
+    assert labels.select("component").distinct().count() == 1
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
