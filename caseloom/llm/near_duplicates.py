@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from caseloom.llm.frames import ROW_BYTES, OwnColumns, broadcast_if_few, map_texts, or_empty
 from caseloom.llm.probminhash import Bags, band_keys, probability_jaccard, signatures, weighted_shingles
 from caseloom.llm.words import Ragged, offsets_of, ranges
-from caseloom.operators.graphs import connected_components
+from caseloom.operators.graphs import connected_components, relabel
 from caseloom.operators.joins import anti_join, inner_join, left_join
 from caseloom.operators.ordering import OrderedRows
 from caseloom.sources.workspace import spool
@@ -125,10 +125,12 @@ def _spanning_links(texts: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _merge_within(tiles: DataFrame, texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Verify the (``tile``, ``node``, ``component``) rows, and give ``nodes`` with their new components."""
-    filled = inner_join(tiles, texts, "node")
-    links = filled.groupBy("tile").applyInArrow(lambda tile: _spanning_links(tile, similarity), "root long, member long")
-    merged = left_join(nodes, connected_components(links).toDF("component", "merged"), "component")
-    return spool(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+    filled = inner_join(tiles, texts, "node").groupBy("tile")
+    links = spool(filled.applyInArrow(lambda tile: _spanning_links(tile, similarity), "root long, member long"))
+    # Once members have joined their roots, only the few links between different tiles' roots are left to follow.
+    roots = spool(links.groupBy("member").agg(F.min("root").alias("root")))
+    joined = connected_components(relabel(relabel(links, "root", roots), "member", roots))
+    return spool(relabel(relabel(nodes, "component", roots), "component", joined))
 
 
 def _in_blocks(nodes: DataFrame, block_bytes: int) -> DataFrame:
