@@ -19,11 +19,14 @@ from caseloom.operators.columns import cast_text, null_missing, require_columns,
 from caseloom.sources.files import Files
 
 NULL_TEXT = "NULL"
-MAX_HEADER_BYTES = 65_536
+
+# A file's header is sought in its first bytes, and in ever more of them until it has ended.
+_FIRST_BYTES = 4_096
 
 # Columns that a scan adds to those of the files.
 FILE_PATH = "_file_path"
 FILE_TIME = "_file_time"
+FILE_OFFSET = "_file_offset"
 BROKEN_RECORD = "_broken_record"
 
 # Spark's defaults would trim padding, escape quotes with a backslash and drop microseconds.
@@ -38,6 +41,10 @@ WRITE_OPTIONS = {
 }
 
 
+class OpenQuoteError(ValueError):
+    """A file ends inside a quoted field, which would swallow all records after its start."""
+
+
 class _Layout(NamedTuple):
     header: tuple[str, ...]
     line_end: str
@@ -61,45 +68,62 @@ def scan_csv(
     columns: Sequence[str],
     keep_broken: bool = False,
     headings: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
+    keep_others: bool = False,
 ) -> DataFrame:
-    """Read named columns as text, with each record's ``FILE_PATH`` and ``FILE_TIME``.
+    """Read named columns as text, with each record's ``FILE_PATH``, ``FILE_TIME`` and its task's ``FILE_OFFSET``.
 
-    Each path is a file, or a folder of files that share one header; a file whose header differs from
-    its folder's stops the job. A column is found by its name or its entry in ``headings``, in any order,
-    ignoring case and taking spaces for underscores. Only empty fields are null. A record with too few or
-    too many fields stops the job too, unless ``keep_broken`` asks for its text in ``BROKEN_RECORD``.
+    Each path is a file or a folder of files, and every file has its own header and line end. A column is found
+    by its name or its entry in ``headings``, in any order, ignoring case and taking spaces for underscores.
+    With ``keep_others``, the files' further columns follow. Only empty fields are null.
 
-    Fields may hold line breaks, so a file cannot be split: large exports should come as many files.
+    An absent column stops the job, and so does a quote that is not closed properly. So does a record with too
+    few or too many fields, unless ``keep_broken`` asks for its text in ``BROKEN_RECORD``.
+
+    A file whose fields may hold line breaks is read by one task. Declare ``line_breaks=False`` for a sender who
+    never writes any, and large files are split.
     """
-    if not paths:
-        raise FileNotFoundError("No CSV files or folders were given")
-    paths_by_layout = defaultdict(list)
-    with ThreadPoolExecutor() as pool:
-        for path, layout in zip(paths, pool.map(partial(_layout, Files(spark)), paths)):
-            paths_by_layout[layout].append(path)
     wanted = {name: (headings or {}).get(name, name) for name in columns}
-    return stack(_scan(spark, alike, layout, wanted, keep_broken) for layout, alike in paths_by_layout.items())
+    layouts = _files_by_layout(Files(spark), paths)
+    for layout, alike in layouts.items():
+        require_columns(map(_plain_name, layout.header), map(_plain_name, wanted.values()), alike[0])
+    if keep_others:
+        found = {_plain_name(heading): heading for layout in layouts for heading in layout.header}
+        declared = set(map(_plain_name, wanted.values()))
+        wanted |= {heading: heading for name, heading in found.items() if name not in declared}
+    if line_breaks:
+        _refuse_open_quotes(spark, [path for alike in layouts.values() for path in alike])
+    return stack(_scan(spark, alike, layout, wanted, keep_broken, line_breaks) for layout, alike in layouts.items())
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, keep_others: bool = False) -> DataFrame:
     """Read the schema's columns with its types and with missing cells as null. Any misfit stops the job.
 
-    With ``keep_others``, the first path's further columns follow as text.
+    With ``keep_others``, the files' further columns follow as text.
     """
-    columns = list(schema.names)
-    if keep_others:
-        declared = set(map(_plain_name, columns))
-        columns += [name for name in _layout(Files(spark), paths[0]).header if _plain_name(name) not in declared]
-    return cast_text(null_missing(scan_csv(spark, paths, columns).drop(FILE_PATH, FILE_TIME)), schema)
-
-
-def _layout(files: Files, path: str) -> _Layout:
-    first_file = files.first_data_file(path)
-    if first_file is None:
-        raise FileNotFoundError(f"No CSV file at {path}")
-    start = files.read(first_file, MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    line_end = re.search(r"\r\n|\n|\r", start)
-    header = next(csv.reader(io.StringIO(start, newline="")), [])
+    text = scan_csv(spark, paths, schema.names, keep_others=keep_others).drop(FILE_PATH, FILE_TIME, FILE_OFFSET)
+    return cast_text(null_missing(text), schema)
+
+
+def _files_by_layout(files: Files, paths: Sequence[str]) -> dict[_Layout, list[str]]:
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        listings = dict(zip(paths, pool.map(files.data_files, paths)))
+        if not paths or not all(listings.values()):
+            raise FileNotFoundError(f"No CSV file at {[path for path in paths if not listings[path]]}")
+        found = sorted({file.path for listing in listings.values() for file in listing})
+        for path, layout in zip(found, pool.map(partial(_layout, files), found)):
+            layouts[layout].append(path)
+    return layouts
+
+
+def _layout(files: Files, path: str, n_bytes: int = _FIRST_BYTES) -> _Layout:
+    start = files.read(path, n_bytes)
+    text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
+    header = next(csv.reader(text), [])
+    line_end = re.search(r"(\r\n|\n|\r)\Z", text.getvalue()[: text.tell()])
+    if len(start) == n_bytes and not text.read(1):
+        return _layout(files, path, 8 * n_bytes)
     return _Layout(tuple(header), line_end.group() if line_end else "\n")
 
 
@@ -107,28 +131,57 @@ def _plain_name(heading: str) -> str:
     return heading.strip().lower().replace(" ", "_")
 
 
+def _literally(paths: Sequence[str]) -> list[str]:
+    """Keep Spark from taking file names for patterns."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+
+
+def _refuse_open_quotes(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Stop if a file's last undoubled quote opens a field. The parser itself notices any earlier open one.
+
+    A quote between two separators could as well close a field; there the number of quotes decides.
+    """
+    lines = spark.read.text(_literally(paths)).where(F.col("value").contains('"'))
+    quoted_lines = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.replace("value", F.lit('""')).alias("line"),
+    ).where(F.col("line").contains('"'))
+    ends = quoted_lines.groupBy("path").agg(
+        F.max_by("line", "place").alias("last"), (F.sum(F.regexp_count("line", F.lit('"'))) % 2 == 1).alias("is_odd")
+    )
+    last = F.col("last")
+    if found := ends.where(last.rlike('(^|,)"[^"]*$') & (F.col("is_odd") | last.rlike('"[^",][^"]*$'))).first():
+        raise OpenQuoteError(f"{found.path} never closes the quote in: {found['last'][:200]}")
+
+
 def _scan(
-    spark: SparkSession, paths: list[str], layout: _Layout, wanted: Mapping[str, str], keep_broken: bool
+    spark: SparkSession,
+    paths: list[str],
+    layout: _Layout,
+    wanted: Mapping[str, str],
+    keep_broken: bool,
+    line_breaks: bool,
 ) -> DataFrame:
-    found = {_plain_name(heading): heading for heading in layout.header}
-    require_columns(found, map(_plain_name, wanted.values()), paths[0])
+    found = {_plain_name(heading): quoted(heading) for heading in layout.header}
     extra = [BROKEN_RECORD] if keep_broken else []
     records = spark.read.csv(
-        paths,
+        _literally(paths),
         schema=StructType([StructField(name, StringType()) for name in (*layout.header, *extra)]),
         header=True,
-        enforceSchema=False,
         escape='"',
-        multiLine=True,
+        unescapedQuoteHandling="RAISE_ERROR",
+        multiLine=line_breaks,
         # Left to detect the line end itself, the parser would also rewrite those inside fields.
-        lineSep=layout.line_end,
+        lineSep=layout.line_end if line_breaks else None,
         mode="PERMISSIVE" if keep_broken else "FAILFAST",
         columnNameOfCorruptRecord=BROKEN_RECORD,
     )
     return records.selectExpr(
-        *(f"{quoted(found[_plain_name(heading)])} AS {quoted(name)}" for name, heading in wanted.items()),
+        *(f"{found.get(_plain_name(heading), 'string(NULL)')} AS {quoted(name)}" for name, heading in wanted.items()),
         *extra,
         # The path comes as a URI, in which '+' is not the space that url_decode takes it for.
         f"url_decode(replace(_metadata.file_path, '+', '%2B')) AS {FILE_PATH}",
         f"_metadata.file_modification_time AS {FILE_TIME}",
+        f"_metadata.file_block_start AS {FILE_OFFSET}",
     )

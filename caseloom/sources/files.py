@@ -1,9 +1,19 @@
 """The few file operations that DataFrames do not offer, on whatever file system a path names."""
 
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file's full path, its bytes, and its time in milliseconds. A file that changes is another file."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Files:
     """Lists folders and handles small marker files through Hadoop's file system API."""
 
@@ -28,17 +38,16 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
-    def first_data_file(self, path: str) -> str | None:
-        """Find some non-empty file that Spark would read at ``path``, without listing all the others."""
+    def data_files(self, path: str) -> list[DataFile]:
+        """List the non-empty files that Spark would read at ``path``, sorted; none if it does not exist."""
         system, location = self.locate(path)
-        if not system.exists(location):
-            return None
-        entries = system.listFiles(location, False)
-        while entries.hasNext():
-            entry = entries.next()
-            if entry.getLen() > 0 and not entry.getPath().getName().startswith(("_", ".")):
-                return entry.getPath().toString()
-        return None
+        entries = system.listStatus(location) if system.exists(location) else []
+        found = (DataFile(entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+        return sorted(
+            file
+            for file, entry in zip(found, entries)
+            if file.size and not file.path.rpartition("/")[2].startswith(("_", ".")) and entry.isFile()
+        )
 
     def read(self, path: str, max_bytes: int = 2**26) -> bytes:
         """Read a file's first bytes."""
@@ -49,14 +58,18 @@ class Files:
         finally:
             stream.close()
 
-    def publish(self, path: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all."""
+    def write(self, path: str, content: bytes, overwrite: bool = False) -> None:
+        """Write a small file."""
         system, location = self.locate(path)
-        unfinished = location.suffix(".unfinished")
-        stream = system.create(unfinished, False)
+        stream = system.create(location, overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(unfinished, location):
+
+    def publish(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
+        system, location = self.locate(path)
+        self.write(f"{path}.unfinished", content)
+        if system.exists(location) or not system.rename(location.suffix(".unfinished"), location):
             raise FileExistsError(path)

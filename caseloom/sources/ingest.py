@@ -15,11 +15,14 @@ from caseloom.functions.parsing import read_as
 from caseloom.functions.text import parent_folder, quoted
 from caseloom.operators.columns import conform, null_missing, with_constants
 from caseloom.operators.ordering import number_rows
-from caseloom.sources.csv_files import BROKEN_RECORD, FILE_PATH, FILE_TIME, scan_csv
+from caseloom.sources.csv_files import BROKEN_RECORD, FILE_OFFSET, FILE_PATH, FILE_TIME, scan_csv
 from caseloom.sources.exports import LANDED_ROWS
+from caseloom.sources.files import Files
 from caseloom.sources.outputs import Output, Version
 from caseloom.sources.schemas import INPUTS, only
-from caseloom.sources.workspace import spool
+from caseloom.sources.workspace import literal_table, spool
+
+_LANDED_FILES = "files"
 
 
 def _fitting_records(text: DataFrame, schema: StructType, version: Version) -> DataFrame:
@@ -46,12 +49,14 @@ def ingest_csv(
     schema: StructType,
     output_folder: str | None = None,
     version_column: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load folders of CSV files under a declared schema, store the table and return it.
 
-    ``version_column``, if given, receives the name of the folder that each record came from.
+    ``version_column``, if given, receives the name of the folder that each record came from. Without
+    ``line_breaks`` in fields, a large file is read by many tasks.
     """
-    text = scan_csv(spark, folders, schema.names, keep_broken=True)
+    text = scan_csv(spark, folders, schema.names, keep_broken=True, line_breaks=line_breaks)
     stamp = [parent_folder(FILE_PATH).alias(version_column)] if version_column else []
     with Output.under(spark, output_folder, "ingested").new_version(inputs=list(folders)) as version:
         records = _fitting_records(text, schema, version)
@@ -65,26 +70,34 @@ def land_delivery(
     output_folder: str,
     headings: Mapping[str, str] | None = None,
     constants: Mapping[str, str | None] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Add a CSV file or folder in a sender's own layout to a stored export, and return the whole export.
 
     ``headings`` gives the sender's heading for each column that is named differently. ``constants`` fills
     the columns that the files lack, such as the ``kind`` of a specimen file. ``row_no`` continues the
     export's numbering in the order of file names and records, and ``received_at`` is the file's time.
+    Without ``line_breaks`` in fields, a large file is read by many tasks.
 
-    The output folder then serves as an input folder. A path that was landed before adds nothing.
+    The output folder then serves as an input folder. Each file is landed once, however its path is spelled, so
+    the job can be repeated on a growing folder. A file whose size or time has changed is a new delivery.
     """
     constants, output = constants or {}, Output.under(spark, output_folder, export)
-    earlier = [version.facts for version in output.newest_first()]
-    if all(facts["input"] != input_folder for facts in earlier):
+    if not (offered := Files(spark).data_files(input_folder)):
+        raise FileNotFoundError(f"No CSV file at {input_folder}")
+    previous, new_files = output.latest(), literal_table(spark, offered, "path string, size bigint, modified bigint")
+    if previous:
+        new_files = new_files.subtract(output.read_all(_LANDED_FILES))
+    if paths := [file.path for file in new_files.collect()]:
         sent = [name for name in INPUTS[export].names if name not in ("row_no", "received_at", *constants)]
-        text = scan_csv(spark, [input_folder], sent, keep_broken=True, headings=headings)
-        # A file is read by one task from its start, so this rises with the records even after a retry.
+        text = scan_csv(spark, paths, sent, keep_broken=True, headings=headings, line_breaks=line_breaks)
+        # A task reads its part of a file from the start, so this rises with the records even after a retry.
         text = text.withColumn("_position", F.monotonically_increasing_id())
+        n_before = previous.facts["last_row_no"] if previous else 0
         with output.new_version(input=input_folder) as version:
             records = _fitting_records(text, only(INPUTS[export], *sent), version)
-            row_no = F.col("row_no") + sum(facts["n_rows"] for facts in earlier)
-            rows = number_rows(records, "row_no", [FILE_PATH, "_position"])
-            rows = with_constants(rows, **constants).withColumns({"row_no": row_no, "received_at": F.col(FILE_TIME)})
-            version.facts["n_rows"] = version.write(LANDED_ROWS, conform(rows, INPUTS[export])).count()
+            rows = with_constants(number_rows(records, "row_no", [FILE_PATH, FILE_OFFSET, "_position"]), **constants)
+            rows = rows.withColumns({"row_no": F.col("row_no") + n_before, "received_at": F.col(FILE_TIME)})
+            version.facts["last_row_no"] = n_before + version.write(LANDED_ROWS, conform(rows, INPUTS[export])).count()
+            version.write(_LANDED_FILES, new_files)
     return output.read_all(LANDED_ROWS)

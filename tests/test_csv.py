@@ -12,7 +12,7 @@ from caseloom.plans.manifest import write_manifest
 from caseloom.plans.stage import Release
 from caseloom.quality.export_checks import check_dictionary_columns
 from caseloom.settings import RUN_DATE
-from caseloom.sources.csv_files import read_csv, write_csv
+from caseloom.sources.csv_files import OpenQuoteError, read_csv, scan_csv, write_csv
 from caseloom.sources.exports import Exports
 from caseloom.sources.ingest import ingest_csv, land_delivery
 from caseloom.sources.outputs import Output
@@ -58,11 +58,55 @@ def test_folders_may_order_their_columns_differently(spark, tmp_path):
     assert_rows(loaded, [(1, "2", "v1"), (3, "4", "v 2")])
 
 
-def test_a_file_with_another_header_than_its_folder_stops_the_job(spark, tmp_path):
-    write_file(tmp_path / "1.csv", "a,b\n1,2\n")
-    folder = write_file(tmp_path / "2.csv", "b,a\n1,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        ingest_csv(spark, [folder], StructType.fromDDL("a int, b int"))
+def test_every_file_of_a_folder_has_its_own_layout(spark, tmp_path):
+    texts = {"1.csv": "a,b\n1,2\n", "[2].csv": "B,a\r\n4,3\r\n", "3.csv": f"{'x' * 70_000},a,b\r,5,6", "4.csv": "a,b"}
+    for name, text in texts.items():
+        folder = write_file(tmp_path / name, text)
+    schema = StructType.fromDDL("a int, b int")
+    assert_rows(ingest_csv(spark, [folder], schema), [(1, 2), (3, 4), (5, 6)])
+    with pytest.raises(MissingColumnsError, match="5.csv lacks the columns: b"):
+        ingest_csv(spark, [write_file(tmp_path / "5.csv", "a,c\n7,8\n")], schema)
+
+
+@pytest.mark.parametrize("rest", ['"open\n3,x\n4,y\n', '"\n3,x', '"say ""hi""\n3,x\n'])
+def test_a_quote_left_open_stops_the_job(spark, tmp_path, rest):
+    folder = write_file(tmp_path / "a.csv", f'n,text\n1,"closed"\n2,{rest}')
+    with pytest.raises(OpenQuoteError, match="a.csv"):
+        ingest_csv(spark, [folder], StructType.fromDDL("n int, text string"))
+
+
+def test_an_open_quote_before_another_quoted_field_stops_the_job(spark, tmp_path):
+    folder = write_file(tmp_path / "a.csv", 'n,text\n1,"open\n2,x\n3,"closed"\n')
+    with pytest.raises(Exception, match="Unescaped quote"):
+        ingest_csv(spark, [folder], StructType.fromDDL("n int, text string"))
+
+
+def test_quotes_that_only_look_open_are_read(spark, tmp_path):
+    for name, field in enumerate(['"ends in a comma,"', '"ends in a break\n"', 'a 5" slide']):
+        folder = write_file(tmp_path / f"{name}.csv", f"n,text\n{name},{field}\n")
+    loaded = ingest_csv(spark, [folder], StructType.fromDDL("n int, text string"))
+    assert_rows(loaded, enumerate(["ends in a comma,", "ends in a break\n", 'a 5" slide']))
+
+
+def test_a_large_file_without_line_breaks_is_split_and_keeps_its_order(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    folder = write_file(tmp_path / "in/a.csv", "\ufeffitem_id\r\n" + "".join(f'"s,{n}"\r\n' for n in range(1, 5001)))
+    assert scan_csv(spark, [folder], ["item_id"], line_breaks=False).rdd.getNumPartitions() > 10
+    constants = dict.fromkeys(["kind", "parent_id", "availability_pathimg"])
+    landed = land_delivery(spark, folder, "specimens", str(tmp_path), constants=constants, line_breaks=False)
+    assert rows(landed, "row_no", "item_id") == [(n, f"s,{n}") for n in range(1, 5001)]
+
+
+def test_each_file_is_landed_once_whenever_it_comes_and_however_it_is_named(spark, tmp_path):
+    def land(path):
+        constants = dict.fromkeys(["kind", "parent_id", "availability_pathimg"])
+        return rows(land_delivery(spark, path, "specimens", str(tmp_path), constants=constants), "row_no", "item_id")
+
+    folder = write_file(tmp_path / "in/b.csv", "item_id\ns1\n")
+    assert land(folder) == [(1, "s1")]
+    write_file(tmp_path / "in/a.csv", "item_id\ns2\n")
+    for path in (folder, f"{folder}/", f"file://{folder}/../in/a.csv"):
+        assert land(path) == [(1, "s1"), (2, "s2")]
 
 
 def test_an_absent_file_or_column_stops_the_job(spark, table, tmp_path):
