@@ -8,19 +8,22 @@ from caseloom.session import all_at_once
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.outputs import Output
+from caseloom.sources.workspace import spool
+
+# Up to this many waiting deliveries are merged one by one. Any further ones go together in a last step.
+MAX_STEPS = 32
 
 
 class CurrentRecords:
     """One row per ``record_id``: its latest row, when it first arrived and how often it was sent.
 
-    A delivery is stored together with its name in one step, so it counts exactly once however often
-    it is offered, and a stop leaves the table as it was. Deliveries may come in any order.
+    A merge is stored in one step together with the ``row_no`` of its rows, so every row counts exactly once,
+    however often or late it is offered, and a stop leaves the table as it was. Deliveries may come in any order.
     """
 
     def __init__(self, output: Output) -> None:
         self.output = output
         self._table = KeyedTable(output, ["record_id"])
-        self._merged = {version.facts["delivery"] for version in output.newest_first()}
 
     def read(self) -> DataFrame:
         """Give the current records."""
@@ -30,22 +33,34 @@ class CurrentRecords:
         """Give the delivered rows that had no record ID."""
         return self.output.read_all("set_aside")
 
-    def merge(self, delivery: str | None, rows: DataFrame) -> None:
-        """Insert a delivery's new records and update the known ones, writing only those."""
-        if delivery in self._merged:
-            return
+    def merge(self, rows: DataFrame, max_steps: int = MAX_STEPS) -> None:
+        """Merge those of the rows that are new, delivery by delivery. They are read once, whatever their number."""
+        if self.output.latest():
+            rows = rows.join(self.output.read_all("merged"), "row_no", "left_anti")
+        waiting = spool(rows)
+        names = waiting.select("source_file").dropna().distinct().orderBy("source_file").take(max_steps)
+        own_step = F.array_position(F.lit([name for (name,) in names]).cast("array<string>"), F.col("source_file"))
+        step = F.coalesce(F.nullifzero(own_step), F.lit(max_steps + 1))
+        steps = spool(waiting.withColumn("_step", step), partition_by=["_step"])
+        for (number,) in sorted(steps.select("_step").distinct().collect()):
+            self._merge_step(steps.where(F.col("_step") == number).drop("_step"))
+        if not self.output.latest():
+            self._merge_step(waiting)
+
+    def _merge_step(self, rows: DataFrame) -> None:
+        """Insert new records and update the known ones, writing only those."""
         identified = rows.where(F.isnotnull("record_id"))
         candidates = [identified.selectExpr("*", "received_at AS first_received_at", "1L AS n_versions")]
-        if self._merged:
-            candidates.append(self.read().join(identified.select("record_id").distinct(), "record_id", "left_semi"))
+        if self.output.latest():
+            candidates.append(self._table.look_up(identified))
         changed = _latest_per_record(stack(candidates), rows.drop("record_id").columns)
-        with self.output.new_version(delivery=delivery) as version:
+        with self.output.new_version() as version:
             all_at_once(
                 rows.sparkSession,
                 lambda: self._table.upsert(version, changed),
                 lambda: version.write("set_aside", rows.where(F.isnull("record_id"))),
+                lambda: version.write("merged", rows.select("row_no", "source_file")),
             )
-        self._merged.add(delivery)
 
 
 def _latest_per_record(candidates: DataFrame, columns: list[str]) -> DataFrame:
@@ -60,12 +75,7 @@ def _latest_per_record(candidates: DataFrame, columns: list[str]) -> DataFrame:
 def upsert_core_deliveries(
     spark: SparkSession, input_folder: InputFolders, output_folder: str | None = None
 ) -> DataFrame:
-    """Merge every delivery of the core export that the stored table has not seen, and return the table."""
-    exports = Exports(spark, input_folder)
+    """Merge every row of the core export that the stored table has not seen, and return the table."""
     table = CurrentRecords(Output.under(spark, output_folder, "core_current"))
-    deliveries = exports.as_delivered("core_patients").select("source_file").distinct().orderBy("source_file")
-    for (delivery,) in deliveries.toLocalIterator():
-        table.merge(delivery, exports.read("core_patients", source_file=delivery))
-    if table.output.latest() is None:
-        table.merge(None, exports.read("core_patients"))
+    table.merge(Exports(spark, input_folder).read("core_patients"))
     return table.read()

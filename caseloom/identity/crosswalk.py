@@ -16,12 +16,11 @@ from caseloom.operators.ids import assign_row_ids
 from caseloom.plans.registry import SOURCES
 from caseloom.settings import PATIENT_ID, PREVIOUS_RUN_DATE
 from caseloom.sources.exports import Exports, InputFolders
+from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.outputs import Output, Version
+from caseloom.sources.schemas import PATIENT_KEY
 from caseloom.sources.workspace import checkpoint
 
-PATIENT_KEY = ["source_project", "source_project_patient_id"]
-_ISSUED = "issued"
-
 
 class Crosswalk:
     """Maps source patients to registry IDs. Each version of the output adds the IDs that it issued.
@@ -29,13 +28,14 @@ class Crosswalk:
     The new IDs and the highest number are stored in one step, so a stopped run has issued nothing.
     """
 
-    def __init__(self, output: Output, start_after: int = 0) -> None:
+    def __init__(self, output: Output, start_after: int = 0, compact_every: int = 16) -> None:
         self.output = output
         self.start_after = start_after
+        self.table = KeyedTable(output, PATIENT_KEY, compact_every, name="issued")
 
     def read(self) -> DataFrame:
         """Give every issued ID, with the number of the extension that issued it as ``first_release``."""
-        return self.output.read_all(_ISSUED)
+        return self.table.read()
 
     def extend(self, version: Version, sightings: DataFrame, release: int) -> DataFrame:
         """Issue IDs to unknown patients as part of a new version, and return those of all sighted patients.
@@ -48,13 +48,11 @@ class Crosswalk:
         sighted = sightings.dropna(subset=PATIENT_KEY)
         new, known = checkpoint(first_copies(sighted, ["source_rank", *PATIENT_KEY], "row_no")), []
         if previous:
-            # Narrowed first, so that a small batch only scans the crosswalk and does not shuffle it.
-            known = [checkpoint(self.read().join(new, PATIENT_KEY, "left_semi"))]
+            known = [checkpoint(self.table.look_up(new))]
             new = checkpoint(new.join(known[0], PATIENT_KEY, "left_anti"))
         numbered = assign_row_ids(new, "system_patient_id", ["source_rank", "row_no"], PATIENT_ID, after=highest)
-        issued = version.write(
-            _ISSUED, numbered.select(*PATIENT_KEY, "system_patient_id", F.lit(release).alias("first_release"))
-        )
+        issued = checkpoint(numbered.select(*PATIENT_KEY, "system_patient_id", F.lit(release).alias("first_release")))
+        self.table.upsert(version, issued)
         version.facts["highest_number"] = highest + issued.count()
         return stack([*known, issued])
 
@@ -78,7 +76,7 @@ def carry_ids_across_releases(
 
     Releases count from 1. Each earlier one that the crosswalk has not seen yet is applied first, with
     the rows received before its run date; the current one sees all rows. Repeating the job on the same
-    exports issues nothing.
+    exports issues nothing. The IDs are permanent only in an ``output_folder``; without one this is a trial.
     """
     exports = Exports(spark, input_folder)
     crosswalk = Crosswalk(Output.under(spark, output_folder, "crosswalk"))

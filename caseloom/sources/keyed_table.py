@@ -2,50 +2,76 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.sources.outputs import Output, Version
 
-_ROWS = "rows"
+# A lookup of at most this many values is pushed into the Parquet scan; a larger one reads all rows.
+MAX_PUSHED_VALUES = 1_000
+
 _VERSION = "stored_in_version"
+_HASH = "lookup_hash"
 
 
 class KeyedTable:
     """Each version of the output holds the rows that changed; a key's latest row is its current one.
 
     Every ``compact_every`` versions the whole table is written instead, so a read never has to look
-    at more versions than that, nor at more rows for one key.
+    at more versions than that, nor at more rows for one key. Files are sorted by a hash of the columns
+    ``found_by``, which are the keys unless given, so that a small lookup skips most of their pages.
     """
 
-    def __init__(self, output: Output, keys: Sequence[str], compact_every: int = 16) -> None:
+    def __init__(
+        self,
+        output: Output,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        name: str = "rows",
+        found_by: Sequence[str] = (),
+    ) -> None:
         self.output = output
         self.keys = keys
         self.compact_every = compact_every
+        self.name = name
+        self.found_by = list(found_by or keys)
 
     def read(self) -> DataFrame:
         """Give the current rows."""
-        return self._latest(self._stored(self._live_versions())).drop(_VERSION)
+        return self._latest(self._stored(self._live_versions())).drop(_VERSION, _HASH)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """Give the current rows whose non-null ``found_by`` values occur in ``wanted``."""
+        stored, values = self._stored(self._live_versions()), wanted.select(*self.found_by).distinct()
+        hashes = [row[0] for row in values.select(self._hash()).take(MAX_PUSHED_VALUES + 1)]
+        if len(hashes) <= MAX_PUSHED_VALUES:
+            stored = stored.where(f"{_HASH} IN ({', '.join(map(str, hashes)) or 'NULL'})")
+        found = stored.join(values, self.found_by, "left_semi").select(stored.columns)
+        return self._latest(found).drop(_VERSION, _HASH)
 
     def upsert(self, version: Version, changed: DataFrame) -> None:
         """Insert or replace rows, at most one per key, as part of a new version of the output."""
         live = self._live_versions()
-        rows = changed.withColumn(_VERSION, F.lit(version.number))
-        compact = len(live) >= self.compact_every
-        version.facts["whole_table"] = compact or not live
-        version.write(_ROWS, self._latest(self._stored(live).unionByName(rows)) if compact else rows)
+        rows = changed.withColumns({_VERSION: F.lit(version.number), _HASH: self._hash()})
+        if compact := len(live) >= self.compact_every:
+            rows = self._latest(self._stored(live).unionByName(rows))
+        version.facts[f"whole_{self.name}"] = compact or not live
+        version.write(self.name, rows.sortWithinPartitions(_HASH))
+
+    def _hash(self) -> Column:
+        return F.hash(*self.found_by)
 
     def _live_versions(self) -> list[Version]:
         live = []
         for version in self.output.newest_first():
             live.append(version)
-            if version.facts["whole_table"]:
+            if version.facts[f"whole_{self.name}"]:
                 break
         return live
 
     def _stored(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.output.spark.read.schema(self.output.current().schema(_ROWS))
-        return reader.parquet(*(version.table_path(_ROWS) for version in versions))
+        reader = self.output.spark.read.schema(self.output.current().schema(self.name))
+        return reader.parquet(*(version.table_path(self.name) for version in versions))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))

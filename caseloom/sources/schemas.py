@@ -168,7 +168,20 @@ METADATA = {
     ),
 }
 
-INPUTS = EXPORTS | METADATA
+NOTICES = {
+    "consent_withdrawals": _schema(
+        row_no=WHOLE,
+        source_project=TEXT,
+        patient_key=TEXT,
+        withdrawn_at=INSTANT,
+        received_at=INSTANT,
+    ),
+}
+
+INPUTS = EXPORTS | METADATA | NOTICES
+
+# All that is asked of an export that is not declared here.
+ANY_EXPORT = _schema(row_no=WHOLE)
 
 REGISTRY_TABLE = "registry"
 REGISTRY = _schema(
@@ -195,6 +208,7 @@ REGISTRY = _schema(
     data_version=TEXT,
     upi=REAL,
 )
+PATIENT_KEY = ["source_project", "source_project_patient_id"]
 AGE_COLUMNS = ("age_first_visit", "age_last_followup", "age_first_event", "age_diagnosis")
 
 # A stage holds some of the registry's columns, and the row_no of the export row behind each record.

@@ -41,14 +41,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spool(df: DataFrame) -> DataFrame:
+def spool(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet. Best for wide tables that are read in parts.
 
     The folder is made here and is removed again when the application ends.
     """
     spark = df.sparkSession
     path = work_folder(spark, "spool")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     system, location = Files(spark).locate(path)
     system.deleteOnExit(location)
     return spark.read.schema(df.schema).parquet(path)

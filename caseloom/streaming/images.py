@@ -1,13 +1,16 @@
 """Streams of scanned slides."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.text import strip
-from caseloom.operators.joins import anti_join
+from caseloom.operators.columns import stack
+from caseloom.operators.joins import anti_join, fan_out
+from caseloom.session import all_at_once
 from caseloom.sources.keyed_table import KeyedTable
-from caseloom.sources.outputs import Output
-from caseloom.streaming.progress import catch_up, to_files, to_keyed_table
+from caseloom.sources.outputs import Output, Version
+from caseloom.sources.workspace import spool
+from caseloom.streaming.progress import catch_up, to_keyed_table, to_versions
 
 
 def count_arriving_images(images: DataFrame, output_folder: str) -> DataFrame:
@@ -30,35 +33,50 @@ def count_arriving_images(images: DataFrame, output_folder: str) -> DataFrame:
     return table.read()
 
 
-def match_images_to_samples(images: DataFrame, specimens: DataFrame, output_folder: str, n_salts: int = 8) -> DataFrame:
-    """Append each pair of tissue bank slide and sample once both have arrived, however far apart.
+def paired(slides: DataFrame, samples: DataFrame) -> DataFrame:
+    """Pair every slide with every listing of its sample. A sample is dealt over as many tasks as its slides need."""
+    pairs = fan_out(samples, [slides], "sample_id").where(F.isnotnull("image_row"))
+    return pairs.selectExpr(
+        "image_row", "sample_row", "sample_id", "procedure_id", "image_received < sample_received AS image_first"
+    )
 
-    A control sample's slides would pile up in one partition of the join's state. So each slide draws one
-    of ``n_salts`` salts and each sample is kept under all of them. The number must stay the same for
-    the life of an output folder.
 
-    Every run ends by storing the slides that still have no sample as ``waiting_images``.
+def match_images_to_samples(images: DataFrame, specimens: DataFrame, output_folder: str) -> DataFrame:
+    """Append each pair of tissue bank slide and sample once both have arrived, however far apart.
+
+    Both sides are kept in stored tables, not in a join's state, where a control sample's slides would pile up.
+    A batch looks up only the samples that it names. It is stored in one step with its ``pairs`` and with the
+    slides that are still ``waiting`` for their sample.
     """
-    spark = images.sparkSession
+    output = Output.under(images.sparkSession, output_folder, "image_samples")
     slides = images.where("source_name = 'pdx'").selectExpr(
         "row_no AS image_row", "owner_id AS sample_id", "received_at AS image_received"
     )
-    samples = specimens.where("kind = 'sample'").selectExpr(
+    samples = specimens.where("kind = 'sample' AND item_id IS NOT NULL").selectExpr(
         "row_no AS sample_row", "item_id AS sample_id", "parent_id AS procedure_id", "received_at AS sample_received"
     )
-    salted_slides = slides.withColumn("salt", F.pmod(F.hash("image_row"), n_salts))
-    salted_samples = samples.withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
-    pairs = salted_slides.join(salted_samples, ["sample_id", "salt"]).selectExpr(
-        "image_row", "sample_row", "sample_id", "procedure_id", "image_received < sample_received AS image_first"
-    )
-    pairs_path, slides_path = f"{output_folder}/image_sample_pairs", f"{output_folder}/arrived_images"
-    catch_up(to_files(pairs, pairs_path), to_files(slides, slides_path))
-
-    stored_pairs = _stored(spark, pairs, pairs_path)
-    waiting = anti_join(_stored(spark, slides, slides_path), stored_pairs.select("sample_id").distinct(), "sample_id")
-    Output.under(spark, output_folder, "waiting_images").store("images", waiting)
-    return stored_pairs
+    stored_slides = KeyedTable(output, ["image_row"], name="slides", found_by=["sample_id"])
+    stored_samples = KeyedTable(output, ["sample_row"], name="samples", found_by=["sample_id"])
 
+    def write(version: Version, batch: DataFrame) -> None:
+        arrived = spool(batch)
+        new_slides = arrived.where(F.isnotnull("image_row")).select(slides.columns)
+        new_samples = arrived.where(F.isnotnull("sample_row")).select(samples.columns)
+        known_samples, waiting, pairs = new_samples, new_slides, []
+        if previous := output.latest():
+            known_samples, earlier_slides = all_at_once(
+                batch.sparkSession,
+                lambda: new_samples.union(spool(stored_samples.look_up(new_slides))),
+                lambda: spool(stored_slides.look_up(new_samples)),
+            )
+            waiting, pairs = waiting.union(previous.read("waiting")), [paired(earlier_slides, new_samples)]
+        all_at_once(
+            batch.sparkSession,
+            lambda: version.write("pairs", stack([*pairs, paired(new_slides, known_samples)])),
+            lambda: version.write("waiting", anti_join(waiting, known_samples.select("sample_id").distinct(), "sample_id")),
+            lambda: stored_slides.upsert(version, new_slides),
+            lambda: stored_samples.upsert(version, new_samples),
+        )
 
-def _stored(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
-    return spark.read.schema(stream.schema).parquet(path)
+    catch_up(to_versions(stack([slides, samples]), output, write))
+    return output.read_all("pairs")

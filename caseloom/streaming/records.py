@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import utc_day
-from caseloom.identity.crosswalk import PATIENT_KEY, Crosswalk
+from caseloom.identity.crosswalk import Crosswalk
 from caseloom.operators.checks import codebook_checks
 from caseloom.operators.columns import with_constants
 from caseloom.operators.ids import id_usage
@@ -18,6 +18,7 @@ from caseloom.settings import PATIENT_ID, RUN_DATE
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.metadata import Codebook, Dictionary, RuleBook
 from caseloom.sources.outputs import Output, Version
+from caseloom.sources.schemas import PATIENT_KEY
 from caseloom.streaming.progress import catch_up, to_keyed_table, to_versions
 
 

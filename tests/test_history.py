@@ -15,7 +15,7 @@ from caseloom.sources.files import Files
 from caseloom.sources.outputs import Output
 from caseloom.sources.schemas import EXPORTS
 from tests.messy import messy_tables
-from tests.support import EARLY, LATE, Stop, assert_rows, records, run_sql, stop, write_inputs
+from tests.support import EARLY, LATE, Stop, assert_rows, records, rows, run_sql, stop, write_inputs
 
 
 def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, tmp_path, monkeypatch):
@@ -28,7 +28,7 @@ def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, tmp_path, m
         ],
     )
     current = CurrentRecords(Output.under(spark, str(tmp_path), "core_current"))
-    current.merge("v2", Exports(spark, inputs).read("core_patients", source_file="v2"))
+    current.merge(Exports(spark, inputs).read("core_patients", source_file="v2"))
     shown = ["record_id", "sex", "first_received_at", "n_versions"]
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -41,6 +41,29 @@ def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, tmp_path, m
     assert_rows(current.set_aside().select("row_no"), [[2]])
 
 
+def test_a_late_row_of_a_merged_delivery_still_counts(spark, tmp_path):
+    sent = [{"record_id": record, "source_file": "v1"} for record in "aba"]
+    for number, n_rows in enumerate((1, 3, 3)):
+        current = upsert_core_deliveries(spark, write_inputs(tmp_path / str(number), core_patients=sent[:n_rows]), str(tmp_path))
+    assert rows(current, "record_id", "row_no", "n_versions") == [("a", 3, 2), ("b", 2, 1)]
+
+
+def test_the_export_is_read_once_however_many_deliveries_it_holds(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    export = spark.range(40).mapInArrow(counted, "id long")
+    export = export.selectExpr("id AS row_no", "id % 4 AS record_id", "string(id % 10) AS source_file", "0 AS received_at")
+    current = CurrentRecords(Output.under(spark, str(tmp_path), "current"))
+    current.merge(export, max_steps=3)
+    assert rows(current.read(), "row_no", "n_versions") == [(row, 10) for row in range(36, 40)]
+    assert n_read.value == 40 and current.output.current().number == 4
+
+
 def test_every_kind_of_change_is_told_apart(table):
     def registry(*patients):
         schema = "source_project string, source_project_patient_id string, system_patient_id string, sex string"

@@ -111,7 +111,7 @@ def test_slides_wait_for_their_sample_and_pair_with_each_listing(spark, deliver,
         images = [{"row_no": row, "source_name": "pdx", "owner_id": key, "received_at": at} for row, key in slides]
         specimens = [{"row_no": row, "kind": "sample", "item_id": key, "received_at": at} for row, key in samples]
         pairs = match_images_to_samples(deliver("path_images", images), deliver("specimens", specimens), str(tmp_path))
-        waiting = Output.under(spark, str(tmp_path), "waiting_images").current().read("images")
+        waiting = Output.under(spark, str(tmp_path), "image_samples").current().read("waiting")
         return rows(pairs, "image_row", "sample_row", "image_first"), rows(waiting, "image_row")
 
     assert run([(1, "a"), (2, "b"), (3, None)], [(1, "a"), (2, "NA")], EARLY) == ([(1, 1, False)], [(2,), (3,)])
@@ -121,6 +121,20 @@ def test_slides_wait_for_their_sample_and_pair_with_each_listing(spark, deliver,
     )
 
 
+def test_a_stopped_matcher_neither_loses_nor_doubles_pairs(spark, deliver, replay, tmp_path):
+    listings = iter([[("a", 1)], [("b", 2)], [("a", 3)]])
+
+    def job(images, output_folder):
+        samples = [{"row_no": row, "kind": "sample", "item_id": key} for key, row in next(listings)]
+        return match_images_to_samples(images, deliver("specimens", samples), output_folder)
+
+    slides = [[{"row_no": 3 * n + i, "source_name": "pdx", "owner_id": key} for i, key in enumerate("abc")] for n in range(3)]
+    pairs = replay(job, "path_images", slides)
+    expected = [*((image, sample) for image in (0, 3, 6) for sample in (1, 3)), (1, 2), (4, 2), (7, 2)]
+    assert_rows(pairs.select("image_row", "sample_row"), expected)
+    assert rows(Output.under(spark, str(tmp_path), "image_samples").current().read("waiting"), "image_row") == [(2,), (5,), (8,)]
+
+
 def test_a_stream_is_run_by_name_over_its_inbox(spark, deliver, messy_folder, tmp_path):
     for _ in range(2):
         deliver("gct_visits", [{"visit_id": 1}])
