@@ -1,8 +1,9 @@
 """Patients of different sources who are probably one person, although no identifier says so.
 
-Candidates come from match keys, which are lists of fields. Two patients are candidates if they agree in
-a key's fields and nobody else in either source does. Where several share the values, no one pairing can
-be more likely than not on that evidence, so counting is enough and no group is ever expanded into pairs.
+Each source's patients are reduced to distinct profiles with counts. Profiles that agree in the fields of a match
+key form a block. Where a source has just one profile in a block, all the other sources' profiles there are
+compared with it. A block with several profiles on both sides is never expanded into pairs: unless a finer key
+settles them, its members are reported as an ambiguous group. So are look-alikes, among whom nothing is guessed.
 
 What each agreement, near miss and contradiction is worth is learned without labels. The search is run a
 second time on decoys: the same patients, with each source's ages shifted by a different few months.
@@ -10,24 +11,23 @@ That breaks every true pair and leaves coincidences as common as before, so a ki
 genuine to the extent that it outnumbers its decoys. Record IDs play no part, and so can test the result.
 """
 
-from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.ages import whole_tenths
 from caseloom.operators.checks import undisputed, without_illegal_codes
-from caseloom.operators.duplicates import with_key_count
-from caseloom.operators.joins import anti_join, inner_join, left_join
+from caseloom.operators.columns import stack
+from caseloom.operators.joins import inner_join, left_join
 from caseloom.plans.registry import SOURCE_NAMES, registry_records
 from caseloom.settings import MAX_PLAUSIBLE_AGE
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.metadata import Codebook
 from caseloom.sources.outputs import Output
-from caseloom.sources.workspace import checkpoint, literal_table
+from caseloom.sources.workspace import checkpoint, literal_table, spool
 
 AGES = ("age_diagnosis", "age_first_event", "age_last_followup")
 DEMOGRAPHICS = ("sex", "race", "ethnicity")
@@ -72,57 +72,72 @@ DECOY_SHIFT = 3
 # Until the counts say otherwise a candidate is a coincidence, and the penalty keeps weights modest.
 PRIOR_LOG_ODDS = -3.0
 PENALTY = 0.5
-FITTING_STEPS = 100
+MAX_FITTING_STEPS = 1_000
+SETTLED = 1e-5
+
+# The weights are fitted to at most this many kinds of candidates, the most common ones.
+MAX_KINDS = 100_000
 
 _PATIENT = ["source_project", "system_patient_id"]
-_PAIR = ["source_a", "patient_a", "source_b", "patient_b"]
+_BLOCK = ["is_decoy", "block"]
+_PAIR = ["is_decoy", "profile_a", "profile_b"]
 
 
-def _profiles(registry: DataFrame, codebook: Codebook) -> DataFrame:
+def _patients(registry: DataFrame, codebook: Codebook) -> DataFrame:
     """Give each patient one row. An illegal code, a disputed one or an implausible age counts as unknown."""
 
     def age(name: str) -> Column:
         tenths = F.when(F.col(name).between(0, MAX_PLAUSIBLE_AGE), whole_tenths(F.col(name)))
         return (F.max if name == "age_last_followup" else F.min)(tenths).alias(name)
 
-    return without_illegal_codes(registry, codebook).groupBy(*_PATIENT).agg(*map(age, AGES), *map(undisputed, CODES))
+    legal = without_illegal_codes(registry, codebook)
+    profile = F.unhex(F.md5(F.to_json(F.struct("source_project", *AGES, *CODES))))
+    return legal.groupBy(*_PATIENT).agg(*map(age, AGES), *map(undisputed, CODES)).withColumn("profile", profile)
 
 
-def _sole_holders(patients: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pair the patients of two sources wherever each is the only one in their source with a key's value."""
+def _profiles(patients: DataFrame) -> DataFrame:
+    """Give the distinct profiles and their decoys, with ``n_patients`` and ``n_alike``, the profiles with like codes."""
+    distinct = checkpoint(patients.groupBy("profile", "source_project", *AGES, *CODES).agg(F.count("*").alias("n_patients")))
+    counted = inner_join(distinct, distinct.groupBy(*CODES).agg(F.count("*").alias("n_alike")), CODES)
+    shift = F.array_position(F.lit(SOURCE_NAMES), F.col("source_project")) * DECOY_SHIFT
+    both = counted.withColumn("is_decoy", F.explode(F.lit([False, True])))
+    return both.withColumns({name: F.col(name) + F.when(F.col("is_decoy"), shift).otherwise(0) for name in AGES})
 
-    def sole(source: str) -> Column:
-        patient = f"IF(source_project = '{source}', system_patient_id, NULL)"
-        return F.expr(f"IF(count({patient}) = 1, max({patient}), NULL) AS {source}")
 
-    source_pairs = [f"'{a}', {a}, '{b}', {b}" for a, b in combinations(SOURCE_NAMES, 2)]
-    holders = patients.groupBy(*key).agg(F.count("*").alias("n"), *map(sole, SOURCE_NAMES)).where("n > 1")
-    pairs = f"stack({len(source_pairs)}, {', '.join(source_pairs)}) AS ({', '.join(_PAIR)})"
-    return holders.selectExpr(*key, pairs).dropna()
+def _meetings(profiles: DataFrame) -> DataFrame:
+    """Give one row per profile, block and ``other_source`` in it, with that source's ``sole`` profile there or null."""
+    spellings = [f"'{number}|' || {value}" for number, key in enumerate(MATCH_KEYS) for value in key.spellings()]
+    block = f"stack({len(spellings)}, {', '.join(spellings)}) AS block"
+    members = spool(profiles.selectExpr("is_decoy", "source_project", "profile", "n_patients", block).dropna())
+    sides = members.groupBy(*_BLOCK, F.col("source_project").alias("other_source")).agg(
+        F.expr("IF(count(*) = 1, max(profile), NULL) AS sole"), F.sum("n_patients").alias("n_candidates")
+    )
+    return inner_join(members, sides, _BLOCK).where("source_project != other_source")
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Find real and decoy candidates, with their ``clues`` and the logarithm of the ``crowd`` with like codes."""
-    shift = F.array_position(F.lit(SOURCE_NAMES), F.col("source_project")) * DECOY_SHIFT
-    both = profiles.withColumn("is_decoy", F.explode(F.lit([False, True])))
-    both = both.withColumns({name: F.col(name) + F.when(F.col("is_decoy"), shift).otherwise(0) for name in AGES})
-    spellings = [f"{number}, {value}" for number, key in enumerate(MATCH_KEYS) for value in key.spellings()]
-    keyed = both.selectExpr("*", f"stack({len(spellings)}, {', '.join(spellings)}) AS (key_no, value)")
-    pairs = _sole_holders(keyed.where(F.isnotnull("value")), ["is_decoy", "key_no", "value"])
-    pairs = pairs.select("is_decoy", *_PAIR).distinct()
+def _pair() -> list[Column]:
+    is_first = F.col("source_project") < F.col("other_source")
+    sides = (F.when(first, F.col("profile")).otherwise(F.col("sole")) for first in (is_first, ~is_first))
+    return [side.alias(name) for side, name in zip(sides, _PAIR[1:])]
+
+
+def _candidates(meetings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Give the pairs to compare, with their finest ``block``, their ``clues`` and the logarithm of their ``crowd``."""
+    pairs = meetings.dropna(subset="sole").groupBy("is_decoy", *_pair()).agg(F.min("block").alias("block"))
+    details = F.struct("source_project", *AGES, *CODES, "n_alike", "n_patients")
     for side in "ab":
-        patient = ["is_decoy", f"source_{side}", f"patient_{side}"]
-        details = both.select("is_decoy", *_PATIENT, F.struct(*AGES, *CODES, "n_alike")).toDF(*patient, side)
-        pairs = inner_join(pairs, details, patient)
+        keys = ["is_decoy", f"profile_{side}"]
+        pairs = inner_join(pairs, profiles.select("is_decoy", "profile", details).toDF(*keys, side), keys)
 
     def clue(name: str) -> str:
         near = f"WHEN abs(b.{name} - a.{name}) = 1 THEN format_string('%+d', b.{name} - a.{name})"
         return f"""'{name} ' || CASE WHEN a.{name} = b.{name} THEN 'equal' {near if name in AGES else ""}
             WHEN a.{name} != b.{name} THEN 'differs' ELSE 'unknown' END"""
 
-    clues = ", ".join(["source_a || ' with ' || source_b", *map(clue, (*AGES, *CODES))])
+    clues = ", ".join(["a.source_project || ' with ' || b.source_project", *map(clue, (*AGES, *CODES))])
+    sides = (f"struct(profile_{side} AS profile, {side}.source_project, {side}.n_patients) AS {side}" for side in "ab")
     crowd = "floor(log2(greatest(a.n_alike, b.n_alike)))"
-    return pairs.selectExpr("is_decoy", *_PAIR, f"array({clues}) AS clues", f"{crowd} AS crowd")
+    return pairs.selectExpr("is_decoy", "block", *sides, f"array({clues}) AS clues", f"{crowd} AS crowd")
 
 
 def _learn_weights(kinds: list[Row]) -> dict[str, float]:
@@ -135,68 +150,119 @@ def _learn_weights(kinds: list[Row]) -> dict[str, float]:
     features = features.reshape(len(kinds), len(names) + 1)
     n_real, n_all = (np.array([kind[count] for kind in kinds]) for count in ("n_real", "n_all"))
     weights = np.zeros(len(names) + 1)
-    for _ in range(FITTING_STEPS):
+    for _ in range(MAX_FITTING_STEPS):
         genuine = (1 + np.tanh((PRIOR_LOG_ODDS + features @ weights) / 2)) / 2
         real = 1 / (2 - genuine)
         gradient = features.T @ ((n_real - n_all * real) * genuine) - PENALTY * weights
         information = (features.T * (n_all * real * (1 - real) * genuine**2)) @ features
         step = np.linalg.solve(information + PENALTY * np.eye(len(weights)), gradient)
-        weights += step / max(2, np.abs(features @ step).max(initial=0))
-    return dict(zip([*names, "crowd"], weights.tolist()))
+        change = np.abs(features @ step).max(initial=0)
+        weights += step / max(2, change)
+        if change < SETTLED:
+            return dict(zip([*names, "crowd"], weights.tolist()))
+    raise ArithmeticError(f"The linkage weights did not settle within {MAX_FITTING_STEPS} steps")
 
 
-def _links(candidates: DataFrame, weights: dict[str, float], threshold: float) -> DataFrame:
-    """Keep the probable candidates in which each patient is the other's one best partner in that source.
+def _verdicts(candidates: DataFrame, meetings: DataFrame, weights: dict[str, float], threshold: float) -> DataFrame:
+    """Judge every profile against every other source in which it has a candidate.
 
-    A patient has at most one candidate per source and key value, which bounds the windows.
+    A pair is likely if its odds, times the number of look-alikes who could be meant, pass the threshold. It is a
+    link if both profiles are single patients and each is the other's one likeliest partner.
     """
     weight = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
     start = PRIOR_LOG_ODDS + weights["crowd"] * F.col("crowd")
-    log_odds = F.aggregate("clues", start, lambda total, clue: total + weight[clue])
-    scored = candidates.where("NOT is_decoy").withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), 6))
-    as_good = (
-        F.count("*").over(Window.partitionBy("source_a", "source_b", patient).orderBy(F.desc("probability")))
-        for patient in ("patient_a", "patient_b")
-    )
-    best = scored.where(F.col("probability") > threshold).withColumn("rank", F.greatest(*as_good)).where("rank = 1")
+    odds = F.exp(F.round(F.aggregate("clues", start, lambda total, clue: total + weight[clue]), 6))
     doubts = F.array_join(F.filter(F.slice("clues", 2, len(AGES + CODES)), lambda clue: ~clue.endswith("equal")), ",")
-    return best.select(*_PAIR, "probability", doubts.alias("doubts"))
-
-
-def _sharing_a_record(links: DataFrame, holdings: DataFrame) -> DataFrame:
-    of_a = inner_join(holdings.toDF("source_a", "patient_a", "record_id"), links, ["source_a", "patient_a"])
-    of_b = holdings.toDF("source_b", "patient_b", "record_id")
-    return inner_join(of_a, of_b, of_b.columns).select(*_PAIR).distinct()
+    scored = candidates.where("NOT is_decoy").select("block", "a", "b", odds.alias("odds"), doubts.alias("doubts"))
+    views = scored.selectExpr("*", "stack(2, a, b, b, a) AS (own, other)")
+    is_likely = F.expr("odds * greatest(own.n_patients, other.n_patients)") * (1 - threshold) > threshold
+
+    viewpoint = ["profile", "source_project", "n_patients", "other_source"]
+    ties = views.groupBy(*(f"own.{name}" for name in viewpoint[:3]), F.expr("other.source_project AS other_source"), "odds")
+    ties = ties.agg(
+        F.max(is_likely).alias("is_likely"),
+        F.sum("other.n_patients").alias("n_candidates"),
+        F.min(F.struct("block", F.col("other.profile").alias("partner"), "doubts")).alias("first"),
+    )
+    likeliest = F.max(F.struct("is_likely", "odds", "n_candidates", "first.*")).alias("best")
+    best = checkpoint(ties.groupBy(*viewpoint).agg(likeliest).select(*viewpoint, "best.*"))
+
+    is_sure = F.expr("is_likely AND n_patients = 1 AND n_candidates = 1")
+    returned = best.where(is_sure).selectExpr("partner AS profile", "profile AS partner", "true AS is_mutual")
+    status = F.when(is_sure & F.col("is_mutual"), "linked").when(F.col("is_likely"), "ambiguous").otherwise("rejected")
+    compared = left_join(best, returned, ["profile", "partner"]).withColumn("status", status)
+    crowded = meetings.where("sole IS NULL AND NOT is_decoy").selectExpr(*viewpoint, "block", "n_candidates")
+
+    rank = F.expr("CASE WHEN is_likely THEN 0 WHEN is_likely IS NULL THEN 1 ELSE 2 END")
+    verdict = F.min(F.struct(rank, "block", "status", "n_candidates", "partner", "odds", "doubts")).alias("verdict")
+    both = stack([compared, crowded.withColumn("status", F.lit("ambiguous"))])
+    return both.groupBy("profile", "other_source").agg(verdict).select("profile", "other_source", "verdict.*")
+
+
+def _by_patient(verdicts: DataFrame, patients: DataFrame) -> DataFrame:
+    partners = patients.groupBy(F.col("profile").alias("partner")).agg(F.min("system_patient_id").alias("partner_id"))
+    is_link = F.col("status") == "linked"
+    named = stack([inner_join(verdicts.where(is_link), partners, "partner"), verdicts.where(~is_link)])
+    return inner_join(patients.select(*_PATIENT, "profile"), named, "profile").selectExpr(
+        *(*_PATIENT, "other_source", "status", "partner_id", "block AS group_id", "n_candidates"),
+        *("round(odds / (1 + odds), 6) AS probability", "doubts"),
+    )
 
 
-def _recall(links: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Count the pairs that a record ID proves to be one person, and those of them that were found."""
-    proven = _sole_holders(holdings, ["record_id"]).select(*_PAIR).distinct()
-    return left_join(proven, links, _PAIR).agg(F.count("*").alias("n_proven"), F.count("probability").alias("n_found"))
+def _shared_holdings(registry: DataFrame) -> DataFrame:
+    """Give, per patient and other source, each record ID that both hold, with that source's sole holder or null."""
+    holdings = checkpoint(registry.select(*_PATIENT, "record_id").where("record_id != ''").distinct())
+    holders = holdings.groupBy("record_id", F.col("source_project").alias("other_source")).agg(
+        F.expr("IF(count(*) = 1, max(system_patient_id), NULL) AS holder")
+    )
+    return inner_join(holdings, holders, "record_id").where("source_project != other_source")
+
+
+def _with_known_links(judged: DataFrame, shared: DataFrame) -> DataFrame:
+    """Call a link 'known' if its patients also share a record ID."""
+    link = [*_PATIENT, "other_source"]
+    own = inner_join(shared, judged.dropna(subset="partner_id").select(*link, "partner_id"), link)
+    theirs = shared.selectExpr("source_project AS other_source", "system_patient_id AS partner_id", "record_id")
+    known = own.join(theirs, theirs.columns, "left_semi").select(*link, F.lit("known").alias("known")).distinct()
+    return left_join(judged, known, link).withColumn("status", F.coalesce("known", "status")).drop("known")
+
+
+def _recall(judged: DataFrame, shared: DataFrame) -> DataFrame:
+    """Count the patients whose partner a record ID proves, and what became of them."""
+    proven = left_join(shared.drop("record_id").dropna().distinct(), judged, [*_PATIENT, "other_source"])
+    return proven.selectExpr(
+        "count(*) AS n_proven",
+        "count_if(partner_id = holder) AS n_found",
+        "count_if(partner_id != holder) AS n_mistaken",
+        "count_if(status = 'ambiguous') AS n_ambiguous",
+        "count_if(status = 'rejected') AS n_rejected",
+    )
 
 
 def probabilistic_patient_linkage(
     spark: SparkSession, input_folder: InputFolders, output_folder: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """List the pairs of patients without a common record ID who are probably one person.
+    """Tell, for every patient and every other source with a candidate, whether the person is probably there too.
 
-    ``doubts`` names the fields in which a pair does not simply agree. The learned weights, and the recall
-    on pairs that do have a common record ID, are stored with the links.
+    ``status`` is 'linked' to ``partner_id``; 'known', if the two share a record ID as well; 'ambiguous', among the
+    ``n_candidates`` of the group ``group_id``; or 'rejected'. ``doubts`` names the fields in which the likeliest
+    candidate does not simply agree. The learned weights, and the recall on patients whose partner a record ID
+    proves, are stored with the verdicts.
     """
     exports = Exports(spark, input_folder)
-    identified = registry_records(exports).dropna(subset=_PATIENT)
-    registry = checkpoint(identified.select(*_PATIENT, "record_id", *AGES, *CODES))
-    holdings = registry.select(*_PATIENT, "record_id").where("record_id != ''").distinct()
-    profiles = checkpoint(_profiles(registry, exports.rules.codebook))
-    candidates = checkpoint(_candidates(with_key_count(profiles, CODES, "n_alike")))
+    registry = spool(registry_records(exports).dropna(subset=_PATIENT).select(*_PATIENT, "record_id", *AGES, *CODES))
+    patients = spool(_patients(registry, exports.rules.codebook))
+    profiles = spool(_profiles(patients))
+    meetings = spool(_meetings(profiles))
+    candidates = spool(_candidates(meetings, profiles))
 
-    # The fields bound the number of kinds, however many candidates there are.
     kinds = candidates.groupBy("clues", "crowd").agg(
         F.count_if(~F.col("is_decoy")).alias("n_real"), F.count("*").alias("n_all")
     )
-    weights = _learn_weights(sorted(kinds.collect()))
-    links = checkpoint(_links(candidates, weights, threshold))
+    weights = _learn_weights(kinds.orderBy(F.desc("n_all"), "clues", "crowd").take(MAX_KINDS))
+    judged = spool(_by_patient(checkpoint(_verdicts(candidates, meetings, weights, threshold)), patients))
+    shared = spool(_shared_holdings(registry))
     with Output.under(spark, output_folder, "probable_links").new_version(threshold=threshold) as version:
         version.write("weights", literal_table(spark, weights.items(), "clue string, log_odds double"))
-        version.write("recall", _recall(links, holdings))
-        return version.write("links", anti_join(links, _sharing_a_record(links, holdings), _PAIR))
+        version.write("recall", _recall(judged, shared))
+        return version.write("verdicts", _with_known_links(judged, shared))

@@ -1,11 +1,11 @@
 """IDs and linkage. The patients written here are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from caseloom.identity.crosswalk import carry_ids_across_releases
+from caseloom.identity.crosswalk import Crosswalk, carry_ids_across_releases
 from caseloom.identity.linkage import IDENTIFIERS, link_patient_records
 from caseloom.identity.matching import probabilistic_patient_linkage
 from caseloom.sources.exports import Exports
@@ -51,7 +51,20 @@ def test_linked_records_equal_a_plain_merge_of_overlapping_groups(spark, request
     )
 
 
-def test_planted_twins_are_found_and_coincidences_are_not(spark, tmp_path):
+def test_a_batch_reads_few_folders_and_few_keys_of_a_long_crosswalk(spark, table, tmp_path):
+    crosswalk = Crosswalk(Output.under(spark, str(tmp_path), "ids"), compact_every=3)
+    for batch in range(1, 9):
+        sighted = table("source_project string, source_project_patient_id string, source_rank int, row_no int", *(("s", f"p{n}", 0, n) for n in (1, batch)))
+        with crosswalk.output.new_version() as version:
+            ids = crosswalk.extend(version, sighted, batch)
+        assert set(rows(ids, "system_patient_id")) == {("REG_P000001",), (f"REG_P{batch:06d}",)}
+        assert len({path.rpartition("/")[0] for path in crosswalk.table.look_up(sighted).inputFiles()}) <= 3
+    assert "PushedFilters: [In(lookup_hash" in crosswalk.table.look_up(sighted)._jdf.queryExecution().executedPlan().toString()
+    assert crosswalk.read().count() == 8
+
+
+def registry_with_twins(n_others):
+    """Patients 0 to 299 of two sources are twins, the first 100 with one record ID. Those below 0 all look alike."""
     draw = random.Random(0)
 
     def person():
@@ -70,18 +83,34 @@ def test_planted_twins_are_found_and_coincidences_are_not(spark, tmp_path):
 
     twins = [person() for _ in range(300)]
     errors = [{}, {"race": "wrong"}, {"age_first_event": None}]
-    registry = [patient(source, number, person()) for source in ("core", "ose", "rms") for number in range(300, 900)]
+    registry = [patient(source, number, person()) for source in ("core", "ose", "rms") for number in range(300, 300 + n_others)]
     for number, values in enumerate(twins):
         record = f"shared{number}" if number < 100 else None
         rounded_up = {"age_last_followup": values["age_last_followup"] + 0.1} if number % 4 == 0 else {}
         retold = values | (errors[number % 3] if number % 4 else rounded_up | errors[2])
         registry += [patient("core", number, values, record), patient("ose", number, retold, record)]
     look_alike = person()
-    registry += [patient(source, number, look_alike) for source in ("core", "ose") for number in range(900, 1500)]
+    registry += [patient(source, number, look_alike) for source in ("core", "ose") for number in range(-600, 0)]
+    return registry
+
 
-    links = probabilistic_patient_linkage(spark, write_registry(spark, tmp_path / "in", registry), str(tmp_path))
-    found, hidden = set(rows(links, "patient_a", "patient_b")), {(f"core{n}", f"ose{n}") for n in range(100, 300)}
+def test_planted_twins_are_found_and_coincidences_are_not(spark, tmp_path):
+    inputs = write_registry(spark, tmp_path / "in", registry_with_twins(600))
+    verdicts = probabilistic_patient_linkage(spark, inputs, str(tmp_path))
+    links = verdicts.where("status = 'linked' AND source_project < other_source")
+    found, hidden = set(rows(links, "system_patient_id", "partner_id")), {(f"core{n}", f"ose{n}") for n in range(100, 300)}
     assert len(found & hidden) >= 0.95 * len(hidden)
     assert len(found & hidden) >= 0.9 * len(found)
     (recall,) = records(Output.under(spark, str(tmp_path), "probable_links").current().read("recall"))
-    assert recall["n_proven"] == 100 and recall["n_found"] >= 95
+    assert recall["n_proven"] == 200 and recall["n_found"] >= 190
+
+    look_alikes = verdicts.where("system_patient_id LIKE '%-%' AND other_source != 'rms'")
+    ((outcome, n_rows),) = Counter(rows(look_alikes, "status", "partner_id", "n_candidates", "group_id")).items()
+    assert (*outcome[:3], n_rows) == ("ambiguous", None, 600, 1200)
+
+
+def test_no_twin_vanishes_among_ten_times_as_many_patients(spark, tmp_path):
+    verdicts = probabilistic_patient_linkage(spark, write_registry(spark, tmp_path, registry_with_twins(6000)))
+    of_core = {row["system_patient_id"]: row for row in records(verdicts.where("other_source = 'ose'"))}
+    twins = [of_core[f"core{number}"] for number in range(300)]
+    assert sum(twin["partner_id"] == f"ose{number}" for number, twin in enumerate(twins)) >= 0.7 * len(twins)
