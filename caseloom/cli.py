@@ -10,12 +10,13 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from caseloom.analytics import cohorts, extracts, hazards, survival
-from caseloom.curation import drafting, dx_classifier, imputation, sheets, suggestions
+from caseloom.curation import drafting, dx_classifier, imputation, previews, sheets, suggestions
 from caseloom.followup import events, visits
 from caseloom.history import current_records, drift, record_versions, release_changes
-from caseloom.identity import crosswalk, linkage, matching, numbering, repeats
+from caseloom.identity import crosswalk, linkage, matching, numbering, person_numbers, repeats
 from caseloom.imaging import listings, owners
-from caseloom.plans import core, gct, manifest, ose, pdx, publication, release, rms, solid
+from caseloom.plans import by_dictionary, core, gct, manifest, ose, pdx, publication, release, rms, solid
+from caseloom.privacy import consent, public_edition
 from caseloom.quality import export_checks, profiles, quarantine, reconciliation, registry_checks, report
 from caseloom.session import build_session
 from caseloom.sources import ingest
@@ -24,16 +25,20 @@ from caseloom.sources.exports import InputFolders
 from caseloom.streaming import inbox
 
 _MODULES = (
-    *(ingest, ose, rms, pdx, gct, solid, core, release, manifest, publication),
+    *(ingest, ose, rms, pdx, gct, solid, core, release, manifest, publication, by_dictionary),
     *(report, registry_checks, export_checks, quarantine, profiles, reconciliation),
-    *(numbering, crosswalk, repeats, linkage, matching),
-    *(sheets, suggestions, drafting, dx_classifier, imputation),
+    *(numbering, crosswalk, repeats, linkage, matching, person_numbers),
+    *(sheets, previews, suggestions, drafting, dx_classifier, imputation),
     *(owners, listings, visits, events),
     *(current_records, record_versions, drift, release_changes),
     *(cohorts, extracts, survival, hazards),
+    *(consent, public_edition),
     inbox,
 )
 
+# These jobs build on what they stored before, so a command must say where that is.
+_STATEFUL = (crosswalk.carry_ids_across_releases, current_records.upsert_core_deliveries, consent.withdraw_patients)
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Find the jobs: the public functions of a session and an input folder."""
@@ -63,7 +68,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         reading = _reading(hints[name])
-        if parameter.default is parameter.empty:
+        if parameter.default is parameter.empty or (name == "output_folder" and job in _STATEFUL):
             reading["required"] = True
         else:
             reading |= {"default": parameter.default, "help": "default: %(default)s"}

@@ -5,12 +5,12 @@ codebook probably means the same; and a code about as common as a registry code
 already harmonized may be that code, which is how 'Localized' finds 'No'.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.curation.sheets import CODE_SHEETS
 from caseloom.functions.parsing import read_number
-from caseloom.functions.text import WHITE_SPACE, comparable
+from caseloom.functions.text import WHITE_SPACE, comparable, quoted
 from caseloom.operators.columns import stack, text_columns
 from caseloom.operators.joins import inner_join, left_join
 from caseloom.operators.mapping import apply_rules
@@ -22,9 +22,11 @@ from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.schemas import AGE_COLUMNS, REGISTRY_TABLE
 from caseloom.sources.workspace import checkpoint, literal_table
 
-# A column holds ages if this share of its cells reads as one. It holds identifiers if there is a value
-# for every second cell at least, and this share of the values occurs only once.
-MOSTLY = 0.8
+# These say how a row came, and have no place in the registry.
+BOOKKEEPING = ("row_no", "received_at")
+
+# A column whose first choice is taken gets another only if that is at least this share as convincing.
+SECOND_CHOICE = 0.75
 
 # Being as common as a registry code counts half as much as being spelled like it, and only for common codes.
 FREQUENCY_WEIGHT = 0.5
@@ -68,19 +70,21 @@ def _usual_shares(exports: Exports) -> DataFrame:
 
 
 def _values(export: DataFrame) -> DataFrame:
-    """Give each distinct value with its share of its column, and the dictionary type that suits the column.
+    """Give each column's distinct values with their shares, and how well the column ``suits`` each dictionary type.
 
-    Each column also has a row with a null value and all its cells, which stands for its name.
+    Ages read as plausible numbers, identifiers seldom repeat and codes often do. Each column also has a row with a
+    null value and all its cells, which stands for its name.
     """
-    filled = cells(export, text_columns(export)).dropna().toDF("source_var", "source_value")
-    counts = checkpoint(filled.groupBy(*filled.columns).agg(F.count("*").alias("n_rows")))
-    total = F.sum("n_rows")
-    n_ages = F.sum(F.when(read_number("source_value").between(0, MAX_PLAUSIBLE_AGE), F.col("n_rows")))
-    identifies = (2 * F.count("*") >= total) & (F.count_if(F.col("n_rows") == 1) > MOSTLY * F.count("*"))
-    kind = F.when(n_ages > MOSTLY * total, "Float").when(identifies, "String").otherwise("Code")
-    columns = counts.groupBy("source_var").agg(total.alias("total"), kind.alias("kind"))
-    values = stack([inner_join(counts, columns, "source_var"), columns.withColumn("n_rows", F.col("total"))])
-    return values.withColumn("share", F.col("n_rows") / F.col("total")).drop("total")
+    texts = export.select(*(F.col(quoted(name)).cast("string") for name in export.columns))
+    counts = cells(texts, texts.columns).toDF("source_var", "source_value").groupBy("source_var", "source_value")
+    counts = checkpoint(counts.agg(F.count("source_value").alias("n_rows")))
+    total = F.greatest(F.sum("n_rows"), F.lit(1))
+    ages = F.sum(F.when(read_number("source_value").between(0, MAX_PLAUSIBLE_AGE), F.col("n_rows")).otherwise(0)) / total
+    variety = F.count("source_value") / total
+    suits = F.map_from_arrays(F.lit(["Float", "String", "Code"]), F.array(ages, variety, 1 - variety))
+    columns = counts.groupBy("source_var").agg(F.sum("n_rows").alias("total"), suits.alias("suits"))
+    values = inner_join(counts.dropna(), columns, "source_var").withColumn("share", F.col("n_rows") / F.col("total"))
+    return stack([values, columns.withColumns({"n_rows": F.col("total"), "share": F.lit(1.0)})]).drop("total")
 
 
 def _best(candidates: DataFrame, keys: list[str], choice: str) -> DataFrame:
@@ -88,11 +92,25 @@ def _best(candidates: DataFrame, keys: list[str], choice: str) -> DataFrame:
     return candidates.groupBy(*keys).agg(best).select(*keys, f"best.{choice}", "best.confidence")
 
 
-def _column_choices(likeness: DataFrame) -> DataFrame:
-    """Choose each column's target; its name counts as much as all its cells together."""
-    closest = likeness.groupBy("source_var", "source_value", "share", "dest_var").agg(F.max("similarity").alias("best"))
-    scores = closest.groupBy("source_var", "dest_var").agg(F.expr("round(sum(share * best) / 2, 6) AS confidence"))
-    return _best(scores, ["source_var"], "dest_var")
+def _column_scores(likeness: DataFrame) -> list[Row]:
+    """Score each column against each target, which makes at most as many rows as there are pairs of columns.
+
+    A name counts as much as all the cells together. A column that does not suit the target's type loses half.
+    """
+    pair = ["source_var", "dest_var", "kind", "suitability"]
+    closest = likeness.groupBy(*pair, "source_value", "share").agg(F.max("similarity").alias("best"))
+    confidence = F.expr("round(sum(share * best) / 2 * (1 + suitability) / 2, 6) AS confidence")
+    return closest.groupBy(*pair).agg(confidence).drop("suitability").collect()
+
+
+def _one_to_one(scores: list[Row]) -> list[Row]:
+    """Give each target to one column, the most convincing pairs first."""
+    chosen, first_choice = {}, {}
+    for score in sorted(scores, key=lambda score: (-score.confidence, score)):
+        is_free = score.source_var not in chosen and all(score.dest_var != other.dest_var for other in chosen.values())
+        if score.confidence >= SECOND_CHOICE * first_choice.setdefault(score.source_var, score.confidence) and is_free:
+            chosen[score.source_var] = score
+    return list(chosen.values())
 
 
 def _code_choices(codes: DataFrame, likeness: DataFrame, usual: DataFrame) -> DataFrame:
@@ -109,26 +127,30 @@ def _code_choices(codes: DataFrame, likeness: DataFrame, usual: DataFrame) -> Da
 
 
 def draft_source_mapping(spark: SparkSession, input_folder: InputFolders, export: str = "solid_clinical") -> DataFrame:
-    """Propose a registry column for each text column of an export, and a legal value for each of its codes.
+    """Propose a registry column for each column of an export, and a legal value for each of its codes.
 
-    The rows have the shape of a rule sheet: one without values names a column's target. A code without
-    a convincing proposal stays in the list with a null ``dest_value``.
+    The rows have the shape of a rule sheet: one without values names a column's target. Every column and every
+    distinct value is listed, with nulls where there is no convincing proposal. ``needs_rule`` is false for the
+    values of a column whose proposed target takes them as they are, such as ages and identifiers.
     """
     exports = Exports(spark, input_folder)
-    values = checkpoint(_values(exports.read(export)))
-    spelled = values.withColumn("text", F.coalesce("source_value", "source_var")).where(
-        "kind = 'Code' OR source_value IS NULL"
-    )
+    values = checkpoint(_values(exports.read_whole(export).drop(*BOOKKEEPING)))
+    names, values = values.where("source_value IS NULL"), values.drop("suits")
+    spelled = values.withColumn("text", F.coalesce("source_value", "source_var"))
     likeness = checkpoint(
-        similar_names(spelled, "text", F.broadcast(_precedents(exports)), "spelling", within=["kind"])
-        .groupBy("source_var", "source_value", "share", "dest_var", "dest_value")
+        similar_names(spelled, "text", F.broadcast(_precedents(exports)), "spelling")
+        .where("(source_value IS NULL) = (dest_value IS NULL) OR kind = 'Code'")
+        .groupBy("source_var", "source_value", "share", "dest_var", "dest_value", "kind")
         .agg(F.max("similarity").alias("similarity"))
     )
-    targets = checkpoint(_column_choices(likeness))
-    column_rules = left_join(values.where("source_value IS NULL"), targets, "source_var")
-    codes = values.where("kind = 'Code' AND source_value IS NOT NULL")
-    codes = left_join(codes, targets.drop("confidence"), "source_var")
+    typed = inner_join(likeness, names.select("source_var", "suits"), "source_var")
+    scores = _column_scores(typed.withColumn("suitability", F.col("suits")[F.col("kind")]))
+    targets = literal_table(spark, _one_to_one(scores), "source_var string, dest_var string, kind string, confidence double")
+
+    column_rules = left_join(names.drop("suits"), targets.drop("kind"), "source_var")
+    codes = left_join(values.where("source_value IS NOT NULL"), targets.drop("confidence"), "source_var")
     code_rules = _code_choices(codes, likeness, _usual_shares(exports))
-    return stack([column_rules, code_rules]).select(
-        "source_var", "source_value", "dest_var", "dest_value", "n_rows", "confidence"
+    return stack([column_rules, code_rules]).selectExpr(
+        *("source_var", "source_value", "dest_var", "dest_value", "n_rows", "confidence"),
+        "coalesce(kind = 'Code', true) AS needs_rule",
     )

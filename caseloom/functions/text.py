@@ -70,6 +70,11 @@ def comparable(column: str) -> Column:
     return F.translate(strip(column), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def comparable_text(text: str) -> str:
+    """Do to one text what :func:`comparable` does to a column."""
+    return text.strip(WHITE_SPACE).translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+
+
 def sentinel_to_null(text: Column | str, sentinel: str = NULL_SENTINEL) -> Column:
     """Turn one exact text into null."""
     return F.nullif(text, F.lit(sentinel))

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.identity.crosswalk import PATIENT_KEY
 from caseloom.operators.columns import stack, with_constants
-from caseloom.plans.registry import rebuilt_registry
-from caseloom.plans.stage import Release
+from caseloom.plans.registry import rebuilt_registry, stored_versions
+from caseloom.plans.stage import RECORDS, Release
 from caseloom.session import side_by_side
 from caseloom.settings import PREVIOUS_RUN_DATE, RUN_DATE
 from caseloom.sources.exports import Exports, InputFolders
+from caseloom.sources.schemas import PATIENT_KEY, REGISTRY
 
 # Columns that differ between releases without the patient's data having changed.
 BOOKKEEPING = ("system_patient_id", "record_id", "data_version")
@@ -58,10 +58,17 @@ def release_diff(
 ) -> DataFrame:
     """Compare the registry with the one built from the rows received before an earlier run date.
 
-    The list of changes is stored in the new release's folder.
+    A registry is taken from its release if that is among the input folders. The list of changes is stored in the
+    new release's folder.
     """
-    exports = Exports(spark, input_folder)
+    exports, release = Exports(spark, input_folder), Release(spark, output_folder, run_date)
+    stored, withdrawn = stored_versions(exports), release.withdrawn
+
+    def registry(seen: Exports, day: date) -> DataFrame:
+        if day in stored:
+            return withdrawn.without(stored[day].read(RECORDS).select(REGISTRY.names))
+        return rebuilt_registry(seen, day, withdrawn)
+
     builds = [(exports.as_of(previous_run_date), previous_run_date), (exports, run_date)]
-    old, new = side_by_side(spark, lambda build: rebuilt_registry(*build), builds)
-    output = Release(spark, output_folder, run_date).output("changes")
-    return output.store("changes", compare_registries(old, new), compared_with=previous_run_date.isoformat())
+    changes = compare_registries(*side_by_side(spark, lambda build: registry(*build), builds))
+    return release.output("changes").store("changes", changes, compared_with=previous_run_date.isoformat())

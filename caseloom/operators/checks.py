@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from caseloom.functions.parsing import read_number
-from caseloom.functions.text import quoted, sentinel_to_null
+from caseloom.functions.text import comparable, comparable_text, quoted, sentinel_to_null
 from caseloom.operators.columns import text_columns
 from caseloom.sources.workspace import literal_table
 
@@ -45,6 +45,17 @@ def without_illegal_codes(df: DataFrame, codebook: Mapping[str, Sequence[str]])
     return df.withColumns({check.column_name: F.when(~check.fails, check.bad_value) for check in checks})
 
 
+def with_legal_spellings(df: DataFrame, codebook: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace each illegal value that differs from a legal one only in case or padding by the first such."""
+
+    def respelled(check: RowCheck) -> Column:
+        legal = {comparable_text(code): code for code in reversed(codebook[check.column_name])}
+        spellings = F.map_from_arrays(F.lit(list(legal)), F.lit(list(legal.values()))).cast("map<string, string>")
+        return F.coalesce(F.when(check.fails, F.try_element_at(spellings, comparable(check.column_name))), check.bad_value)
+
+    return df.withColumns({check.column_name: respelled(check) for check in codebook_checks(df, codebook)})
+
+
 def required_checks(df: DataFrame, required: Iterable[str]) -> list[RowCheck]:
     """Fail each null in a required column. Required columns that the table lacks are skipped."""
     names = sorted(set(required) & set(df.columns))
@@ -118,15 +129,17 @@ def undisputed(column: str) -> Column:
 
 def shared_keys(df: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
     """List the keys that occur with more than one owner, with their row counts. Null is a value in both."""
-    groups = df.groupBy(*keys).agg(F.count("*").alias("n_rows"), varies(owner).alias("_shared"))
-    return groups.where("_shared").drop("_shared")
-
-
-def one_to_many_findings(df: DataFrame, check_name: str, owner: str, key: str) -> DataFrame:
-    """Report each value of ``key`` that belongs to more than one ``owner``."""
-    return shared_keys(df, [key], owner).select(
-        F.lit(check_name).alias("check_name"),
-        F.lit(key).alias("column_name"),
-        F.col(key).cast("string").alias("bad_value"),
-        "n_rows",
-    )
+    holdings = df.groupBy(*keys, owner).agg(F.count("*").alias("n_rows"))
+    groups = holdings.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("_n_owners"))
+    return groups.where("_n_owners > 1").drop("_n_owners")
+
+
+def one_to_many_findings(df: DataFrame, owner: str, keys: Mapping[str, str]) -> DataFrame:
+    """Report, in one scan, each value of a key that belongs to more than one ``owner``.
+
+    ``keys`` maps the names of the checks to their key columns.
+    """
+    held = (F.struct(F.lit(name), F.lit(key), F.col(quoted(key)).cast("string")) for name, key in keys.items())
+    finding = "struct<check_name: string, column_name: string, bad_value: string>"
+    values = df.select(F.inline(F.array(*(one.cast(finding) for one in held))), F.col(owner).alias("_owner"))
+    return shared_keys(values, values.columns[:-1], "_owner")

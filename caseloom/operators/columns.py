@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType, StructField, StructType
 
-from caseloom.functions.parsing import or_stop, read_as
+from caseloom.functions.parsing import or_stop, read_as, read_number
 from caseloom.functions.text import MISSING_MARKERS, quoted, strip
 
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
@@ -95,6 +95,23 @@ def cast_text(df: DataFrame, schema: StructType) -> DataFrame:
     return df.withColumns(typed)
 
 
+def declared_value(df: DataFrame, field: StructField) -> Column:
+    """Read a hand-entered column as a text, real or whole field; null where it is absent or does not fit."""
+    if field.name not in df.columns:
+        return F.lit(None).cast(field.dataType)
+    value = F.col(quoted(field.name))
+    if isinstance(field.dataType, NumericType) and not isinstance(df.schema[field.name].dataType, NumericType):
+        value = read_number(value.cast("string"))
+    if isinstance(field.dataType, IntegralType):
+        value = F.when(value == F.rint(value), value)
+    return value.try_cast(field.dataType)
+
+
+def with_declared_types(df: DataFrame, schema: StructType) -> DataFrame:
+    """Apply :func:`declared_value` to all of a schema's fields."""
+    return df.withColumns({field.name: declared_value(df, field) for field in schema})
+
+
 def stack(tables: Iterable[DataFrame], schema: StructType | None = None) -> DataFrame:
     """Put tables under each other by column name, with null where one lacks a column.
 

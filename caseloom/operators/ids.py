@@ -44,28 +44,26 @@ def append_with_ids(
     order_by: str,
     id_format: IdFormat,
     ties_by: Sequence[str] = (),
+    after: int = 0,
 ) -> DataFrame:
     """Stack tables without IDs under ``base`` by column name, and fill in the ID ``column``.
 
     IDs in ``base`` stay as they are. The other rows get one ID per table and non-null ``key``, after
-    the highest ID in use, table by table in the order of each key's first row. Keys mean nothing
-    across tables, and no row inherits an existing ID. If ``base`` has no ID at all, each of its rows
-    first gets its own, by ``order_by`` and then ``ties_by``.
+    the highest ID in use and the number ``after``, table by table in the order of each key's first row.
+    Keys mean nothing across tables, and no row inherits an existing ID. If ``base`` has no ID at all,
+    each of its rows first gets its own, by ``order_by`` and then ``ties_by``.
     """
     usage = id_usage(base, column, id_format)
-    highest = usage.highest if usage.n_filled else usage.n_rows
+    highest = max(after, usage.highest if usage.n_filled else usage.n_rows)
     if not usage.n_filled:
         base = assign_row_ids(base, column, [order_by, *ties_by], id_format)
 
     rows = stack(table.selectExpr("*", f"{rank} AS _table") for rank, table in enumerate([base, *additions]))
-    waiting = rows.where(F.isnull(column) & F.isnotnull(key))
-    keys = checkpoint(first_copies(waiting, ["_table", key], order_by))
-    issued = assign_row_ids(keys, "_new_id", ["_table", order_by], id_format, after=highest).drop(order_by)
-    return (
-        left_join(rows, issued, ["_table", key])
-        .withColumn(column, F.coalesce(column, "_new_id"))
-        .drop("_table", "_new_id")
-    )
+    is_waiting = F.isnull(column) & F.isnotnull(key)
+    keys = checkpoint(first_copies(rows.where(is_waiting), ["_table", key], order_by))
+    issued = assign_row_ids(keys, column, ["_table", order_by], id_format, after=highest).drop(order_by)
+    served = left_join(rows.where(is_waiting).drop(column), issued, ["_table", key])
+    return rows.where(~is_waiting).unionByName(served).drop("_table")
 
 
 def extend_ids(df: DataFrame, column: str, key: str, order_by: str, id_format: IdFormat) -> DataFrame:

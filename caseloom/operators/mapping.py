@@ -34,6 +34,16 @@ def look_up(
     return _join_entries(df, column, entries, keep_unmapped)
 
 
+def winning_entries(table: DataFrame, key: str, value: str, order_by: str) -> DataFrame:
+    """Reduce a lookup table to one row per key: the last ``value``, its ``lookup_row`` and the key's ``n_values``."""
+    by_value = table.groupBy(quoted(key), quoted(value)).agg(F.max(quoted(order_by)).alias("lookup_row"))
+    return by_value.groupBy(quoted(key)).agg(
+        F.max_by(quoted(value), "lookup_row").alias(value),
+        F.max("lookup_row").alias("lookup_row"),
+        F.count(quoted(value)).alias("n_values"),
+    )
+
+
 def _join_entries(df: DataFrame, column: str, entries: DataFrame, keep_unmapped: bool) -> DataFrame:
     entries = entries.toDF(column, "_value").withColumn("_listed", F.lit(True))
     value = F.when(F.col("_listed"), F.col("_value"))

@@ -9,13 +9,13 @@ from pyspark.sql.types import StructField, StructType
 from caseloom.functions.parsing import read_number
 from caseloom.functions.text import parent_folder
 from caseloom.operators.checks import readable_checks
-from caseloom.operators.columns import conform
+from caseloom.operators.columns import conform, with_declared_types
 from caseloom.operators.duplicates import first_copies
 from caseloom.operators.joins import count_by_key, left_join
 from caseloom.plans.stage import Source, run_stage, unreadable_cells
 from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports, InputFolders
-from caseloom.sources.schemas import AGE_COLUMNS, REGISTRY_TABLE, STAGE, WHOLE
+from caseloom.sources.schemas import AGE_COLUMNS, EXPORTS, REGISTRY_TABLE, STAGE, WHOLE
 from caseloom.sources.workspace import literal_table
 
 # The export's columns that take one of a few codes.
@@ -43,7 +43,9 @@ def _image_availability(exports: Exports) -> DataFrame:
 
 
 def _filled_columns(exports: Exports) -> DataFrame:
-    records = exports.read("core_patients").withColumns(
+    sent, declared = exports.read_whole("core_patients"), EXPORTS["core_patients"]
+    added_by_sender = (field for field in sent.schema if field.name not in declared.names)
+    records = conform(sent, StructType([*declared, *added_by_sender])).withColumns(
         {
             "source_row": F.col("row_no"),
             "source_project": F.lit("core"),
@@ -55,9 +57,16 @@ def _filled_columns(exports: Exports) -> DataFrame:
     return left_join(records, _image_availability(exports), {"record_id": "owner_id"})
 
 
+def further_columns(exports: Exports) -> StructType:
+    """Give the columns that the dictionary lists for the registry beyond the standard ones."""
+    return exports.dictionary.beyond(REGISTRY_TABLE, STAGE)
+
+
 def ordered_core_records(exports: Exports) -> DataFrame:
-    """Give the records together with ``FLAG_ROW``, which makes their order unique."""
-    return conform(_filled_columns(exports), StructType([*STAGE, StructField(FLAG_ROW, WHOLE)]))
+    """Give the records with the dictionary's further columns, and with ``FLAG_ROW``, which makes their order unique."""
+    further = further_columns(exports)
+    records = with_declared_types(_filled_columns(exports), further)
+    return conform(records, StructType([*STAGE, *further, StructField(FLAG_ROW, WHOLE)]))
 
 
 def core_records(exports: Exports, run_date: date = RUN_DATE) -> DataFrame:
@@ -85,6 +94,7 @@ def prepare_core(
 ) -> DataFrame:
     """Write the hospital's records in the registry's columns, with image flags, counts and versions.
 
-    The merge does this by itself; run it alone to look at a delivery before a release.
+    The merge does this by itself; run it alone to look at a delivery before a release. The standard columns
+    are returned; the stored stage also has any further ones that the dictionary lists.
     """
-    return run_stage(spark, CORE, input_folder, output_folder, run_date)
+    return run_stage(spark, CORE, input_folder, output_folder, run_date).select(STAGE.names)

@@ -11,7 +11,7 @@ from caseloom.functions.identifiers import prefix_key
 from caseloom.functions.parsing import read_number, read_time
 from caseloom.operators.checks import readable_checks
 from caseloom.operators.joins import fan_out
-from caseloom.operators.mapping import map_column
+from caseloom.operators.mapping import look_up
 from caseloom.plans.stage import Source, as_stage, run_stage, unreadable_cells
 from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports, InputFolders
@@ -41,8 +41,8 @@ COLUMNS = (
 
 def gct_records(exports: Exports, run_date: date = RUN_DATE, vital_status: CodeMap = VITAL_STATUS) -> DataFrame:
     """Give the source's registry records: one per patient row, follow-up and diagnosis."""
-    patients = map_column(exports.read("gct_patients"), "gender", exports.rules.lookup("gender"), keep_unmapped=False)
-    patients = patients.select(
+    sexes = exports.lookup_sheet("gender").withColumnRenamed("source_value", "gender")
+    patients = look_up(exports.read("gct_patients"), "gender", sexes, "dest_value", "row_no").select(
         "row_no",
         "patient_id",
         "race",

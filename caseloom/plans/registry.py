@@ -4,21 +4,25 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from caseloom.operators.columns import align, strip_text
+from caseloom.functions.text import quoted
+from caseloom.operators.columns import align, stack, strip_text
 from caseloom.operators.ids import append_with_ids
-from caseloom.plans.core import CORE, FLAG_ROW, ordered_core_records
+from caseloom.plans.core import CORE, FLAG_ROW, further_columns, ordered_core_records
 from caseloom.plans.gct import GCT
 from caseloom.plans.ose import OSE
 from caseloom.plans.pdx import PDX
 from caseloom.plans.rms import RMS
 from caseloom.plans.solid import SOLID
-from caseloom.plans.stage import RECORDS, Source
+from caseloom.plans.stage import RECORDS, Release, Source
+from caseloom.plans.withdrawn import NOBODY, Withdrawn
 from caseloom.session import side_by_side
 from caseloom.settings import PATIENT_ID, RUN_DATE
 from caseloom.sources.exports import Exports
-from caseloom.sources.outputs import Output
-from caseloom.sources.schemas import REGISTRY, REGISTRY_TABLE
+from caseloom.sources.outputs import Output, Version
+from caseloom.sources.schemas import REGISTRY, REGISTRY_TABLE, STAGE
 from caseloom.sources.workspace import spool
 
 # The sources that are appended to the core, in the order in which their patients get IDs.
@@ -26,21 +30,41 @@ SOURCES = (OSE, RMS, PDX, GCT, SOLID)
 SOURCE_NAMES = [source.name for source in (CORE, *SOURCES)]
 
 
-def merge_records(core: DataFrame, stages: Sequence[DataFrame]) -> DataFrame:
-    """Append the stages to the core, give every source's new patients IDs and remove repeated rows.
+class RunDateError(ValueError):
+    """A stored registry belongs to another run date than the job."""
 
-    Text is stripped last, so rows that differ only in padding stay apart and the key check sees them.
-    """
-    merged = append_with_ids(
-        core,
-        stages,
+
+def numbered_records(core: DataFrame, stages: Sequence[DataFrame], withdrawn: Withdrawn = NOBODY) -> DataFrame:
+    """Append the stages to the core, and give every source's new patients IDs."""
+    return append_with_ids(
+        withdrawn.with_issued_ids(core),
+        [withdrawn.with_issued_ids(stage) for stage in stages],
         column="system_patient_id",
         key="source_project_patient_id",
         order_by="source_row",
         id_format=PATIENT_ID,
         ties_by=[FLAG_ROW],
+        after=withdrawn.highest_number,
     )
-    return strip_text(align(merged, REGISTRY).distinct())
+
+
+def as_registry(numbered: DataFrame, further: Sequence[StructField] = ()) -> DataFrame:
+    """Remove the rows that repeat another in all standard columns. The last of them fills the ``further`` ones.
+
+    Text is stripped last, so rows that differ only in padding stay apart and the key check sees them.
+    """
+    if not further:
+        return strip_text(align(numbered, REGISTRY).distinct())
+    rows = align(numbered, StructType([*STAGE, *further]))
+    latest = F.max_by(F.struct(*(quoted(field.name) for field in further)), "source_row")
+    return strip_text(rows.groupBy(REGISTRY.names).agg(latest.alias("_further")).select(*REGISTRY.names, "_further.*"))
+
+
+def merge_records(
+    core: DataFrame, stages: Sequence[DataFrame], withdrawn: Withdrawn = NOBODY, further: Sequence[StructField] = ()
+) -> DataFrame:
+    """Make the registry from the core and the stages."""
+    return as_registry(withdrawn.without(numbered_records(core, stages, withdrawn)), further)
 
 
 def staged_records(exports: Exports, run_date: date = RUN_DATE) -> tuple[DataFrame, list[DataFrame]]:
@@ -53,14 +77,39 @@ def staged_records(exports: Exports, run_date: date = RUN_DATE) -> tuple[DataFra
     return core, stages
 
 
-def rebuilt_registry(exports: Exports, run_date: date = RUN_DATE) -> DataFrame:
-    """Give the registry's rows straight from the exports, without writing a release."""
-    return merge_records(*staged_records(exports, run_date))
+def unnumbered_records(exports: Exports) -> DataFrame:
+    """Give the registry's values before the merge: without new IDs, and with repeated rows."""
+    core, stages = staged_records(exports)
+    return strip_text(stack([core, *stages], REGISTRY))
+
+
+def rebuilt_registry(exports: Exports, run_date: date = RUN_DATE, withdrawn: Withdrawn = NOBODY) -> DataFrame:
+    """Give the registry's standard columns straight from the exports, without writing a release."""
+    return merge_records(*staged_records(exports, run_date), withdrawn)
+
+
+def stored_versions(exports: Exports) -> dict[date, Version]:
+    """Find, by run date, the registries of those input folders that are releases."""
+    found = (Output.under(exports.spark, folder, REGISTRY_TABLE).latest() for folder in reversed(exports.folders))
+    return {date.fromisoformat(version.facts["run_date"]): version for version in found if version}
 
 
-def registry_records(exports: Exports, run_date: date = RUN_DATE) -> DataFrame:
-    """Give the stored registry if a release's folder is among the input folders, and else rebuild it."""
-    for folder in exports.folders:
-        if stored := Output.under(exports.spark, folder, REGISTRY_TABLE).latest():
-            return stored.read(RECORDS)
-    return rebuilt_registry(exports, run_date)
+def registry_records(exports: Exports) -> DataFrame:
+    """Give the latest stored registry if a release's folder is among the input folders, and else rebuild it."""
+    if stored := stored_versions(exports):
+        return stored[max(stored)].read(RECORDS).select(REGISTRY.names)
+    return rebuilt_registry(exports)
+
+
+def stored_registry(exports: Exports, release: Release, with_further: bool = False) -> DataFrame:
+    """Like :func:`registry_records`, for a job that writes into a release and reads the registry more than once.
+
+    Patients who have withdrawn are left out, and a stored registry of another run date is refused.
+    """
+    stored, further = stored_versions(exports), further_columns(exports) if with_further else ()
+    if not stored:
+        return spool(merge_records(*staged_records(exports, release.run_date), release.withdrawn, further))
+    if release.run_date not in stored:
+        raise RunDateError(f"The stored registry is of {max(stored)}, but the run date is {release.run_date}")
+    registry = release.withdrawn.without(stored[release.run_date].read(RECORDS))
+    return registry if with_further else registry.select(REGISTRY.names)

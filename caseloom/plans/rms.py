@@ -17,7 +17,6 @@ from caseloom.plans.stage import DX_VOCABULARY, Source, as_stage, run_stage, wit
 from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.metadata import RuleBook
-from caseloom.sources.workspace import literal_table
 
 COHORTS = ("trial", "pooled")
 
@@ -56,8 +55,8 @@ def _pooled_cohort(exports: Exports) -> DataFrame:
 
 def _histologies(exports: Exports) -> DataFrame:
     """A mixed histology is listed once per diagnosis, and so gives several records."""
-    rows = [(rule.source_value, rule.dest_value, rule.dest_label) for rule in exports.rules.sheet("rms_histology")]
-    return literal_table(exports.spark, rows, "patient_histology string, dx_code string, dx_name string")
+    sheet = exports.lookup_sheet("rms_histology")
+    return sheet.selectExpr("source_value AS patient_histology", "dest_value AS dx_code", "dest_label AS dx_name")
 
 
 def rms_records(exports: Exports, run_date: date = RUN_DATE) -> DataFrame:
@@ -65,7 +64,7 @@ def rms_records(exports: Exports, run_date: date = RUN_DATE) -> DataFrame:
     images = exports.read("path_images", source_name="rms").select(strip("owner_id").alias("owner_id"))
     records = stack([_trial_cohort(exports), _pooled_cohort(exports)])
     records = with_image_counts(records, "patient_usi", count_by_key(images, "owner_id", "n_pathimg"))
-    records = left_join(records, F.broadcast(_histologies(exports)), "patient_histology").withColumns(
+    records = left_join(records, _histologies(exports), "patient_histology").withColumns(
         {
             "source_project_patient_id": F.col("patient_usi"),
             "age_diagnosis": days_to_years(F.col("age_at_diagnosis")),

@@ -9,7 +9,7 @@ from caseloom.functions.identifiers import IdFormat
 from caseloom.functions.parsing import read_number
 from caseloom.operators.checks import readable_checks
 from caseloom.operators.ids import assign_row_ids
-from caseloom.operators.mapping import apply_rules, map_column
+from caseloom.operators.mapping import apply_rules, look_up
 from caseloom.plans.gct import COLUMNS
 from caseloom.plans.stage import Source, as_stage, run_stage, unreadable_cells
 from caseloom.settings import RUN_DATE
@@ -36,7 +36,8 @@ NEW_NAMES = {"peds_id": "source_project_patient_id", "vital_status": "last_vital
 def solid_records(exports: Exports, run_date: date = RUN_DATE) -> DataFrame:
     """Give the source's registry records, with IDs that count the export's rows in order."""
     records = assign_row_ids(exports.read("solid_clinical"), "record_id", ["row_no"], RECORD_ID)
-    records = map_column(records, "histology", exports.rules.lookup(HISTOLOGY_SHEET), keep_unmapped=False)
+    groups = exports.lookup_sheet(HISTOLOGY_SHEET).withColumnRenamed("source_value", "histology")
+    records = look_up(records, "histology", groups, "dest_value", "row_no")
     records = apply_rules(records, SPELLINGS, NEW_NAMES).withColumns(
         {
             "metastasis_diagnosis": decode("stage_at_dx", METASTASIS_BY_STAGE),

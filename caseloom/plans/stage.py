@@ -17,6 +17,7 @@ from caseloom.functions.dates import version_label
 from caseloom.operators.checks import RowCheck, codebook_checks, fails_any, failures, findings, required_checks
 from caseloom.operators.columns import conform, with_constants
 from caseloom.operators.joins import attach_count
+from caseloom.plans.withdrawn import Withdrawn
 from caseloom.session import all_at_once
 from caseloom.settings import VERSION_PREFIX
 from caseloom.sources.exports import Exports, InputFolders
@@ -59,7 +60,14 @@ class Release:
     def __init__(self, spark: SparkSession, output_folder: str | None, run_date: date) -> None:
         self.spark = spark
         self.run_date = run_date
-        self.path = f"{output_folder or work_folder(spark, 'releases')}/{run_date:{self.FOLDER_FORMAT}}"
+        folder = output_folder or work_folder(spark, "releases")
+        self.path = f"{folder}/{run_date:{self.FOLDER_FORMAT}}"
+        self.withdrawals = Output(spark, f"{folder}/withdrawals")
+
+    @property
+    def withdrawn(self) -> Withdrawn:
+        """The patients who must stay out of all the output folder's releases."""
+        return Withdrawn(self.withdrawals.latest())
 
     def output(self, name: str) -> Output:
         """Name one of the release's outputs."""
@@ -87,8 +95,9 @@ class Release:
         return version if version and version.facts["attempt"] >= self._started_by() else None
 
     def new_stage(self, stage: str, inputs: dict[str, str]) -> AbstractContextManager[Version]:
-        """Write a stage, noting its inputs and the code and attempt that made it."""
-        return self.output(stage).new_version(inputs=inputs, made_by=__version__, attempt=self.attempt)
+        """Write a stage, noting its inputs and run date, and the code and attempt that made it."""
+        facts = {"run_date": self.run_date.isoformat(), "made_by": __version__, "attempt": self.attempt}
+        return self.output(stage).new_version(inputs=inputs, **facts)
 
     def _started_by(self) -> int:
         latest = self.output("attempts").latest()
@@ -115,6 +124,19 @@ def unreadable_cells(exports: Exports, export: str, checks: Sequence[RowCheck])
     return failures(rows, checks, keep=["input_name", "row"])
 
 
+def source_reports(source: Source, exports: Exports, withdrawn: Withdrawn) -> dict[str, DataFrame]:
+    """Give a source's own reports, without the export rows of withdrawn patients that they would quote."""
+
+    def screened(report: DataFrame) -> DataFrame:
+        if not withdrawn.version or "row" not in report.columns:
+            return report
+        fields = {"source_project_patient_id": source.patient_key, "system_patient_id": "system_patient_id", "upi": "upi"}
+        identified = report.withColumns({name: F.get_json_object("row", f"$.{sent}") for name, sent in fields.items()})
+        return withdrawn.without(with_constants(identified, source_project=source.name)).select(report.columns)
+
+    return {name: screened(report) for name, report in source.reports(exports).items()}
+
+
 def stage_findings(records: DataFrame, rules: RuleBook, dictionary: Dictionary) -> DataFrame:
     """Find a stage's illegal codes and empty required columns, in one scan."""
     checks = codebook_checks(records, rules.codebook) + required_checks(records, dictionary.required)
@@ -128,10 +150,12 @@ def write_stage(release: Release, source: Source, exports: Exports) -> Version:
     An earlier write of this stage and date is replaced, and nothing else is touched.
     """
     inputs = source.input_paths(exports)
-    records, dictionary = source.records(exports, release.run_date), exports.dictionary
+    dictionary, withdrawn = exports.dictionary, release.withdrawn
+    records = withdrawn.without(source.records(exports, release.run_date))
     with release.new_stage(source.name, inputs) as stage:
         stored = stage.write(RECORDS, records)
-        reports = {"findings": stage_findings(stored, exports.rules, dictionary), **source.reports(exports)}
+        reports = {"findings": stage_findings(stored, exports.rules, dictionary)}
+        reports |= source_reports(source, exports, withdrawn)
         all_at_once(
             release.spark,
             partial(stage.write_csv, RECORDS, stored),

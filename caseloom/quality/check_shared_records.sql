@@ -14,7 +14,10 @@ disputed AS (
 ),
 records AS (
     SELECT record_id, string_agg(source_project, ',' ORDER BY source_project) AS sources, max(age) - min(age) AS spread
-    FROM (SELECT record_id, source_project, min(age_diagnosis) AS age FROM build_registry GROUP BY ALL)
+    FROM (
+        SELECT record_id, source_project, min(age_diagnosis) FILTER (age_diagnosis BETWEEN 0 AND 120) AS age
+        FROM build_registry GROUP BY ALL
+    )
     WHERE record_id <> ''
     GROUP BY 1
 )

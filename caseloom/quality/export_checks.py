@@ -41,24 +41,26 @@ LINKS = {
 
 
 def check_dictionary_columns(
-    spark: SparkSession, input_folder: InputFolders, export: str = "core_patients"
+    spark: SparkSession, input_folder: InputFolders, export: str = "core_patients", target_table: str = REGISTRY_TABLE
 ) -> DataFrame:
-    """List an export's columns that the registry has no place for, and how many values each would lose."""
+    """List an export's columns that a target table has no place for, and how many values each would lose."""
     exports = Exports(spark, input_folder)
     table = null_missing(exports.as_delivered(export))
-    in_registry, anywhere = exports.dictionary.names(target_table=REGISTRY_TABLE), exports.dictionary.names()
+    in_target, anywhere = exports.dictionary.names(target_table=target_table), exports.dictionary.names()
     return summarize_columns(
         table,
-        [name for name in table.columns if name not in in_registry],
+        [name for name in table.columns if name not in in_target],
         lambda name: {"n_filled": F.count(quoted(name)), "listed_elsewhere": F.lit(name in anywhere)},
     )
 
 
-def check_dictionary_types(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
-    """List the core export's text cells that cannot take the numeric type that the dictionary declares."""
+def check_dictionary_types(
+    spark: SparkSession, input_folder: InputFolders, target_table: str = REGISTRY_TABLE
+) -> DataFrame:
+    """List the core export's text cells that cannot take the numeric type declared for a target table."""
     exports = Exports(spark, input_folder)
     core = exports.read("core_patients")
-    checks = type_checks(core, exports.dictionary.schema(REGISTRY_TABLE))
+    checks = type_checks(core, exports.dictionary.schema(target_table))
     misfits = failures(core, checks, keep=["row_no", "record_id", "source_file"])
     return misfits.select("row_no", "column_name", "record_id", "source_file", "bad_value")
 

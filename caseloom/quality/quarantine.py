@@ -9,7 +9,7 @@ from caseloom.functions.coding import names_where
 from caseloom.operators.checks import codebook_checks, fails_any, required_checks, shared_keys
 from caseloom.operators.columns import stack, with_constants
 from caseloom.operators.joins import left_join
-from caseloom.plans.registry import registry_records
+from caseloom.plans.registry import stored_registry
 from caseloom.plans.stage import Release
 from caseloom.quality.report import age_order_checks
 from caseloom.settings import RUN_DATE
@@ -38,10 +38,10 @@ def quarantine_invalid_records(
     spark: SparkSession, input_folder: InputFolders, output_folder: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Store every registry row in either ``publishable`` or ``quarantine``, and say which and why."""
-    exports = Exports(spark, input_folder)
-    judged = with_reasons(spool(registry_records(exports, run_date)), exports)
+    exports, release = Exports(spark, input_folder), Release(spark, output_folder, run_date)
+    judged = with_reasons(stored_registry(exports, release), exports)
     is_valid = F.col("reasons") == ""
-    with Release(spark, output_folder, run_date).output("screened").new_version() as version:
+    with release.output("screened").new_version() as version:
         publishable = version.write("publishable", judged.where(is_valid).drop("reasons"))
         quarantine = version.write("quarantine", judged.where(~is_valid))
     return stack([with_constants(publishable, reasons=""), quarantine]).select(

@@ -1,10 +1,17 @@
 """The registry's checks in detail: which source, patient or value is at fault."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.coding import names_where
-from caseloom.operators.checks import codebook_checks, failures, undisputed, varies, without_illegal_codes
+from caseloom.operators.checks import (
+    codebook_checks,
+    failures,
+    undisputed,
+    varies,
+    with_legal_spellings,
+    without_illegal_codes,
+)
 from caseloom.operators.summaries import summarize_columns
 from caseloom.plans.registry import SOURCE_NAMES, registry_records
 from caseloom.quality.report import EARLIER_AGES
@@ -94,17 +101,21 @@ def check_primary_key(spark: SparkSession, input_folder: InputFolders) -> DataFr
     )
 
 
+def _plausible_age() -> Column:
+    return F.when(F.col("age_diagnosis").between(0, MAX_PLAUSIBLE_AGE), F.col("age_diagnosis"))
+
+
 def check_shared_records(spark: SparkSession, input_folder: InputFolders, max_years: float = 1.0) -> DataFrame:
     """Find record IDs under which two sources describe different people, the mark of a miscopied ID.
 
     Sources conflict in a column if each is sure of one legal, known value and the values differ, or if
-    their youngest ages at diagnosis lie more than ``max_years`` apart.
+    their youngest plausible ages at diagnosis lie more than ``max_years`` apart.
     """
     exports = Exports(spark, input_folder)
     registry = registry_records(exports).where("record_id != ''")
     legal = without_illegal_codes(registry, exports.rules.codebook).replace("Unknown", None, list(LIFELONG))
     accounts = legal.groupBy("record_id", "source_project").agg(
-        *map(undisputed, LIFELONG), F.min("age_diagnosis").alias("age")
+        *map(undisputed, LIFELONG), F.min(_plausible_age()).alias("age")
     )
     conflicts = {name: F.min(name) < F.max(name) for name in LIFELONG}
     conflicts["age_diagnosis"] = F.max("age") - F.min("age") > max_years
@@ -117,9 +128,15 @@ def check_small_cells(spark: SparkSession, input_folder: InputFolders, min_patie
     """List the profiles that fewer than ``min_patients`` patients share, who could be recognised once published.
 
     A profile is what an acquaintance would know: sex, race, ethnicity, diagnosis group and age in years.
+    A code that differs from a legal one only in case or padding counts as that one. Profiles with any other
+    illegal code name it in ``miscoded``: they may be rare by their spelling alone, and need a curator first.
     """
-    registry = registry_records(Exports(spark, input_folder)).where(F.isnotnull("system_patient_id"))
-    age = F.when(F.col("age_diagnosis").between(0, MAX_PLAUSIBLE_AGE), F.floor("age_diagnosis"))
-    profiles = registry.groupBy(*LIFELONG, "dx_group", age.alias("age_year"))
+    exports = Exports(spark, input_folder)
+    patients = registry_records(exports).where(F.isnotnull("system_patient_id"))
+    profile = (*LIFELONG, "dx_group")
+    codebook = {name: codes for name, codes in exports.rules.codebook.items() if name in profile}
+    patients = with_legal_spellings(patients, codebook)
+    miscoded = names_where({check.column_name: check.fails for check in codebook_checks(patients, codebook)})
+    profiles = patients.groupBy(*profile, F.floor(_plausible_age()).alias("age_year"), miscoded.alias("miscoded"))
     counts = profiles.agg(F.count_distinct("system_patient_id").alias("n_patients"))
     return counts.where(F.col("n_patients") < min_patients)

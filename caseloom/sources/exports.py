@@ -17,7 +17,8 @@ from caseloom.sources.csv_files import read_csv
 from caseloom.sources.files import Files
 from caseloom.sources.metadata import Dictionary, RuleBook
 from caseloom.sources.outputs import Output
-from caseloom.sources.schemas import EXPORTS, INPUTS
+from caseloom.sources.schemas import ANY_EXPORT, EXPORTS, INPUTS
+from caseloom.sources.workspace import spool
 
 # One folder that holds all inputs, or several that are searched in order.
 InputFolders = str | Sequence[str]
@@ -46,6 +47,12 @@ class Exports:
         earlier._received_before = day
         return earlier
 
+    def with_table(self, name: str, table: DataFrame) -> Exports:
+        """See the same inputs, but another table in the place of one of them."""
+        other = copy.copy(self)
+        other._loaded, other._loading = {name: table}, {}
+        return other
+
     def path(self, name: str) -> str:
         """Find an input table."""
         files = Files(self.spark)
@@ -68,10 +75,16 @@ class Exports:
         Keyword arguments pick one part of a stacked table, as in ``read("specimens", kind="sample")``.
         They are applied before the cleaning, so that they reach the file scan.
         """
-        table = conform(self.as_delivered(name), INPUTS[name])
-        for column, value in equal_to.items():
-            table = table.where(F.col(column) == value)
-        return null_missing(table)
+        return _cleaned(conform(self.as_delivered(name), INPUTS[name]), equal_to)
+
+    def read_whole(self, name: str, **equal_to: str) -> DataFrame:
+        """Like :meth:`read`, but with all the columns that were sent, also for an export that is not declared."""
+        return _cleaned(self.as_delivered(name), equal_to)
+
+    def lookup_sheet(self, name: str) -> DataFrame:
+        """Give one of the mapping sheets as a table, to be broadcast if it is known to be small."""
+        sheet = self.read("map_rules", sheet=name)
+        return sheet if name in self.rules.left_out else F.broadcast(sheet)
 
     @property
     def rules(self) -> RuleBook:
@@ -91,11 +104,18 @@ class Exports:
         return self._loaded[key]
 
     def _open(self, name: str) -> DataFrame:
-        path = self.path(name)
+        path, declared = self.path(name), INPUTS.get(name, ANY_EXPORT)
         if path.endswith(".csv"):
-            return read_csv(self.spark, [path], INPUTS[name], keep_others=True)
+            # Parsed once: jobs scan an export several times, and mostly a few of its columns.
+            return spool(read_csv(self.spark, [path], declared, keep_others=True))
         if not path.endswith(".parquet"):
             return Output(self.spark, path).read_all(LANDED_ROWS)
         table = self.spark.read.parquet(path)
-        require_columns(table.columns, INPUTS[name].names, path)
+        require_columns(table.columns, declared.names, path)
         return table
+
+
+def _cleaned(table: DataFrame, equal_to: dict[str, str]) -> DataFrame:
+    for column, value in equal_to.items():
+        table = table.where(F.col(column) == value)
+    return null_missing(table)

@@ -1,8 +1,7 @@
 """The curators' two hand-kept tables: the mapping sheets and the data dictionary.
 
 They decide which expressions a job is built from, so they are read into Python once, behind a size
-check. Neither grows with the exports. A lookup that does belongs in a table of its own, applied with
-:func:`caseloom.operators.mapping.look_up`.
+check. The sheets that are mere lookups are exempt from it: the stages join them as tables of any size.
 """
 
 from __future__ import annotations
@@ -13,12 +12,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from caseloom.functions.coding import CodeMap
 from caseloom.sources.schemas import REAL, TEXT, WHOLE
 
 MAX_METADATA_ROWS = 100_000
+LOOKUP_SHEETS = ("gender", "solid_histology", "rms_histology")
 
 # Dictionary types that are not text.
 NUMERIC_TYPES = {"Float": REAL, "Integer": WHOLE}
@@ -27,10 +28,14 @@ NUMERIC_TYPES = {"Float": REAL, "Integer": WHOLE}
 Codebook = dict[str, list[str]]
 
 
+class OversizedMetadataError(ValueError):
+    """A table that must be read into Python has too many rows."""
+
+
 def _rows_in_order(df: DataFrame, columns: Sequence[str], what: str) -> list[Row]:
     rows = df.selectExpr(*columns).take(MAX_METADATA_ROWS + 1)
     if len(rows) > MAX_METADATA_ROWS:
-        raise ValueError(f"{what} has more than {MAX_METADATA_ROWS} rows")
+        raise OversizedMetadataError(f"{what} has more than {MAX_METADATA_ROWS} rows")
     return sorted(rows, key=lambda row: row.row_no)
 
 
@@ -51,14 +56,21 @@ class RuleBook:
     """All mapping sheets, in row order. Where rules share a key, the last one wins."""
 
     rules: Sequence[Rule]
+    left_out: Sequence[str] = ()
 
     @classmethod
     def from_table(cls, table: DataFrame) -> RuleBook:
-        """Load the stacked sheets."""
-        return cls([Rule(*row) for row in _rows_in_order(table, Rule._fields, "The rule table")])
+        """Load the stacked sheets, without the lookups if there are too many rows with them."""
+        try:
+            return cls([Rule(*row) for row in _rows_in_order(table, Rule._fields, "The rule table")])
+        except OversizedMetadataError:
+            others = table.where(~F.col("sheet").isin(*LOOKUP_SHEETS))
+            return cls([Rule(*row) for row in _rows_in_order(others, Rule._fields, "The rule table")], LOOKUP_SHEETS)
 
     def sheet(self, name: str) -> list[Rule]:
         """Give one sheet's rows."""
+        if name in self.left_out:
+            raise OversizedMetadataError(f"The lookup sheets are too large to load {name!r}; read it as a table")
         return [rule for rule in self.rules if rule.sheet == name]
 
     def code_maps(self, sheet: str) -> dict[str, CodeMap]:
@@ -73,6 +85,12 @@ class RuleBook:
         """Give the registry column that a sheet names for each source column."""
         return {rule.source_var: rule.dest_var for rule in self.sheet(sheet) if rule.source_var and rule.dest_var}
 
+    def suppliers(self, sheet: str, columns: Sequence[str]) -> dict[str, str]:
+        """Map the names that columns have after a sheet's renames to their own. Of rivals, the later rule's wins."""
+        naming = {rule.source_var: rule for rule in self.sheet(sheet) if rule.source_var in columns and rule.dest_var}
+        renamed = {rule.dest_var: rule.source_var for rule in sorted(naming.values())}
+        return {name: name for name in columns if name not in naming} | renamed
+
     def lookup(self, sheet: str) -> CodeMap:
         """Give a sheet that serves one column as a single map."""
         return {rule.source_value: rule.dest_value for rule in self.sheet(sheet)}
@@ -147,6 +165,19 @@ class Dictionary:
             types |= dict.fromkeys(self.names(target_table=table, data_type=declared), data_type)
         return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
+    def columns(self, table: str) -> StructType:
+        """Give the schema that a target table is written with. A column's first row says its type."""
+        types = {}
+        for variable in self.variables:
+            if variable.target_table == table:
+                types.setdefault(variable.variable_name, NUMERIC_TYPES.get(variable.data_type, TEXT))
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+    def beyond(self, table: str, known: StructType) -> StructType:
+        """Give the target table's columns that a schema has in no spelling of upper and lower case."""
+        taken = {name.lower() for name in known.names}
+        return StructType([field for field in self.columns(table) if field.name.lower() not in taken])
+
     def in_order(self, table: str, columns: Sequence[str]) -> list[str]:
         """Sort column names as the dictionary does. Names that it lacks come last instead of being lost."""
         places = {name: place for place, name in enumerate(self.names(target_table=table))}

@@ -2,8 +2,10 @@
 
 Every write goes to a new numbered folder, ``v000001``, ``v000002`` and so on, and counts only once a
 small marker file has been placed in it. Readers take the highest finished version. So a rerun replaces
-an output in one step, a stopped run leaves the earlier output readable, and nothing is ever overwritten
+an output in one step, a stopped run leaves the earlier output readable, and no data is ever overwritten
 or deleted. One job at a time may write to an output.
+
+For readers without this library, the text file ``CURRENT`` beside the versions names the latest finished one.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from caseloom.sources.files import Files
 from caseloom.sources.workspace import work_folder
 
 MARKER = "_FINISHED.json"
+POINTER = "CURRENT"
 
 
 class UnfinishedOutputError(FileNotFoundError):
@@ -89,6 +92,7 @@ class Output:
         yield version
         marker = json.dumps({"facts": version.facts, "schemas": version.schemas})
         self._files.publish(f"{version.path}/{MARKER}", marker.encode())
+        self._files.write(f"{self.path}/{POINTER}", version.path.rpartition("/")[2].encode(), overwrite=True)
 
     def store(self, name: str, df: DataFrame, **facts: Any) -> DataFrame:
         """Write a version that consists of one table, and return the stored rows."""

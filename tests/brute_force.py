@@ -5,11 +5,11 @@ from collections.abc import Iterable
 
 def components(groups: Iterable[Iterable]) -> list[set]:
     """Merge groups that overlap until none does."""
-    merged: list[set] = []
+    group_of: dict[object, set] = {}
     for group in map(set, groups):
-        touching = [other for other in merged if other & group]
-        merged = [other for other in merged if not other & group] + [group.union(*touching)]
-    return merged
+        merged = group.union(*(group_of.get(member, ()) for member in group))
+        group_of |= dict.fromkeys(merged, merged)
+    return list({id(group): group for group in group_of.values()}.values())
 
 
 def edit_distance(one: str, other: str) -> int:

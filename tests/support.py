@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from caseloom.plans.stage import RECORDS
+from caseloom.settings import RUN_DATE
 from caseloom.sources.outputs import Output
 from caseloom.sources.schemas import INPUTS, REGISTRY, REGISTRY_TABLE
 
@@ -29,6 +30,21 @@ def stop(*arguments: object) -> None:
     raise Stop
 
 
+def listed(columns: str, *tuples: Sequence) -> list[dict]:
+    """Name the values of rows, which may leave out the last columns."""
+    return [dict(zip(columns.split(), row)) for row in tuples]
+
+
+def sheet(name: str, *rules: Sequence) -> list[dict]:
+    """Make a sheet of (source_var, source_value, dest_var, dest_value) rules."""
+    return listed("sheet source_var source_value dest_var dest_value", *((name, *rule) for rule in rules))
+
+
+def dictionary(table: str, *columns: Sequence) -> list[dict]:
+    """Make a target table's (variable_name, data_type, is_nullable, primary_key) rows."""
+    return listed("target_table variable_name data_type is_nullable primary_key", *((table, *row) for row in columns))
+
+
 def write_table(path: Path, name: str, rows: Sequence[Mapping]) -> None:
     """Write an input table. Absent cells are null; rows are numbered and received early by default."""
     filled = [{"row_no": number, "received_at": EARLY, **row} for number, row in enumerate(rows, start=1)]
@@ -46,7 +62,7 @@ def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
 def write_registry(spark: SparkSession, folder: Path, registry: Sequence[Mapping], **tables: Sequence[Mapping]) -> str:
     """Write an input folder that also holds a stored registry with the given rows."""
     stored = spark.createDataFrame(pa.Table.from_pylist(registry, to_arrow_schema(REGISTRY)))
-    Output.under(spark, str(folder), REGISTRY_TABLE).store(RECORDS, stored)
+    Output.under(spark, str(folder), REGISTRY_TABLE).store(RECORDS, stored, run_date=RUN_DATE.isoformat())
     return write_inputs(folder, **tables)
 
 

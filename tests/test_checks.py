@@ -44,7 +44,7 @@ def test_only_surplus_columns_are_reported(table):
 
 def test_null_counts_as_a_value_on_both_sides_of_the_id_check(table):
     pairs = [(1, "x"), (2, "x"), (3, "y"), (3, "y"), (3, "z"), (4, None), (5, None), (6, "w"), (None, "w"), (None, "v")]
-    found = one_to_many_findings(table("id int, key string", *pairs), "ids", "id", "key")
+    found = one_to_many_findings(table("id int, key string", *pairs), "id", {"ids": "key"})
     assert_rows(found.select("bad_value", "n_rows"), [("x", 2), (None, 2), ("w", 2)])
 
 

@@ -74,6 +74,24 @@ def test_the_draft_rediscovers_the_mapping_that_it_was_not_shown(spark, sample_f
     assert sum(right) >= 0.9 * len(right) > 0
 
 
+@pytest.mark.parametrize(
+    "export, expected",
+    [
+        ("pdx_patients", {"age_diagnosis_year": "age_diagnosis", "diagnosis_final": "dx_group", "sex": "sex"}),
+        ("gct_patients", {"gender": "sex", "patient_id": "source_project_patient_id", "old_patient_id": None}),
+    ],
+)
+def test_the_draft_of_another_export_drops_nothing_and_uses_no_target_twice(spark, sample_folder, export, expected):
+    draft = records(draft_source_mapping(spark, sample_folder, export))
+    targets = {row["source_var"]: row["dest_var"] for row in draft if row["source_value"] is None}
+    assert expected.items() <= targets.items()
+    assert max(Counter(filter(None, targets.values())).values()) == 1
+    sent = records(Exports(spark, sample_folder).read(export).drop("row_no", "received_at"))
+    cells = {(name, str(value)) for row in sent for name, value in row.items() if value is not None}
+    cells |= {(name, None) for name in sent[0]}
+    assert Counter((row["source_var"], row["source_value"]) for row in draft) == Counter(cells)
+
+
 def test_the_draft_lists_every_code_once_and_proposes_only_legal_ones(spark, messy_folder):
     draft = records(draft_source_mapping(spark, messy_folder))
     exports = Exports(spark, messy_folder)

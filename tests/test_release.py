@@ -12,7 +12,7 @@ from caseloom.plans.core import prepare_core
 from caseloom.plans.gct import GCT, gct_records, harmonize_gct
 from caseloom.plans.ose import harmonize_ose
 from caseloom.plans.publication import export_registry_csv
-from caseloom.plans.registry import SOURCES, registry_records
+from caseloom.plans.registry import SOURCES, RunDateError, registry_records
 from caseloom.plans.release import STAGES, merge_release, resume_release, run_release, stored_stages
 from caseloom.plans.solid import harmonize_solid
 from caseloom.plans.stage import RECORDS, Release
@@ -22,7 +22,7 @@ from caseloom.sources.exports import Exports
 from caseloom.sources.outputs import UnfinishedOutputError
 from caseloom.sources.schemas import INPUTS, REGISTRY
 from tests.messy import messy_tables
-from tests.support import Stop, assert_matches_sql, assert_rows, csv_records, rows, write_inputs
+from tests.support import Stop, assert_matches_sql, assert_rows, csv_records, rows, write_inputs, write_registry
 
 
 def test_a_stage_is_stored_with_csv_findings_and_input_paths(spark, tmp_path):
@@ -140,3 +140,16 @@ def test_the_registry_is_published_in_dictionary_order_with_its_report(spark, me
         header = list(csv_records(version.csv_path(RECORDS))[0])
         assert header[: len(order)] == order and sorted(header) == sorted(REGISTRY.names)
     assert len(csv_records(merged.csv_path("quality_report"))) == 8
+
+
+def test_one_fixed_path_leads_to_the_current_export(spark, tmp_path):
+    for record in ("old", "new"):
+        export_registry_csv(spark, write_registry(spark, tmp_path / record, [{"record_id": record}]), str(tmp_path))
+    exports = tmp_path / "20250115_registry_output/export"
+    current = exports / (exports / "CURRENT").read_text() / "records.csv"
+    assert [record["record_id"] for record in csv_records(current)] == ["new"]
+
+
+def test_a_registry_of_another_run_date_is_not_exported(spark, tmp_path):
+    with pytest.raises(RunDateError, match="2025-01-15"):
+        export_registry_csv(spark, write_registry(spark, tmp_path, []), str(tmp_path), date(2030, 1, 1))

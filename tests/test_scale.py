@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.analytics.extracts import audit_sample
+from caseloom.operators.checks import one_to_many_findings
 from caseloom.operators.columns import conform
 from caseloom.operators.joins import attach_count, count_by_key, fan_out
 from caseloom.operators.ordering import number_rows
@@ -19,6 +20,7 @@ from caseloom.plans.rms import RMS
 from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports
 from caseloom.sources.schemas import EXPORTS
+from caseloom.streaming.images import paired
 
 N_ROWS = 60_000
 
@@ -78,6 +80,18 @@ def test_a_stage_spreads_the_rows_of_a_hot_patient(spark, like_a_cluster, skewed
     assert busiest_share(records, F.hash("*")) < 0.2
 
 
+def test_a_control_samples_slides_are_paired_in_many_tasks(spark, like_a_cluster, skewed):
+    slides = skewed.selectExpr("id AS image_row", "key AS sample_id", "0 AS image_received")
+    samples = spark.range(N_ROWS).selectExpr("id AS sample_row", "id AS sample_id", "0 AS procedure_id", "1 AS sample_received")
+    assert busiest_share(paired(slides, samples), "image_row") < 0.1
+
+
+def test_the_id_checks_share_one_scan_and_need_no_sort(sample_release):
+    keys = {"one": "record_id", "other": "source_project_patient_id"}
+    steps = plan(one_to_many_findings(sample_release.records("registry"), "system_patient_id", keys))
+    assert "Sort" not in steps and steps.count("ReadSchema") == 1
+
+
 def test_the_flat_source_needs_no_shuffle(spark, sample_folder):
     assert "Exchange" not in plan(ose_records(Exports(spark, sample_folder)))
 
