@@ -81,7 +81,8 @@ def remove_boilerplate(
 
     own = OwnColumns(docs)
     text, positions = F.col("old_text"), F.col("positions")
-    new_text = F.when(positions.isNull(), text).otherwise(let(F.split(text, "\n"), lambda all_: _without(all_, positions)))
+    shortened = let(F.split(text, "\n"), lambda lines: _without(lines, positions))
+    new_text = F.when(positions.isNull(), text).otherwise(shortened)
     n_removed = F.coalesce(F.array_size(positions), F.lit(0)).cast("long")
     marked = left_join(own.hide(row=_row_key(), old_text="text"), cuts, "row")
     cleaned = with_fields(marked, F.struct(new_text.alias("text"), n_removed.alias("n_removed_lines")))

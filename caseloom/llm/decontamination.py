@@ -187,7 +187,8 @@ def find_leaks(
         return literal_table(docs.sparkSession, [], _HITS)
     term_vectors = fit_term_vectors(docs, items, n_dimensions, sample_words)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    return reduce(DataFrame.union, [_search(texts, block, term_vectors, evidence) for block in _blocks(items, block_bytes)])
+    hits = [_search(texts, block, term_vectors, evidence) for block in _blocks(items, block_bytes)]
+    return reduce(DataFrame.union, hits)
 
 
 def flag_contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ WITH rules(rule_host, rule_path) AS (
 ), parsed AS (
     SELECT page_id, translate(parts['host'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         parts['path'] AS path
-    FROM (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts FROM pages)
+    FROM (SELECT *, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts FROM pages)
 )
 SELECT page_id, host, path, max_by(rule_host || rule_path, length(rule_host || rule_path)) AS rule
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)

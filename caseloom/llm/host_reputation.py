@@ -111,7 +111,8 @@ def _correlation(members: DataFrame) -> float:
     n, mean = F.col("n_labelled"), F.col("prior_mean")
     rate, weight, possible = F.col("n_bad") / n, n * _voice(), mean * (1 - mean)
     spread = (rate - mean) ** 2 - rate * (1 - rate) / (n - 1) - possible * F.col("doubt")
-    (found,) = members.where(n >= 2).agg(F.sum(weight * spread) / F.sum(weight * possible * (1 - F.col("doubt")))).first()
+    unexplained = possible * (1 - F.col("doubt"))
+    (found,) = members.where(n >= 2).agg(F.sum(weight * spread) / F.sum(weight * unexplained)).first()
     return DEFAULT_CORRELATION if found is None else min(max(found, MIN_CORRELATION), MAX_CORRELATION)
 
 

@@ -1,7 +1,7 @@
 """The corpus operators as jobs: each takes a session and a folder of Parquet tables, and reads its tables whole.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html).
+(item_id, text), ``pages`` (page_id, url, html) and ``files`` (doc_id, path, text). A job needs only those it reads.
 """
 
 import os
@@ -13,8 +13,9 @@ from caseloom.llm.boilerplate import remove_boilerplate
 from caseloom.llm.decontamination import find_leaks, flag_contamination
 from caseloom.llm.frames import or_empty, read_table
 from caseloom.llm.host_reputation import ALLOW, BLOCK, Rule, judge_urls, looks_like_junk
+from caseloom.llm.licenses import scan_licenses
 from caseloom.llm.near_duplicates import near_duplicate_classes
-from caseloom.llm.packing import cut_into_pieces, pack_pieces
+from caseloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from caseloom.llm.pseudonyms import pseudonymize
 from caseloom.llm.quality import judge_quality, trusted_documents
 from caseloom.llm.sharding import shard_documents, stored_size
@@ -51,10 +52,13 @@ def url_verdicts(spark: SparkSession, input_folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "domain", "bad_rate", "bad_rate_low")
 
 
+def _pieces(docs: DataFrame, tokenizer_folder: str | None) -> DataFrame:
+    return cut_into_pieces(docs, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+
+
 def sequence_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack documents, and give each piece's place with a checksum instead of its token IDs."""
-    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer_file, END_ID)
+    pieces = _pieces(docs, tokenizer_folder)
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
@@ -63,6 +67,17 @@ def packed_documents(spark: SparkSession, input_folder: str, tokenizer_folder: s
     return sequence_layout(read_table(spark, input_folder, "documents"), tokenizer_folder)
 
 
+def training_sequences(spark: SparkSession, input_folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Give the token IDs of the packed sequences, padded with the end token."""
+    pieces = _pieces(read_table(spark, input_folder, "documents"), tokenizer_folder)
+    return assemble_sequences(pack_pieces(pieces), END_ID)
+
+
+def file_licenses(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Give every file its licence, from its own notice or from the nearest licence file above it."""
+    return scan_licenses(read_table(spark, input_folder, "files"))
+
+
 def documents_without_boilerplate(spark: SparkSession, input_folder: str) -> DataFrame:
     """Give every document's text without the lines that many sources share."""
     return remove_boilerplate(read_table(spark, input_folder, "documents")).select("doc_id", "text", "n_removed_lines")

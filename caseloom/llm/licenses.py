@@ -118,7 +118,8 @@ def scan_notices(
     def scan(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices:
             licenses, similarities = index.best_matches(batch["text"], min_similarity)
-            yield batch.drop_columns("text").append_column("license", licenses).append_column("similarity", similarities)
+            named = batch.drop_columns("text").append_column("license", licenses)
+            yield named.append_column("similarity", similarities)
 
     texts = files.select(F.col("doc_id").cast("long"), "path", "text")
     return map_texts(texts, scan, "doc_id long, path string, license string, similarity double")
@@ -150,10 +151,11 @@ def inherit_licenses(scanned: DataFrame) -> DataFrame:
     folders = files.where("license IS NULL AND folder IS NOT NULL").select("folder").distinct()
     depths = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps))))
     ancestors = depths.withColumn("ancestor", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))
-    nearest = inner_join(ancestors, declared, "ancestor").groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
+    covering = inner_join(ancestors, declared, "ancestor")
+    nearest = covering.groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
 
     has_own = F.col("license").isNotNull()
-    origin = F.when(is_license_file, "license_file").when(has_own, "notice").when(F.col("above").isNotNull(), "inherited")
+    origin = F.when(is_license_file, "license_file").when(has_own, "notice").when(F.isnotnull("above"), "inherited")
     found = F.when(has_own, own).otherwise(F.col("above"))
     return left_join(files, nearest, "folder", match_nulls=False).select(
         "doc_id", "path", *(found[name].alias(name) for name in ("license", "similarity", "license_path")),

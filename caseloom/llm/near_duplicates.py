@@ -102,7 +102,8 @@ class _Tile:
 def _spanning_links(texts: pa.Table, similarity: Similarity) -> pa.Table:
     """Link the components of one tile. A text that has been reached is not compared again."""
     bands = texts["bands"].combine_chunks().flatten().to_numpy().reshape(len(texts), -1)
-    tile = _Tile(weighted_shingles(texts["text"].combine_chunks(), similarity.shingle_words), bands, similarity.threshold)
+    bags = weighted_shingles(texts["text"].combine_chunks(), similarity.shingle_words)
+    tile = _Tile(bags, bands, similarity.threshold)
     components = texts["component"].to_numpy()
     waiting, reached, links = np.ones(len(texts), bool), [], set()
 

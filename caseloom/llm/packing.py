@@ -118,7 +118,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, pieces_per_group: int =
     n_groups = max(1, math.ceil(stored.count() / pieces_per_group))
     own = OwnColumns(stored)
     owner = F.coalesce("doc_id", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    dealt = own.hide(group=F.pmod(F.xxhash64(owner, "start"), F.lit(n_groups)), length="length", doc="doc_id", at="start")
+    group = F.pmod(F.xxhash64(owner, "start"), F.lit(n_groups))
+    dealt = own.hide(group=group, length="length", doc="doc_id", at="start")
     in_order = dealt.repartition("group").sortWithinPartitions("group", F.desc("length"), "doc", "at").drop("doc", "at")
     schema = StructType([*in_order.schema, *StructType.fromDDL("sequence_id long, offset long")])
     ship_library(pieces.sparkSession)

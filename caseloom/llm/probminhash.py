@@ -11,8 +11,9 @@ import pyarrow as pa
 
 from caseloom.llm.words import STEP, Ragged, hashed_words, mix, owners_of, ranges
 
-# A shingle's hash has this many bits. The others number the texts of one call, which leaves room for 65,536.
+# A shingle's hash has this many bits. The others number the texts of one call.
 _HASH_BITS = np.uint64(48)
+_MAX_TEXTS = 2**16
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -29,6 +30,8 @@ def weighted_shingles(texts: pa.Array, n_words: int) -> Bags:
 
     A shingle that occurs ``n`` times weighs ``1 + ln n``, so that a filler cannot outweigh the content.
     """
+    if len(texts) > _MAX_TEXTS:
+        raise ValueError(f"At most {_MAX_TEXTS} texts can be shingled at once.")
     words = hashed_words(texts, keep_punctuation=True)
     starts = words.offsets[:-1] + n_words * np.arange(len(texts))
     spaced = np.zeros(len(words.values) + n_words * (len(texts) + 1), np.uint64)

@@ -235,7 +235,8 @@ def _replacement(found: Column, formats: Sequence[_Format], secret: str, directi
         written = F.struct(F.lit(form.kind).alias("kind"), let(permuted, partial(form.write, found)).alias("value"))
         return F.when(found.rlike(rf"\A(?:{form.pattern})\z"), F.when(form.is_valid(found), written))
 
-    return F.coalesce(*map(as_format, formats), F.struct(F.lit(None).cast("string").alias("kind"), found.alias("value")))
+    unchanged = F.struct(F.lit(None).cast("string").alias("kind"), found.alias("value"))
+    return F.coalesce(*map(as_format, formats), unchanged)
 
 
 def _rewrite(docs: DataFrame, secret: str, kinds: Sequence[str], direction: int) -> DataFrame:

@@ -45,7 +45,9 @@ def ngram_buckets(text: str) -> np.ndarray:
     return np.concatenate(found) >> np.uint32(32 - BUCKET_BITS)
 
 
-def _present(slices: Iterator[pa.RecordBatch], buckets: np.ndarray) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _present(
+    slices: Iterator[pa.RecordBatch], buckets: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Pair each slice with the features that each of its texts holds, as places in the sorted ``buckets``."""
     is_feature = np.zeros(2**BUCKET_BITS, bool)
     is_feature[buckets] = True

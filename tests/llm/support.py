@@ -14,7 +14,7 @@ from tests.support import assert_rows, rows
 
 DOCS = "doc_id long, text string"
 
-_SYLLABLES = ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "ño", "pu", "ra", "se", "ti", "vo", "wü", "xa", "yo", "ze")
+_SYLLABLES = "ba de fi go ku la me ni ño pu ra se ti vo wü xa yo ze".split()
 _WORDS = ["".join(parts) for length in (1, 2, 3) for parts in product(_SYLLABLES, repeat=length)]
 _ZIPF = list(accumulate(1 / (rank + 5) for rank in range(len(_WORDS))))
 

@@ -47,7 +47,8 @@ def test_retrieval_finds_what_aligning_every_pair_finds(table):
     texts = [f"{prose(n, chance.randint(0, 60))} {leak} {prose(-n - 1, 30)}" for n, leak in enumerate(leaks)]
     texts += [prose(("clean", number), 200) for number in range(120)]
     aligned = [Item(item.split(), [], Evidence()) for item in items]
-    expected = {(doc, n) for doc, text in enumerate(texts) for n, item in enumerate(aligned) if item.leak_in(text.split())}
+    words = [text.split() for text in texts]
+    expected = {(doc, n) for doc, own in enumerate(words) for n, item in enumerate(aligned) if item.leak_in(own)}
     assert expected == {(number, number) for number in range(120)}
     hits = find_leaks(table(DOCS, *enumerate(texts)), table(ITEMS, *enumerate(items)), block_bytes=80_000)
     found = set(rows(hits, "doc_id", "item_id"))

@@ -48,7 +48,8 @@ def test_hosts_borrow_from_their_domain(table):
     labelled += pages_of("unlucky.good0.co.uk", 1, 0) + pages_of("hacked.good1.co.uk", 3000, 30)
     unlabelled = [(f"https://{host}/", None) for host in ("me@new.spam.co.uk:8080", "new.good1.co.uk", "10.0.0.1")]
     rules = [Rule(ALLOW, "h0.spam.co.uk", "/"), Rule(ALLOW, "h0.good2.co.uk", "/"), Rule(BLOCK, "h0.good2.co.uk", "/")]
-    found = set(rows(judge_urls(table(PAGES, *labelled, *unlabelled), F.col("bad"), rules), "host", "domain", "verdict"))
+    judged = judge_urls(table(PAGES, *labelled, *unlabelled), F.col("bad"), rules)
+    found = set(rows(judged, "host", "domain", "verdict"))
     assert {host for host, _, verdict in found if verdict == BLOCK} == {
         *("h1.spam.co.uk", "h2.spam.co.uk", "h3.spam.co.uk", "me@new.spam.co.uk:8080"),
         *("hacked.good1.co.uk", "h0.good2.co.uk"),

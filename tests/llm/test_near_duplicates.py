@@ -69,7 +69,8 @@ def test_classes_equal_those_of_comparing_all_pairs(table, block_bytes):
     texts = [*map(prose, range(100, 130)), *templated, *crowd[::-1], *chain[::2], *chain[1::2], *hidden, *weighted]
     labels = classes_by_brute_force(texts)
     found = near_duplicate_classes(table(DOCS, *enumerate(texts)), Similarity(block_bytes=block_bytes))
-    assert_rows(found.drop("digest"), [(doc, label, labels.count(label), doc == label) for doc, label in enumerate(labels)])
+    expected = [(doc, label, labels.count(label), doc == label) for doc, label in enumerate(labels)]
+    assert_rows(found.drop("digest"), expected)
 
 
 def test_the_threshold_is_inclusive(table):

@@ -35,12 +35,14 @@ def test_word_by_word_gives_the_tokenizers_own_ids(texts):
 def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 2000)
     for text in map(prose, range(5)):
-        assert tokenizing.load_encoder(tokenizer_file()).encode(pa.array([text])).values.tolist() == token_ids(text)[:-1]
+        found = tokenizing.load_encoder(tokenizer_file()).encode(pa.array([text]))
+        assert found.values.tolist() == token_ids(text)[:-1]
 
 
 def test_tokenizers_that_keep_white_space_get_whole_texts():
     file, text = tokenizer_file("byte_bpe_50k.json"), "one  two\n three"
-    assert tokenizing.load_encoder(file).encode(pa.array([text])).values.tolist() == Tokenizer.from_file(file).encode(text).ids
+    found = tokenizing.load_encoder(file).encode(pa.array([text]))
+    assert found.values.tolist() == Tokenizer.from_file(file).encode(text).ids
 
 
 @given(st.lists(st.integers(1, 20)))
@@ -75,7 +77,8 @@ def test_sample_documents_are_packed_whole_and_tightly(spark, sample_folder):
 def test_odd_rows_make_the_round_trip_through_sequences(table):
     pieces = cut_into_pieces(with_clashes(table(DOCS, *ODD_ROWS), "ids", "start"), tokenizer_file(), 2, window=512)
     packed = pack_pieces(with_clashes(pieces, "group", "offset"), window=512, pieces_per_group=50)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in records(assemble_sequences(packed, 0, 512))}
+    assembled = rows(assemble_sequences(packed, pad_id=0, window=512), "sequence_id", "ids")
+    sequences = {sequence: np.frombuffer(ids, "<u4") for sequence, ids in assembled}
     assert {len(ids) for ids in sequences.values()} == {512}
     expected = {doc: token_ids(text) for doc, text in ODD_ROWS}
     found = rows(packed, "doc_id", "start", "length", "sequence_id", "offset")

@@ -25,7 +25,7 @@ def counted_by_hand(text):
 def test_counts_match_brute_force(table):
     chance, pieces = random.Random(0), ["a ", "a ", "b ", "b\n", "\n", "\r", "\x0b", "\xa0", "\x85", "😀", "<#", "A"]
     texts = ["a a a", "a a a a", *("".join(chance.choices(pieces, k=length % 60)) for length in range(400))]
-    found = table(DOCS, *enumerate(texts)).select("doc_id", text_counts(F.col("text")).alias("n")).select("doc_id", "n.*")
+    found = table(DOCS, *enumerate(texts)).withColumn("n", text_counts(F.col("text"))).select("doc_id", "n.*")
     assert_rows(found, [(doc, *counted_by_hand(text)) for doc, text in enumerate(texts)])
 
 
@@ -37,7 +37,9 @@ def test_the_score_is_the_mean_log_likelihood_ratio(table):
     texts = ["the cat sat. " * 20, "the dog sat. " * 10, "BUY!!! the cat!!! " * 15]
     trusted, raw = Counter(ngrams(texts[0])), Counter(gram for text in texts for gram in ngrams(text))
     floor = SMOOTHING / trusted.total()
-    ratio = {gram: math.log((trusted[gram] / trusted.total() + floor) / (raw[gram] / raw.total() + floor)) for gram in raw}
+    ratio = {
+        gram: math.log((trusted[gram] / trusted.total() + floor) / (raw[gram] / raw.total() + floor)) for gram in raw
+    }
     docs = table(DOCS, *enumerate(texts))
     scores = [score for _, score in rows(judge_quality(docs, docs.where("doc_id = 0")), "doc_id", "score")]
     assert scores == pytest.approx([sum(map(ratio.get, ngrams(text))) / len(ngrams(text)) for text in texts], abs=1e-3)
@@ -46,7 +48,8 @@ def test_the_score_is_the_mean_log_likelihood_ratio(table):
 def test_held_out_documents_are_judged_as_labelled(spark, sample_folder):
     docs, labels = (read_table(spark, sample_folder, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, trusted_documents(docs, labels.where("doc_id % 2 = 0")))
-    held_out = Counter(rows(judged.join(labels, "doc_id").where("doc_id % 2 = 1 AND NOT base_failed"), "quality", "kept"))
+    unseen = judged.join(labels, "doc_id").where("doc_id % 2 = 1 AND NOT base_failed")
+    held_out = Counter(rows(unseen, "quality", "kept"))
     assert held_out[1, False] == 0 and held_out[0, True] <= 0.1 * held_out[0, False] > 0
     assert_native(judged)
     assert plan_of(judged.where("kept")).count("aggregate(sequence") == 1

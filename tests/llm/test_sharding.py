@@ -35,7 +35,8 @@ def test_only_a_heavy_group_of_copies_is_parted(spark):
     sharded = shard_documents(docs, 8)
     sizes = shard_sizes(sharded, F.length("text") + 1)
     assert all(abs(8 * size / sum(sizes) - 1) <= 0.01 for size in sizes)
-    assert rows(sharded.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1"), "text") == [("copied",)]
+    parted = sharded.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1")
+    assert rows(parted, "text") == [("copied",)]
     assert rows(shard_documents(docs.repartition(3), 8)) == rows(sharded)
 
 
