@@ -1,3 +1,3 @@
 """Caseloom weaves differently shaped clinical exports into one checked patient registry on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -79,7 +79,8 @@ def _values(export: DataFrame) -> DataFrame:
     counts = cells(texts, texts.columns).toDF("source_var", "source_value").groupBy("source_var", "source_value")
     counts = checkpoint(counts.agg(F.count("source_value").alias("n_rows")))
     total = F.greatest(F.sum("n_rows"), F.lit(1))
-    ages = F.sum(F.when(read_number("source_value").between(0, MAX_PLAUSIBLE_AGE), F.col("n_rows")).otherwise(0)) / total
+    is_age = read_number("source_value").between(0, MAX_PLAUSIBLE_AGE)
+    ages = F.sum(F.when(is_age, F.col("n_rows")).otherwise(0)) / total
     variety = F.count("source_value") / total
     suits = F.map_from_arrays(F.lit(["Float", "String", "Code"]), F.array(ages, variety, 1 - variety))
     columns = counts.groupBy("source_var").agg(F.sum("n_rows").alias("total"), suits.alias("suits"))
@@ -145,7 +146,8 @@ def draft_source_mapping(spark: SparkSession, input_folder: InputFolders, export
     )
     typed = inner_join(likeness, names.select("source_var", "suits"), "source_var")
     scores = _column_scores(typed.withColumn("suitability", F.col("suits")[F.col("kind")]))
-    targets = literal_table(spark, _one_to_one(scores), "source_var string, dest_var string, kind string, confidence double")
+    chosen = _one_to_one(scores)
+    targets = literal_table(spark, chosen, "source_var string, dest_var string, kind string, confidence double")
 
     column_rules = left_join(names.drop("suits"), targets.drop("kind"), "source_var")
     codes = left_join(values.where("source_value IS NOT NULL"), targets.drop("confidence"), "source_var")

@@ -22,7 +22,9 @@ DISPUTED = "ask the site"
 
 def _is_allowed(codebook: Codebook) -> Column:
     verdicts = (
-        F.when(F.col("column_name") == name, F.col("value").isin(codebook[name])) for name in COMPARED if name in codebook
+        F.when(F.col("column_name") == name, F.col("value").isin(codes))
+        for name, codes in codebook.items()
+        if name in COMPARED
     )
     return F.isnull("value") | F.coalesce(*verdicts, F.lit(True))
 
@@ -54,7 +56,9 @@ def compare_sheets(exports: Exports, proposed: DataFrame) -> DataFrame:
     return judged.where("n_lost > 0 OR n_gained > 0 OR allowed_before != allowed_after")
 
 
-def preview_rule_changes(spark: SparkSession, input_folder: InputFolders, proposal_folder: str | None = None) -> DataFrame:
+def preview_rule_changes(
+    spark: SparkSession, input_folder: InputFolders, proposal_folder: str | None = None
+) -> DataFrame:
     """Show which values other sheets would give or take, and which they would make illegal. Nothing is stored.
 
     ``proposal_folder`` holds the proposed ``map_rules``. By default the proposal is to drop the disputed rules.

@@ -96,8 +96,9 @@ def _patients(registry: DataFrame, codebook: Codebook) -> DataFrame:
 
 
 def _profiles(patients: DataFrame) -> DataFrame:
-    """Give the distinct profiles and their decoys, with ``n_patients`` and ``n_alike``, the profiles with like codes."""
-    distinct = checkpoint(patients.groupBy("profile", "source_project", *AGES, *CODES).agg(F.count("*").alias("n_patients")))
+    """Give the distinct profiles and their decoys, with ``n_patients`` and the ``n_alike`` profiles of like codes."""
+    same = patients.groupBy("profile", "source_project", *AGES, *CODES)
+    distinct = checkpoint(same.agg(F.count("*").alias("n_patients")))
     counted = inner_join(distinct, distinct.groupBy(*CODES).agg(F.count("*").alias("n_alike")), CODES)
     shift = F.array_position(F.lit(SOURCE_NAMES), F.col("source_project")) * DECOY_SHIFT
     both = counted.withColumn("is_decoy", F.explode(F.lit([False, True])))
@@ -178,7 +179,7 @@ def _verdicts(candidates: DataFrame, meetings: DataFrame, weights: dict[str, flo
     is_likely = F.expr("odds * greatest(own.n_patients, other.n_patients)") * (1 - threshold) > threshold
 
     viewpoint = ["profile", "source_project", "n_patients", "other_source"]
-    ties = views.groupBy(*(f"own.{name}" for name in viewpoint[:3]), F.expr("other.source_project AS other_source"), "odds")
+    ties = views.selectExpr("*", "own.*", "other.source_project AS other_source").groupBy(*viewpoint, "odds")
     ties = ties.agg(
         F.max(is_likely).alias("is_likely"),
         F.sum("other.n_patients").alias("n_candidates"),

@@ -23,7 +23,9 @@ def look_up_person_numbers(
     """
     exports = Exports(spark, input_folder)
     records = stack(
-        exports.read(source.export).selectExpr(f"'{source.name}' AS source_project", "row_no AS source_row", "record_id")
+        exports.read(source.export).selectExpr(
+            f"'{source.name}' AS source_project", "row_no AS source_row", "record_id"
+        )
         for source in (OSE, RMS)
     )
     entries = winning_entries(exports.read_whole(lookup), key, value, "row_no")

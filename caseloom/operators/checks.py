@@ -51,7 +51,8 @@ def with_legal_spellings(df: DataFrame, codebook: Mapping[str, Sequence[str]]) -
     def respelled(check: RowCheck) -> Column:
         legal = {comparable_text(code): code for code in reversed(codebook[check.column_name])}
         spellings = F.map_from_arrays(F.lit(list(legal)), F.lit(list(legal.values()))).cast("map<string, string>")
-        return F.coalesce(F.when(check.fails, F.try_element_at(spellings, comparable(check.column_name))), check.bad_value)
+        meant = F.try_element_at(spellings, comparable(check.column_name))
+        return F.coalesce(F.when(check.fails, meant), check.bad_value)
 
     return df.withColumns({check.column_name: respelled(check) for check in codebook_checks(df, codebook)})
 

@@ -130,7 +130,8 @@ def source_reports(source: Source, exports: Exports, withdrawn: Withdrawn) -> di
     def screened(report: DataFrame) -> DataFrame:
         if not withdrawn.version or "row" not in report.columns:
             return report
-        fields = {"source_project_patient_id": source.patient_key, "system_patient_id": "system_patient_id", "upi": "upi"}
+        fields = {"source_project_patient_id": source.patient_key}
+        fields |= {name: name for name in ("system_patient_id", "upi")}
         identified = report.withColumns({name: F.get_json_object("row", f"$.{sent}") for name, sent in fields.items()})
         return withdrawn.without(with_constants(identified, source_project=source.name)).select(report.columns)
 

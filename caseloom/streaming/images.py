@@ -73,7 +73,7 @@ def match_images_to_samples(images: DataFrame, specimens: DataFrame, output_fold
         all_at_once(
             batch.sparkSession,
             lambda: version.write("pairs", stack([*pairs, paired(new_slides, known_samples)])),
-            lambda: version.write("waiting", anti_join(waiting, known_samples.select("sample_id").distinct(), "sample_id")),
+            lambda: version.write("waiting", anti_join(waiting, known_samples[["sample_id"]].distinct(), "sample_id")),
             lambda: stored_slides.upsert(version, new_slides),
             lambda: stored_samples.upsert(version, new_samples),
         )

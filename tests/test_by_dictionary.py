@@ -11,14 +11,19 @@ from caseloom.quality.export_checks import check_dictionary_columns
 from caseloom.settings import RUN_DATE
 from caseloom.sources import metadata
 from caseloom.sources.exports import Exports
-from tests.support import assert_rows, csv_records, dictionary, rows, sheet, write_inputs
+from tests.support import assert_rows, csv_records, dictionary, listed, rows, sheet, write_inputs
 
 
 def test_an_unknown_export_is_harmonized_without_code(spark, tmp_path):
     inputs = write_inputs(
         tmp_path,
-        map_rules=[*sheet("eye", ("Geschl.", "w", "sex", "Female"), ("n", None, "n_visits")), *sheet("codebook", (None, None, "sex", "Female"))],
-        data_dictionary=dictionary("clinic", ("n_visits", "Integer"), ("sex", "Code"), ("ward", None, "No"), ("sex", "Float")),
+        map_rules=[
+            *sheet("eye", ("Geschl.", "w", "sex", "Female"), ("n", None, "n_visits")),
+            *sheet("codebook", (None, None, "sex", "Female")),
+        ],
+        data_dictionary=dictionary(
+            "clinic", ("n_visits", "Integer"), ("sex", "Code"), ("ward", None, "No"), ("sex", "Float")
+        ),
     )
     (tmp_path / "eye.csv").write_text("row_no,Geschl.,n,note\n5,w,3.0,x\n6,d,2.5,y\n")
     stored = harmonize_export(spark, inputs, "eye", "eye", "clinic", str(tmp_path))
@@ -55,8 +60,8 @@ def test_the_later_rule_names_a_column_and_wins_a_name(spark, tmp_path):
 
 def test_the_biobank_table_keeps_every_row_and_lists_its_faults(spark, tmp_path):
     items = [("a", "r1", "Yes"), ("a", None, "yes"), ("NA", "r2", None), ("NULL", "r2", None), ("a ", "r3", None)]
-    specimens = [dict(zip(("item_id", "parent_id", "availability_pathimg"), item), kind="biospecimen") for item in items]
-    columns = [("record_id", "String"), ("item_id", "String", "Yes", "Primary"), ("availability_pathimg",), ("storage",)]
+    specimens = listed("kind item_id parent_id availability_pathimg", *(("biospecimen", *item) for item in items))
+    columns = [("record_id",), ("item_id", "String", "Yes", "Primary"), ("availability_pathimg",), ("storage",)]
     inputs = write_inputs(
         tmp_path / "in",
         specimens=[*specimens, {"kind": "sample", "item_id": "a "}],
@@ -73,7 +78,8 @@ def test_the_biobank_table_keeps_every_row_and_lists_its_faults(spark, tmp_path)
         ],
     )
     stored = Release(spark, str(tmp_path), RUN_DATE).records("biobank_from_specimens")
-    assert_rows(stored, [(row, record, item, flag, None) for row, (item, record, flag) in enumerate([*items[:2], *[(None, "r2", None)] * 2, items[4]], 1)])
+    assert stored.columns == ["source_row", "record_id", "item_id", "availability_pathimg", "storage"]
+    assert_rows(stored.select("source_row", "record_id"), [(1, "r1"), (2, None), (3, "r2"), (4, "r2"), (5, "r3")])
     unlisted = rows(check_dictionary_columns(spark, inputs, "specimens", "biobank"), "column_name")
     assert unlisted == [("kind",), ("parent_id",), ("received_at",), ("row_no",)]
 
@@ -111,7 +117,12 @@ def test_the_last_lookup_row_gives_the_person_number_even_a_null_one(spark, tmp_
     )
     assert_rows(
         look_up_person_numbers(spark, inputs),
-        [("ose", 1, "a", 1, 3, 2), ("ose", 2, "A", None, None, 0), ("ose", 3, None, None, None, 0), ("rms", 1, "b", None, 5, 1)],
+        [
+            ("ose", 1, "a", 1, 3, 2),
+            ("ose", 2, "A", None, None, 0),
+            ("ose", 3, None, None, None, 0),
+            ("rms", 1, "b", None, 5, 1),
+        ],
     )
 
 

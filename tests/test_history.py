@@ -44,7 +44,8 @@ def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, tmp_path, m
 def test_a_late_row_of_a_merged_delivery_still_counts(spark, tmp_path):
     sent = [{"record_id": record, "source_file": "v1"} for record in "aba"]
     for number, n_rows in enumerate((1, 3, 3)):
-        current = upsert_core_deliveries(spark, write_inputs(tmp_path / str(number), core_patients=sent[:n_rows]), str(tmp_path))
+        inputs = write_inputs(tmp_path / str(number), core_patients=sent[:n_rows])
+        current = upsert_core_deliveries(spark, inputs, str(tmp_path))
     assert rows(current, "record_id", "row_no", "n_versions") == [("a", 3, 2), ("b", 2, 1)]
 
 
@@ -57,7 +58,8 @@ def test_the_export_is_read_once_however_many_deliveries_it_holds(spark, tmp_pat
             yield batch
 
     export = spark.range(40).mapInArrow(counted, "id long")
-    export = export.selectExpr("id AS row_no", "id % 4 AS record_id", "string(id % 10) AS source_file", "0 AS received_at")
+    export = export.selectExpr("id", "id % 4", "string(id % 10)", "0")
+    export = export.toDF("row_no", "record_id", "source_file", "received_at")
     current = CurrentRecords(Output.under(spark, str(tmp_path), "current"))
     current.merge(export, max_steps=3)
     assert rows(current.read(), "row_no", "n_versions") == [(row, 10) for row in range(36, 40)]

@@ -54,12 +54,16 @@ def test_linked_records_equal_a_plain_merge_of_overlapping_groups(spark, request
 def test_a_batch_reads_few_folders_and_few_keys_of_a_long_crosswalk(spark, table, tmp_path):
     crosswalk = Crosswalk(Output.under(spark, str(tmp_path), "ids"), compact_every=3)
     for batch in range(1, 9):
-        sighted = table("source_project string, source_project_patient_id string, source_rank int, row_no int", *(("s", f"p{n}", 0, n) for n in (1, batch)))
+        sighted = table(
+            "source_project string, source_project_patient_id string, source_rank int, row_no int",
+            *(("s", f"p{number}", 0, number) for number in (1, batch)),
+        )
         with crosswalk.output.new_version() as version:
             ids = crosswalk.extend(version, sighted, batch)
         assert set(rows(ids, "system_patient_id")) == {("REG_P000001",), (f"REG_P{batch:06d}",)}
         assert len({path.rpartition("/")[0] for path in crosswalk.table.look_up(sighted).inputFiles()}) <= 3
-    assert "PushedFilters: [In(lookup_hash" in crosswalk.table.look_up(sighted)._jdf.queryExecution().executedPlan().toString()
+    plan = crosswalk.table.look_up(sighted)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(lookup_hash" in plan
     assert crosswalk.read().count() == 8
 
 
@@ -83,7 +87,8 @@ def registry_with_twins(n_others):
 
     twins = [person() for _ in range(300)]
     errors = [{}, {"race": "wrong"}, {"age_first_event": None}]
-    registry = [patient(source, number, person()) for source in ("core", "ose", "rms") for number in range(300, 300 + n_others)]
+    others = range(300, 300 + n_others)
+    registry = [patient(source, number, person()) for source in ("core", "ose", "rms") for number in others]
     for number, values in enumerate(twins):
         record = f"shared{number}" if number < 100 else None
         rounded_up = {"age_last_followup": values["age_last_followup"] + 0.1} if number % 4 == 0 else {}
@@ -98,7 +103,8 @@ def test_planted_twins_are_found_and_coincidences_are_not(spark, tmp_path):
     inputs = write_registry(spark, tmp_path / "in", registry_with_twins(600))
     verdicts = probabilistic_patient_linkage(spark, inputs, str(tmp_path))
     links = verdicts.where("status = 'linked' AND source_project < other_source")
-    found, hidden = set(rows(links, "system_patient_id", "partner_id")), {(f"core{n}", f"ose{n}") for n in range(100, 300)}
+    found = set(rows(links, "system_patient_id", "partner_id"))
+    hidden = {(f"core{number}", f"ose{number}") for number in range(100, 300)}
     assert len(found & hidden) >= 0.95 * len(hidden)
     assert len(found & hidden) >= 0.9 * len(found)
     (recall,) = records(Output.under(spark, str(tmp_path), "probable_links").current().read("recall"))

@@ -16,7 +16,7 @@ from caseloom.privacy.public_edition import GIVEN_UP_IN_TURN, OUTCOMES, PROFILE,
 from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports
 from tests.brute_force import components
-from tests.support import EARLY, assert_rows, records, rows, run_sql, write_inputs, write_registry
+from tests.support import EARLY, assert_rows, listed, records, rows, run_sql, write_inputs, write_registry
 
 TABLES = {
     "core_patients": [
@@ -24,7 +24,7 @@ TABLES = {
         {"record_id": "HOME_2", "system_patient_id": "REG_P000002", "upi": 7},
         {"record_id": "HOME_3", "system_patient_id": "REG_P000003", "age_diagnosis": "<1"},
     ],
-    "ose_clinical": [{"record_id": "HOME_1", "system_patient_id": "a"}, {"record_id": "EXT_1", "system_patient_id": "b"}],
+    "ose_clinical": listed("record_id system_patient_id", ("HOME_1", "a"), ("EXT_1", "b")),
     "gct_patients": [{"patient_id": "a"}, {"patient_id": "2", "old_patient_id": "1"}],
     "consent_withdrawals": [
         *[{"source_project": "ose", "patient_key": " a", "withdrawn_at": EARLY}] * 2,
@@ -67,7 +67,8 @@ def test_statuses_equal_a_plain_merge_of_overlapping_identifiers(spark, sample_f
     exports, registry = Exports(spark, sample_folder), records(sample_release.records("registry"))
     notices = rows(exports.read("consent_withdrawals"), "source_project", "patient_key", "withdrawn_at")
     named = {key(source, text) for source, text, at in notices if not at or at <= datetime(2025, 1, 15, tzinfo=UTC)}
-    renamed = [{key("gct", text) for text in row} for row in rows(exports.read("gct_patients"), "patient_id", "old_patient_id")]
+    gct_keys = rows(exports.read("gct_patients"), "patient_id", "old_patient_id")
+    renamed = [{key("gct", text) for text in pair} for pair in gct_keys]
     groups = components(group for group in [*map(held, registry), *(pair - {("gct", "")} for pair in renamed)] if group)
     linked = set().union(*(group for group in groups if group & named))
     statuses = ["withdrawn" if held(row) & named else "linked" if held(row) & linked else "kept" for row in registry]
@@ -81,18 +82,20 @@ def test_statuses_equal_a_plain_merge_of_overlapping_identifiers(spark, sample_f
 @pytest.mark.parametrize("tables", ["messy", "sample"])
 def test_profiles_are_coarsened_as_a_plain_loop_does_it(spark, request, tables):
     folder, release = (request.getfixturevalue(f"{tables}_{part}") for part in ("folder", "release"))
-    left, expected = {row.pop("system_patient_id"): row for row in records(run_sql(definition("exact_profiles"), folder))}, []
+    exact = records(run_sql(definition("exact_profiles"), folder))
+    left, expected = {row.pop("system_patient_id"): row for row in exact}, []
     for level in range(5):
-        seen = {patient: tuple((row | dict.fromkeys(GIVEN_UP_IN_TURN[:level])).values()) for patient, row in left.items()}
+        blanks = dict.fromkeys(GIVEN_UP_IN_TURN[:level])
+        seen = {patient: tuple((row | blanks).values()) for patient, row in left.items()}
         sizes = Counter(seen.values())
-        expected += [(patient, *profile, level, sizes[profile]) for patient, profile in seen.items() if sizes[profile] >= 11]
+        expected += [(patient, *own, level, sizes[own]) for patient, own in seen.items() if sizes[own] >= 11]
         left = {patient: row for patient, row in left.items() if sizes[seen[patient]] < 11}
     expected += [(patient, *[None] * 7) for patient in left]
     assert_rows(deidentify_registry(spark, [release.path, folder]).drop("public_id"), expected)
 
 
 def test_the_public_edition_names_nobody_and_repeats_with_its_secret(spark, tmp_path):
-    registry = [{"system_patient_id": f"P{n}", "dx_group": "Bone" if n else "Rare", "age_diagnosis": 7.3} for n in range(4)]
+    registry = listed("system_patient_id dx_group age_diagnosis", ("a", "Rare"), *((id_, "Bone", 7.3) for id_ in "bcd"))
     inputs = write_registry(spark, tmp_path / "in", registry)
     first, other, again = (
         rows(deidentify_registry(spark, inputs, str(tmp_path), min_group_size=3, secret=secret).dropna(subset="level"))

@@ -82,7 +82,8 @@ def test_a_stage_spreads_the_rows_of_a_hot_patient(spark, like_a_cluster, skewed
 
 def test_a_control_samples_slides_are_paired_in_many_tasks(spark, like_a_cluster, skewed):
     slides = skewed.selectExpr("id AS image_row", "key AS sample_id", "0 AS image_received")
-    samples = spark.range(N_ROWS).selectExpr("id AS sample_row", "id AS sample_id", "0 AS procedure_id", "1 AS sample_received")
+    samples = spark.range(N_ROWS).selectExpr("id", "id", "0", "1")
+    samples = samples.toDF("sample_row", "sample_id", "procedure_id", "sample_received")
     assert busiest_share(paired(slides, samples), "image_row") < 0.1
 
 

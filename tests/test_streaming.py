@@ -128,11 +128,13 @@ def test_a_stopped_matcher_neither_loses_nor_doubles_pairs(spark, deliver, repla
         samples = [{"row_no": row, "kind": "sample", "item_id": key} for key, row in next(listings)]
         return match_images_to_samples(images, deliver("specimens", samples), output_folder)
 
-    slides = [[{"row_no": 3 * n + i, "source_name": "pdx", "owner_id": key} for i, key in enumerate("abc")] for n in range(3)]
+    sent = [{"row_no": row, "source_name": "pdx", "owner_id": key} for row, key in enumerate("abc" * 3)]
+    slides = [sent[:3], sent[3:6], sent[6:]]
     pairs = replay(job, "path_images", slides)
     expected = [*((image, sample) for image in (0, 3, 6) for sample in (1, 3)), (1, 2), (4, 2), (7, 2)]
     assert_rows(pairs.select("image_row", "sample_row"), expected)
-    assert rows(Output.under(spark, str(tmp_path), "image_samples").current().read("waiting"), "image_row") == [(2,), (5,), (8,)]
+    waiting = Output.under(spark, str(tmp_path), "image_samples").current().read("waiting")
+    assert rows(waiting, "image_row") == [(2,), (5,), (8,)]
 
 
 def test_a_stream_is_run_by_name_over_its_inbox(spark, deliver, messy_folder, tmp_path):

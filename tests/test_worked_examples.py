@@ -31,7 +31,7 @@ def test_muscle_tumour_cohorts(spark, tmp_path):
         map_rules=[
             *sheet("trial", ("event_type", "1", None, "Relapse"), ("metastasis_status", "1", None, "No")),
             *sheet("pooled", ("event_type", "1", None, "Relapse"), ("event_type", "1", None, "Death")),
-            *sheet("rms_histology", *((None, kind, None, code) for kind, code in [("mixed", "A"), ("mixed", "B"), (None, "N")])),
+            *sheet("rms_histology", (None, "mixed", None, "A"), (None, "mixed", None, "B"), (None, None, None, "N")),
         ],
     )
     shown = "record_id age_diagnosis first_event_type metastasis_diagnosis last_vital_status dx_code pathimg n_pathimg"
@@ -51,7 +51,9 @@ def test_tissue_bank_patients(spark, tmp_path):
     outline = [("legend", "Legend"), ("osteoma", "Bone "), ("chondroma", None), ("healthy", " Normal tissue/no tumor")]
     inputs = write_inputs(
         tmp_path,
-        pdx_patients=listed("patient_id diagnosis_final", ("a", "chondroma"), ("b", "healthy"), ("c", "legend"), (None, "osteoma")),
+        pdx_patients=listed(
+            "patient_id diagnosis_final", ("a", "chondroma"), ("b", "healthy"), ("c", "legend"), (None, "osteoma")
+        ),
         specimens=listed(
             "kind item_id parent_id",
             *(("procedure", "p1", "a"), ("procedure", "p2", None), ("biospecimen", "p1", "c")),
@@ -74,7 +76,8 @@ def test_the_counts_of_the_quality_report(spark, tmp_path):
         (None, "s", None, "?", 1.0, 0.5, 2.0),
         ("3", "t", "k", "Male"),
     )
-    columns = [*dictionary("registry", *zip(REGISTRY.names[:-3])), *dictionary("biobank", ("race", None, "No"), ("sex", None, "No"))]
+    columns = dictionary("registry", *zip(REGISTRY.names[:-3]))
+    columns += dictionary("biobank", ("race", None, "No"), ("sex", None, "No"))
     inputs = write_registry(spark, tmp_path, registry, map_rules=codebook("sex", "Male"), data_dictionary=columns)
     counts = {"columns": 3, "codebook": 2, "required": 1, "id_source_key": 2, "id_record": 1}
     counts |= {"age_diagnosis": 2, "age_first_event": 1, "age_first_visit": 0}
@@ -108,11 +111,13 @@ def test_a_placeholder_age_is_no_conflict(spark, tmp_path):
         "record_id source_project age_diagnosis",
         *((record, source, age) for record, *both in ages for source, age in zip(("core", "ose"), both)),
     )
-    assert_rows(check_shared_records(spark, write_registry(spark, tmp_path, registry)), [("apart", "core,ose", "age_diagnosis")])
+    inputs = write_registry(spark, tmp_path, registry)
+    assert_rows(check_shared_records(spark, inputs), [("apart", "core,ose", "age_diagnosis")])
 
 
 def test_a_miscased_code_is_no_rare_profile(spark, tmp_path):
     sexes = [*["Male"] * 4, "MALE", "Female", "female", "M"]
     registry = listed("system_patient_id sex", *((f"P{number}", sex) for number, sex in enumerate(sexes)))
     inputs = write_registry(spark, tmp_path, registry, map_rules=codebook("sex", "Male", "Female"))
-    assert_rows(check_small_cells(spark, inputs).select("sex", "miscoded", "n_patients"), [("Female", "", 2), ("M", "sex", 1)])
+    cells = check_small_cells(spark, inputs).select("sex", "miscoded", "n_patients")
+    assert_rows(cells, [("Female", "", 2), ("M", "sex", 1)])
