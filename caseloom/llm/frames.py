@@ -79,10 +79,19 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
+def lot_of(*columns: str) -> Column:
+    """Give a row a repeatable number from 0 to below 1."""
+    return F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
+
+
 def sample_of_ids(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """Draw at most ``max_rows`` distinct rows by a hash of ``doc_id``, ready to be broadcast."""
-    distinct = labelled.where(F.col("doc_id").isNotNull()).distinct()
-    return F.broadcast(distinct.orderBy(F.xxhash64("doc_id"), *labelled.columns).limit(max_rows))
+    """Draw at most ``max_rows`` distinct rows by a hash of ``doc_id``, ready to be broadcast.
+
+    A generous fraction is drawn first, so that the task which picks the lowest lots gets few rows.
+    """
+    identified, lot = labelled.where(F.col("doc_id").isNotNull()), lot_of("doc_id")
+    likely = identified.where(lot < (4 * max_rows + 100) / max(identified.count(), 1))
+    return F.broadcast(likely.distinct().orderBy(lot, *labelled.columns).limit(max_rows))
 
 
 def ship_library(spark: SparkSession) -> None:

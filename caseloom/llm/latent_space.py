@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.frames import map_texts, or_empty
+from caseloom.llm.frames import lot_of, map_texts, or_empty
 from caseloom.llm.words import Ragged, hashed_words, offsets_of, owners_of, ranges
 from caseloom.sources.workspace import spool
 
@@ -156,8 +156,8 @@ def fit_term_vectors(
     """
     n_holders, n_docs, n_words = _statistics(docs)
     idf = np.append(np.log((n_docs + 2) / (n_holders + 1)), 0).astype(np.float32)
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40
-    sample = docs.where(lot < sample_words / max(n_words, 1)).select(or_empty("text").alias("text")).distinct()
+    drawn = docs.where(lot_of("doc_id", "text") < sample_words / max(n_words, 1))
+    sample = drawn.select(or_empty("text").alias("text")).distinct()
     n_seekers, _, n_sought_words = _statistics(sought)
     sought_weight = max(1.0, min(n_words, sample_words) / n_sought_words)
     texts = sample.withColumn("weight", F.lit(1.0)).union(sought.select("text", F.lit(sought_weight)))
