@@ -7,6 +7,7 @@ from caseloom.analytics.cohorts import PATIENT, identified_records
 from caseloom.functions.text import strip
 from caseloom.operators.columns import stack
 from caseloom.operators.joins import inner_join
+from caseloom.operators.ordering import number_rows
 from caseloom.plans.pdx import specimen_links
 from caseloom.plans.registry import registry_records
 from caseloom.sources.exports import Exports, InputFolders
@@ -63,12 +64,17 @@ def audit_sample(spark: SparkSession, input_folder: InputFolders, size: int = 20
     """Draw ``size`` patients from each source and diagnosis group, with weights that restore its total.
 
     A patient's lot is the SHA-256 digest of ``<draw>:<ID>``, so an auditor can repeat the draw with any
-    tool. Spark keeps only the smallest lots of each task before it shuffles them.
+    tool. Spark keeps only the smallest lots of each task before it shuffles them; for a size too large for
+    that, each stratum is numbered by many tasks.
     """
     stratum = ["source_project", "dx_group"]
     members = checkpoint(identified_records(Exports(spark, input_folder)).select(*stratum, PATIENT).distinct())
     lot = F.sha2(F.concat(F.lit(f"{draw}:"), PATIENT), 256)
-    ranked = members.withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot)))
+    if size <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = members.withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot)))
+    else:
+        numbered = number_rows(members.withColumn("lot", lot), "draw_no", ["lot"], stratum)
+        ranked = numbered.select(*members.columns, F.col("draw_no").cast("int"))
     sizes = members.groupBy(*stratum).agg(F.count("*").alias("n_members"))
     drawn = inner_join(ranked.where(F.col("draw_no") <= size), sizes, stratum)
     return drawn.withColumn("weight", F.col("n_members") / F.least("n_members", F.lit(size)))

@@ -63,6 +63,8 @@ MATCH_KEYS = (
     MatchKey(("age_diagnosis", "age_first_event", *CODES)),
     MatchKey(("age_diagnosis", "age_last_followup", *CODES), tolerant=True),
     MatchKey(("age_diagnosis", "age_last_followup", "sex", "race", "dx_group", "last_vital_status")),
+    MatchKey(AGES),
+    MatchKey(("age_diagnosis", "age_last_followup", "dx_group")),
     MatchKey(("age_diagnosis", *DEMOGRAPHICS, *DIAGNOSIS)),
 )
 
@@ -107,7 +109,7 @@ def _profiles(patients: DataFrame) -> DataFrame:
 
 def _meetings(profiles: DataFrame) -> DataFrame:
     """Give one row per profile, block and ``other_source`` in it, with that source's ``sole`` profile there or null."""
-    spellings = [f"'{number}|' || {value}" for number, key in enumerate(MATCH_KEYS) for value in key.spellings()]
+    spellings = [f"'{number:02d}|' || {value}" for number, key in enumerate(MATCH_KEYS) for value in key.spellings()]
     block = f"stack({len(spellings)}, {', '.join(spellings)}) AS block"
     members = spool(profiles.selectExpr("is_decoy", "source_project", "profile", "n_patients", block).dropna())
     sides = members.groupBy(*_BLOCK, F.col("source_project").alias("other_source")).agg(

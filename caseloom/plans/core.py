@@ -44,7 +44,8 @@ def _image_availability(exports: Exports) -> DataFrame:
 
 def _filled_columns(exports: Exports) -> DataFrame:
     sent, declared = exports.read_whole("core_patients"), EXPORTS["core_patients"]
-    added_by_sender = (field for field in sent.schema if field.name not in declared.names)
+    wanted = set(further_columns(exports).names) - set(declared.names)
+    added_by_sender = (field for field in sent.schema if field.name in wanted)
     records = conform(sent, StructType([*declared, *added_by_sender])).withColumns(
         {
             "source_row": F.col("row_no"),

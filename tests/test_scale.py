@@ -21,6 +21,7 @@ from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports
 from caseloom.sources.schemas import EXPORTS
 from caseloom.streaming.images import paired
+from tests.support import rows
 
 N_ROWS = 60_000
 
@@ -111,3 +112,10 @@ def test_a_release_has_no_python_step_and_no_join_without_keys(spark, sample_fol
 
 def test_the_audit_sample_is_cut_before_its_shuffle(spark, sample_folder, sample_release):
     assert re.search(r"row_number\(\), 20, Partial", plan(audit_sample(spark, [sample_release.path, sample_folder])))
+
+
+def test_an_audit_sample_too_large_to_cut_early_is_the_same_draw(spark, settings, sample_folder, sample_release):
+    inputs = [sample_release.path, sample_folder]
+    expected = rows(audit_sample(spark, inputs))
+    settings({"spark.sql.optimizer.windowGroupLimitThreshold": "5"})
+    assert rows(audit_sample(spark, inputs)) == expected
