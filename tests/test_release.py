@@ -133,12 +133,11 @@ def test_a_core_without_ids_is_numbered_row_by_row(spark, tmp_path):
 
 def test_the_registry_is_published_in_dictionary_order_with_its_report(spark, messy_folder, messy_release, tmp_path):
     listed = Exports(spark, messy_folder).dictionary.names(target_table="registry")
-    order = [name for name in listed if name in REGISTRY.names]
     export_registry_csv(spark, [messy_release.path, messy_folder], str(tmp_path))
     merged = messy_release.output("registry").current()
     for version in (merged, Release(spark, str(tmp_path), RUN_DATE).output("export").current()):
         header = list(csv_records(version.csv_path(RECORDS))[0])
-        assert header[: len(order)] == order and sorted(header) == sorted(REGISTRY.names)
+        assert header[: len(listed)] == listed and sorted(header) == sorted({*REGISTRY.names, *listed})
     assert len(csv_records(merged.csv_path("quality_report"))) == 8
 
 
