@@ -119,9 +119,9 @@ def _correlation(members: DataFrame) -> float:
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """Give the value that a beta variable exceeds with the given confidence, by Paulson's approximation (1942).
 
-    That needs ``beta`` to be a third at least; raising it to that only lowers the bound.
+    That needs ``beta`` to be a sixth at least; raising it to that only lowers the bound.
     """
-    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(1 / 3))
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(1 / 6))
     a, b = 1 / (9 * alpha), 1 / (9 * beta)
     room = (1 - a) ** 2 - z * z * a
     odds = alpha / beta * (room / ((1 - a) * (1 - b) + z * F.sqrt(room * b + (1 - b) ** 2 * a))) ** 3

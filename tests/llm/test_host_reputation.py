@@ -72,9 +72,10 @@ def test_shrunk_rates_beat_raw_rates_and_their_bounds_hold(table):
 
 
 def test_the_bound_is_close_to_the_quantile_of_many_draws(table):
-    shapes = table("a double, b double", *((a, b) for a in (0.05, 0.5, 2.0, 40.0) for b in (0.5, 3.0, 200.0)))
+    shapes = table("a double, b double", *((a, b) for a in (0.05, 0.5, 2.0, 40.0) for b in (0.17, 0.5, 3.0, 200.0)))
     for a, b, low in rows(shapes.withColumn("low", beta_lower_bound(F.col("a"), F.col("b"), 0.95))):
-        assert abs(low - np.quantile(np.random.default_rng(0).beta(a, b, 100_000), 0.05)) < 0.02
+        drawn = np.quantile(np.random.default_rng(0).beta(a, b, 100_000), 0.05)
+        assert abs(low - drawn) < (0.02 if b >= 0.5 else 0.04)
 
 
 def test_junk_labels(table):
