@@ -106,8 +106,13 @@ def _log_count_ratios(examples: DataFrame, n_clean: int, n_toxic: int) -> tuple[
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     ratio = F.log((toxic / n_toxic + 1 / n_all) / (clean / n_clean + 1 / n_all))
     ranked = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = ranked.orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES).toArrow()
-    chosen = best[: max(MIN_FEATURES, int(np.sum(best["evidence"].to_numpy() >= MIN_EVIDENCE)))].sort_by("bucket")
+
+    def strongest(candidates: DataFrame, n_features: int) -> pa.Table:
+        return candidates.orderBy(F.desc("evidence"), "bucket").limit(n_features).toArrow().sort_by("bucket")
+
+    chosen = strongest(ranked.where(F.col("evidence") >= MIN_EVIDENCE), MAX_FEATURES)
+    if len(chosen) < MIN_FEATURES:
+        chosen = strongest(ranked, MIN_FEATURES)
     return chosen["bucket"].to_numpy().astype(np.uint32), chosen["ratio"].to_numpy()
 
 
