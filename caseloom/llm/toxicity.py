@@ -6,6 +6,7 @@ for trusting n-grams that naive Bayes trusts. Character n-grams also catch infle
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ MAX_TRAINING_DOCUMENTS = 30_000
 MIN_EVIDENCE = 18.0
 MIN_FEATURES, MAX_FEATURES = 128, 2**16
 
+_BUCKETS_PER_BLOCK = 2**13
+
 # The 32-bit golden ratio, as in multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -86,19 +89,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int = MAX
 
 
 def _count_holders(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, within one task, the clean and the toxic texts that hold each bucket."""
+    """Count, within one task, the clean and the toxic texts that hold each bucket, and send them in blocks."""
     counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
     for batch in slices:
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
             counts[label][ngram_buckets(text)] += 1
-    seen = np.flatnonzero(counts[0] | counts[1])
-    yield pa.record_batch({"bucket": seen, "clean": counts[0][seen], "toxic": counts[1][seen]})
+    for start in range(0, 2**BUCKET_BITS, _BUCKETS_PER_BLOCK):
+        block = zlib.compress(counts[:, start : start + _BUCKETS_PER_BLOCK].tobytes(), 1)
+        yield pa.record_batch({"start": [start], "counts": [block]})
+
+
+def _add_blocks(blocks: pa.Table) -> pa.Table:
+    parts = (np.frombuffer(zlib.decompress(block.as_buffer()), np.int32) for block in blocks["counts"])
+    clean, toxic = sum(parts, np.zeros(2 * _BUCKETS_PER_BLOCK, np.int64)).reshape(2, -1)
+    seen = np.flatnonzero(clean | toxic)
+    return pa.table({"bucket": blocks["start"][0].as_py() + seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
 def _log_count_ratios(examples: DataFrame, n_clean: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
     """Choose the features, and give their sorted buckets and their ratios."""
-    partial_counts = map_texts(examples, _count_holders, "bucket long, clean int, toxic int")
-    counts = partial_counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    blocks = map_texts(examples, _count_holders, "start long, counts binary")
+    counts = blocks.groupBy("start").applyInArrow(_add_blocks, "bucket long, clean long, toxic long")
     clean, toxic, n_all = F.col("clean"), F.col("toxic"), n_clean + n_toxic
     share = (clean + toxic) / n_all
     cells = [(clean, n_clean * share), (toxic, n_toxic * share)]
