@@ -127,3 +127,5 @@ def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Workers outlive a job, and Arrow would keep each job's peak for itself.
+            pa.default_memory_pool().release_unused()

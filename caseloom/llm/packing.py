@@ -24,7 +24,7 @@ WINDOW = 4096
 PIECES_PER_GROUP = 50_000
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_TEXT_BYTES_AT_ONCE = 2**22
+_TEXT_BYTES_AT_ONCE = 2**21
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW) -> DataFrame:

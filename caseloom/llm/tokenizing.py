@@ -9,8 +9,9 @@ from tokenizers import AddedToken, Tokenizer
 
 from caseloom.llm.words import Ragged, offsets_of
 
-# A worker remembers the tokens of the words that it has met, up to this size.
-MAX_REMEMBERED_BYTES = 40 * 2**20
+# A worker remembers the tokens of the words that it has met, up to this size. Looking them up takes several
+# times as much memory for a moment.
+MAX_REMEMBERED_BYTES = 12 * 2**20
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\n"
