@@ -26,6 +26,15 @@ _N_PERIODS, _DAYS_PER_PERIOD = 17, 4297
 # A mailbox's characters are permuted within these alphabets; any other character stays.
 _ALPHABETS = ("09", "az", "AZ", "àö", "ÀÖ", "øþ", "ØÞ", "ая", "АЯ")
 
+_MONTHS = "January February March April May June July August September October November December".split()
+
+# The lengths of international bank account numbers, each with the countries that use it.
+_IBAN_COUNTRIES = {
+    **{15: "NO", 16: "BE", 18: "DK|FI|NL", 19: "SI", 20: "AT|EE|LT|LU", 21: "CH|HR|LI|LV", 22: "BG|DE|GB|IE"},
+    **{24: "CZ|ES|RO|SE|SK", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC", 28: "CY|HU|PL", 29: "BR|UA", 31: "MT"},
+}
+
+_IBAN_CHARACTER = "[0-9A-Z]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX_CHARACTER = r"[\p{L}\p{M}\p{N}._%+-]"
 
@@ -42,8 +51,8 @@ class _Format:
 
 
 def _number(pattern: str) -> str:
-    """Match a number only where it is no part of a word, a decimal fraction or a longer number."""
-    return rf"(?=[\d(+])(?<![0-9A-Za-z]|\d\.)(?:{pattern})(?!\d|\.\d)"
+    """Match a value only where it is no part of a decimal fraction or a longer number."""
+    return rf"(?=[\dA-Z(+])(?<!\d\.)(?:{pattern})(?!\d|\.\d)"
 
 
 def _place(value: Column, *ranges: tuple[int, int]) -> Column:
@@ -92,6 +101,30 @@ def _write_card(card: Column, body: Column) -> Column:
     return _with_digits(card, F.concat(body, check))
 
 
+def _iban_pattern() -> str:
+    layouts = (rf"(?:{codes})\d\d(?: ?{_IBAN_CHARACTER}){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(layouts)})(?![0-9A-Za-z])"
+
+
+def _iban_values(text: Column) -> Column:
+    """Read digits as 0 to 9 and letters as 10 to 35."""
+    characters = F.regexp_extract_all(text, F.lit(_IBAN_CHARACTER), 0)
+    return F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+
+
+def _account(iban: Column) -> Column:
+    return _iban_values(F.substr(iban, F.lit(5)))
+
+
+def _write_iban(iban: Column, account: Column) -> Column:
+    """The country stays, and the two check digits are made to fit the account (ISO 7064, modulo 97)."""
+    country = _iban_values(F.substring(iban, 1, 2))
+    checked = F.concat(account, country, F.lit([0, 0]))
+    rest = F.aggregate(checked, F.lit(0), lambda left, n: (left * F.when(n < 10, 10).otherwise(100) + n) % 97)
+    values = F.concat(country, _numbers(F.format_string("%02d", 98 - rest)), account).cast("array<string>")
+    return _interleaved(F.split(iban, _IBAN_CHARACTER), F.transform(values, lambda value: F.conv(value, 10, 36)))
+
+
 def _phone_digits(phone: Column) -> Column:
     """The digits with their country code, which is 1 where none is written."""
     has_no_code = ~phone.startswith("+") & (F.length(_digits(phone)) == 10)
@@ -121,11 +154,14 @@ def _social_security_places(number: Column) -> Column:
     return F.array(_place(area, (1, 665), (667, 899)), _place(group, (1, 99)), _place(serial, (1, 9999)))
 
 
-def _date_format(pattern: str, order: str, layout: str) -> _Format:
+def _date_format(pattern: str, order: str, layout: str, month_names: Sequence[str] = ()) -> _Format:
     """Describe dates whose year, month and day stand in the given order, such as 'dmy'."""
 
     def day_number(text: Column) -> Column:
-        year, month, day = (_numbers(text, r"\d+")[order.index(part)] for part in "ymd")
+        parts = F.regexp_extract_all(text, F.lit(r"\w+"), 0)
+        year, month, day = (parts[order.index(part)] for part in "ymd")
+        month = F.array_position(F.lit(month_names), month) if month_names else month
+        year, month, day = (part.cast("int") for part in (year, month, day))
         return F.datediff(F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date"), F.lit(_FIRST_DAY))
 
     def places(number: Column) -> Column:
@@ -134,7 +170,8 @@ def _date_format(pattern: str, order: str, layout: str) -> _Format:
 
     def write(text: Column, values: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY), values[0] * _DAYS_PER_PERIOD + values[1])
-        parts = {"y": F.year(day), "m": F.month(day), "d": F.day(day)}
+        month = F.element_at(F.lit(month_names), F.month(day)) if month_names else F.month(day)
+        parts = {"y": F.year(day), "m": month, "d": F.day(day)}
         return F.format_string(layout, *(parts[part] for part in order))
 
     def is_valid(text: Column) -> Column:
@@ -143,6 +180,18 @@ def _date_format(pattern: str, order: str, layout: str) -> _Format:
     return _Format("date", _number(pattern), is_valid, lambda text: let(day_number(text), places), write)
 
 
+def _named_date_formats(month_names: Sequence[str]) -> list[_Format]:
+    month, year = f"(?:{'|'.join(month_names)})", r"(?:19|20)\d\d"
+    return [
+        _date_format(rf"\d{{1,2}} {month} {year}", "dmy", "%d %s %04d", month_names),
+        _date_format(rf"{month} \d{{1,2}}, {year}", "mdy", "%s %d, %04d", month_names),
+    ]
+
+
+def _slashed_date_format(day_first: bool) -> _Format:
+    return _date_format(r"\d{1,2}/\d{1,2}/\d{4}", "dmy" if day_first else "mdy", "%02d/%02d/%04d")
+
+
 def _mailbox_places(address: Column) -> Column:
     """Only characters of an alphabet are places."""
     letters = F.regexp_extract_all(F.substring_index(address, "@", 1), F.lit(_any_letter()), 0)
@@ -185,6 +234,13 @@ _FORMATS = (
         _card_places,
         _write_card,
     ),
+    _Format(
+        "iban",
+        _iban_pattern(),
+        lambda iban: _write_iban(iban, _account(iban)) == iban,
+        lambda iban: F.transform(_account(iban), lambda value: _place(value, (0, 9), (10, 35))),
+        _write_iban,
+    ),
     _Format(
         "social_security",
         _number(r"\d{3}-\d{2}-\d{4}"),
@@ -200,19 +256,21 @@ _FORMATS = (
         lambda address, values: _joined(values, "."),
     ),
     _date_format(r"\d{4}-\d{2}-\d{2}", "ymd", "%04d-%02d-%02d"),
-    _date_format(r"\d{1,2}/\d{1,2}/\d{4}", "mdy", "%02d/%02d/%04d"),
+    _date_format(r"\d{4}/\d{2}/\d{2}", "ymd", "%04d/%02d/%02d"),
     _date_format(r"\d{1,2}\.\d{1,2}\.\d{4}", "dmy", "%02d.%02d.%04d"),
+    *_named_date_formats(_MONTHS),
+    *_named_date_formats([month[:3] for month in _MONTHS]),
 )
 
 KINDS = tuple(dict.fromkeys(form.kind for form in _FORMATS))
 
 
-def _feistel(places: Column, key: str, direction: int) -> Column:
+def _feistel(places: Column, key: Column, direction: int) -> Column:
     """Give the places' values after the permutation, or after its inverse if ``direction`` is -1."""
 
     def one_round(state: Column, number: Column) -> Column:
         resting = F.filter(state, lambda _, index: index % 2 != number % 2)
-        digest = F.sha2(F.concat_ws("|", F.lit(key), number, F.size(state), _joined(resting, ","), F.lit(key)), 256)
+        digest = F.sha2(F.concat_ws("|", key, number, F.size(state), _joined(resting, ","), key), 256)
 
         def moved(seed: Column, value: Column, index: Column) -> Column:
             size = places[index]["size"]
@@ -229,21 +287,30 @@ def _feistel(places: Column, key: str, direction: int) -> Column:
 def _replacement(found: Column, formats: Sequence[_Format], secret: str, direction: int) -> Column:
     """Give (``kind``, ``value``) for a match; one that fails validation keeps its text and has no kind."""
 
-    def as_format(form: _Format) -> Column:
-        key = hashlib.sha256(f"{form.kind}:{secret}".encode()).hexdigest()
-        permuted = let(form.places(found), partial(_feistel, key=key, direction=direction))
-        written = F.struct(F.lit(form.kind).alias("kind"), let(permuted, partial(form.write, found)).alias("value"))
-        return F.when(found.rlike(rf"\A(?:{form.pattern})\z"), F.when(form.is_valid(found), written))
+    def key_of(form: _Format) -> Column:
+        return F.lit(hashlib.sha256(f"{form.kind}:{secret}".encode()).hexdigest())
+
+    def replaced(number: Column) -> Column:
+        def by_format(part: Callable[[_Format], Column]) -> Column:
+            return F.coalesce(*(F.when(number == index, part(form)) for index, form in enumerate(formats)))
+
+        permute = partial(_feistel, key=by_format(key_of), direction=direction)
+        permuted = let(by_format(lambda form: form.places(found)), permute)
+        written = let(permuted, lambda values: by_format(lambda form: form.write(found, values)))
+        kind = by_format(lambda form: F.lit(form.kind))
+        return F.struct(kind.alias("kind"), F.when(number.isNull(), found).otherwise(written).alias("value"))
 
-    unchanged = F.struct(F.lit(None).cast("string").alias("kind"), found.alias("value"))
-    return F.coalesce(*map(as_format, formats), unchanged)
+    def if_fitting(index: int, form: _Format) -> Column:
+        return F.when(found.rlike(rf"\A(?:{form.pattern})\z"), F.when(form.is_valid(found), index))
 
+    return let(F.coalesce(*(if_fitting(index, form) for index, form in enumerate(formats))), replaced)
 
-def _rewrite(docs: DataFrame, secret: str, kinds: Sequence[str], direction: int) -> DataFrame:
+
+def _rewrite(docs: DataFrame, secret: str, kinds: Sequence[str], day_first: bool, direction: int) -> DataFrame:
     if not secret or not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"A secret and some of these kinds are needed: {', '.join(KINDS)}")
-    formats = [form for form in _FORMATS if form.kind in kinds]
-    pattern = "|".join(form.pattern for form in formats)
+    formats = [form for form in (*_FORMATS, _slashed_date_format(day_first)) if form.kind in kinds]
+    pattern = f"(?<![0-9A-Za-z])(?:{'|'.join(form.pattern for form in formats)})"
     text = F.col("text")
 
     def outcome(new_text: Column, pseudonyms: Column) -> Column:
@@ -261,19 +328,22 @@ def _rewrite(docs: DataFrame, secret: str, kinds: Sequence[str], direction: int)
     return own.restore(worked.withColumn("text", F.col("new_text")), "text", "pseudonyms")
 
 
-def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] = KINDS) -> DataFrame:
+def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] = KINDS, day_first: bool = False) -> DataFrame:
     """Rewrite ``text`` with pseudonyms, and list them in order in ``pseudonyms`` (``kind``, ``value``).
 
-    Only valid values change: cards that pass the Luhn check, assignable social security numbers, IPv4 addresses,
-    real days of 1900 to 2099, phone numbers and the mailbox part of e-mail addresses. Separators and lengths
-    stay, except that days and months get two digits. As in any permutation, a value with very few possibilities,
+    Only valid values change: cards and IBANs with the right check digits, assignable social security numbers, IPv4
+    addresses, real days of 1900 to 2099, phone numbers and the mailbox part of e-mail addresses. Months may have
+    English names, and 3/4/2001 is in March unless ``day_first`` is set.
+
+    Separators and lengths stay, except in dates: days and months get two digits, but a day beside a month's name
+    gets no leading zero, and 'May' counts as a full name. As in any permutation, a value with very few possibilities,
     such as a mailbox of one letter, can draw itself. The plan holds keys, so guard event logs like the secret.
 
     Every row stays, repeats too. Null and empty texts come back as they are, with an empty list.
     """
-    return _rewrite(docs, secret, kinds, 1)
+    return _rewrite(docs, secret, kinds, day_first, 1)
 
 
-def reidentify(docs: DataFrame, secret: str, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Undo :func:`pseudonymize`, given the same secret and kinds."""
-    return _rewrite(docs, secret, kinds, -1).drop("pseudonyms")
+def reidentify(docs: DataFrame, secret: str, kinds: Sequence[str] = KINDS, day_first: bool = False) -> DataFrame:
+    """Undo :func:`pseudonymize`, given the same secret and settings."""
+    return _rewrite(docs, secret, kinds, day_first, -1).drop("pseudonyms")

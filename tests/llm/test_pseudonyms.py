@@ -16,9 +16,12 @@ VALUES = {
     "+1 (415) 555-0132": "phone",
     "415-555-0132": "phone",
     "+44 20 7946 0958": "phone",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "GB82WEST12345698765432": "iban",
     "219-09-9999": "social_security",
     "192.0.2.44": "ip_address",
     "2020-02-29": "date",
+    "1984/11/05": "date",
     "12/31/1999": "date",
     "01.07.1950": "date",
     "Zoë.Miller+42@mail.example.org": "email",
@@ -38,6 +41,11 @@ def passes_luhn(card):
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def is_iban(text):
+    compact = text.replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+
+
 def test_every_kind_changes_within_its_format_and_comes_back(table):
     docs = table(DOCS, *((number, f"See ({value}), or {value}.") for number, value in enumerate(VALUES)))
     result = pseudonymize(docs, "made-up secret")
@@ -48,12 +56,14 @@ def test_every_kind_changes_within_its_format_and_comes_back(table):
         assert first["value"] != value and shape(first["value"]) == shape(value)
         assert row["text"] == "See ({0}), or {0}.".format(first["value"])
         assert kind != "card" or passes_luhn(first["value"]) and first["value"][0] == value[0]
+        assert kind != "iban" or is_iban(first["value"]) and first["value"][:2] == value[:2]
     assert_rows(reidentify(result, "made-up secret"), rows(docs))
 
 
 def test_values_that_fail_validation_stay(table):
     texts = ["4111111111111112", "666-12-3456", "300.1.1.1", "1.2.3.4.5", "2019-02-29", "13/01/2020", "1850-01-01"]
     texts += ["0.4111111111111111", "left-pad@1.3.0", "+49 12", "order 12345"]
+    texts += ["GB83WEST12345698765432", "DE89 3704 0044", "31 April 2020", "Feb 29, 2019", "x2020-01-01", "May 2020"]
     assert rewritten(table, texts) == texts
 
 
@@ -66,6 +76,17 @@ def test_spellings_of_one_value_stay_linked(table):
     assert rewritten(table, texts[:1], "another made-up secret") != [card]
 
 
+def test_dates_stay_linked_whether_their_month_is_named_or_comes_second(table):
+    def spellings(day):
+        return f"{day}; {day.day} {day:%B %Y}; {day:%B} {day.day}, {day.year}; {day.day} {day:%b %Y}; {day:%d/%m/%Y}"
+
+    docs = table(DOCS, (1, spellings(date(1987, 12, 25))))
+    result = pseudonymize(docs, "made-up secret", day_first=True)
+    ((text,),) = rows(result, "text")
+    assert text == spellings(date.fromisoformat(text[:10])) and not text.startswith("1987-12-25")
+    assert_rows(reidentify(result, "made-up secret", day_first=True), rows(docs))
+
+
 def test_a_whole_format_is_permuted(table):
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
     found = rewritten(table, [" ".join(addresses)])[0].split()
