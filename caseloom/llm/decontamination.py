@@ -1,8 +1,9 @@
 """Finding documents that hold a benchmark item, word for word or reworded.
 
 Every passage of every document is placed in a latent semantic space and compared with the benchmark's passages
-by cosine. Where one is close, the words around it are aligned with the item, and the longest common
-subsequence decides, helped by whether the item's answer is there too.
+by cosine. The search is generous, since a short item or an excerpt fills only a part of a passage. Where two
+close passages really share several terms, the words around them are aligned with the item, and the longest
+common subsequence decides, helped by whether the item's answer is there too.
 """
 
 from collections import defaultdict
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.frames import ROW_BYTES, OwnColumns, broadcast_if_few, map_texts, or_empty
-from caseloom.llm.latent_space import N_DIMENSIONS, SAMPLE_WORDS, STRIDE, Passages, fit_term_vectors
-from caseloom.llm.words import Ragged, hashed_words
+from caseloom.llm.latent_space import N_DIMENSIONS, SAMPLE_WORDS, STRIDE, Passages, count_shared_terms, fit_term_vectors
+from caseloom.llm.words import WORD_PATTERN, Ragged, hashed_words
 from caseloom.operators.joins import left_join
 from caseloom.operators.ordering import OrderedRows
 from caseloom.sources.workspace import literal_table, spool
@@ -26,6 +27,7 @@ from caseloom.sources.workspace import literal_table, spool
 _HITS = "doc_id long, text_hash long, item_id long, overlap double, answer_found boolean, cosine double, word long"
 _HIT_TYPES = (pa.int64(), pa.float64(), pa.bool_(), pa.float64(), pa.int64())
 _COSINES_AT_ONCE = 2**20
+_PAIRS_AT_ONCE = 2**11
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,13 @@ class Evidence:
     At least ``min_words`` of the item's words must stand there in order, within one and a half times its length.
     They must also be ``min_overlap`` of the item, or ``min_overlap_with_answer`` if the answer is near, or include
     ``min_run`` words in a row. Where an item has no answer, its last ``closing_words`` stand in for it.
+
+    That is checked wherever a passage reaches ``min_cosine`` with one of the item's, and holds ``min_shared_terms``
+    of that one's distinct terms, or three quarters of them if that is less.
     """
 
-    min_cosine: float = 0.65
+    min_cosine: float = 0.45
+    min_shared_terms: int = 7
     min_words: int = 8
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.45
@@ -103,6 +109,9 @@ class _Search:
         self._words, self._answers = hashed_words(items["text"]), hashed_words(items["answer"])
         passages = Passages.of(self._words)
         self._sought, self._item_of = passages.directions(term_vectors).T.copy(), passages.text
+        self._sought_terms = passages.terms.astype(np.int32)
+        n_terms = count_shared_terms(self._sought_terms, self._sought_terms)
+        self._min_shared = np.minimum(evidence.min_shared_terms, 3 * n_terms // 4)
         self._term_vectors, self._evidence = term_vectors, evidence
         self._prepared: dict[int, Item] = {}
 
@@ -112,16 +121,25 @@ class _Search:
             self._prepared[number] = Item(words, answer, self._evidence)
         return self._prepared[number]
 
-    def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int, float]]:
-        """Yield (text, item, first word, cosine) for the passages that are close to one of an item."""
-        passages = Passages.of(words)
+    def _close_pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield bounded arrays of (passage, sought passage, cosine) that together hold all close pairs."""
         directions = passages.directions(self._term_vectors)
         step = max(1, _COSINES_AT_ONCE // max(1, len(self._item_of)))
         for first in range(0, len(directions), step):
             cosines = directions[first : first + step] @ self._sought
-            close, sought = np.divmod(np.flatnonzero(cosines >= self._evidence.min_cosine), cosines.shape[1])
-            found = passages.text[first + close], self._item_of[sought], passages.start[first + close]
-            yield from zip(*(values.tolist() for values in (*found, cosines[close, sought])))
+            cells = np.flatnonzero(cosines >= self._evidence.min_cosine)
+            for start in range(0, len(cells), _PAIRS_AT_ONCE):
+                close, sought = np.divmod(cells[start : start + _PAIRS_AT_ONCE], cosines.shape[1])
+                yield first + close, sought, cosines[close, sought]
+
+    def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int, float]]:
+        """Yield (text, item, first word, cosine) for the close passages that share enough terms with an item's."""
+        passages = Passages.of(words)
+        terms = passages.terms.astype(np.int32)
+        for close, sought, cosines in self._close_pairs(passages):
+            is_real = count_shared_terms(terms[close], self._sought_terms[sought]) >= self._min_shared[sought]
+            found = passages.text[close], self._item_of[sought], passages.start[close], cosines
+            yield from zip(*(values[is_real].tolist() for values in found))
 
     def hits(self, texts: pa.Array) -> Iterator[tuple[int, Hit]]:
         """Yield the verified leaks with the numbers of their texts. Adjacent candidates are verified together."""
@@ -181,7 +199,7 @@ def find_leaks(
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), "text", or_empty(answer).alias("answer"))
-    long_enough = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{Nd}&&[^\x80-\xBF]]+")) >= max(evidence.min_words, 1)
+    long_enough = F.regexp_count("text", F.lit(WORD_PATTERN)) >= max(evidence.min_words, 1)
     items = spool(items.where(long_enough).distinct().withColumn("number", F.monotonically_increasing_id()))
     if items.isEmpty():
         return literal_table(docs.sparkSession, [], _HITS)

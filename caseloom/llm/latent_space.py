@@ -77,6 +77,13 @@ class Passages(NamedTuple):
         return sums
 
 
+def count_shared_terms(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Count the distinct terms that each row of ``one`` has in common with the same row of ``other``."""
+    # With the side in the lowest bit, a shared term is a pair of sorted neighbours that differ in that bit alone.
+    marked = np.sort(np.hstack([2 * one, 2 * other + (other < N_TERMS)]), axis=1)
+    return np.count_nonzero(marked[:, 1:] ^ marked[:, :-1] == 1, axis=1)
+
+
 def _terms(words: Ragged) -> np.ndarray:
     return (words.values & np.uint64(N_TERMS - 1)).view(np.int64)
 

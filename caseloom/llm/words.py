@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# A word as :func:`hashed_words` finds it, for counting words in SQL.
+WORD_PATTERN = r"[\u4000-\u9FFF]|[\p{L}\p{M}\p{Nd}&&[^\x80-\xBF\u4000-\u9FFF]]+"
+
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _FIRST_BYTES = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], dtype=np.uint64)
 
@@ -64,7 +67,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 def hashed_words(texts: pa.Array, keep_punctuation: bool = False) -> Ragged:
     """Give the 64-bit hashes of each text's lower-cased words.
 
-    Words are runs of letters and digits or, with ``keep_punctuation``, of anything above U+0020.
+    Words are runs of letters and digits, and each Chinese or Japanese ideograph is a word of its own. With
+    ``keep_punctuation`` they are simply runs of anything above U+0020.
     """
     lowered = pc.utf8_lower(texts.cast(pa.large_string()))
     closed = pc.binary_join_element_wise(lowered, *(pa.scalar(text, pa.large_string()) for text in ("", " ")))
@@ -74,6 +78,9 @@ def hashed_words(texts: pa.Array, keep_punctuation: bool = False) -> Ragged:
 
     in_word = data > 0x20 if keep_punctuation else _letters_and_digits(data)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    if not keep_punctuation:
+        cuts = np.repeat(_around_ideographs(data, in_word), 2)
+        edges = np.insert(edges, np.searchsorted(edges, cuts), cuts)
     starts = edges[::2].copy()
     return Ragged(_hashes(data, starts, edges[1::2] - starts), np.searchsorted(starts, text_starts))
 
@@ -88,6 +95,13 @@ def _letters_and_digits(data: np.ndarray) -> np.ndarray:
     return in_word
 
 
+def _around_ideographs(data: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """Give the places within runs of letters at which a character of U+4000 to U+9FFF begins or ends."""
+    first_bytes = np.flatnonzero((data >= 0xE4) & (data <= 0xE9))
+    places = np.union1d(first_bytes, first_bytes + 3)
+    return places[in_word[places - 1] & in_word[places]]
+
+
 def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash stretches of bytes, eight bytes at a time. ``data`` ends in eight spare bytes."""
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

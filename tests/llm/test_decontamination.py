@@ -11,12 +11,13 @@ from hypothesis import strategies as st
 from caseloom.llm.decontamination import Evidence, Item, find_leaks, flag_contamination
 from caseloom.llm.frames import read_table
 from caseloom.llm.jobs import contamination_flags
-from caseloom.llm.latent_space import N_TERMS, Passages, singular_vectors
+from caseloom.llm.latent_space import N_TERMS, Passages, count_shared_terms, singular_vectors
 from caseloom.llm.words import hashed_words
 from tests.llm.support import DOCS, LONG_TEXT, ODD_ROWS, edited, prose, with_clashes
 from tests.support import assert_rows, rows
 
 ITEMS = "item_id long, text string"
+TERMS = st.sampled_from([0, 1, 2, 3, N_TERMS - 1, N_TERMS])
 
 
 @given(st.lists(st.integers(0, 4), min_size=1), st.lists(st.integers(0, 5)))
@@ -29,6 +30,11 @@ def test_common_subsequence_matches_the_full_table(item, words):
     assert Item(item, [], Evidence()).common_subsequence(words) == row[-1]
 
 
+@given(st.lists(TERMS, min_size=1), st.lists(TERMS, min_size=1))
+def test_shared_terms_count_once_and_gaps_never(one, other):
+    assert count_shared_terms(np.array([one]), np.array([other])) == len(set(one) & set(other) - {N_TERMS})
+
+
 def test_randomised_svd_captures_what_the_exact_one_does(table):
     texts = [prose(number % 12, 40 + number) for number in range(60)]
     terms = Passages.of(hashed_words(pa.array(texts))).terms
@@ -55,6 +61,26 @@ def test_retrieval_finds_what_aligning_every_pair_finds(table):
     assert found <= expected and len(found) >= 0.97 * len(expected)
 
 
+def test_short_items_and_excerpts_are_found_amid_other_text(table):
+    chance = random.Random(0)
+    items = [prose(("item", number), 8 + number % 8 if number % 2 else 60) for number in range(400)]
+    quotes = [item.split()[0 if number % 2 else chance.randrange(47) :][:13] for number, item in enumerate(items)]
+    texts = [f"{prose(n, 32 + n % 17)} {' '.join(quote)} {prose(-n - 1, 200)}" for n, quote in enumerate(quotes)]
+    hits = find_leaks(table(DOCS, *enumerate(texts)), table(ITEMS, *enumerate(items)))
+    found = set(rows(hits, "doc_id", "item_id"))
+    assert all(doc == item for doc, item in found) and len(found) >= 0.99 * len(items)
+
+
+def test_items_without_spaces_are_found(table):
+    def ideographs(seed, length):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5600), k=length)))
+
+    item = ideographs(0, 40)
+    quotes = [item, f"{item[:10]}，{ideographs(1, 3)}{item[12:22]}的{item[24:35]}", item[:6], ""]
+    texts = [f"{ideographs(10 + n, 300)}{quote}{ideographs(20 + n, 300)}" for n, quote in enumerate(quotes)]
+    assert set(rows(find_leaks(table(DOCS, *enumerate(texts)), table(ITEMS, (1, item))), "doc_id")) == {(0,), (1,)}
+
+
 def test_answers_runs_and_odd_rows(table):
     question, essay = prose("question", 20).split(), prose("essay", 200).split()
     half = " ".join(word if place % 4 < 2 else "other" for place, word in enumerate(question))

@@ -6,12 +6,12 @@ from hypothesis import strategies as st
 
 from caseloom.llm.words import hashed_words
 
-PIECES = st.sampled_from(["a", "A", "É", "é", "7", "語", "eighteen", " ", "\n", ".", "_", "\xa0", "—", "。"])
+PIECES = st.sampled_from(["a", "A", "É", "é", "7", "語", "の", "eighteen", " ", "\n", ".", "_", "\xa0", "—", "。"])
 
 
 @given(st.lists(st.lists(PIECES).map("".join)), st.booleans())
 def test_equal_words_and_only_those_get_equal_hashes(texts, keep_punctuation):
-    words = [re.findall(r"[^ \n]+" if keep_punctuation else r"[^\W_]+", text.lower()) for text in texts]
+    words = [re.findall(r"[^ \n]+" if keep_punctuation else r"語|[^\W_語]+", text.lower()) for text in texts]
     found = hashed_words(pa.array(["skipped", *texts])[1:], keep_punctuation)
     assert found.lengths.tolist() == [len(own) for own in words]
     flat = [word for own in words for word in own]
