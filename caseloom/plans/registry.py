@@ -29,6 +29,10 @@ from caseloom.sources.workspace import spool
 SOURCES = (OSE, RMS, PDX, GCT, SOLID)
 SOURCE_NAMES = [source.name for source in (CORE, *SOURCES)]
 
+# A release has no stage for the core, so this table beside the registry lists the core's rows that were merged.
+CORE_ROWS = "core_rows"
+ROW_ORIGIN = ["source_project", "source_row"]
+
 
 class RunDateError(ValueError):
     """A stored registry belongs to another run date than the job."""
@@ -94,6 +98,12 @@ def stored_versions(exports: Exports) -> dict[date, Version]:
     return {date.fromisoformat(version.facts["run_date"]): version for version in found if version}
 
 
+def merged_origins(registry: Version) -> DataFrame:
+    """Give ``ROW_ORIGIN`` for each row that went into a stored registry, even if its stage was rerun since."""
+    paths = (f"{registry.facts['inputs'][source.name]}/{RECORDS}.parquet" for source in SOURCES)
+    return registry.spark.read.schema(registry.schema(CORE_ROWS)).parquet(registry.table_path(CORE_ROWS), *paths)
+
+
 def registry_records(exports: Exports) -> DataFrame:
     """Give the latest stored registry if a release's folder is among the input folders, and else rebuild it."""
     if stored := stored_versions(exports):

@@ -5,29 +5,47 @@ from pyspark.sql import functions as F
 
 from caseloom.operators.columns import stack
 from caseloom.plans.core import CORE
-from caseloom.plans.registry import SOURCES, merge_records, staged_records
+from caseloom.plans.registry import (
+    CORE_ROWS,
+    ROW_ORIGIN,
+    SOURCES,
+    merge_records,
+    merged_origins,
+    staged_records,
+    stored_versions,
+)
+from caseloom.plans.stage import RECORDS
 from caseloom.sources.exports import Exports, InputFolders
 
 
+def _origins_and_registry(exports: Exports) -> tuple[DataFrame, DataFrame]:
+    stored = stored_versions(exports)
+    if stored and CORE_ROWS in (latest := stored[max(stored)]).schemas:
+        return merged_origins(latest), latest.read(RECORDS)
+    core, stages = staged_records(exports)
+    return stack(records.select(ROW_ORIGIN) for records in (core, *stages)), merge_records(core, stages)
+
+
 def reconcile_row_counts(spark: SparkSession, input_folder: InputFolders) -> DataFrame:
-    """Say, per source, how many rows were dropped, multiplied by joins and removed as repeats."""
+    """Say, per source, how many rows were dropped, multiplied by joins and removed as repeats.
+
+    If a release's folder is among the input folders, what it published is counted and nothing is rebuilt. The
+    rows of patients who had withdrawn, and rows that have arrived since, then count as dropped.
+    """
     exports = Exports(spark, input_folder)
-    core, stages = staged_records(exports)
+    origins, registry = _origins_and_registry(exports)
     received = stack(
         exports.as_delivered(source.export).selectExpr(f"'{source.name}' AS source_project", "count(*) AS n_input")
         for source in (CORE, *SOURCES)
     )
     staged = (
-        stack(records.select("source_project", "source_row") for records in (core, *stages))
-        .groupBy("source_project", "source_row")
+        origins.groupBy(ROW_ORIGIN)
         .count()
         .groupBy("source_project")
         .agg(F.count("*").alias("n_kept"), F.sum("count").alias("n_stage"), F.max("count").alias("max_fanout"))
     )
-    published = (
-        merge_records(core, stages)
-        .groupBy("source_project")
-        .agg(F.count("*").alias("n_registry"), F.count_if(F.isnull("system_patient_id")).alias("n_without_id"))
+    published = registry.groupBy("source_project").agg(
+        F.count("*").alias("n_registry"), F.count_if(F.isnull("system_patient_id")).alias("n_without_id")
     )
     counts = received.join(staged, "source_project", "left").join(published, "source_project", "left").fillna(0)
     return counts.selectExpr(

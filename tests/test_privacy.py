@@ -13,6 +13,7 @@ from caseloom.plans.stage import Release
 from caseloom.plans.withdrawn import RETIRED
 from caseloom.privacy.consent import withdraw_patients
 from caseloom.privacy.public_edition import GIVEN_UP_IN_TURN, OUTCOMES, PROFILE, deidentify_registry
+from caseloom.quality.reconciliation import reconcile_row_counts
 from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports
 from tests.brute_force import components
@@ -47,6 +48,8 @@ def test_withdrawn_patients_leave_for_good_and_their_ids_are_retired(spark, tmp_
     left = {record for stage in STAGES for (record,) in rows(release.records(stage), "record_id")}
     assert left == {"HOME_3", "EXT_1", "REG_GCT_a"}
     assert rows(release.output("registry").current().read("core_unreadable"), "bad_value") == [("<1",)]
+    counts = reconcile_row_counts(spark, [release.path, inputs]).where("n_input > 0")
+    assert rows(counts, "source_project", "n_dropped", "n_repeats") == [("core", 2, 0), ("gct", 1, 0), ("ose", 1, 0)]
 
     kept = [("EXT_1", "REG_P000005"), ("HOME_3", "REG_P000003"), ("REG_GCT_a", "REG_P000006")]
     assert rows(export_registry_csv(spark, inputs, store), "record_id", "system_patient_id") == kept

@@ -16,6 +16,7 @@ from caseloom.plans.registry import SOURCES, RunDateError, registry_records
 from caseloom.plans.release import STAGES, merge_release, resume_release, run_release, stored_stages
 from caseloom.plans.solid import harmonize_solid
 from caseloom.plans.stage import RECORDS, Release
+from caseloom.quality import reconciliation
 from caseloom.settings import RUN_DATE
 from caseloom.sources.csv_files import write_csv
 from caseloom.sources.exports import Exports
@@ -152,3 +153,9 @@ def test_one_fixed_path_leads_to_the_current_export(spark, tmp_path):
 def test_a_registry_of_another_run_date_is_not_exported(spark, tmp_path):
     with pytest.raises(RunDateError, match="2025-01-15"):
         export_registry_csv(spark, write_registry(spark, tmp_path, []), str(tmp_path), date(2030, 1, 1))
+
+
+def test_a_stored_release_is_reconciled_without_a_rebuild(spark, messy_folder, messy_release, monkeypatch):
+    rebuilt = rows(reconciliation.reconcile_row_counts(spark, messy_folder))
+    monkeypatch.delattr(reconciliation, "staged_records")
+    assert_rows(reconciliation.reconcile_row_counts(spark, [messy_release.path, messy_folder]), rebuilt)
