@@ -1,15 +1,19 @@
 """Finding documents that hold a benchmark item, word for word or reworded.
 
 Every passage of every document is placed in a latent semantic space and compared with the benchmark's passages
-by cosine. The search is generous, since a short item or an excerpt fills only a part of a passage. Where two
-close passages really share several terms, the words around them are aligned with the item, and the longest
-common subsequence decides, helped by whether the item's answer is there too.
+by cosine. Where two close passages really share several terms, the words around them are aligned with the item,
+and the longest common subsequence decides, helped by whether the item's answer is there too.
+
+A short item or an excerpt fills too little of a passage for the cosine to be relied on. So exact lookups send
+further places to the same alignment. Every leak holds a long run of the item's words, or its answer, or several
+of its rarest words close together, and all three are looked up.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.frames import ROW_BYTES, OwnColumns, broadcast_if_few, map_texts, or_empty
-from caseloom.llm.latent_space import N_DIMENSIONS, SAMPLE_WORDS, STRIDE, Passages, count_shared_terms, fit_term_vectors
-from caseloom.llm.words import WORD_PATTERN, Ragged, hashed_words
+from caseloom.llm.key_index import KeyIndex, heads, run_hashes, runs_of
+from caseloom.llm.latent_space import (
+    N_DIMENSIONS,
+    SAMPLE_WORDS,
+    STRIDE,
+    Passages,
+    count_shared_terms,
+    fit_term_vectors,
+    rarest_first,
+)
+from caseloom.llm.words import WORD_PATTERN, Ragged, hashed_words, offsets_of
 from caseloom.operators.joins import left_join
 from caseloom.operators.ordering import OrderedRows
 from caseloom.sources.workspace import literal_table, spool
@@ -28,6 +41,7 @@ _HITS = "doc_id long, text_hash long, item_id long, overlap double, answer_found
 _HIT_TYPES = (pa.int64(), pa.float64(), pa.bool_(), pa.float64(), pa.int64())
 _COSINES_AT_ONCE = 2**20
 _PAIRS_AT_ONCE = 2**11
+_NO_COSINE = -np.inf
 
 
 @dataclass(frozen=True)
@@ -39,7 +53,8 @@ class Evidence:
     ``min_run`` words in a row. Where an item has no answer, its last ``closing_words`` stand in for it.
 
     That is checked wherever a passage reaches ``min_cosine`` with one of the item's, and holds ``min_shared_terms``
-    of that one's distinct terms, or three quarters of them if that is less.
+    of that one's distinct terms, or three quarters of them if that is less. It is also checked wherever the exact
+    lookups show that it may hold, whatever the cosine.
     """
 
     min_cosine: float = 0.45
@@ -52,12 +67,12 @@ class Evidence:
 
 
 class Hit(NamedTuple):
-    """A leak of one item, near the ``word``-th word of a text."""
+    """A leak of one item, near the ``word``-th word of a text. It has no ``cosine`` if only a lookup led to it."""
 
     item_id: int | None
     overlap: float
     answer_found: bool
-    cosine: float
+    cosine: float | None
     word: int
 
 
@@ -71,7 +86,8 @@ class Item:
         self._places: dict[int, int] = defaultdict(int)
         for place, word in enumerate(words):
             self._places[word] |= 1 << place
-        self.reach = 3 * len(words) // 2
+        self.reach = _reach(len(words))
+        self.margin = self.reach + len(answer)
 
     def common_subsequence(self, words: Sequence[int]) -> int:
         """Give the length of the longest common subsequence, with one bit per word of the item (Hyyrö, 2004)."""
@@ -85,14 +101,17 @@ class Item:
         """Give the overlap and whether the answer is there, if the words hold a leak."""
         needed = self._evidence
         least = max(needed.min_words, min(needed.min_run, needed.min_overlap_with_answer * self._n_words))
-        if self.common_subsequence(words) < least:
+        if (at_most := self.common_subsequence(words)) < least:
+            return None
+        has_run = not self._runs.isdisjoint(_runs(words, needed.min_run))
+        if not has_run and at_most / self._n_words < min(needed.min_overlap, needed.min_overlap_with_answer):
             return None
         starts = [place for place, word in enumerate(words) if word in self._places][:: 1 + self._n_words // 64]
         n_common = max(self.common_subsequence(words[start : start + self.reach]) for start in starts)
         answer_found = self._answer in _runs(words, len(self._answer))
         overlap = n_common / self._n_words
         is_enough = overlap >= (needed.min_overlap_with_answer if answer_found else needed.min_overlap)
-        if n_common >= needed.min_words and is_enough or self._runs & _runs(words, needed.min_run):
+        if n_common >= needed.min_words and is_enough or has_run:
             return overlap, answer_found
         return None
 
@@ -101,8 +120,40 @@ def _runs(words: Sequence[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[skipped:] for skipped in range(length))))
 
 
+def _reach(n_words: np.ndarray | int) -> np.ndarray | int:
+    return 3 * n_words // 2
+
+
+def _answer_runs(words: Ragged, answers: Ragged, length: int) -> Ragged:
+    """Give the first run of each item's answer, its own last run if it has no answer, or none if that is too short."""
+    own, given = runs_of(words, length), runs_of(answers, length)
+    is_answered = answers.lengths > 0
+    has_run = np.where(is_answered, given.lengths, own.lengths) > 0
+    places = np.where(is_answered, len(own.values) + given.offsets[:-1], own.offsets[1:] - 1)
+    return Ragged(np.concatenate([own.values, given.values])[places[has_run]], offsets_of(has_run))
+
+
+def _lookups(words: Ragged, answers: Ragged, term_vectors: np.ndarray, needed: Evidence) -> list[tuple[int, KeyIndex]]:
+    """Give indexes, each with the length of its runs, of which at least one finds a place in any leak.
+
+    A leak that may lack ``m`` of an item's words holds at least ``k`` of any ``m + k`` of them. That is so for every
+    ``k`` and every choice of words. The rarest are taken since they lead to the fewest needless alignments.
+    """
+    answer_runs = _answer_runs(words, answers, needed.closing_words)
+    lowest = min(needed.min_overlap, needed.min_overlap_with_answer)
+    overlap = np.where(answer_runs.lengths > 0, needed.min_overlap, lowest)
+    n_common = np.maximum((overlap * words.lengths).astype(np.int64), max(needed.min_words, 1))
+    n_needed = np.minimum(n_common, 3 + n_common // 5)
+    n_rare = np.where(words.lengths >= n_common, words.lengths - n_common + n_needed, 0)
+    return [
+        (needed.min_run, KeyIndex(runs_of(words, needed.min_run))),
+        (needed.closing_words, KeyIndex(answer_runs)),
+        (1, KeyIndex(runs_of(heads(rarest_first(words, term_vectors), n_rare), 1), n_needed, _reach(words.lengths))),
+    ]
+
+
 class _Search:
-    """One block of the benchmark, placed in the latent space."""
+    """One block of the benchmark, placed in the latent space and indexed for exact lookups."""
 
     def __init__(self, items: pa.RecordBatch, term_vectors: np.ndarray, evidence: Evidence) -> None:
         self._ids = items["item_id"].to_pylist()
@@ -112,6 +163,7 @@ class _Search:
         self._sought_terms = passages.terms.astype(np.int32)
         n_terms = count_shared_terms(self._sought_terms, self._sought_terms)
         self._min_shared = np.minimum(evidence.min_shared_terms, 3 * n_terms // 4)
+        self._lookups = _lookups(self._words, self._answers, term_vectors, evidence)
         self._term_vectors, self._evidence = term_vectors, evidence
         self._prepared: dict[int, Item] = {}
 
@@ -141,10 +193,18 @@ class _Search:
             found = passages.text[close], self._item_of[sought], passages.start[close], cosines
             yield from zip(*(values[is_real].tolist() for values in found))
 
+    def _looked_up(self, words: Ragged) -> Iterator[tuple[int, int, int, float]]:
+        """Yield (text, item, first word, no cosine) for the strides in which a lookup finds something of an item."""
+        for length, index in self._lookups:
+            for items, places in index.find(run_hashes(words.values, length)):
+                texts = np.searchsorted(words.offsets, places, "right") - 1
+                found = np.array([texts, items, (places - words.offsets[texts]) // STRIDE * STRIDE])
+                yield from zip(*found[:, np.diff(found, prepend=-1).any(axis=0)].tolist(), repeat(_NO_COSINE))
+
     def hits(self, texts: pa.Array) -> Iterator[tuple[int, Hit]]:
         """Yield the verified leaks with the numbers of their texts. Adjacent candidates are verified together."""
         words, stretches = hashed_words(texts), []
-        for text, item, start, cosine in sorted(self._candidates(words)):
+        for text, item, start, cosine in sorted(chain(self._candidates(words), self._looked_up(words))):
             if stretches and stretches[-1][:2] == (text, item) and start <= stretches[-1][3]:
                 _, _, first, _, best = stretches.pop()
                 stretches.append((text, item, first, start + 2 * STRIDE, max(best, cosine)))
@@ -152,8 +212,8 @@ class _Search:
                 stretches.append((text, item, start, start + 2 * STRIDE, cosine))
         for text, number, start, end, cosine in stretches:
             item = self._item(number)
-            if leak := item.leak_in(words.row(text)[max(0, start - item.reach) : end + item.reach].tolist()):
-                yield text, Hit(self._ids[number], *leak, round(cosine, 3), start)
+            if leak := item.leak_in(words.row(text)[max(0, start - item.margin) : end + item.margin].tolist()):
+                yield text, Hit(self._ids[number], *leak, None if cosine == _NO_COSINE else round(cosine, 3), start)
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -88,6 +88,12 @@ def _terms(words: Ragged) -> np.ndarray:
     return (words.values & np.uint64(N_TERMS - 1)).view(np.int64)
 
 
+def rarest_first(sought: Ragged, term_vectors: np.ndarray) -> Ragged:
+    """Sort the words of each sought text by falling IDF, which is the length of their vectors."""
+    idf = np.sqrt(np.einsum("ij,ij->i", term_vectors, term_vectors))
+    return Ragged(sought.values[np.lexsort((-idf[_terms(sought)], sought.owners))], sought.offsets)
+
+
 def _count_terms(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count, within one task, each term's texts. Two further numbers count all texts and all words."""
     counts = np.zeros(N_TERMS + 2, np.int64)

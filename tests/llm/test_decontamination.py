@@ -71,6 +71,26 @@ def test_short_items_and_excerpts_are_found_amid_other_text(table):
     assert all(doc == item for doc, item in found) and len(found) >= 0.99 * len(items)
 
 
+def test_no_quotation_is_lost_among_thousands_of_items(table):
+    items = [prose(("item", number), 8 + number % 5 if number % 2 else 60) for number in range(4000)]
+    quotes = [item.split()[0 if number % 2 else number % 47 :][:13] for number, item in enumerate(items[:600])]
+    texts = [f"{prose(n, 32 + n % 17)} {' '.join(quote)} {prose(-n - 1, 40)}" for n, quote in enumerate(quotes)]
+    hits = find_leaks(table(DOCS, *enumerate(texts)), table(ITEMS, *enumerate(items)))
+    assert set(rows(hits, "doc_id", "item_id")) == {(number, number) for number in range(600)}
+
+
+def test_lookups_find_what_aligning_every_pair_finds_whatever_the_cosine(table):
+    chance = random.Random(0)
+    items = [(n, prose(("item", n), chance.randint(8, 63)), prose(("answer", n), n % 3 * 3)) for n in range(200)]
+    leaks = [f"{edited(text, n, len(text.split()) * (n % 7) // 10)} {answer}" for n, text, answer in items]
+    texts = [f"{prose(n, n % 20)} {leak} {prose(-n - 1, n % 11)}" for n, leak in enumerate(leaks)]
+    aligned = [Item(text.split(), answer.split(), Evidence()) for _, text, answer in items]
+    words = [text.split() for text in texts]
+    expected = {(doc, n) for doc, own in enumerate(words) for n, item in enumerate(aligned) if item.leak_in(own)}
+    hits = find_leaks(table(DOCS, *enumerate(texts)), table(f"{ITEMS}, answer string", *items), Evidence(min_cosine=2))
+    assert set(rows(hits, "doc_id", "item_id")) == expected and len(expected) > 120
+
+
 def test_items_without_spaces_are_found(table):
     def ideographs(seed, length):
         return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5600), k=length)))
