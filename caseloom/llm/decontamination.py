@@ -9,6 +9,7 @@ further places to the same alignment. Every leak holds a long run of the item's
 of its rarest words close together, and all three are looked up.
 """
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -18,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.frames import ROW_BYTES, OwnColumns, broadcast_if_few, map_texts, or_empty
 from caseloom.llm.key_index import KeyIndex, heads, run_hashes, runs_of
 from caseloom.llm.latent_space import (
     N_DIMENSIONS,
+    N_TERMS,
     SAMPLE_WORDS,
     STRIDE,
     Passages,
@@ -32,7 +34,7 @@ from caseloom.llm.latent_space import (
     fit_term_vectors,
     rarest_first,
 )
-from caseloom.llm.words import WORD_PATTERN, Ragged, hashed_words, offsets_of
+from caseloom.llm.words import WORD_PATTERN, Ragged, hashed_words, offsets_of, word_bytes
 from caseloom.operators.joins import left_join
 from caseloom.operators.ordering import OrderedRows
 from caseloom.sources.workspace import literal_table, spool
@@ -42,6 +44,7 @@ _HIT_TYPES = (pa.int64(), pa.float64(), pa.bool_(), pa.float64(), pa.int64())
 _COSINES_AT_ONCE = 2**20
 _PAIRS_AT_ONCE = 2**11
 _NO_COSINE = -np.inf
+_OPENING_BYTES = 48
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,9 @@ class Evidence:
     That is checked wherever a passage reaches ``min_cosine`` with one of the item's, and holds ``min_shared_terms``
     of that one's distinct terms, or three quarters of them if that is less. It is also checked wherever the exact
     lookups show that it may hold, whatever the cosine.
+
+    Where an item's text has fewer than ``min_words``, its answer counts as a part of it. Such a text also leaks by
+    standing there letter for letter, if it has ``min_letters`` letters and digits, alone or else with its answer.
     """
 
     min_cosine: float = 0.45
@@ -64,16 +70,20 @@ class Evidence:
     min_overlap_with_answer: float = 0.45
     min_run: int = 13
     closing_words: int = 5
+    min_letters: int = 24
 
 
 class Hit(NamedTuple):
-    """A leak of one item, near the ``word``-th word of a text. It has no ``cosine`` if only a lookup led to it."""
+    """A leak of one item, near the ``word``-th word of a text.
+
+    It has no ``cosine`` if only a lookup led to it, and no ``word`` either if it was matched letter for letter.
+    """
 
     item_id: int | None
     overlap: float
     answer_found: bool
     cosine: float | None
-    word: int
+    word: int | None
 
 
 class Item:
@@ -216,9 +226,53 @@ class _Search:
                 yield text, Hit(self._ids[number], *leak, None if cosine == _NO_COSINE else round(cosine, 3), start)
 
 
+class _Literals:
+    """The items of one block that are sought letter for letter, wherever their words begin and end."""
+
+    def __init__(self, items: pa.RecordBatch) -> None:
+        items = items.filter(word_bytes(items["literal"]).lengths > 0)
+        self._ids = items["item_id"].to_pylist()
+        if self._ids:
+            self._sought, self._answers = word_bytes(items["literal"]), word_bytes(items["answer"])
+            self._length = min(int(self._sought.lengths.min()), _OPENING_BYTES)
+            self._index = KeyIndex(runs_of(heads(self._sought, np.full(len(items), self._length)), self._length))
+
+    def hits(self, texts: pa.Array) -> Iterator[tuple[int, Hit]]:
+        """Yield the first quotation of each item in each text, with the number of the text."""
+        if not self._ids:
+            return
+        letters = word_bytes(texts)
+        for numbers, places in self._index.find(run_hashes(letters.values, self._length)):
+            owners = np.searchsorted(letters.offsets, places, "right") - 1
+            for text, number in np.unique([owners, numbers], axis=1).T.tolist():
+                own, sought = letters.row(text).tobytes(), self._sought.row(number).tobytes()
+                if (place := own.find(sought)) >= 0:
+                    answer = self._answers.row(number).tobytes()
+                    margin = _reach(len(sought)) + len(answer)
+                    near = own[max(0, place - margin) : place + len(sought) + margin]
+                    yield text, Hit(self._ids[number], 1.0, answer in near, None, None)
+
+
+def _items(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    """Give each distinct item's ``text`` to align and ``literal`` to match. Either is empty if it is too short."""
+
+    def has_words(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(WORD_PATTERN)) >= max(evidence.min_words, 1)
+
+    def has_letters(text: Column) -> Column:
+        return F.length(F.array_join(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), "")) >= evidence.min_letters
+
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
+    items = benchmark.select(F.col("item_id").cast("long"), "text", or_empty(answer).alias("answer")).distinct()
+    text, whole = or_empty("text"), F.concat_ws(" ", "text", "answer")
+    aligned = F.when(has_words(text), text).when(has_words(whole), whole)
+    literal = F.when(has_words(text), "").when(has_letters(text), text).when(has_letters(whole), whole)
+    return items.select("item_id", or_empty(aligned).alias("text"), "answer", or_empty(literal).alias("literal"))
+
+
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Fetch the benchmark in blocks that are small enough to broadcast."""
-    size = F.octet_length(F.concat("text", "answer")) + F.lit(ROW_BYTES // 8)
+    size = F.octet_length(F.concat("text", "answer", "literal")) + F.lit(ROW_BYTES // 8)
     ends = OrderedRows.of(items, ["number"]).with_running_sum("end", size).rows
     numbered = spool(ends.withColumn("block", F.floor((F.col("end") - size) / block_bytes)))
     for block in range(numbered.agg(F.max("block")).first()[0] + 1):
@@ -230,9 +284,9 @@ def _search(texts: DataFrame, items: pa.RecordBatch, term_vectors: np.ndarray, e
     shared = texts.sparkSession.sparkContext.broadcast((items, term_vectors))
 
     def search(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _Search(*shared.value, evidence)
+        block, literals = _Search(*shared.value, evidence), _Literals(shared.value[0])
         for batch in slices:
-            if found := list(block.hits(batch["text"])):
+            if found := [*block.hits(batch["text"]), *literals.hits(batch["text"])]:
                 rows, hits = zip(*found)
                 keys = batch.drop_columns("text").take(list(rows))
                 yield pa.record_batch(
@@ -256,16 +310,21 @@ def find_leaks(
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. It is broadcast in blocks of ``block_bytes``,
     and the documents are scanned once per block and never shuffled. Case and punctuation are ignored.
+    A warning counts the items that are too short to be told from ordinary text, even with their answers.
     """
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), "text", or_empty(answer).alias("answer"))
-    long_enough = F.regexp_count("text", F.lit(WORD_PATTERN)) >= max(evidence.min_words, 1)
-    items = spool(items.where(long_enough).distinct().withColumn("number", F.monotonically_increasing_id()))
-    if items.isEmpty():
+    items = spool(_items(benchmark, evidence).withColumn("number", F.monotonically_increasing_id()))
+    is_aligned, is_sought = F.col("text") != "", F.concat("text", "literal") != ""
+    n_items, n_sought, n_aligned = items.agg(F.count("*"), F.count_if(is_sought), F.count_if(is_aligned)).first()
+    if n_skipped := n_items - n_sought:
+        warnings.warn(f"Skipped {n_skipped} of {n_items} benchmark items as too short to search for.", stacklevel=2)
+    if not n_sought:
         return literal_table(docs.sparkSession, [], _HITS)
-    term_vectors = fit_term_vectors(docs, items, n_dimensions, sample_words)
+    if n_aligned:
+        term_vectors = fit_term_vectors(docs, items.where(is_aligned), n_dimensions, sample_words)
+    else:
+        term_vectors = np.zeros((N_TERMS + 1, 1), np.float32)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    hits = [_search(texts, block, term_vectors, evidence) for block in _blocks(items, block_bytes)]
+    hits = [_search(texts, block, term_vectors, evidence) for block in _blocks(items.where(is_sought), block_bytes)]
     return reduce(DataFrame.union, hits)
 
 

@@ -70,12 +70,7 @@ def hashed_words(texts: pa.Array, keep_punctuation: bool = False) -> Ragged:
     Words are runs of letters and digits, and each Chinese or Japanese ideograph is a word of its own. With
     ``keep_punctuation`` they are simply runs of anything above U+0020.
     """
-    lowered = pc.utf8_lower(texts.cast(pa.large_string()))
-    closed = pc.binary_join_element_wise(lowered, *(pa.scalar(text, pa.large_string()) for text in ("", " ")))
-    text_starts = np.frombuffer(closed.buffers()[1], np.int64, len(closed) + 1)
-    data = np.zeros(text_starts[-1] + 8, np.uint8)
-    data[:-8] = np.frombuffer(closed.buffers()[2] or b"", np.uint8, text_starts[-1])
-
+    data, text_starts = _lowered_bytes(texts)
     in_word = data > 0x20 if keep_punctuation else _letters_and_digits(data)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     if not keep_punctuation:
@@ -85,6 +80,23 @@ def hashed_words(texts: pa.Array, keep_punctuation: bool = False) -> Ragged:
     return Ragged(_hashes(data, starts, edges[1::2] - starts), np.searchsorted(starts, text_starts))
 
 
+def word_bytes(texts: pa.Array) -> Ragged:
+    """Give the UTF-8 of each text's lower-cased words, with nothing between them."""
+    data, text_starts = _lowered_bytes(texts)
+    places = np.flatnonzero(_letters_and_digits(data))
+    return Ragged(data[places], np.searchsorted(places, text_starts))
+
+
+def _lowered_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give the texts' bytes, with a space after each text and eight spare bytes at the end, and where each starts."""
+    lowered = pc.utf8_lower(texts.cast(pa.large_string()))
+    closed = pc.binary_join_element_wise(lowered, *(pa.scalar(text, pa.large_string()) for text in ("", " ")))
+    text_starts = np.frombuffer(closed.buffers()[1], np.int64, len(closed) + 1)
+    data = np.zeros(text_starts[-1] + 8, np.uint8)
+    data[:-8] = np.frombuffer(closed.buffers()[2] or b"", np.uint8, text_starts[-1])
+    return data, text_starts
+
+
 def _letters_and_digits(data: np.ndarray) -> np.ndarray:
     """Outside ASCII, all counts but the signs in U+0080 to U+00BF, U+2000 to U+203F and U+3000 to U+303F."""
     in_word = _IS_WORD_BYTE.take(data)

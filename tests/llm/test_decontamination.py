@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -101,6 +102,22 @@ def test_items_without_spaces_are_found(table):
     assert set(rows(find_leaks(table(DOCS, *enumerate(texts)), table(ITEMS, (1, item))), "doc_id")) == {(0,), (1,)}
 
 
+def test_short_questions_are_sought_with_their_answers_and_the_rest_is_counted(table):
+    question, answer = "Why is the sky so very blue?", prose("answer", 30)
+    items = [(1, question, answer), (2, "Which element follows praseodymium?", "Neodymium"), (3, "Why?", "No")]
+    quotes = [f"{question} Answer: {answer}", "WHICH element follows\npraseodymium", question, "Why? No"]
+    docs = table(DOCS, *((n, f"{prose(n)} {quote} {prose(-n - 1)}") for n, quote in enumerate(quotes)))
+    with pytest.warns(UserWarning, match="Skipped 1 of 3 benchmark items"):
+        hits = find_leaks(docs, table(f"{ITEMS}, answer string", *items))
+    assert rows(hits, "doc_id", "item_id", "overlap", "answer_found") == [(0, 1, 1.0, True), (1, 2, 1.0, False)]
+
+
+def test_items_with_few_spaces_are_found_inside_longer_words(table):
+    item = "แม่น้ำสายใดยาวที่สุดในประเทศไทย และไหลผ่านจังหวัดใดบ้าง"
+    docs = table(DOCS, (10, f"คำถามคือ{item}ครับ"), (11, item[:-4]), (12, item[-4:]), (13, item), (14, None))
+    assert rows(find_leaks(docs, table(ITEMS, (1, item))), "doc_id", "item_id") == [(10, 1), (13, 1)]
+
+
 def test_answers_runs_and_odd_rows(table):
     question, essay = prose("question", 20).split(), prose("essay", 200).split()
     half = " ".join(word if place % 4 < 2 else "other" for place, word in enumerate(question))
