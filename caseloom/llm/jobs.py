@@ -96,10 +96,8 @@ def quality_verdicts(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def shard_layout(spark: SparkSession, input_folder: str) -> DataFrame:
     """Give every document its place in shards of equal bytes, with its size and a checksum instead of its text."""
-    docs = read_table(spark, input_folder, "documents").select(
-        "doc_id", "text", stored_size("text").alias("size"), F.crc32(or_empty("text")).alias("text_crc32")
-    )
-    return shard_documents(docs, N_SHARDS).selectExpr(
+    sharded = shard_documents(read_table(spark, input_folder, "documents").select("doc_id", "text"), N_SHARDS)
+    return sharded.withColumns({"size": stored_size("text"), "text_crc32": F.crc32(or_empty("text"))}).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
 

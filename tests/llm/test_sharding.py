@@ -54,6 +54,16 @@ def test_sample_documents(spark, sample_folder):
     assert_gapless(layout)
 
 
+def test_layout_describes_the_texts_that_reach_the_shards(spark, table, tmp_path, monkeypatch):
+    def damaging(docs, n_shards):
+        # The damage is made up for the test.
+        return shard_documents(docs, n_shards).withColumn("text", F.substring("text", 1, 3))
+
+    monkeypatch.setattr("caseloom.llm.jobs.shard_documents", damaging)
+    table(DOCS, (1, "abcdef")).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(shard_layout(spark, str(tmp_path)), "size", "text_crc32") == [(4, zlib.crc32(b"abc"))]
+
+
 def test_odd_rows_are_written_and_read_back(spark, table, tmp_path):
     docs = with_clashes(table(DOCS, *ODD_ROWS), "key", "size", "stretch", "slot")
     write_shards(shard_documents(docs, 8), str(tmp_path / "shards"))
