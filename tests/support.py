@@ -1,8 +1,11 @@
 """Building small inputs and comparing results."""
 
 import csv
+import io
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -122,3 +125,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert actual.columns == expected.column_names
     assert_rows(actual, rows(expected))
+
+
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """Name the columns that each shuffle of a table's plan carries."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

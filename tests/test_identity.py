@@ -7,12 +7,12 @@ import pytest
 
 from caseloom.identity.crosswalk import Crosswalk, carry_ids_across_releases
 from caseloom.identity.linkage import IDENTIFIERS, link_patient_records
-from caseloom.identity.matching import probabilistic_patient_linkage
+from caseloom.identity.matching import AGES, CODES, _meetings, probabilistic_patient_linkage
 from caseloom.sources.exports import Exports
 from caseloom.sources.files import Files
 from caseloom.sources.outputs import Output
 from tests.brute_force import components
-from tests.support import LATE, Stop, assert_rows, records, rows, stop, write_inputs, write_registry
+from tests.support import LATE, Stop, assert_rows, records, rows, shuffled_columns, stop, write_inputs, write_registry
 
 
 def test_permanent_ids_survive_stops_repeats_and_inserted_rows(spark, tmp_path, monkeypatch):
@@ -120,3 +120,13 @@ def test_no_twin_vanishes_among_ten_times_as_many_patients(spark, tmp_path):
     of_core = {row["system_patient_id"]: row for row in records(verdicts.where("other_source = 'ose'"))}
     twins = [of_core[f"core{number}"] for number in range(300)]
     assert sum(twin["partner_id"] == f"ose{number}" for number, twin in enumerate(twins)) >= 0.7 * len(twins)
+
+
+def test_the_members_of_a_block_meet_in_one_shuffle(table):
+    schema = "is_decoy boolean, source_project string, profile string, n_patients long"
+    members = table(schema, (False, "core", "a", 1), (False, "ose", "b", 2), (False, "ose", "c", 3))
+    fields = [*(f"70 AS {name}" for name in AGES), *(f"string(NULL) AS {name}" for name in CODES)]
+    meetings = _meetings(members.selectExpr("*", *fields))
+    assert [columns >= {"profile", "block"} for columns in shuffled_columns(meetings)] == [True]
+    expected = [("b", "core", "a", 1), ("c", "core", "a", 1), ("a", "ose", None, 5)]
+    assert rows(meetings, "profile", "other_source", "sole", "n_candidates") == expected
