@@ -14,13 +14,13 @@ from caseloom.functions.text import WHITE_SPACE, comparable, quoted
 from caseloom.operators.columns import stack, text_columns
 from caseloom.operators.joins import inner_join, left_join
 from caseloom.operators.mapping import apply_rules
-from caseloom.operators.spelling import similar_names
+from caseloom.operators.spelling import similar_names, with_likeness_key
 from caseloom.operators.summaries import cells
 from caseloom.plans.rms import COHORTS
 from caseloom.settings import MAX_PLAUSIBLE_AGE
 from caseloom.sources.exports import Exports, InputFolders
 from caseloom.sources.schemas import AGE_COLUMNS, REGISTRY_TABLE
-from caseloom.sources.workspace import checkpoint, literal_table
+from caseloom.sources.workspace import literal_table, spool
 
 # These say how a row came, and have no place in the registry.
 BOOKKEEPING = ("row_no", "received_at")
@@ -34,6 +34,8 @@ COMMON_SHARE = 0.1
 
 MIN_CONFIDENCE = 0.35
 
+EXAMPLES_PER_TASK = 2_000
+
 
 def _precedents(exports: Exports) -> DataFrame:
     """Give the known spellings of registry columns (with a null ``dest_value``) and of their legal codes."""
@@ -77,17 +79,36 @@ def _values(export: DataFrame) -> DataFrame:
     """
     texts = export.select(*(F.col(quoted(name)).cast("string") for name in export.columns))
     counts = cells(texts, texts.columns).toDF("source_var", "source_value").groupBy("source_var", "source_value")
-    counts = checkpoint(counts.agg(F.count("source_value").alias("n_rows")))
+    counts = spool(counts.agg(F.count("source_value").alias("n_rows")))
     total = F.greatest(F.sum("n_rows"), F.lit(1))
     is_age = read_number("source_value").between(0, MAX_PLAUSIBLE_AGE)
     ages = F.sum(F.when(is_age, F.col("n_rows")).otherwise(0)) / total
     variety = F.count("source_value") / total
     suits = F.map_from_arrays(F.lit(["Float", "String", "Code"]), F.array(ages, variety, 1 - variety))
     columns = counts.groupBy("source_var").agg(F.sum("n_rows").alias("total"), suits.alias("suits"))
-    values = inner_join(counts.dropna(), columns, "source_var").withColumn("share", F.col("n_rows") / F.col("total"))
+    values = inner_join(counts.dropna(), F.broadcast(columns), "source_var")
+    values = values.withColumn("share", F.col("n_rows") / F.col("total"))
     return stack([values, columns.withColumns({"n_rows": F.col("total"), "share": F.lit(1.0)})]).drop("total")
 
 
+def _likeness(spelled: DataFrame, precedents: DataFrame) -> DataFrame:
+    """Compare each column's name, and one of its values for each ``likeness_key``, with the precedents.
+
+    Identifiers and numbers differ mostly in trigrams that no precedent has, so one stands for many.
+    """
+    alike = spelled.groupBy("source_var", F.isnull("source_value").alias("is_name"), "likeness_key")
+    examples = alike.agg(F.min("text").alias("text"), F.sum("share").alias("share"))
+    # Each example meets many precedents, so they are spread by their number and not by their bytes.
+    stored = spool(examples)
+    spread = stored.repartition(stored.count() // EXAMPLES_PER_TASK + 1, "likeness_key")
+    return (
+        similar_names(spread, "text", F.broadcast(precedents), "spelling", keep_text=False)
+        .where("is_name = (dest_value IS NULL) OR kind = 'Code'")
+        .groupBy("source_var", "is_name", "likeness_key", "share", "dest_var", "dest_value", "kind")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+
+
 def _best(candidates: DataFrame, keys: list[str], choice: str) -> DataFrame:
     best = F.min(F.struct(-F.col("confidence"), choice, "confidence")).alias("best")
     return candidates.groupBy(*keys).agg(best).select(*keys, f"best.{choice}", "best.confidence")
@@ -99,7 +120,7 @@ def _column_scores(likeness: DataFrame) -> list[Row]:
     A name counts as much as all the cells together. A column that does not suit the target's type loses half.
     """
     pair = ["source_var", "dest_var", "kind", "suitability"]
-    closest = likeness.groupBy(*pair, "source_value", "share").agg(F.max("similarity").alias("best"))
+    closest = likeness.groupBy(*pair, "is_name", "likeness_key", "share").agg(F.max("similarity").alias("best"))
     confidence = F.expr("round(sum(share * best) / 2 * (1 + suitability) / 2, 6) AS confidence")
     return closest.groupBy(*pair).agg(confidence).drop("suitability").collect()
 
@@ -117,11 +138,13 @@ def _one_to_one(scores: list[Row]) -> list[Row]:
 def _code_choices(codes: DataFrame, likeness: DataFrame, usual: DataFrame) -> DataFrame:
     """Choose each code's value within its column's target, combining spelling and frequency."""
     code = ["source_var", "source_value", "dest_var"]
-    plain = codes.withColumn("plain", comparable("source_value"))
+    coded = codes.join(F.broadcast(usual), "dest_var", "left_semi")
+    plain = coded.withColumn("plain", comparable("source_value"))
     common = plain.groupBy("source_var", "plain").agg(F.sum("share").alias("share")).where(f"share >= {COMMON_SHARE}")
     by_frequency = inner_join(inner_join(plain.drop("share"), common, ["source_var", "plain"]), usual, "dest_var")
     closeness = F.least("share", "usual_share") / F.greatest("share", "usual_share")
-    clues = stack([likeness.dropna(), by_frequency.withColumn("similarity", FREQUENCY_WEIGHT * closeness)])
+    by_spelling = inner_join(codes.select(*code, "likeness_key"), likeness, ["source_var", "likeness_key", "dest_var"])
+    clues = stack([by_spelling, by_frequency.withColumn("similarity", FREQUENCY_WEIGHT * closeness)])
     doubt = F.product(1 - F.col("similarity"))
     scores = clues.groupBy(*code, "dest_value").agg(F.round(1 - doubt, 6).alias("confidence"))
     return left_join(codes, _best(scores.where(F.col("confidence") >= MIN_CONFIDENCE), code, "dest_value"), code)
@@ -135,23 +158,21 @@ def draft_source_mapping(spark: SparkSession, input_folder: InputFolders, export
     values of a column whose proposed target takes them as they are, such as ages and identifiers.
     """
     exports = Exports(spark, input_folder)
-    values = checkpoint(_values(exports.read_whole(export).drop(*BOOKKEEPING)))
-    names, values = values.where("source_value IS NULL"), values.drop("suits")
-    spelled = values.withColumn("text", F.coalesce("source_value", "source_var"))
-    likeness = checkpoint(
-        similar_names(spelled, "text", F.broadcast(_precedents(exports)), "spelling")
-        .where("(source_value IS NULL) = (dest_value IS NULL) OR kind = 'Code'")
-        .groupBy("source_var", "source_value", "share", "dest_var", "dest_value", "kind")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    typed = inner_join(likeness, names.select("source_var", "suits"), "source_var")
+    precedents = _precedents(exports)
+    counted = _values(exports.read_whole(export).drop(*BOOKKEEPING))
+    texts = counted.withColumn("text", F.coalesce("source_value", "source_var"))
+    spelled = spool(with_likeness_key(texts, "text", precedents, "spelling"))
+    names, values = spelled.where("source_value IS NULL"), spelled.drop("suits", "text")
+    likeness = spool(_likeness(spelled, precedents))
+    typed = inner_join(likeness, F.broadcast(names.select("source_var", "suits")), "source_var")
     scores = _column_scores(typed.withColumn("suitability", F.col("suits")[F.col("kind")]))
     chosen = _one_to_one(scores)
     targets = literal_table(spark, chosen, "source_var string, dest_var string, kind string, confidence double")
 
     column_rules = left_join(names.drop("suits"), targets.drop("kind"), "source_var")
     codes = left_join(values.where("source_value IS NOT NULL"), targets.drop("confidence"), "source_var")
-    code_rules = _code_choices(codes, likeness, _usual_shares(exports))
+    of_targets = likeness.where("NOT is_name").dropna().join(targets, ["source_var", "dest_var"], "left_semi")
+    code_rules = _code_choices(codes, of_targets, spool(_usual_shares(exports)))
     return stack([column_rules, code_rules]).selectExpr(
         *("source_var", "source_value", "dest_var", "dest_value", "n_rows", "confidence"),
         "coalesce(kind = 'Code', true) AS needs_rule",

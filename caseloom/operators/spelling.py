@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.text import comparable
+from caseloom.functions.text import comparable, sql_text
 
 
 def near_names(df: DataFrame, column: str, names: DataFrame, name: str, max_distance: int) -> DataFrame:
@@ -33,11 +33,25 @@ def trigrams(column: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(words, F.lit("(?s)(?=(.{3})).")))
 
 
-def similar_names(df: DataFrame, column: str, names: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_likeness_key(df: DataFrame, column: str, names: DataFrame, name: str) -> DataFrame:
+    """Add a ``likeness_key``, which texts share only if they are equally similar to every name of a small vocabulary.
+
+    It is a digest of the number of a text's trigrams, and of those of them that occur in the vocabulary.
+    """
+    known = [sql_text(row[0]) for row in names.select(F.explode(trigrams(name))).distinct().collect()]
+    shared = f"filter(_trigrams, trigram -> trigram IN ({', '.join(known) or 'NULL'}))"
+    key = F.expr(f"unhex(md5(size(_trigrams) || '|' || array_join(sort_array({shared}), '')))")
+    return df.withColumn("_trigrams", trigrams(column)).withColumn("likeness_key", key).drop("_trigrams")
+
+
+def similar_names(
+    df: DataFrame, column: str, names: DataFrame, name: str, within: Sequence[str] = (), keep_text: bool = True
+) -> DataFrame:
     """Pair distinct rows with the rows of a vocabulary that share trigrams, adding ``similarity``.
 
     That is the share of both texts' trigrams that they have in common: 1 for the same words. Only rows
-    that agree in the ``within`` columns are paired.
+    that agree in the ``within`` columns are paired. Where the rows are distinct without ``column``, turn
+    ``keep_text`` off, and a long text is not copied for each trigram that it shares.
     """
 
     def exploded(table: DataFrame, text: str, size: str) -> DataFrame:
@@ -45,5 +59,5 @@ def similar_names(df: DataFrame, column: str, names: DataFrame, name: str, withi
         return split.withColumn(size, F.size("_trigrams")).withColumn("_trigrams", F.explode("_trigrams"))
 
     shared = exploded(df, column, "_n_text").join(exploded(names, name, "_n_name"), [*within, "_trigrams"])
-    pairs = shared.groupBy(*shared.drop("_trigrams").columns)
+    pairs = shared.groupBy(*shared.drop("_trigrams", *([] if keep_text else [column])).columns)
     return pairs.agg(F.expr("2 * count(*) / (_n_text + _n_name) AS similarity")).drop("_n_text", "_n_name")
