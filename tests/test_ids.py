@@ -1,7 +1,7 @@
 from caseloom.functions.identifiers import IdFormat
 from caseloom.operators.duplicates import collapse_repeats, suffix_repeats, with_first_copy, with_key_count
 from caseloom.operators.ids import append_with_ids, extend_ids, id_usage
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, shuffled_columns
 
 FORMAT = IdFormat("P", 3)
 
@@ -68,3 +68,24 @@ def test_copies_point_at_their_first_row(table):
 def test_even_identical_events_collapse_to_the_label(table):
     events = table("patient string, event string", ["a", "Death"], ["a", "Death"], ["b", "Death"])
     assert_rows(collapse_repeats(events, "patient", "event", "Several"), [("a", "Several"), ("b", "Death")])
+
+
+def test_numbering_and_removing_repeats_share_one_shuffle(table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    base = table("row int, key string, id string", (0, "a", "own"))
+    added = table("row int, key string, payload string", (1, "a", "x"), (2, "a", "x"))
+    merged = append_with_ids(base, [added], "id", "key", "row", FORMAT, combine=lambda df: df.drop("row").distinct())
+    shuffles = shuffled_columns(merged.where("id != 'own'"))
+    assert sum("payload" in columns for columns in shuffles) == 1
+    assert merged.count() == 2
+
+
+def test_combined_rows_are_the_same_and_spread_under_a_hot_key(spark, table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    base = table("row long, key string, id string", (0, "0", "own"), (1, "0", None), (2, "1", None), (3, None, None))
+    added = spark.range(30_000).selectExpr("id AS row", "string(IF(id < 999, id, 0)) AS key", "id % 5000 AS payload")
+    arguments = (base, [added], "id", "key", "row", FORMAT)
+    merged = append_with_ids(*arguments, combine=lambda df: df.drop("row").distinct())
+    assert rows(merged) == rows(append_with_ids(*arguments).drop("row").distinct())
+    sizes = [row["count"] for row in merged.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()]
+    assert max(sizes) < 0.3 * sum(sizes)
