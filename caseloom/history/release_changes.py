@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.functions.identifiers import fingerprint
 from caseloom.operators.columns import stack, with_constants
 from caseloom.plans.registry import rebuilt_registry, stored_versions
 from caseloom.plans.stage import RECORDS, Release
@@ -21,10 +22,11 @@ def compare_registries(old: DataFrame, new: DataFrame) -> DataFrame:
     """Say for each source patient whether they were added, removed or changed, and whether renumbered.
 
     Both releases are counted by content in one aggregate; a patient is the same if every content of
-    theirs occurs in both.
+    theirs occurs in both. Only a fingerprint of each content is sorted and shuffled.
     """
     rows = stack([with_constants(old, is_new=False), with_constants(new, is_new=True)]).dropna(subset=PATIENT_KEY)
-    contents = rows.groupBy(*new.drop(*BOOKKEEPING).columns).agg(
+    content = fingerprint(*new.drop(*BOOKKEEPING, *PATIENT_KEY).columns).alias("content")
+    contents = rows.groupBy(*PATIENT_KEY, content).agg(
         F.expr("count_if(NOT is_new) AS in_old"),
         F.expr("count_if(is_new) AS in_new"),
         F.expr("min(system_patient_id) FILTER (WHERE NOT is_new) AS old_id"),

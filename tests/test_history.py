@@ -15,7 +15,7 @@ from caseloom.sources.files import Files
 from caseloom.sources.outputs import Output
 from caseloom.sources.schemas import EXPORTS
 from tests.messy import messy_tables
-from tests.support import EARLY, LATE, Stop, assert_rows, records, rows, run_sql, stop, write_inputs
+from tests.support import EARLY, LATE, Stop, assert_rows, records, rows, run_sql, shuffled_columns, stop, write_inputs
 
 
 def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, tmp_path, monkeypatch):
@@ -102,3 +102,14 @@ def test_release_diff_equals_a_comparison_of_two_sql_registries(spark, tmp_path)
     expected = [(*key, *change(*sides)) for key, sides in patients.items() if key[1] is not None]
     assert_rows(release_diff(spark, folders[1], str(tmp_path)), expected)
     assert Release(spark, str(tmp_path), RUN_DATE).output("changes").current().facts == {"compared_with": "2024-07-01"}
+
+
+def test_releases_are_compared_without_shuffling_their_contents(table):
+    keys = "source_project string, source_project_patient_id string, system_patient_id string"
+    schema = f"{keys}, sex string, race string"
+    old = table(schema, ("s", "a", "1", "x", None), ("s", "b", "2", "x", None), ("s", "c", "3", None, None))
+    new = table(schema, ("s", "a", "1", "x", None), ("s", "b", "2", None, "x"), ("s", "c", "3", "", None))
+    changes = compare_registries(old, new)
+    assert not any(columns & {"sex", "race"} for columns in shuffled_columns(changes))
+    expected = [("a", "same"), ("b", "changed"), ("c", "changed")]
+    assert rows(changes, "source_project_patient_id", "change_type") == expected
