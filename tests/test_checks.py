@@ -13,7 +13,7 @@ from caseloom.operators.checks import (
 )
 from caseloom.operators.summaries import cells, summarize_columns
 from caseloom.quality.report import CHECK_NAMES, verdicts
-from tests.support import assert_rows
+from tests.support import assert_rows, rows, shuffled_columns
 
 
 def test_codebook_check_passes_nulls_and_skips_unnamed_columns(table):
@@ -61,3 +61,10 @@ def test_no_columns_give_no_rows(table):
     df = table("a string", ["x"])
     assert cells(df, [], keep=["a"]).isEmpty()
     assert summarize_columns(df, [], lambda name: {"n": F.count(name)}).isEmpty()
+
+
+def test_shared_keys_are_found_in_one_shuffle_that_leaves_the_owners_behind(table):
+    held = table("key int, owner string", (1, "a"), (1, "a"), (2, "a"), (2, None), (3, ""), (3, None), (4, None))
+    shared = shared_keys(held, ["key"], "owner")
+    assert ["owner" in columns for columns in shuffled_columns(shared)] == [False]
+    assert rows(shared) == [(2, 2), (3, 2)]
