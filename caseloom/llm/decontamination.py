@@ -27,7 +27,6 @@ from caseloom.llm.key_index import KeyIndex, heads, run_hashes, runs_of
 from caseloom.llm.latent_space import (
     N_DIMENSIONS,
     N_TERMS,
-    SAMPLE_WORDS,
     STRIDE,
     Passages,
     count_shared_terms,
@@ -303,7 +302,6 @@ def find_leaks(
     benchmark: DataFrame,
     evidence: Evidence = Evidence(),
     n_dimensions: int = N_DIMENSIONS,
-    sample_words: int = SAMPLE_WORDS,
     block_bytes: int = 2**22,
 ) -> DataFrame:
     """List every leak: ``doc_id``, ``text_hash`` and the fields of :class:`Hit`.
@@ -320,7 +318,7 @@ def find_leaks(
     if not n_sought:
         return literal_table(docs.sparkSession, [], _HITS)
     if n_aligned:
-        term_vectors = fit_term_vectors(docs, items.where(is_aligned), n_dimensions, sample_words)
+        term_vectors = fit_term_vectors(docs, items.where(is_aligned), n_dimensions)
     else:
         term_vectors = np.zeros((N_TERMS + 1, 1), np.float32)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from caseloom.llm.decontamination import Evidence, Item, find_leaks, flag_contamination
 from caseloom.llm.frames import read_table
 from caseloom.llm.jobs import contamination_flags
-from caseloom.llm.latent_space import N_TERMS, Passages, count_shared_terms, singular_vectors
+from caseloom.llm.latent_space import N_TERMS, Passages, count_shared_terms, fit_term_vectors, singular_vectors
 from caseloom.llm.words import hashed_words
 from tests.llm.support import DOCS, LONG_TEXT, ODD_ROWS, edited, prose, with_clashes
 from tests.support import assert_rows, rows
@@ -47,6 +47,14 @@ def test_randomised_svd_captures_what_the_exact_one_does(table):
     assert np.sum((matrix @ basis) ** 2) > 0.97 * np.linalg.eigvalsh(matrix @ matrix.T)[-20:].sum()
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(table):
+    own_words = [f"only{number}" for number in range(100)]
+    docs = table(DOCS, *((number, f"{word} {'filler ' * 20_000}") for number, word in enumerate(own_words)))
+    vectors = fit_term_vectors(docs, table(ITEMS, (1, prose("item", 20))))
+    own_terms = hashed_words(pa.array(own_words)).values % N_TERMS
+    assert np.linalg.norm(vectors[own_terms], axis=1).all()
+
+
 def test_retrieval_finds_what_aligning_every_pair_finds(table):
     chance = random.Random(0)
     items = [prose(("item", number), chance.randint(12, 70)) for number in range(400)]
