@@ -168,3 +168,10 @@ def test_the_manifest_counts_records_and_not_lines(spark, tmp_path):
     files = Release(spark, str(tmp_path), RUN_DATE).output("input_manifest").current().read("files")
     listed = [(Path(path).name, n_rows) for path, n_rows in rows(files, "path", "n_rows")]
     assert listed == [("a.csv", 2), ("b.csv", 1), ("only header.csv", 0)]
+
+
+def test_one_large_task_writes_files_that_several_readers_can_share(spark, tmp_path):
+    write_csv(spark.range(250_000, numPartitions=1), str(tmp_path / "out"))
+    files = [path.read_text().split() for path in sorted((tmp_path / "out").glob("*.csv"))]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [("id", 100_000), ("id", 100_000), ("id", 50_000)]
+    assert [int(line) for lines in files for line in lines[1:]] == list(range(250_000))
