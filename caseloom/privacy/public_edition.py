@@ -30,9 +30,11 @@ class DisclosureError(RuntimeError):
 
 
 def _profiles(records: DataFrame) -> DataFrame:
+    """Give each patient's ``exact`` profile and distinct combinations of ``outcomes``, from one shuffle."""
     age = F.min(F.when(F.col("age_diagnosis").between(0, MAX_PLAUSIBLE_AGE), F.col("age_diagnosis")))
     band = (F.floor(age / AGE_BAND_YEARS) * AGE_BAND_YEARS).cast("int").alias("age_band")
-    return records.groupBy(_PATIENT).agg(F.struct(*map(undisputed, PROFILE[:-1]), band).alias("exact"))
+    exact = F.struct(*map(undisputed, PROFILE[:-1]), band).alias("exact")
+    return records.groupBy(_PATIENT).agg(exact, F.collect_set(F.struct(*OUTCOMES)).alias("outcomes"))
 
 
 def _coarsened(profiles: DataFrame, min_group_size: int) -> DataFrame:
@@ -72,17 +74,17 @@ def deidentify_registry(
     records = without_illegal_codes(stored_registry(exports, release).dropna(subset=_PATIENT), exports.rules.codebook)
     profiles = spool(_profiles(records))
     public_id = F.when(F.isnotnull("level"), _public_id(secret or secrets.token_hex())).alias("public_id")
-    coarsened = left_join(profiles, _coarsened(profiles, min_group_size), "exact")
-    patients = spool(coarsened.select(_PATIENT, public_id, *PROFILE, "level", "group_size"))
-    released = patients.dropna(subset="public_id")
+    # Stored, so that Spark sees how few the distinct profiles are and leaves the patients in place.
+    coarsened = spool(left_join(profiles, spool(_coarsened(profiles, min_group_size)), "exact").drop("exact"))
+    patients = coarsened.select(_PATIENT, public_id, *PROFILE, "level", "group_size", "outcomes")
+    released = patients.dropna(subset="level")
 
     with release.output("public").new_version(min_group_size=min_group_size) as version:
-        outcomes = inner_join(records.select(_PATIENT, *OUTCOMES).distinct(), released, _PATIENT)
         # Dealt by pseudonym, so that not even the files' order tells anything about the registry IDs.
-        mixed = outcomes.select("public_id", *PROFILE, *OUTCOMES).repartition("public_id")
+        mixed = released.select("public_id", *PROFILE, F.inline("outcomes")).repartition("public_id")
         edition = version.write(RECORDS, mixed.sortWithinPartitions("public_id"))
         sizes = edition.groupBy(*PROFILE).agg(F.count_distinct("public_id").alias("n"))
         if not sizes.where(F.col("n") < min_group_size).isEmpty():
             raise DisclosureError(f"{version.path} holds a profile of fewer than {min_group_size} patients")
         release.output("public_crosswalk").store("ids", released.select("public_id", _PATIENT), edition=version.number)
-    return patients
+    return patients.drop("outcomes")

@@ -12,12 +12,22 @@ from caseloom.plans.release import STAGES, build_registry
 from caseloom.plans.stage import Release
 from caseloom.plans.withdrawn import RETIRED
 from caseloom.privacy.consent import withdraw_patients
-from caseloom.privacy.public_edition import GIVEN_UP_IN_TURN, OUTCOMES, PROFILE, deidentify_registry
+from caseloom.privacy.public_edition import GIVEN_UP_IN_TURN, OUTCOMES, PROFILE, _profiles, deidentify_registry
 from caseloom.quality.reconciliation import reconcile_row_counts
 from caseloom.settings import RUN_DATE
 from caseloom.sources.exports import Exports
 from tests.brute_force import components
-from tests.support import EARLY, assert_rows, listed, records, rows, run_sql, write_inputs, write_registry
+from tests.support import (
+    EARLY,
+    assert_rows,
+    listed,
+    records,
+    rows,
+    run_sql,
+    shuffled_columns,
+    write_inputs,
+    write_registry,
+)
 
 TABLES = {
     "core_patients": [
@@ -109,3 +119,11 @@ def test_the_public_edition_names_nobody_and_repeats_with_its_secret(spark, tmp_
     assert release.records("public").columns == ["public_id", *PROFILE, *OUTCOMES]
     assert_rows(release.records("public").select("public_id", "age_band"), [(row[1], 5) for row in again])
     assert_rows(release.output("public_crosswalk").current().read("ids"), [(row[1], row[0]) for row in again])
+
+
+def test_profiles_and_distinct_outcomes_come_from_one_shuffle(table):
+    visits = table("system_patient_id string, last_vital_status string", *[("a", "Alive")] * 2, ("a", None))
+    unknown = (f"string(NULL) AS {name}" for name in (*PROFILE[:-1], *OUTCOMES[:-1]))
+    profiles = _profiles(visits.selectExpr("*", "7D AS age_diagnosis", *unknown))
+    assert len(shuffled_columns(profiles)) == 1
+    assert rows(profiles.selectExpr("inline(outcomes)")) == [(None, None, "Alive"), (None, None, None)]
